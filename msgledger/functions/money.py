@@ -21,7 +21,7 @@ _UNICODE_CLASSES = "(?U)"
 
 
 def to_cents(number: ColumnOrName) -> Column:
-    """Round half up to cents. Null, non-finite and oversized numbers count as 0."""
+    """A number in whole cents, halves going up. Null, non-finite and oversized ones count as 0."""
     return F.coalesce(as_column(number).try_cast(AMOUNT_TYPE), F.lit(0).cast(AMOUNT_TYPE))
 
 

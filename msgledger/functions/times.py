@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from msgledger.functions.columns import ColumnOrName, as_column
+from msgledger.functions.columns import ColumnOrName, as_column, let
 
 UTC = "UTC"
 HOUR_MS = 3_600_000
@@ -18,9 +18,9 @@ _WALL_CLOCK = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
 
-def from_epoch_ms(ms: ColumnOrName) -> Column:
+def from_epoch_ms(ms: Column) -> Column:
     """Untrusted epoch milliseconds as an instant; null outside the years 1 to 9999."""
-    return F.when(as_column(ms).between(FIRST_MS, LAST_MS), F.timestamp_millis(ms))
+    return let(ms, lambda n: F.when(n.between(FIRST_MS, LAST_MS), F.timestamp_millis(n)))
 
 
 def cut_to_ms(ts: ColumnOrName) -> Column:

@@ -18,8 +18,8 @@ from msgledger.operators.clustering import (
     fit_centres,
     nearest_centre,
     weighted_points,
-    with_squared_distances,
 )
+from msgledger.operators.distances import SCORES, squared_term_norm, with_scores
 from msgledger.operators.features import POINT_COLUMNS, FeatureOptions, FeatureSpace
 from msgledger.session import cached, in_parallel, small_table
 
@@ -71,15 +71,17 @@ def choose_cluster_count(
     spark = messages.sparkSession
     space = FeatureSpace.fit(messages, features)
     with cached(space.vectors(space.encode(messages)).select(*POINT_COLUMNS, "features")) as rows:
+        points = rows.select(*POINT_COLUMNS, F.lit(1).alias("weight"))
 
         def trial(k: int) -> list[ClusterScore]:
             centres = fit_centres(rows.select("features"), replace(kmeans, k=k))
-            return score_clusters(rows.select(*POINT_COLUMNS, F.lit(1).alias("weight")), Model(space, centres))
+            return score_clusters(points, Model(space, centres))
 
         n, variance = rows.agg(F.count("*"), Summarizer.variance(F.col("features"))).first()
         trials = dict(zip(counts, in_parallel(spark, *(partial(trial, k) for k in counts))))
 
-    base_cost = float(variance.toArray().sum() * (n - 1))
+    base = float(variance.toArray().sum() * (n - 1))
+    costs = {k: sum(s.cost for s in scores) for k, scores in trials.items()}
     silhouettes = {
         k: sum(s.silhouette * s.n_messages for s in scores) / n
         for k, scores in trials.items()
@@ -88,40 +90,32 @@ def choose_cluster_count(
     best = max(sorted(counts), key=lambda k: silhouettes.get(k, -np.inf))
     return small_table(
         spark,
-        [
-            (k, n, base_cost, len(scores), sum(s.cost for s in scores), silhouettes.get(k), k == best)
-            for k, scores in trials.items()
-        ],
+        [(k, n, base, len(trials[k]), costs[k], silhouettes.get(k), k == best) for k in counts],
         "k int, n_messages bigint, base_cost double, n_clusters int, cost double, "
         "silhouette double, chosen boolean",
     )
 
 
-def _mean_silhouettes(assigned: DataFrame, model: Model, moments: ClusterMoments) -> dict[int, float]:
+def _mean_silhouettes(
+    assigned: DataFrame, model: Model, moments: ClusterMoments
+) -> dict[int, float]:
     offsets = ((moments.means - model.centres) ** 2).sum(axis=1)
     variances = [
         max(cost / size - offset, 0.0) if size else None
         for size, cost, offset in zip(moments.sizes, moments.costs, offsets)
     ]
-    to_members = F.zip_with(
-        "_to_means",
-        constant(variances, "array<double>"),
-        lambda squared, variance: F.greatest(squared, F.lit(0.0)) + variance,
-    )
-    cluster, weight = F.col("cluster"), F.col("weight")
+    cluster, weight, norm = F.col("cluster"), F.col("weight"), F.col("norm")
     size = constant(moments.sizes.tolist(), "array<bigint>")[cluster]
-    others = F.filter("_to_members", lambda _, i: i != cluster)
+    to_members = F.zip_with(SCORES, constant(variances, "array<double>"), lambda a, b: a + b)
+    to_own = F.greatest(F.col("to_members")[cluster] + norm, F.lit(0.0))
+    to_other = F.array_min(F.filter("to_members", lambda _, i: i != cluster)) + norm
     own, other = F.col("own"), F.col("other")
+    # Null, and so 0, for a point that is alone in its cluster or at no distance from anything.
     score = F.coalesce(F.try_divide(other - own, F.greatest(own, other)), F.lit(0.0))
     means = (
-        with_squared_distances(assigned, model.space, moments.means, "_to_means")
-        .withColumn("_to_members", to_members)
-        .select(
-            cluster,
-            weight,
-            F.try_divide(F.col("_to_members")[cluster] * size, size - 1).alias("own"),
-            F.array_min(others).alias("other"),
-        )
+        with_scores(assigned, model.space, moments.means)
+        .withColumns({"to_members": to_members, "norm": squared_term_norm(model.space)})
+        .withColumns({"own": F.try_divide(to_own * size, size - 1), "other": to_other})
         .groupBy(cluster)
         .agg(F.sum(score * weight) / F.sum(weight))
     )

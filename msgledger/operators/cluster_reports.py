@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from msgledger.functions.money import AMOUNT_TYPE, total
 from msgledger.functions.text import remove_stop_words, tokenize
 from msgledger.functions.times import month_of
-from msgledger.operators.clustering import Model, assign_clusters, nearest_centre
+from msgledger.operators.clustering import (
+    Model,
+    assign_clusters,
+    assign_with_distance,
+    nearest_centre,
+)
 from msgledger.operators.labels import LabelledModel, is_unlabelled, label_lookup
 from msgledger.operators.partitioning import top_per_group
 from msgledger.session import materialize
@@ -87,9 +92,9 @@ def cluster_top_terms(messages: DataFrame, model: Model, n: int = 10) -> DataFra
         .groupBy("cluster", "term")
         .agg(F.count("*").alias("n_messages"))
     )
-    sizes = counts.where(F.col("term").isNull()).select("cluster", F.col("n_messages").alias("size"))
+    sizes = counts.where("term IS NULL").select("cluster", F.col("n_messages").alias("size"))
     overall = F.sum("n_messages").over(Window.partitionBy("term"))
-    held = counts.where(F.col("term").isNotNull()).withColumn("overall", overall)
+    held = counts.where("term IS NOT NULL").withColumn("overall", overall)
     overall_share = F.col("overall") / sizes.agg(F.sum("size")).scalar()
     lift = F.col("n_messages") / F.col("size") / overall_share
     return (
@@ -103,7 +108,7 @@ def extreme_examples(messages: DataFrame, model: Model, n: int = 5) -> DataFrame
     """The ``n`` distinct messages nearest to each centre, and the ``n`` farthest from it."""
     distinct = messages.groupBy("sender", "content").agg(F.min("msg_id").alias("msg_id"))
     kinds = F.explode(F.lit(["nearest", "farthest"]))
-    listed = assign_clusters(distinct, model).withColumn("kind", kinds)
+    listed = assign_with_distance(distinct, model).withColumn("kind", kinds)
     # Six decimals keep floating-point noise from deciding between equal distances.
     distance = F.round("distance", 6)
     extreme_first = F.when(F.col("kind") == "nearest", distance).otherwise(-distance)

@@ -5,10 +5,18 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgledger.functions.columns import constant
+from msgledger.operators.distances import (
+    SCORES,
+    nearest_point,
+    squared_term_norm,
+    terms_can_matter,
+    with_scores,
+    with_term_corrections,
+    with_termless_distances,
+)
 from msgledger.operators.features import (
     DEFAULT_FEATURES,
     ENCODED_COLUMNS,
@@ -46,7 +54,7 @@ class Model:
 
     @property
     def fingerprint(self) -> str:
-        """Identifies this fit. Labels mean nothing under any other, as a refit renumbers clusters."""
+        """Identifies this fit. Its labels suit no other, as a refit renumbers the clusters."""
         space = self.space
         described = repr((space.options, space.senders.size, space.terms)).encode()
         numbers = space.multipliers.tobytes() + self.centres.tobytes()
@@ -87,50 +95,29 @@ def fit_centres(vectors: DataFrame, options: KMeansOptions) -> np.ndarray:
     return np.array(kmeans.fit(vectors).clusterCenters())
 
 
-def with_squared_distances(
-    encoded: DataFrame, space: FeatureSpace, points: np.ndarray, name: str
-) -> DataFrame:
-    """Add the array of each encoded message's squared distances to ``points``.
+def assign_clusters(messages: DataFrame, model: Model) -> DataFrame:
+    """Add ``amount`` and ``cluster`` to rows with a sender and content.
 
-    The sum starts as if the message had no terms and is corrected for those it has, so the cost
-    follows the text's length and not the vocabulary's. Sender and amount are subtracted directly:
-    expanding their squares would let a large amount swamp the terms in floating-point error.
+    With unscaled features, sender and amount usually settle the nearest centre whatever the text
+    says. Such texts are not tokenized, which halves the cost of scoring and changes no result.
     """
-    term_part = points[:, 1:-1]
-    ends = np.column_stack([points[:, 0], points[:, -1], (term_part**2).sum(axis=1)])
-    doubled_by_slot = constant((2 * points.T).tolist(), "array<array<double>>")
-    sender, amount = F.col("_sender"), F.col("_amount")
-
-    def without_terms(end: Column) -> Column:
-        return (sender - end[0]) * (sender - end[0]) + (amount - end[1]) * (amount - end[1]) + end[2]
-
-    def add_term(sums: Column, entry: Column) -> Column:
-        value = entry["value"]
-        doubled = doubled_by_slot[entry["slot"]]
-        return F.zip_with(sums, doubled, lambda so_far, twice: so_far + value * (value - twice))
-
-    start = F.transform(constant(ends.tolist(), "array<array<double>>"), without_terms)
-    return (
-        encoded.withColumns({"_sender": space.sender_value(), "_amount": space.amount_value()})
-        .withColumn(name, F.aggregate(space.term_entries(), start, add_term))
-        .drop("_sender", "_amount")
-    )
+    space, centres = model.space, model.centres
+    started = with_termless_distances(space.encode_sender_and_amount(messages), space, centres)
+    text = F.when(terms_can_matter(space, centres), F.col("content"))
+    scored = with_term_corrections(space.encode_terms(started, text), space, centres)
+    return scored.withColumn("cluster", nearest_point()).drop(*ENCODED_COLUMNS, SCORES)
 
 
-def nearest_centre(encoded: DataFrame, model: Model) -> DataFrame:
-    """Add ``cluster`` and Euclidean ``distance`` to encoded messages. Ties go to the lowest."""
-    least = F.array_min("_squared")
-    nearest = {
-        "cluster": (F.array_position("_squared", least) - 1).cast("int"),
-        "distance": F.sqrt(F.greatest(least, F.lit(0.0))),
-    }
-    measured = with_squared_distances(encoded, model.space, model.centres, "_squared")
-    return measured.withColumns(nearest).drop("_squared")
+def assign_with_distance(messages: DataFrame, model: Model) -> DataFrame:
+    """Add ``amount``, ``cluster`` and the Euclidean ``distance`` to that cluster's centre."""
+    return nearest_centre(model.space.encode(messages), model).drop(*ENCODED_COLUMNS)
 
 
-def assign_clusters(messages: DataFrame, model: Model) -> DataFrame:
-    """Add ``amount``, ``cluster`` and ``distance`` to rows with a sender and content."""
-    return nearest_centre(model.space.encode(messages), model).drop(*ENCODED_COLUMNS)
+def nearest_centre(encoded: DataFrame, model: Model) -> DataFrame:
+    """Add ``cluster`` and ``distance`` to encoded messages."""
+    squared = F.greatest(F.array_min(SCORES) + squared_term_norm(model.space), F.lit(0.0))
+    nearest = {"cluster": nearest_point(), "distance": F.sqrt(squared)}
+    return with_scores(encoded, model.space, model.centres).withColumns(nearest).drop(SCORES)
 
 
 def cluster_representatives(assigned: DataFrame, order: tuple[str, ...] = ("msg_id",)) -> DataFrame:
@@ -141,7 +128,7 @@ def cluster_representatives(assigned: DataFrame, order: tuple[str, ...] = ("msg_
 
 
 def mark_representatives(assigned: DataFrame) -> DataFrame:
-    """Add ``representative``, true for each cluster's lowest id. One id per cluster is broadcast."""
+    """Add ``representative``, true for each cluster's lowest id. Only those ids are broadcast."""
     chosen = assigned.groupBy("cluster").agg(F.min("msg_id").alias("_chosen"))
     marked = assigned.join(F.broadcast(chosen), "cluster", "left")
     return marked.withColumn("representative", F.col("msg_id") == F.col("_chosen")).drop("_chosen")

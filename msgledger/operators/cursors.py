@@ -3,7 +3,7 @@
 A *read* is the messages that one look at an inbox found: those equal in user and ``seen_at``.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from msgledger.functions.times import HOUR_MS
@@ -33,10 +33,9 @@ def newest_times(messages: DataFrame) -> DataFrame:
     return messages.groupBy("user_id").agg(F.greatest(F.max("ts_ms"), F.lit(0)).alias("cursor_ms"))
 
 
-def merge_cursors(cursors: DataFrame, advances: DataFrame) -> DataFrame:
-    """One cursor per user: the furthest of both tables. Merging twice changes nothing."""
-    both = cursors.unionByName(advances.select("user_id", "cursor_ms"))
-    return both.groupBy("user_id").agg(F.max("cursor_ms").alias("cursor_ms"))
+def furthest_cursors(cursors: DataFrame) -> DataFrame:
+    """One cursor per user out of several, so that a cursor never moves back."""
+    return cursors.groupBy("user_id").agg(F.max("cursor_ms").alias("cursor_ms"))
 
 
 def cursor_moves(messages: DataFrame, cursors: DataFrame) -> DataFrame:
@@ -60,7 +59,7 @@ def cursor_before_reads(messages: DataFrame, cursors: DataFrame | None = None) -
     Both windows are bounded by the clock, however many messages a user has.
     """
 
-    def earlier(*keys: str, order: str):
+    def earlier(*keys: str, order: str) -> Column:
         window = Window.partitionBy(*keys).orderBy(order)
         return F.max("newest").over(window.rowsBetween(Window.unboundedPreceding, -1))
 
@@ -74,7 +73,10 @@ def cursor_before_reads(messages: DataFrame, cursors: DataFrame | None = None) -
         .agg(F.max("newest").alias("newest"))
         .select("user_id", "hour", earlier("user_id", order="hour").alias("before_hour"))
     )
-    hours = hours.withColumn("cursor_ms", F.lit(0)) if cursors is None else with_cursor(hours, cursors)
+    if cursors is None:
+        hours = hours.withColumn("cursor_ms", F.lit(0))
+    else:
+        hours = with_cursor(hours, cursors)
     return (
         reads.withColumn("within_hour", earlier("user_id", "hour", order="seen_at"))
         .join(hours, ["user_id", "hour"])

@@ -21,10 +21,11 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from msgledger.functions.columns import constant
+from msgledger.functions.columns import ColumnOrName, constant
 from msgledger.functions.money import extract_amount
 from msgledger.functions.text import count_terms, is_stop_word, tokenize
 from msgledger.operators.partitioning import index_rows, lookup
+from msgledger.session import in_parallel
 
 MAX_TERMS = 262_144
 MAX_BROADCAST_SENDERS = 1_000_000
@@ -132,11 +133,15 @@ class FeatureSpace:
 
     @classmethod
     def fit(cls, messages: DataFrame, options: FeatureOptions = DEFAULT_FEATURES) -> "FeatureSpace":
-        vocabulary = fit_vocabulary(messages, options).select("term_index", "term", "idf").collect()
-        vocabulary.sort()
+        vocabulary, senders = in_parallel(
+            messages.sparkSession,
+            lambda: fit_vocabulary(messages, options).collect(),
+            lambda: SenderIndex.fit(messages),
+        )
+        vocabulary.sort(key=lambda row: row.term_index)
         space = cls(
             options,
-            SenderIndex.fit(messages),
+            senders,
             [row.term for row in vocabulary],
             np.array([row.idf for row in vocabulary]),
             np.ones(len(vocabulary) + 2),
@@ -153,12 +158,16 @@ class FeatureSpace:
         return np.concatenate([[1.0], self.idf, [1.0]]) * self.scales
 
     def encode(self, messages: DataFrame) -> DataFrame:
-        """Add the raw values: ``amount``, ``sender_index``, ``tokens`` and ``term_counts``."""
-        from_text = {
-            "amount": extract_amount("content", self.options.grammar),
-            "tokens": tokenize("content", self.options.tokens),
-        }
-        return self._term_counter.transform(self.senders.apply(messages).withColumns(from_text))
+        """Add the raw values: ``sender_index``, ``amount``, ``tokens`` and ``term_counts``."""
+        return self.encode_terms(self.encode_sender_and_amount(messages))
+
+    def encode_sender_and_amount(self, messages: DataFrame) -> DataFrame:
+        amount = extract_amount("content", self.options.grammar)
+        return self.senders.apply(messages).withColumn("amount", amount)
+
+    def encode_terms(self, messages: DataFrame, text: ColumnOrName = "content") -> DataFrame:
+        tokens = tokenize(text, self.options.tokens)
+        return self._term_counter.transform(messages.withColumn("tokens", tokens))
 
     def vectors(self, encoded: DataFrame) -> DataFrame:
         """Add ``features``, an MLlib vector, to encoded messages."""

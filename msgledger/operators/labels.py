@@ -30,9 +30,12 @@ def label_last_wins(labels: DataFrame, order: str = "line_no") -> DataFrame:
 
 
 def label_lookup(assigned: DataFrame, labelled: LabelledModel, name: str = "category") -> DataFrame:
-    """Add each cluster's label. A null label stays null; only a missing one gives ``Unknown``."""
-    own_clusters = F.col("cluster").between(0, labelled.model.n_clusters - 1)
-    labels = labelled.labels.where(own_clusters).select("cluster", F.struct("label").alias("_found"))
+    """Add each cluster's label. A null label stays null; only a missing one gives ``Unknown``.
+
+    The broadcast holds at most one row for each of the model's clusters.
+    """
+    in_model = F.col("cluster").between(0, labelled.model.n_clusters - 1)
+    labels = labelled.labels.where(in_model).select("cluster", F.struct("label").alias("_found"))
     category = F.when(F.col("_found").isNull(), UNKNOWN).otherwise(F.col("_found.label"))
     joined = assigned.join(F.broadcast(labels), "cluster", "left")
     return joined.select(*assigned.columns, category.alias(name))
@@ -46,7 +49,7 @@ def is_unlabelled() -> Column:
 def categorize(
     messages: DataFrame, labelled: LabelledModel, transactions_only: bool = False
 ) -> DataFrame:
-    """Add ``amount``, ``cluster``, ``distance`` and ``category``; null text becomes empty."""
+    """Add ``amount``, ``cluster`` and ``category``; null text becomes empty."""
     if transactions_only:
         messages = filter_transactions(messages)
     return label_lookup(assign_clusters(fill_null_content(messages), labelled.model), labelled)
@@ -69,7 +72,9 @@ def label_clusters(representatives: DataFrame, answers: DataFrame) -> DataFrame:
     return labels.join(representatives, "cluster")
 
 
-def carry_labels_forward(messages: DataFrame, current: LabelledModel, successor: Model) -> DataFrame:
+def carry_labels_forward(
+    messages: DataFrame, current: LabelledModel, successor: Model
+) -> DataFrame:
     """Propose each successor cluster's label by a vote of its messages' current categories."""
     today = categorize(messages, current).select("sender", "content", "category")
     ballots = assign_clusters(today, successor).groupBy("cluster", "category").count()
@@ -106,9 +111,10 @@ def relabel_impact(messages: DataFrame, current: LabelledModel, answers: DataFra
     # A session shows only clusters with a transaction to represent them.
     shown = per_cluster.where("has_transaction").select("cluster").distinct()
     proposed = LabelledModel(current.model, label_clusters(shown, answers))
-    both = label_lookup(label_lookup(per_cluster, current, "old_category"), proposed, "new_category")
     return (
-        both.where(~F.col("old_category").eqNullSafe(F.col("new_category")))
+        per_cluster.transform(label_lookup, current, "old_category")
+        .transform(label_lookup, proposed, "new_category")
+        .where(~F.col("old_category").eqNullSafe(F.col("new_category")))
         .groupBy("user_id", "old_category", "new_category")
         .agg(F.sum("n_messages").alias("n_messages"), total().alias("moved_amount"))
     )

@@ -24,7 +24,7 @@ def as_entries(bookings: DataFrame) -> DataFrame:
 
 
 def merge_entries(entries: DataFrame) -> DataFrame:
-    """Add up entries that share a key. Grouping by ``month`` too lets its filters reach the scan."""
+    """Add up entries that share a key. ``month`` is grouped too, so its filters reach the scan."""
     merged = entries.groupBy(*LEDGER_KEY, "month").agg(
         total().alias("amount"), F.sum("n_merged").alias("n_merged")
     )

@@ -66,7 +66,9 @@ def index_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> tup
     return indexed.drop("_block", "_row"), sum(sizes)
 
 
-def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def number_within(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
     """Number each group's rows from 1 in ``order``, which must have no ties.
 
     A hot group spans many sorted blocks. Each block numbers its own share and adds the group's

@@ -70,7 +70,8 @@ def trailing_totals_history(entries: DataFrame) -> DataFrame:
 
 def largest_entries(entries: DataFrame, period: Period, n: int = 5) -> DataFrame:
     """Each user's ``n`` largest entries in a period, numbered by ``place``."""
-    return top_per_group(filter_period(entries, period), ["user_id"], [F.desc("amount"), "entry_id"], n)
+    largest_first = [F.desc("amount"), "entry_id"]
+    return top_per_group(filter_period(entries, period), ["user_id"], largest_first, n)
 
 
 def recurring_payments(transactions: DataFrame, min_months: int = 3) -> DataFrame:

@@ -23,8 +23,8 @@ def categorize_files(
     labelled = load_labelled_model(spark, model_path, labels_path)
     # One task parses each file, however large; rebalancing shares out the costlier scoring.
     records = read_message_files(spark, messages_path).hint("rebalance")
-    scored = categorize(normalize_timestamp(records, "time_text", zone), labelled, transactions_only)
-    results = project_results(scored, "file_id")
+    timed = normalize_timestamp(records, "time_text", zone)
+    results = project_results(categorize(timed, labelled, transactions_only), "file_id")
     if output_path:
         results = materialize(results)
         write_csv(results, output_path)

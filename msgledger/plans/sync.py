@@ -10,12 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from msgledger.operators.cursors import (
-    cursor_moves,
-    merge_cursors,
-    newest_times,
-    read_new_messages,
-)
+from msgledger.operators.cursors import cursor_moves, newest_times, read_new_messages
 from msgledger.operators.labels import LabelledModel, categorize
 from msgledger.operators.partitioning import spread
 from msgledger.operators.prepare import normalize_timestamp
@@ -38,13 +33,19 @@ class Sync:
         self.cursors = Store(spark, cursors_path)
 
     def run(
-        self, messages: DataFrame, labelled: LabelledModel, select_new: SelectNew = read_new_messages
+        self,
+        messages: DataFrame,
+        labelled: LabelledModel,
+        select_new: SelectNew = read_new_messages,
     ) -> None:
         self.write_ledger(messages, self.categorize_new(messages, labelled, select_new))
         self.write_cursors()
 
     def categorize_new(
-        self, messages: DataFrame, labelled: LabelledModel, select_new: SelectNew = read_new_messages
+        self,
+        messages: DataFrame,
+        labelled: LabelledModel,
+        select_new: SelectNew = read_new_messages,
     ) -> DataFrame:
         """The messages still to be booked, after finishing any interrupted run."""
         self.write_cursors()
@@ -64,7 +65,7 @@ class Sync:
         """Bring the cursors up to the ledger's latest sync, if they are behind it."""
         sync_id = self.ledger.notes.get("sync_id")
         if sync_id and sync_id != self.cursors.notes.get("sync_id"):
-            upsert_cursors(self.cursors, self.ledger.read(BOOKED_CURSORS), sync_id=sync_id)
+            self.cursors.commit(CURSORS.append(self.ledger.read(BOOKED_CURSORS)), sync_id=sync_id)
 
 
 def sync_to_ledger(
@@ -81,9 +82,9 @@ def sync_to_ledger(
     Sync(spark, ledger_path, cursors_path).run(messages, labelled)
 
 
-def upsert_cursors(store: Store, advances: DataFrame, **notes) -> None:
-    """Store one cursor per user; none moves back."""
-    store.commit(CURSORS.replace(merge_cursors(store.read(CURSORS), advances)), **notes)
+def import_cursors(cursors: DataFrame, cursors_path: str) -> None:
+    """Take over cursors kept elsewhere. One that is already stored never moves back."""
+    Store(cursors.sparkSession, cursors_path).commit(CURSORS.append(cursors))
 
 
 def advance_cursors(messages: DataFrame, cursors_path: str) -> DataFrame:
@@ -109,5 +110,5 @@ def pack_uploads(
         else pack_envelopes(messages, cursors)
     )
     envelopes.select("body").write.text(output_path)
-    upsert_cursors(store, newest_times(messages))
+    store.commit(CURSORS.append(newest_times(messages)))
     return envelopes

@@ -12,6 +12,7 @@ from msgledger.operators.clustering import (
     KMeansOptions,
     Model,
     assign_clusters,
+    assign_with_distance,
     cluster_representatives,
     fit_in_space,
     fit_model,
@@ -57,7 +58,7 @@ def train_from_files(
         lambda: write_csv(cleaning_profile(records, with_amounts), f"{output_path}/null_profile"),
         lambda: write_csv(transactions, f"{output_path}/transactions"),
     )
-    clustered = materialize(assign_clusters(transactions, model).drop("distance"))
+    clustered = materialize(assign_clusters(transactions, model))
     # Exported records have no id, so each cluster's first text stands for it.
     representatives = cluster_representatives(clustered, order=("content",))
     in_parallel(
@@ -109,7 +110,7 @@ def recluster_unlabelled(
 
 
 def _save_for_labelling(messages: DataFrame, model: Model, output_path: str) -> Training:
-    clustered = materialize(assign_clusters(messages, model))
+    clustered = materialize(assign_with_distance(messages, model))
     representatives = cluster_representatives(clustered)
     in_parallel(
         messages.sparkSession,

@@ -15,7 +15,9 @@ from msgledger.queries.shared_sql import (
 
 def _clusters(model: str) -> str:
     return f"""(
-    SELECT unnest(range(len(centres)))::INT AS cluster FROM saved_models WHERE model_name = '{model}')"""
+    SELECT unnest(range(len(centres)))::INT AS cluster
+    FROM saved_models
+    WHERE model_name = '{model}')"""
 
 
 CLUSTER_REPRESENTATIVES = f"""
@@ -28,7 +30,9 @@ WITH typed AS (
     SELECT * FROM label_answers
     QUALIFY count(*) FILTER (answer IN ('q', 'Q')) OVER (ORDER BY answer_no) = 0),
 last_answers AS (
-    SELECT cluster, nullif(arg_max_null(answer, answer_no), '') AS label FROM typed GROUP BY cluster)
+    SELECT cluster, nullif(arg_max_null(answer, answer_no), '') AS label
+    FROM typed
+    GROUP BY cluster)
 SELECT * FROM last_answers JOIN ({CLUSTER_REPRESENTATIVES}) USING (cluster)"""
 
 LABEL_LAST_WINS = f"""
@@ -67,7 +71,8 @@ WITH members AS {assigned("inbox_messages", "live")},
 measures AS (
     SELECT cluster, count(msg_id) AS n_messages, count(DISTINCT user_id) AS n_users,
         {total()} AS total_amount, min(amount) AS min_amount,
-        list(amount ORDER BY amount)[(count(*) + 1) // 2] AS median_amount, max(amount) AS max_amount
+        list(amount ORDER BY amount)[(count(*) + 1) // 2] AS median_amount,
+        max(amount) AS max_amount
     FROM {_clusters("live")} LEFT JOIN members USING (cluster)
     GROUP BY cluster),
 top_senders AS (
@@ -90,7 +95,8 @@ counts AS (
     SELECT cluster, size, corpus_size, term, count(*) AS n_messages
     FROM (SELECT *, unnest(list_distinct({WORDS})) AS term FROM members)
     GROUP BY ALL)
-SELECT cluster, row_number() OVER (PARTITION BY cluster ORDER BY n_messages DESC, term)::INT AS place,
+SELECT cluster,
+    row_number() OVER (PARTITION BY cluster ORDER BY n_messages DESC, term)::INT AS place,
     term, n_messages,
     (n_messages / size) / (sum(n_messages) OVER (PARTITION BY term) / corpus_size) AS lift
 FROM counts
@@ -115,11 +121,13 @@ MODEL_DRIFT_BY_MONTH = f"""
 SELECT {month("seen_at")} AS month, count(*) AS n_messages,
     count(*) FILTER (NOT coalesce(list_contains(senders, sender), false)) AS n_unseen_sender,
     sum(len(tokens))::BIGINT AS n_tokens,
-    sum(len(list_filter(tokens, lambda t: NOT list_contains(known, t))))::BIGINT AS n_unknown_tokens,
+    sum(len(list_filter(tokens, lambda t: NOT list_contains(known, t))))::BIGINT
+        AS n_unknown_tokens,
     count(*) FILTER (category IS NULL OR category = 'Unknown') AS n_unlabelled,
     avg(distance) AS mean_distance
 FROM (SELECT *, {SEPARATOR_TOKENS} AS tokens, 'live' AS model_name FROM {categorized(INBOX)})
-JOIN (SELECT *, list_transform(terms, lambda t: t.term) AS known FROM saved_models) USING (model_name)
+JOIN (SELECT *, list_transform(terms, lambda t: t.term) AS known FROM saved_models)
+    USING (model_name)
 GROUP BY 1"""
 
 COMPARE_MODELS = f"""

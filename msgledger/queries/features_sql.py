@@ -81,7 +81,8 @@ WITH raw AS (
     UNION ALL
     SELECT msg_id, 'amount', {GROUPED_AMOUNT} FROM {TRANSACTIONS}),
 centred AS (
-    SELECT *, {_CORPUS_SIZE} AS size, sum(value) OVER (PARTITION BY feature) / {_CORPUS_SIZE} AS mean
+    SELECT *, {_CORPUS_SIZE} AS size,
+        sum(value) OVER (PARTITION BY feature) / {_CORPUS_SIZE} AS mean
     FROM raw),
 spread AS (
     SELECT feature, sqrt((sum((value - mean) ** 2) + (size - count(*)) * mean ** 2)

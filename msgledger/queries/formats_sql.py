@@ -34,8 +34,8 @@ WITH checked AS (
         WHEN list_count(times) < len(elements) THEN 'timestamp' END AS reason
     FROM {PARSED_JOBS})
 SELECT job_id, user_id,
-    CASE WHEN exit_code IS NULL THEN 'STARTED' WHEN reason IS NULL THEN 'COMPLETED' ELSE 'FAILED' END
-        AS status,
+    CASE WHEN exit_code IS NULL THEN 'STARTED' WHEN reason IS NULL THEN 'COMPLETED'
+        ELSE 'FAILED' END AS status,
     reason, if(status = 'COMPLETED', len(elements), 0) AS n_records,
     epoch_ms(ended_at) - epoch_ms(started_at) AS duration_ms
 FROM checked"""
@@ -43,7 +43,8 @@ FROM checked"""
 REPEATED_UPLOAD_AUDIT = f"""
 WITH copies AS (
     SELECT *, first_value(upload_id) OVER (
-        PARTITION BY user_id, ts, sender, content ORDER BY received_at, upload_id) AS first_upload_id
+        PARTITION BY user_id, ts, sender, content ORDER BY received_at, upload_id
+    ) AS first_upload_id
     FROM {UPLOADED}
     WHERE ts IS NOT NULL)
 SELECT user_id, ts, sender, content, count(DISTINCT upload_id) AS n_uploads, first_upload_id,

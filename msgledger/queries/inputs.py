@@ -11,11 +11,10 @@ from msgledger.operators.labels import LabelledModel, label_last_wins
 from msgledger.operators.partitioning import spread
 from msgledger.operators.prepare import fill_null_amount, filter_transactions
 from msgledger.plans.ledger import import_ledger, read_ledger
+from msgledger.plans.sync import import_cursors
 from msgledger.session import in_parallel, work_folder
 from msgledger.sources.csv_files import restore_message_files
 from msgledger.sources.models import model_from_table, save_labels, save_model
-from msgledger.sources.store import Store
-from msgledger.sources.stored_tables import CURSORS
 from msgledger.sources.tables import read_table
 
 # The day up to which the ready-made reports run, and the zone of the phones' wall clocks.
@@ -82,7 +81,7 @@ class Workspace(Inputs):
         return self.path("ledger")
 
     def store_cursors(self) -> str:
-        Store(self.spark, self.path("cursors")).commit(CURSORS.replace(self.table("sync_cursors")))
+        import_cursors(self.table("sync_cursors"), self.path("cursors"))
         return self.path("cursors")
 
     def store_sync_state(self) -> list[str]:

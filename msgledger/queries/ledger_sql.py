@@ -22,10 +22,9 @@ SELECT user_id, date_trunc('millisecond', ts) AS ts, category, {total()} AS amou
 FROM {ENTRIES}
 GROUP BY ALL"""
 
-REBUILD_LEDGER = ledger_with(
-    categorized(f"(SELECT * FROM {INBOX_WITH_CURSOR} WHERE year(ts) = 2023 AND ts_ms <= cursor_ms)"),
-    kept="year(ts) IS DISTINCT FROM 2023",
-)
+_REBOOKED = f"(SELECT * FROM {INBOX_WITH_CURSOR} WHERE year(ts) = 2023 AND ts_ms <= cursor_ms)"
+
+REBUILD_LEDGER = ledger_with(categorized(_REBOOKED), kept="year(ts) IS DISTINCT FROM 2023")
 
 CATEGORY_TOTALS = f"""
 SELECT user_id, category, {total()} AS total_amount, count(*) AS n_entries
@@ -34,7 +33,8 @@ GROUP BY ALL"""
 
 MONTHLY_CATEGORY_TREND = f"""
 WITH totals AS (
-    SELECT user_id, {month("ts")} AS month, category, count(*) AS n_entries, {total()} AS total_amount
+    SELECT user_id, {month("ts")} AS month, category, count(*) AS n_entries,
+        {total()} AS total_amount
     FROM {_DATED}
     GROUP BY ALL)
 SELECT t.*,

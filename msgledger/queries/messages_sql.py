@@ -19,9 +19,10 @@ _IN_ANY_CASE = (
     f"'{KEYWORD_PATTERN}')"
 )
 
+_CLEANED = f"(SELECT *, {AMOUNT} AS amount FROM {TRANSACTIONS})"
 _PROFILED = {
     ("raw", "inbox_messages"): ("msg_id", "user_id", "ts_ms", "sender", "content", "seen_at"),
-    ("clean", f"(SELECT *, {AMOUNT} AS amount FROM {TRANSACTIONS})"): ("sender", "content", "amount"),
+    ("clean", _CLEANED): ("sender", "content", "amount"),
 }
 
 NULL_PROFILE = " UNION ALL ".join(
@@ -54,7 +55,8 @@ SELECT 'file', file_id, {wall_clock("time_text")} - INTERVAL 330 MINUTE, sender
 FROM {FILE_RECORDS}"""
 
 ORDER_MESSAGES = """
-SELECT msg_id, user_id, ts_ms, row_number() OVER (PARTITION BY user_id ORDER BY ts_ms, msg_id) AS seq
+SELECT msg_id, user_id, ts_ms,
+    row_number() OVER (PARTITION BY user_id ORDER BY ts_ms, msg_id) AS seq
 FROM inbox_messages"""
 
 PREVIEW_ROWS = f"""

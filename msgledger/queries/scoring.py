@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from msgledger.functions.periods import Period
 from msgledger.operators import labels
-from msgledger.operators.clustering import assign_clusters
+from msgledger.operators.clustering import assign_clusters, assign_with_distance
 from msgledger.operators.ledger import message_totals
 from msgledger.operators.prepare import normalize_timestamp
 from msgledger.plans.scoring import categorize_files
@@ -15,7 +15,7 @@ from msgledger.session import in_parallel
 def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's nearest centre in the candidate model, and its distance."""
     inputs = Inputs(spark, data_dir)
-    assigned = assign_clusters(inputs.messages(), inputs.model("candidate"))
+    assigned = assign_with_distance(inputs.messages(), inputs.model("candidate"))
     return assigned.select("msg_id", "cluster", "distance")
 
 

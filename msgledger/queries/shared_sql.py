@@ -7,7 +7,9 @@ IS_TRANSACTION = f"regexp_matches(content, '{KEYWORD_PATTERN}')"
 TRANSACTIONS = f"(SELECT * FROM inbox_messages WHERE {IS_TRANSACTION})"
 
 _SPACE = r"[\s\x0b\x85\p{Z}]*"
-_BASIC_NUMBER = rf"regexp_extract(content, '(?i)(?:rs\.?|inr){_SPACE}(\p{{Nd}}+(?:[.,]\p{{Nd}}+)?)', 1)"
+_BASIC_NUMBER = (
+    rf"regexp_extract(content, '(?i)(?:rs\.?|inr){_SPACE}(\p{{Nd}}+(?:[.,]\p{{Nd}}+)?)', 1)"
+)
 _GROUPED_NUMBER = (
     r"regexp_extract(content, '(?i)(?:^|[^\pL\pM\p{Nd}\p{Pc}])(?:inr|rs)\.?"
     rf"{_SPACE}([0-9]+(?:,[0-9]+)*(?:\.[0-9]+)?)', 1)"
@@ -33,7 +35,8 @@ def month(time: str) -> str:
 AMOUNT = cents(f"translate({_BASIC_NUMBER}, '०१२३४५६७८९,', '0123456789')")
 GROUPED_AMOUNT = cents(f"replace({_GROUPED_NUMBER}, ',', '')")
 
-_TEXT = "lower(coalesce(content, ''))"
+# DuckDB would drop the dot that Unicode keeps when it lower-cases a dotted capital I.
+_TEXT = "lower(replace(coalesce(content, ''), 'İ', 'i\N{COMBINING DOT ABOVE}'))"
 _STOP_LIST = ", ".join("'{}'".format(word.replace("'", "''")) for word in STOP_WORDS)
 SEPARATOR_TOKENS = rf"regexp_extract_all({_TEXT}, '[\s\x0b]+|[^\w]+')"
 WORD_TOKENS = rf"regexp_extract_all({_TEXT}, '\w+')"
@@ -70,7 +73,8 @@ def assigned(rows: str, model: str) -> str:
     featured AS (
         SELECT parsed.*, centres, list_transform(
             [coalesce(list_position(senders, sender) - 1, len(senders))::DOUBLE]
-            || list_transform(terms, lambda t: t.idf * len(list_filter(tokens, lambda x: x = t.term)))
+            || list_transform(terms,
+                lambda t: t.idf * len(list_filter(tokens, lambda x: x = t.term)))
             || [amount::DOUBLE],
             lambda value, i: value * scales[i]) AS features
         FROM parsed JOIN model ON model_name = '{model}'),
@@ -121,7 +125,8 @@ UPLOADED = f"""(
     WITH parsed AS (
         SELECT upload_id, received_at, TRY_CAST(body AS JSON) AS envelope
         FROM (SELECT DISTINCT * FROM sync_uploads)),
-    listed AS (SELECT *, {_object_array("json_extract(envelope, '$.smsData')")} AS elements FROM parsed)
+    listed AS (
+        SELECT *, {_object_array("json_extract(envelope, '$.smsData')")} AS elements FROM parsed)
     SELECT upload_id, received_at, (place - 1)::INT AS pos, envelope ->> 'userId' AS user_id,
         {_EPOCH_TIME} AS ts, element ->> 'sender' AS sender, element ->> 'content' AS content
     FROM (
@@ -130,7 +135,8 @@ UPLOADED = f"""(
 
 _RECORD_TIME = rf"""coalesce({_EPOCH_TIME}, {wall_clock("(element ->> 'timestamp')")},
     CASE WHEN regexp_full_match(element ->> 'timestamp', '[\d-]{{10}}T[\d:.]+(Z|[+-][\d:]+)')
-    THEN date_trunc('millisecond', {utc("TRY_CAST(element ->> 'timestamp' AS TIMESTAMPTZ)")}) END)"""
+    THEN date_trunc('millisecond', {utc("TRY_CAST(element ->> 'timestamp' AS TIMESTAMPTZ)")})
+    END)"""
 
 PARSED_JOBS = f"""(
     SELECT *, list_transform(elements, lambda element: {_RECORD_TIME}) AS times

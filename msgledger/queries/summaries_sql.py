@@ -51,7 +51,8 @@ FROM (
 
 FILTER_USER_PERIOD = f"""
 SELECT * FROM {ENTRIES}
-WHERE user_id IN (SELECT user_id FROM summary_requests) AND ts >= '2024-02-29' AND ts < '2024-04-01'"""
+WHERE user_id IN (SELECT user_id FROM summary_requests)
+    AND ts >= '2024-02-29' AND ts < '2024-04-01'"""
 
 USER_SUMMARY = f"SELECT user_id, period, total_sms, category_amounts FROM {_SUMMARIES}"
 
@@ -61,7 +62,9 @@ CATEGORY_AMOUNT_MAP = f"""
 SELECT user_id, amount_object AS category_amounts FROM {_SUMMARIES} WHERE period = 'year'"""
 
 SUMMARY_JSON = f"""
-SELECT user_id, {_reply("TIMESTAMP '2024-04-01'")} AS reply FROM {_SUMMARIES} WHERE period = 'month'"""
+SELECT user_id, {_reply("TIMESTAMP '2024-04-01'")} AS reply
+FROM {_SUMMARIES}
+WHERE period = 'month'"""
 
 SUMMARY_ROWS = f"""
 SELECT user_id, category, total_amount AS amount, 'Amount: $' || total_amount AS amount_text
@@ -91,7 +94,8 @@ SELECT request_id, user_id, if(period IS NULL, 'error', 'ok') AS status, period,
 FROM asked LEFT JOIN answers USING (request_id)"""
 
 LARGEST_ENTRIES = f"""
-SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY amount DESC, entry_id)::INT AS place,
+SELECT user_id,
+    row_number() OVER (PARTITION BY user_id ORDER BY amount DESC, entry_id)::INT AS place,
     entry_id, ts, category, amount
 FROM {ENTRIES}
 WHERE user_id IS NOT NULL AND ts >= '2023-03-31' AND ts < '2024-04-01'

@@ -98,5 +98,6 @@ def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, where the synced messages and the ledger disagree."""
-    tables = map(Inputs(spark, data_dir).table, ("inbox_messages", "sync_cursors", "ledger_entries"))
-    return audits.reconcile_ledger(*tables)
+    inputs = Inputs(spark, data_dir)
+    inbox, stored_cursors = inputs.table("inbox_messages"), inputs.table("sync_cursors")
+    return audits.reconcile_ledger(inbox, stored_cursors, inputs.entries())

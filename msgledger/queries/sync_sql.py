@@ -56,13 +56,15 @@ SYNC_TO_LEDGER = ledger_with(
 _TAKEN_IN_THREE_SYNCS = f"""(
     SELECT * FROM {INBOX_WITH_CURSOR}
     QUALIFY ts_ms > greatest(cursor_ms, max(ts_ms) OVER (
-        PARTITION BY user_id ORDER BY (seen_at >= '2023-07-01')::INT + (seen_at >= '2024-01-01')::INT
+        PARTITION BY user_id
+        ORDER BY (seen_at >= '2023-07-01')::INT + (seen_at >= '2024-01-01')::INT
         GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)))"""
 
 SYNC_RESUME_AFTER_STOP = f"""
 SELECT user_id, coalesce(cursor_ms, 0) AS cursor_ms, count(amount) AS n_entries,
     {total()} AS total_amount
-FROM ({ledger_with(categorized(_TAKEN_IN_THREE_SYNCS))}) FULL JOIN ({ADVANCE_CURSOR}) USING (user_id)
+FROM ({ledger_with(categorized(_TAKEN_IN_THREE_SYNCS))})
+FULL JOIN ({ADVANCE_CURSOR}) USING (user_id)
 WHERE user_id IS NOT NULL
 GROUP BY 1, 2"""
 
@@ -73,13 +75,14 @@ FROM inbox_messages
 QUALIFY ts_ms <= cursor_ms"""
 
 RECONCILE_LEDGER = f"""
-WITH from_inbox AS (
+WITH entries AS (SELECT user_id, date_trunc('millisecond', ts) AS ts FROM {ENTRIES}),
+from_inbox AS (
     SELECT user_id, count(*) FILTER (synced) AS n_synced,
         count(*) FILTER (synced AND NOT booked) AS n_missing,
         {total(AMOUNT, "synced AND NOT booked")} AS missing_amount
     FROM (
         SELECT *, ts_ms > 0 AND ts_ms <= cursor_ms AS synced,
-            EXISTS (FROM {ENTRIES} e WHERE e.user_id = m.user_id AND epoch_ms(e.ts) = m.ts_ms) AS booked
+            EXISTS (FROM entries e WHERE e.user_id = m.user_id AND e.ts = m.ts) AS booked
         FROM {INBOX_WITH_CURSOR} m)
     GROUP BY user_id),
 from_ledger AS (
@@ -87,8 +90,8 @@ from_ledger AS (
         count(*) FILTER (epoch_ms(ts) > coalesce(cursor_ms, 0)) AS n_ahead
     FROM (
         SELECT *,
-            EXISTS (FROM {INBOX} m WHERE e.user_id = m.user_id AND epoch_ms(e.ts) = m.ts_ms) AS sent
-        FROM {ENTRIES} e)
+            EXISTS (FROM {INBOX} m WHERE e.user_id = m.user_id AND e.ts = m.ts) AS sent
+        FROM entries e)
     LEFT JOIN sync_cursors USING (user_id)
     WHERE user_id IS NOT NULL
     GROUP BY user_id)

@@ -5,7 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgledger.operators import cluster_quality
-from msgledger.operators.clustering import assign_clusters, fit_model, refine_model
+from msgledger.operators.clustering import (
+    assign_clusters,
+    assign_with_distance,
+    fit_model,
+    refine_model,
+)
 from msgledger.operators.features import WORD_FEATURES
 from msgledger.plans import training
 from msgledger.plans.first_run import set_up
@@ -28,7 +33,8 @@ def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     transactions = work.transactions()
     model = fit_model(transactions)
     save_model(model, work.path("model"))
-    return assign_clusters(transactions, model).select("msg_id", "amount", "cluster", "distance")
+    assigned = assign_with_distance(transactions, model)
+    return assigned.select("msg_id", "amount", "cluster", "distance")
 
 
 def train_word_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,13 +18,15 @@ _DIALECT = {
     "header": True,
     "quote": '"',
     "escape": '"',
+    # Left unset, this is the NUL character, which the reader would then drop from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timeZone": UTC,
 }
 
 # With a null marker that never occurs, a quoted empty field stays apart from a missing one.
-KEEP_EMPTY_TEXT = {"nullValue": "\0null"}
+_KEEP_EMPTY_TEXT = {"nullValue": "\0null"}
 
 # One task reads a multiline file whole, so written files are kept to a size that suits a task.
 RECORDS_PER_FILE = 1_000_000
@@ -93,11 +95,17 @@ def read_message_files(
 
 def read_representatives(spark: SparkSession, path: str) -> DataFrame:
     """Written cluster representatives. Those of exported records have no ``msg_id``."""
-    rows = read_csv(spark, path, None, **KEEP_EMPTY_TEXT)
+    rows = read_csv(spark, path, None, **_KEEP_EMPTY_TEXT)
     types = {"cluster": "int", "msg_id": "bigint", "amount": AMOUNT_TYPE}
     return rows.select(*(F.col(name).cast(types.get(name, "string")) for name in rows.columns))
 
 
+def read_csv_in_order(spark: SparkSession, path: str, schema: str, order: str) -> DataFrame:
+    """A hand-kept CSV file, with a column named ``order`` that rises from line to line."""
+    position = F.struct("_metadata.file_path", F.monotonically_increasing_id())
+    return read_csv(spark, path, schema, **_KEEP_EMPTY_TEXT).withColumn(order, position)
+
+
 def restore_message_files(archive: DataFrame, path: str) -> None:
     """Write each archived ``file_id, body`` to a file of its own under ``path/file_id=<id>``.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from msgledger.functions.strict_json import integer_value, is_object_array, parse_document
 from msgledger.functions.times import from_epoch_ms
-from msgledger.operators.cursors import READ_KEY, accept_by_read, with_read_cursor
+from msgledger.operators.cursors import READ_KEY, accept_by_read, cursor_before_reads
 from msgledger.operators.partitioning import number_within
 from msgledger.operators.prepare import OLDEST_FIRST
 
@@ -69,8 +69,9 @@ def pack_envelopes(messages: DataFrame, cursors: DataFrame) -> DataFrame:
     use ``pack_envelope_parts``.
     """
     is_new = F.col("ts_ms") > F.col("cursor_ms")
+    # A read has to meet in one row anyway, so join and grouping share a single shuffle.
     return (
-        with_read_cursor(messages, cursors)
+        messages.join(cursor_before_reads(messages, cursors), list(READ_KEY), "left")
         .groupBy(*READ_KEY)
         .agg(
             F.count_if(is_new).alias("n_messages"),

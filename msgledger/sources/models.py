@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from msgledger.operators.clustering import Model
 from msgledger.operators.features import FeatureOptions, FeatureSpace, SenderIndex
 from msgledger.operators.labels import LabelledModel, label_last_wins
-from msgledger.sources.csv_files import KEEP_EMPTY_TEXT, publish_csv, read_csv
+from msgledger.sources.csv_files import publish_csv, read_csv_in_order
 from msgledger.sources.locations import Location
 from msgledger.sources.versions import VersionedFolder
 
 _PARAMETERS = "parameters.json"
 _SENDERS = "senders"
+_SENDERS_SCHEMA = "sender string, sender_index bigint"
 
 
 def save_model(model: Model, path: str) -> None:
@@ -41,7 +42,7 @@ def load_model(spark: SparkSession, path: str) -> Model:
     if not (folder / _PARAMETERS).exists():
         raise FileNotFoundError(f"{path} holds no saved model")
     saved = json.loads((folder / _PARAMETERS).read_text())
-    senders = spark.read.schema("sender string, sender_index bigint").parquet((folder / _SENDERS).path)
+    senders = spark.read.schema(_SENDERS_SCHEMA).parquet((folder / _SENDERS).path)
     space = FeatureSpace(
         FeatureOptions(**saved["options"]),
         SenderIndex(senders, saved["n_senders"]),
@@ -73,8 +74,9 @@ def model_from_table(saved_models: DataFrame, name: str) -> Model:
 
 def save_labels(labelled: LabelledModel, path: str) -> None:
     """Write ``cluster,label`` as one CSV file that replaces any earlier one and names its model."""
-    labels = labelled.labels.select("cluster", "label").repartition(1).sortWithinPartitions("cluster")
-    publish_csv(labels, path, overwrite=True, model=labelled.model.fingerprint)
+    labels = labelled.labels.select("cluster", "label")
+    one_file = labels.repartition(1).sortWithinPartitions("cluster")
+    publish_csv(one_file, path, overwrite=True, model=labelled.model.fingerprint)
 
 
 def load_labels(spark: SparkSession, path: str, model: Model) -> LabelledModel:
@@ -85,9 +87,11 @@ def load_labels(spark: SparkSession, path: str, model: Model) -> LabelledModel:
     published = VersionedFolder(spark, path).current
     if published and published.notes.get("model") != model.fingerprint:
         raise ValueError(f"the labels in {path} name the clusters of another model")
-    lines = read_csv(spark, path, "cluster int, label string", **KEEP_EMPTY_TEXT)
-    position = F.struct("_metadata.file_path", F.monotonically_increasing_id())
-    return LabelledModel(model, label_last_wins(lines.withColumn("line_no", position)))
+    return LabelledModel(model, label_last_wins(read_label_lines(spark, path)))
+
+
+def read_label_lines(spark: SparkSession, path: str) -> DataFrame:
+    return read_csv_in_order(spark, path, "cluster int, label string", "line_no")
 
 
 def load_labelled_model(spark: SparkSession, model_path: str, labels_path: str) -> LabelledModel:

@@ -15,15 +15,25 @@ from pyspark.sql.types import StructType
 from msgledger.session import in_parallel, small_table
 from msgledger.sources.versions import Version, VersionedFolder
 
+# Values of a table's partition column, as text. None stands for the whole table.
+Partitions = Collection[str | None] | None
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. ``merge`` resolves rows of one key, and may use their commit's ``version``."""
+    """A stored table.
+
+    ``merge`` turns appended rows into one row per key as they are read, and may use their commit's
+    ``version``. A partition is compacted once it is spread over ``max_folders`` folders.
+    """
 
     name: str
     schema: str
     partition: str | None = None
     merge: Callable[[DataFrame], DataFrame] | None = None
+    max_folders: int | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -32,7 +42,7 @@ class Table:
     def append(self, rows: DataFrame) -> "Change":
         return Change(self, rows, replaced=())
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> "Change":
+    def replace(self, rows: DataFrame, partitions: Partitions = None) -> "Change":
         """Put ``rows`` in place of the given partition values, or of the whole table."""
         return Change(self, rows, replaced=partitions)
 
@@ -41,7 +51,7 @@ class Table:
 class Change:
     table: Table
     rows: DataFrame
-    replaced: Collection[str] | None
+    replaced: Partitions
 
 
 class Store:
@@ -59,12 +69,12 @@ class Store:
     def notes(self) -> dict:
         return self._versions.current.notes if self._versions.current else {}
 
-    def folders(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
+    def folders(self, table: Table, partitions: Partitions = None) -> list[str]:
         """The folders, relative to the store, that hold the table or some partitions of it."""
         names = self.notes.get("tables", {}).get(table.name, [])
         return [name for name in names if _among(name, partitions)]
 
-    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self, table: Table, partitions: Partitions = None) -> DataFrame:
         """The table, or only the given partition values of it."""
         root = self._versions.root
         paths = [(root / name).path for name in self.folders(table, partitions)]
@@ -84,6 +94,9 @@ class Store:
                 kept = [name for name in earlier if not _among(name, change.replaced)]
                 tables[change.table.name] = kept + written
             version.notes.update(self.notes, **notes, tables=tables)
+        for change in changes:
+            if change.table.max_folders:
+                self.compact(change.table, change.table.max_folders)
 
     def compact(self, table: Table, min_folders: int = 1) -> None:
         """Rewrite, merged, each partition that is spread over at least ``min_folders`` folders."""
@@ -106,9 +119,10 @@ def _write(change: Change, version: Version) -> list[str]:
     return [f"{relative}/{name}" for name in folder.names() if name.startswith(table.partition)]
 
 
-def _partition_value(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def _partition_value(folder: str) -> str | None:
+    value = folder.rpartition("=")[2]
+    return None if value == _NULL_PARTITION else value
 
 
-def _among(folder: str, partitions: Collection[str] | None) -> bool:
+def _among(folder: str, partitions: Partitions) -> bool:
     return partitions is None or _partition_value(folder) in partitions

@@ -1,6 +1,7 @@
 """The tables that jobs keep between runs."""
 
 from msgledger import schemas
+from msgledger.operators.cursors import furthest_cursors
 from msgledger.operators.ledger import merge_entries
 from msgledger.sources.store import Table
 
@@ -12,16 +13,19 @@ LEDGER = Table(
     "month date",
     partition="month",
     merge=merge_entries,
+    max_folders=64,
 )
 
-CURSORS = Table("cursors", schemas.SYNC_CURSORS)
+CURSORS = Table("cursors", schemas.SYNC_CURSORS, merge=furthest_cursors, max_folders=16)
 
 # How far the latest sync read, committed with its entries in case its cursor write never happens.
 BOOKED_CURSORS = Table("booked_cursors", schemas.SYNC_CURSORS)
 
 # Receipts name every upload or scoring job that is dealt with, so that none is applied twice.
-UPLOAD_RECEIPTS = Table("upload_receipts", "upload_id bigint, status string, reason string")
-JOB_RECEIPTS = Table("job_receipts", "job_id bigint, status string, reason string")
+UPLOAD_RECEIPTS = Table(
+    "upload_receipts", "upload_id bigint, status string, reason string", max_folders=256
+)
+JOB_RECEIPTS = Table("job_receipts", "job_id bigint, status string, reason string", max_folders=256)
 
 # Input that was set aside, with the reason.
 REJECTED_UPLOADS = Table(

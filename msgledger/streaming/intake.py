@@ -10,9 +10,8 @@ from msgledger.operators.labels import LabelledModel, categorize
 from msgledger.operators.partitioning import lookup
 from msgledger.plans.intake import Handler, book_jobs, take_uploads
 from msgledger.sources.store import Change, Store, Table
-from msgledger.sources.stored_tables import JOB_RECEIPTS, LEDGER, UPLOAD_RECEIPTS
 from msgledger.sources.tables import stream_parquet
-from msgledger.streaming.runner import compact_crowded, start_batches
+from msgledger.streaming.runner import start_batches
 
 CATEGORIZED_MESSAGES = Table(
     "categorized_messages",
@@ -57,10 +56,10 @@ def stream_distinct_messages(
 
     def append_unseen(messages: DataFrame) -> list[Change]:
         dated = messages.select(*MESSAGE_KEY, month_of("ts").alias("month"))
-        months = [row.month for row in dated.select("month").distinct().collect()]
-        nearby = F.col("month").isin(months) | F.col("month").isNull()
-        archived = Store(spark, archive_path).read(MESSAGE_ARCHIVE).where(nearby)
-        return [MESSAGE_ARCHIVE.append(lookup(dated.distinct(), archived, MESSAGE_KEY, "left_anti"))]
+        months = dated.select(F.col("month").cast("string")).distinct().collect()
+        archived = Store(spark, archive_path).read(MESSAGE_ARCHIVE, {row.month for row in months})
+        unseen = lookup(dated.distinct(), archived, MESSAGE_KEY, "left_anti")
+        return [MESSAGE_ARCHIVE.append(unseen)]
 
     return _stream_uploads(spark, source_path, archive_path, progress_path, append_unseen, interval)
 
@@ -73,13 +72,8 @@ def stream_ledger(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Add the records of arriving scoring jobs to the stored ledger."""
-
-    def book(batch: DataFrame) -> None:
-        book_jobs(batch, ledger_path)
-        compact_crowded(Store(spark, ledger_path), LEDGER, JOB_RECEIPTS)
-
     jobs = stream_parquet(spark, source_path, "scoring_jobs")
-    return start_batches(jobs, progress_path, book, interval)
+    return start_batches(jobs, progress_path, lambda batch: book_jobs(batch, ledger_path), interval)
 
 
 def _stream_uploads(
@@ -91,9 +85,7 @@ def _stream_uploads(
     interval: str | None,
 ) -> StreamingQuery:
     def take(batch: DataFrame) -> None:
-        store = Store(spark, output_path)
-        take_uploads(batch, store, handle)
-        compact_crowded(store, UPLOAD_RECEIPTS)
+        take_uploads(batch, Store(spark, output_path), handle)
 
     uploads = stream_parquet(spark, source_path, "sync_uploads")
     return start_batches(uploads, progress_path, take, interval)

@@ -17,9 +17,8 @@ from msgledger.plans.sync import Sync
 from msgledger.session import cached
 from msgledger.sources.models import load_release, publish_release
 from msgledger.sources.store import Store, Table
-from msgledger.sources.stored_tables import LEDGER
 from msgledger.sources.tables import stream_parquet
-from msgledger.streaming.runner import compact_crowded, start_batches
+from msgledger.streaming.runner import start_batches
 
 # A quiet spell does not trade a working model for one fitted to a handful of messages.
 MIN_TRANSACTIONS_PER_CLUSTER = 5
@@ -58,7 +57,6 @@ def stream_sync_with_retraining(
             journal = BOOKED_MESSAGES.append(booked.withColumn("release", F.lit(release)))
             sync.write_ledger(batch, booked, journal)
         sync.write_cursors()
-        compact_crowded(sync.ledger, LEDGER)
 
     messages = stream_parquet(spark, source_path, "inbox_messages")
     return start_batches(messages, progress_path, book, interval)

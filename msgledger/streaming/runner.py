@@ -8,10 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from msgledger.session import work_folder
 from msgledger.sources.locations import Location
-from msgledger.sources.store import Store, Table
-
-# Every micro-batch adds folders to its tables; streams compact a partition that has this many.
-COMPACT_AT_FOLDERS = 64
 
 
 def start_batches(
@@ -35,11 +31,6 @@ def start_batches(
     )
 
 
-def compact_crowded(store: Store, *tables: Table) -> None:
-    for table in tables:
-        store.compact(table, COMPACT_AT_FOLDERS)
-
-
 def replay(
     table: DataFrame, arrival: str, start: Callable[[str], StreamingQuery], deliveries: int = 3
 ) -> None:
@@ -50,7 +41,8 @@ def replay(
     """
     folder = Location(table.sparkSession, work_folder(table.sparkSession))
     staged, landing = folder / "staged", folder / "landing"
-    cuts = table.agg(F.percentile_approx(arrival, [i / deliveries for i in range(1, deliveries + 1)]))
+    shares = [i / deliveries for i in range(1, deliveries + 1)]
+    cuts = table.agg(F.percentile_approx(arrival, shares))
     passed = F.size(F.filter("_cuts", lambda cut: F.col(arrival) > cut))
     numbered = table.withColumn("_cuts", cuts.scalar()).withColumn("delivery", passed)
     numbered.drop("_cuts").write.partitionBy("delivery").parquet(staged.path)

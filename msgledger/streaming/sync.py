@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from msgledger import schemas
-from msgledger.operators.cursors import accept_by_read, merge_cursors, newest_times
+from msgledger.operators.cursors import accept_by_read, newest_times
 from msgledger.plans.sync import Sync
 from msgledger.sources.models import load_labelled_model
 from msgledger.sources.store import Store, Table
-from msgledger.sources.stored_tables import CURSORS, LEDGER
+from msgledger.sources.stored_tables import CURSORS
 from msgledger.sources.tables import stream_parquet
-from msgledger.streaming.runner import compact_crowded, start_batches
+from msgledger.streaming.runner import start_batches
 
 NEW_MESSAGES = Table("new_messages", schemas.INBOX_MESSAGES)
 
@@ -33,11 +33,8 @@ def stream_new_messages(
 
     def accept(batch: DataFrame) -> None:
         store = Store(spark, output_path)
-        cursors = store.read(CURSORS)
-        store.commit(
-            NEW_MESSAGES.append(accept_by_read(batch, cursors)),
-            CURSORS.replace(merge_cursors(cursors, newest_times(batch))),
-        )
+        new = accept_by_read(batch, store.read(CURSORS))
+        store.commit(NEW_MESSAGES.append(new), CURSORS.append(newest_times(batch)))
 
     messages = stream_parquet(spark, source_path, "inbox_messages")
     return start_batches(messages, progress_path, accept, interval)
@@ -57,9 +54,7 @@ def stream_sync_to_ledger(
     labelled = load_labelled_model(spark, model_path, labels_path)
 
     def book(batch: DataFrame) -> None:
-        sync = Sync(spark, ledger_path, cursors_path)
-        sync.run(batch, labelled, accept_by_read)
-        compact_crowded(sync.ledger, LEDGER)
+        Sync(spark, ledger_path, cursors_path).run(batch, labelled, accept_by_read)
 
     messages = stream_parquet(spark, source_path, "inbox_messages")
     return start_batches(messages, progress_path, book, interval)

@@ -18,7 +18,7 @@ from msgledger.operators.summary import period_totals
 from msgledger.operators.trends import daily_totals
 from msgledger.sources.store import Store, Table
 from msgledger.sources.tables import stream_parquet
-from msgledger.streaming.runner import compact_crowded, start_batches
+from msgledger.streaming.runner import start_batches
 
 
 def newest_per(*keys: str) -> Callable[[DataFrame], DataFrame]:
@@ -33,12 +33,14 @@ USER_TOTALS = Table(
     "user_totals",
     "user_id string, period string, category string, n_entries bigint, total_amount decimal(38,2)",
     merge=newest_per("user_id", "period", "category"),
+    max_folders=16,
 )
 DAILY_TOTALS = Table(
     "daily_totals",
     "day date, category string, n_messages bigint, total_amount decimal(38,2), "
     "max_amount decimal(18,2)",
     merge=newest_per("day", "category"),
+    max_folders=16,
 )
 
 
@@ -74,8 +76,6 @@ def _mirror(
     totals: DataFrame, table: Table, output_path: str, progress_path: str, interval: str | None
 ) -> StreamingQuery:
     def store_changed(changed: DataFrame) -> None:
-        store = Store(totals.sparkSession, output_path)
-        store.commit(table.append(changed))
-        compact_crowded(store, table)
+        Store(totals.sparkSession, output_path).commit(table.append(changed))
 
     return start_batches(totals, progress_path, store_changed, interval)
