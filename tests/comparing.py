@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB's, regardless of row order."""
 
+import io
 import math
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -40,6 +42,13 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows.select(*columns or "*").collect()), key=_nulls_first)
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """The physical plan, which is the final adaptive one once the rows have been collected."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def _types(connection: duckdb.DuckDBPyConnection, table: pa.Table) -> list[str]:
     return [str(t).removesuffix(" WITH TIME ZONE") for t in connection.from_arrow(table).types]
 
