@@ -18,6 +18,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def settled(value: Column) -> Column:
+    """A costly column that later filters read instead of recomputing.
+
+    Spark pushes a filter, even one that it infers from a join, below a projection by copying the
+    projected expression into it. It cannot do that with the output of a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def constant(value: list, data_type: str) -> Column:
     """A nested list as one literal; ``lit`` would build an expression for every element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -8,6 +8,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from msgledger.functions.columns import settled
 from msgledger.operators.distances import (
     SCORES,
     nearest_point,
@@ -105,7 +106,7 @@ def assign_clusters(messages: DataFrame, model: Model) -> DataFrame:
     started = with_termless_distances(space.encode_sender_and_amount(messages), space, centres)
     text = F.when(terms_can_matter(space, centres), F.col("content"))
     scored = with_term_corrections(space.encode_terms(started, text), space, centres)
-    return scored.withColumn("cluster", nearest_point()).drop(*ENCODED_COLUMNS, SCORES)
+    return scored.withColumn("cluster", settled(nearest_point())).drop(*ENCODED_COLUMNS, SCORES)
 
 
 def assign_with_distance(messages: DataFrame, model: Model) -> DataFrame:
@@ -116,8 +117,12 @@ def assign_with_distance(messages: DataFrame, model: Model) -> DataFrame:
 def nearest_centre(encoded: DataFrame, model: Model) -> DataFrame:
     """Add ``cluster`` and ``distance`` to encoded messages."""
     squared = F.greatest(F.array_min(SCORES) + squared_term_norm(model.space), F.lit(0.0))
-    nearest = {"cluster": nearest_point(), "distance": F.sqrt(squared)}
-    return with_scores(encoded, model.space, model.centres).withColumns(nearest).drop(SCORES)
+    return (
+        with_scores(encoded, model.space, model.centres)
+        .withColumn("cluster", settled(nearest_point()))
+        .withColumn("distance", settled(F.sqrt(squared)))
+        .drop(SCORES)
+    )
 
 
 def cluster_representatives(assigned: DataFrame, order: tuple[str, ...] = ("msg_id",)) -> DataFrame:

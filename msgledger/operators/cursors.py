@@ -6,15 +6,15 @@ A *read* is the messages that one look at an inbox found: those equal in user an
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from msgledger.functions.times import HOUR_MS
-from msgledger.operators.partitioning import lookup
+from msgledger.functions.times import DAY_MS, HOUR_MS
+from msgledger.operators.partitioning import lookup, salted_lookup
 
 READ_KEY = ("user_id", "seen_at")
 
 
-def with_cursor(rows: DataFrame, cursors: DataFrame) -> DataFrame:
+def with_cursor(rows: DataFrame, cursors: DataFrame, salt: str = "ts_ms") -> DataFrame:
     """Add the user's stored ``cursor_ms``."""
-    joined = lookup(rows, cursors.select("user_id", "cursor_ms"), ["user_id"])
+    joined = salted_lookup(rows, cursors.select("user_id", "cursor_ms"), "user_id", salt)
     return joined.withColumn("cursor_ms", F.coalesce("cursor_ms", F.lit(0)))
 
 
@@ -52,41 +52,47 @@ def cursor_moves(messages: DataFrame, cursors: DataFrame) -> DataFrame:
     )
 
 
-def cursor_before_reads(messages: DataFrame, cursors: DataFrame | None = None) -> DataFrame:
+def cursor_before_reads(
+    messages: DataFrame, cursors: DataFrame | None, *split_by: str
+) -> DataFrame:
     """``user_id, seen_at, cursor_ms``: the cursor as each read found it, had every read synced.
 
-    The running maximum is taken within each hour and then across hours, over one row per read.
-    Both windows are bounded by the clock, however many messages a user has.
+    The running maximum is taken within each hour and then across hours, over one row per read
+    (and value of ``split_by``). Both windows are bounded by the clock, however many messages a
+    user has. Without ``cursors``, everyone starts from 0.
     """
 
-    def earlier(*keys: str, order: str) -> Column:
+    def earlier(*keys: str, order: Column) -> Column:
         window = Window.partitionBy(*keys).orderBy(order)
-        return F.max("newest").over(window.rowsBetween(Window.unboundedPreceding, -1))
+        return F.max("newest").over(window.rangeBetween(Window.unboundedPreceding, -1))
 
-    reads = (
-        messages.groupBy(*READ_KEY)
-        .agg(F.max("ts_ms").alias("newest"))
-        .withColumn("hour", F.floor(F.unix_millis("seen_at") / HOUR_MS))
-    )
-    hours = (
-        reads.groupBy("user_id", "hour")
-        .agg(F.max("newest").alias("newest"))
-        .select("user_id", "hour", earlier("user_id", order="hour").alias("before_hour"))
-    )
+    timed = messages.withColumn("hour", F.floor(F.unix_millis("seen_at") / HOUR_MS))
+    newest = F.max("ts_ms").alias("newest")
+    hours = timed.groupBy("user_id", "hour").agg(newest)
     if cursors is None:
         hours = hours.withColumn("cursor_ms", F.lit(0))
     else:
-        hours = with_cursor(hours, cursors)
+        hours = with_cursor(hours, cursors, salt="hour")
+    # Each hour opens with a row that has no seen_at and carries the cursor into that hour.
+    carried = F.greatest("cursor_ms", earlier("user_id", order=F.col("hour")))
+    openings = hours.select("user_id", "hour", carried.alias("newest"))
+    reads = timed.groupBy(*READ_KEY, "hour", *split_by).agg(newest)
+    cursor = earlier("user_id", "hour", order=F.unix_micros("seen_at"))
     return (
-        reads.withColumn("within_hour", earlier("user_id", "hour", order="seen_at"))
-        .join(hours, ["user_id", "hour"])
-        .select(*READ_KEY, F.greatest("cursor_ms", "before_hour", "within_hour").alias("cursor_ms"))
+        reads.unionByName(openings, allowMissingColumns=True)
+        .select(*READ_KEY, *split_by, cursor.alias("cursor_ms"))
+        .where(F.col("seen_at").isNotNull())
     )
 
 
 def with_read_cursor(messages: DataFrame, cursors: DataFrame | None = None) -> DataFrame:
-    """Add ``cursor_ms`` as it stood before the message's read."""
-    return lookup(messages, cursor_before_reads(messages, cursors), READ_KEY)
+    """Add ``cursor_ms`` as it stood before the message's read.
+
+    A first read holds a user's whole history, so reads are joined in pieces by message date.
+    """
+    pieces = messages.withColumn("_piece", F.floor(F.col("ts_ms") / (7 * DAY_MS)))
+    before = cursor_before_reads(pieces, cursors, "_piece")
+    return lookup(pieces, before, [*READ_KEY, "_piece"]).drop("_piece")
 
 
 def accept_by_read(messages: DataFrame, cursors: DataFrame) -> DataFrame:

@@ -11,14 +11,9 @@ from fractions import Fraction
 from functools import cached_property
 
 import numpy as np
-from pyspark.ml.feature import (
-    CountVectorizerModel,
-    ElementwiseProduct,
-    StandardScaler,
-    VectorAssembler,
-)
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from msgledger.functions.columns import ColumnOrName, constant
@@ -75,33 +70,52 @@ class SenderIndex:
         return cls(ranked.drop("count"), size)
 
     def apply(self, messages: DataFrame) -> DataFrame:
-        """Add ``sender_index``. Null and unlisted senders share the next free number."""
-        table = F.broadcast(self.table) if self.size <= MAX_BROADCAST_SENDERS else self.table
-        index = F.coalesce("sender_index", F.lit(self.size))
-        return lookup(messages, table, ["sender"]).withColumn("sender_index", index)
+        """Add ``sender_index``. Null and unlisted senders share the next free number.
+
+        The most frequent senders, which include every hot one, are broadcast. If there are more,
+        only the messages that these leave unresolved are shuffled to meet the rest.
+        """
+        index = F.col("sender_index")
+        frequent = self.table.where(index < MAX_BROADCAST_SENDERS)
+        indexed = lookup(messages, F.broadcast(frequent), ["sender"])
+        if self.size > MAX_BROADCAST_SENDERS:
+            resolved = index.isNotNull() | F.col("sender").isNull()
+            rare = lookup(indexed.where(~resolved).drop("sender_index"), self.table, ["sender"])
+            indexed = indexed.where(resolved).unionByName(rare)
+        return indexed.withColumn("sender_index", F.coalesce(index, F.lit(self.size)))
 
 
 def fit_vocabulary(messages: DataFrame, options: FeatureOptions) -> DataFrame:
-    """``term, term_index, n_occurrences, n_messages, idf`` for at most ``max_terms`` terms.
+    """``term, term_index, n_occurrences, n_messages, idf, deviation``, up to ``max_terms`` rows.
 
     Stop words are left out. Terms are numbered by falling occurrences, ties in code-point order.
+    ``deviation`` is the sample standard deviation of the term's weight over all messages.
     """
-    corpus_size = messages.count()
-    required = max(options.min_messages, math.ceil(Fraction(str(options.min_share)) * corpus_size))
+    size = messages.count()
+    required = max(options.min_messages, math.ceil(Fraction(str(options.min_share)) * size))
+    n = F.col("n").cast("long")
     counts = (
         messages.select(F.inline(count_terms(tokenize("content", options.tokens))))
         .where(~is_stop_word("term"))
         .groupBy("term")
-        .agg(F.sum("n").alias("n_occurrences"), F.count("*").alias("n_messages"))
+        .agg(
+            F.sum(n).alias("n_occurrences"),
+            F.count("*").alias("n_messages"),
+            F.sum(n * n).alias("squares"),
+        )
         .where(F.col("n_messages") >= required)
     )
     ranked, _ = index_rows(counts, [F.desc("n_occurrences"), "term"], "term_index")
+    occurrences = F.col("n_occurrences")
+    idf = F.log((size + 1) / (F.col("n_messages") + 1))
+    variance = (F.col("squares") - occurrences / size * occurrences) / max(size - 1, 1)
     return ranked.where(F.col("term_index") < options.max_terms).select(
         "term",
         F.col("term_index").cast("int"),
         "n_occurrences",
         "n_messages",
-        F.log((corpus_size + 1) / (F.col("n_messages") + 1)).alias("idf"),
+        idf.alias("idf"),
+        (idf * F.sqrt(variance)).alias("deviation"),
     )
 
 
@@ -146,7 +160,11 @@ class FeatureSpace:
             np.array([row.idf for row in vocabulary]),
             np.ones(len(vocabulary) + 2),
         )
-        return space._standardized(messages) if options.scale else space
+        if not options.scale:
+            return space
+        sender, amount = space._sender_and_amount_deviations(messages)
+        deviations = [sender, *(row.deviation for row in vocabulary), amount]
+        return replace(space, scales=np.array([1 / d if d else 0.0 for d in deviations]))
 
     @property
     def size(self) -> int:
@@ -210,13 +228,13 @@ class FeatureSpace:
         # MLlib refuses an empty vocabulary; no token is ever the empty string.
         return CountVectorizerModel.from_vocabulary(self.terms or [""], "tokens", "term_counts")
 
-    def _standardized(self, messages: DataFrame) -> "FeatureSpace":
-        if messages.isEmpty():
-            return self
-        scaler = StandardScaler(inputCol="features").fit(self.vectors(self.encode(messages)))
-        deviations = scaler.std.toArray()
-        scales = np.divide(1.0, deviations, out=np.zeros(self.size), where=deviations > 0)
-        return replace(self, scales=scales)
+    def _sender_and_amount_deviations(self, messages: DataFrame) -> Row:
+        """Null for a value that never varies, where rounding could leave a tiny deviation."""
+        deviations = (
+            F.when(F.min(name) < F.max(name), F.stddev_samp(name))
+            for name in ("sender_index", "amount")
+        )
+        return self.encode_sender_and_amount(messages).agg(*deviations).first()
 
 
 def _entry(slot: Column, value: Column) -> Column:

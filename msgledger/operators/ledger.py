@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from msgledger.functions.money import TOTAL_TYPE, total
 from msgledger.functions.periods import Period
 from msgledger.functions.times import cut_to_ms, month_of
-from msgledger.operators.partitioning import lookup
+from msgledger.operators.partitioning import salted_lookup
 
 LEDGER_KEY = ("user_id", "ts", "category")
 
@@ -39,7 +39,7 @@ def filter_period(entries: DataFrame, period: Period, users: DataFrame | None =
         entries = entries.where(F.col("month").between(period.first_month, period.last_month))
     if users is None:
         return entries
-    return lookup(entries, users.select("user_id").distinct(), ["user_id"], "left_semi")
+    return salted_lookup(entries, users.select("user_id").distinct(), "user_id", "ts", "left_semi")
 
 
 def category_totals(entries: DataFrame, *extra_keys: str) -> DataFrame:

@@ -10,11 +10,18 @@ from msgledger.functions.columns import ColumnOrName, constant
 from msgledger.session import materialize
 
 SMALL_INPUT_BYTES_PER_CORE = 32 << 20
+MAX_BROADCAST_BYTES = 16 << 20
+MAX_SALTS = 32
 
 # monotonically_increasing_id holds the partition above this many bits and the row below.
 _ROW_BITS = 33
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, which for files is their size on disk. Runs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work.
 
@@ -22,17 +29,17 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     them and are returned as they are, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores, *keys) if size < cores * SMALL_INPUT_BYTES_PER_CORE else rows
+    is_small = estimated_bytes(rows) < cores * SMALL_INPUT_BYTES_PER_CORE
+    return rows.repartition(cores, *keys) if is_small else rows
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to a ``table`` with one row per key.
+    """Join ``rows`` to a ``table`` with one row per key. Null matches null.
 
     Spark broadcasts the table only if it measures below the broadcast threshold. Otherwise it
     shuffles, and adaptive execution splits the partitions of hot keys. It refuses to split when
     a neighbouring aggregation shares the join's partitioning; null-safe keys hash differently
-    from plain ones, so none ever does. Null matches null.
+    from plain ones, so none ever does.
     """
     table_keys = {key: f"_table_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in table_keys.items()]
@@ -40,6 +47,29 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop(*table_keys.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, salt: str, how: str = "left"
+) -> DataFrame:
+    """A lookup in a narrow table by a key that is known to be hot, such as the user.
+
+    If either side is small, it is broadcast and the other is never shuffled. Otherwise the table
+    is repeated, as often as keeps it well below the size of the rows, and each key's rows are
+    dealt out to its copies by their ``salt`` column. What is still too large after that is split
+    as in ``lookup``.
+    """
+    table_bytes = estimated_bytes(table)
+    if table_bytes <= MAX_BROADCAST_BYTES:
+        return lookup(rows, F.broadcast(table), [key], how)
+    rows_bytes = estimated_bytes(rows)
+    if rows_bytes <= MAX_BROADCAST_BYTES:
+        wanted = F.broadcast(rows.select(key).distinct())
+        return lookup(rows, F.broadcast(lookup(table, wanted, [key], "left_semi")), [key], how)
+    salts = min(MAX_SALTS, 1 + rows_bytes // (4 * table_bytes + 1))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(salt), F.lit(salts)))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return lookup(salted, copies, [key, "_salt"], how).drop("_salt")
+
+
 def top_per_group(
     rows: DataFrame,
     keys: Sequence[str],

@@ -7,6 +7,7 @@ with a large share of the rows costs no more than any other active one.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from msgledger.functions.columns import settled
 from msgledger.functions.money import TOTAL_TYPE, extract_amount, total
 from msgledger.functions.periods import PERIODS, Period, first_day
 from msgledger.functions.times import day_of, month_number, month_of
@@ -79,7 +80,7 @@ def recurring_payments(transactions: DataFrame, min_months: int = 3) -> DataFram
     series = ("user_id", "sender", "amount")
     monthly = (
         transactions.where(F.col("sender").isNotNull())
-        .withColumn("amount", extract_amount())
+        .withColumn("amount", settled(extract_amount()))
         .where("amount > 0")
         .groupBy(*series, month_of(F.timestamp_millis("ts_ms")).alias("month"))
         .count()

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from msgledger.operators.labels import LabelledModel, categorize
-from msgledger.operators.partitioning import lookup
 from msgledger.plans.ledger import upsert
 from msgledger.session import cached
 from msgledger.sources.envelopes import parse_uploads, rejected_uploads, uploaded_messages
@@ -38,7 +37,7 @@ SCORED_RECORDS = Table(
 
 def take_uploads(uploads: DataFrame, store: Store, handle: Handler) -> None:
     """Commit what ``handle`` makes of the messages in valid uploads that are new to ``store``."""
-    with cached(parse_uploads(_without_receipt(uploads, store, UPLOAD_RECEIPTS))) as parsed:
+    with cached(_parse_unseen(uploads, parse_uploads, store, UPLOAD_RECEIPTS)) as parsed:
         store.commit(
             *handle(uploaded_messages(parsed)),
             UPLOAD_RECEIPTS.append(parsed),
@@ -52,7 +51,7 @@ def take_jobs(jobs: DataFrame, store: Store, handle: Handler) -> None:
     A running job gets no receipt, so it is taken once it has ended.
     """
     ended = jobs.where(F.col("exit_code").isNotNull())
-    with cached(parse_jobs(_without_receipt(ended, store, JOB_RECEIPTS))) as parsed:
+    with cached(_parse_unseen(ended, parse_jobs, store, JOB_RECEIPTS)) as parsed:
         store.commit(
             *handle(job_records(parsed)),
             JOB_RECEIPTS.append(parsed),
@@ -92,11 +91,14 @@ def book_jobs(jobs: DataFrame, ledger_path: str) -> None:
     take_jobs(jobs, Store(jobs.sparkSession, ledger_path), lambda records: [upsert(records)])
 
 
-def _without_receipt(rows: DataFrame, store: Store, receipts: Table) -> DataFrame:
+def _parse_unseen(
+    log: DataFrame, parse: Callable[[DataFrame], DataFrame], store: Store, receipts: Table
+) -> DataFrame:
+    """The parsed rows without a receipt. The join shares the shuffle that drops repeated ids."""
     if not store.folders(receipts):
-        return rows
+        return parse(log)
     key = receipts.columns[0]
     # Ids mostly rise, so the batch's range lets Parquet skip nearly all of the receipts.
-    low, high = rows.agg(F.min(key), F.max(key)).first()
-    nearby = store.read(receipts).select(key).where(F.col(key).between(low, high))
-    return lookup(rows, nearby, [key], "left_anti")
+    low, high = log.agg(F.min(key), F.max(key)).first()
+    nearby = store.read(receipts).where(F.col(key).between(low, high))
+    return parse(log).join(nearby, key, "left_anti")

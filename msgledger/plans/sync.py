@@ -16,7 +16,12 @@ from msgledger.operators.partitioning import spread
 from msgledger.operators.prepare import normalize_timestamp
 from msgledger.plans.ledger import upsert
 from msgledger.session import materialize
-from msgledger.sources.envelopes import pack_envelope_parts, pack_envelopes
+from msgledger.sources.envelopes import (
+    pack_envelope_parts,
+    pack_envelopes,
+    with_body,
+    write_envelopes,
+)
 from msgledger.sources.models import load_labelled_model
 from msgledger.sources.store import Change, Store
 from msgledger.sources.stored_tables import BOOKED_CURSORS, CURSORS
@@ -109,6 +114,6 @@ def pack_uploads(
         if part_size
         else pack_envelopes(messages, cursors)
     )
-    envelopes.select("body").write.text(output_path)
+    write_envelopes(envelopes, output_path)
     store.commit(CURSORS.append(newest_times(messages)))
-    return envelopes
+    return with_body(envelopes)

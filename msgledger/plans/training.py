@@ -21,7 +21,7 @@ from msgledger.operators.clustering import (
 from msgledger.operators.features import DEFAULT_FEATURES, FeatureOptions, FeatureSpace
 from msgledger.operators.labels import LabelledModel, categorize, is_unlabelled
 from msgledger.operators.prepare import cleaning_profile, filter_transactions
-from msgledger.session import in_parallel, materialize
+from msgledger.session import cached, in_parallel, materialize
 from msgledger.sources.csv_files import read_message_files, write_csv
 from msgledger.sources.locations import Location
 from msgledger.sources.models import save_model
@@ -55,7 +55,7 @@ def train_from_files(
     model, *_ = in_parallel(
         spark,
         lambda: fit_model(transactions, features, kmeans),
-        lambda: write_csv(cleaning_profile(records, with_amounts), f"{output_path}/null_profile"),
+        lambda: _report_nulls(records, with_amounts, f"{output_path}/null_profile"),
         lambda: write_csv(transactions, f"{output_path}/transactions"),
     )
     clustered = materialize(assign_clusters(transactions, model))
@@ -109,6 +109,13 @@ def recluster_unlabelled(
     return regrouped.select("msg_id", "live_cluster", new_cluster, "representative")
 
 
+def _report_nulls(records: DataFrame, transactions: DataFrame, path: str) -> None:
+    with cached(cleaning_profile(records, transactions)) as profile:
+        write_csv(profile, path)
+        for stage, column, n_rows, n_nulls in profile.collect():
+            logger.info("%s %s: %d nulls in %d rows", stage, column, n_nulls, n_rows)
+
+
 def _save_for_labelling(messages: DataFrame, model: Model, output_path: str) -> Training:
     clustered = materialize(assign_with_distance(messages, model))
     representatives = cluster_representatives(clustered)

@@ -27,7 +27,8 @@ def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word vocabulary of the transactions, most frequent first."""
-    return features.fit_vocabulary(Inputs(spark, data_dir).transactions(), ALL_WORDS).drop("idf")
+    vocabulary = features.fit_vocabulary(Inputs(spark, data_dir).transactions(), ALL_WORDS)
+    return vocabulary.drop("idf", "deviation")
 
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:

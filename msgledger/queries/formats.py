@@ -8,7 +8,7 @@ from msgledger.plans.scoring import export_transactions
 from msgledger.queries.inputs import Inputs, Workspace
 from msgledger.queries.scoring import categorize_messages
 from msgledger.sources.csv_files import read_csv, read_message_files, write_csv
-from msgledger.sources.envelopes import parse_uploads, uploaded_messages
+from msgledger.sources.envelopes import parse_uploads, summarize_uploads, uploaded_messages
 from msgledger.sources.scoring_output import job_outcomes, parse_jobs
 
 
@@ -37,6 +37,12 @@ def ingest_sync_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_uploads(work.spread_table("sync_uploads"), work.path("uploads"))
 
 
+def upload_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which uploads were accepted, and how many of their messages have no time to book them at."""
+    uploads = Inputs(spark, data_dir).spread_table("sync_uploads")
+    return summarize_uploads(parse_uploads(uploads))
+
+
 def scan_categorized_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record of each completed scoring job. Failed jobs are quarantined whole."""
     work = Workspace(spark, data_dir)

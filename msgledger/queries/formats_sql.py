@@ -6,6 +6,7 @@ from msgledger.queries.shared_sql import (
     FILE_RECORDS,
     JOB_RECORDS,
     PARSED_JOBS,
+    PARSED_UPLOADS,
     TRANSACTIONS,
     UPLOADED,
 )
@@ -23,6 +24,12 @@ FROM ({CATEGORIZE_MESSAGES})"""
 
 INGEST_SYNC_JSON = f"SELECT upload_id, pos, user_id, ts, sender, content FROM {UPLOADED}"
 
+UPLOAD_OUTCOMES = f"""
+SELECT upload_id, if(elements IS NULL, 'FAILED', 'COMPLETED') AS status, count(pos) AS n_messages,
+    count(pos) - count(ts) AS n_untimed
+FROM {PARSED_UPLOADS} LEFT JOIN {UPLOADED} USING (upload_id)
+GROUP BY ALL"""
+
 SCAN_CATEGORIZED_JSON = f"SELECT * FROM {JOB_RECORDS}"
 
 SCORING_JOB_OUTCOMES = f"""

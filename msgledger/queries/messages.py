@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from msgledger.functions import money
 from msgledger.functions.text import is_transaction
 from msgledger.operators import audits, prepare, sketches, trends
-from msgledger.queries.inputs import PHONE_ZONE, Inputs, Workspace
-from msgledger.sources.csv_files import read_message_files
+from msgledger.queries.inputs import PHONE_ZONE, Inputs
+from msgledger.sources.csv_files import parse_message_files
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +53,9 @@ def extract_amount_grouped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phone messages and exported records on one timeline of instants."""
-    work = Workspace(spark, data_dir)
-    phone = prepare.normalize_timestamp(work.table("inbox_messages"))
-    records = read_message_files(spark, work.store_exports())
+    inputs = Inputs(spark, data_dir)
+    phone = prepare.normalize_timestamp(inputs.table("inbox_messages"))
+    records = parse_message_files(inputs.spread_table("message_files"))
     filed = prepare.normalize_timestamp(records, "time_text", PHONE_ZONE)
     return prepare.stack(
         "source",

@@ -121,17 +121,18 @@ _EPOCH_TIME = """CASE WHEN json_type(element, '$.timestamp') IN ('BIGINT', 'UBIG
     AND TRY_CAST(element ->> 'timestamp' AS BIGINT) BETWEEN -62135596800000 AND 253402300799999
     THEN epoch_ms(TRY_CAST(element ->> 'timestamp' AS BIGINT)) END"""
 
-UPLOADED = f"""(
-    WITH parsed AS (
+PARSED_UPLOADS = f"""(
+    SELECT *, {_object_array("json_extract(envelope, '$.smsData')")} AS elements
+    FROM (
         SELECT upload_id, received_at, TRY_CAST(body AS JSON) AS envelope
-        FROM (SELECT DISTINCT * FROM sync_uploads)),
-    listed AS (
-        SELECT *, {_object_array("json_extract(envelope, '$.smsData')")} AS elements FROM parsed)
+        FROM (SELECT DISTINCT * FROM sync_uploads)))"""
+
+UPLOADED = f"""(
     SELECT upload_id, received_at, (place - 1)::INT AS pos, envelope ->> 'userId' AS user_id,
         {_EPOCH_TIME} AS ts, element ->> 'sender' AS sender, element ->> 'content' AS content
     FROM (
         SELECT *, unnest(elements) AS element, generate_subscripts(elements, 1) AS place
-        FROM listed))"""
+        FROM {PARSED_UPLOADS}))"""
 
 _RECORD_TIME = rf"""coalesce({_EPOCH_TIME}, {wall_clock("(element ->> 'timestamp')")},
     CASE WHEN regexp_full_match(element ->> 'timestamp', '[\d-]{{10}}T[\d:.]+(Z|[+-][\d:]+)')

@@ -8,7 +8,8 @@ from msgledger.functions.periods import PERIODS, Period
 from msgledger.functions.times import start_of_day
 from msgledger.operators import summary, trends
 from msgledger.operators.ledger import filter_period
-from msgledger.queries.inputs import PHONE_ZONE, REPORT_DAY, Inputs
+from msgledger.plans.reporting import report_summary
+from msgledger.queries.inputs import PHONE_ZONE, REPORT_DAY, Inputs, Workspace
 
 
 def timeframe_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +31,12 @@ def user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _summaries(spark, data_dir, *PERIODS).drop("total_amount")
 
 
+def stored_ledger_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's trailing month in the phones' zone, from the stored and merged ledger."""
+    ledger_path = Workspace(spark, data_dir).store_ledger()
+    return report_summary(spark, ledger_path, "month", REPORT_DAY, PHONE_ZONE)
+
+
 def summary_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's entry count for the trailing year, 0 if there are none."""
     return _summaries(spark, data_dir, "year").select("user_id", "total_sms")

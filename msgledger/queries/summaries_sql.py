@@ -1,5 +1,6 @@
 """What the summary queries return, in DuckDB SQL."""
 
+from msgledger.queries.ledger_sql import COMPACT_LEDGER
 from msgledger.queries.shared_sql import ENTRIES, total, utc
 
 _NAMED_ENTRIES = f"(SELECT * REPLACE (coalesce(category, 'null') AS category) FROM {ENTRIES})"
@@ -12,6 +13,9 @@ _PERIOD = """CASE
 _LENGTH = "('1 ' || period)::INTERVAL"
 _ALL_PERIODS = "unnest(['week', 'month', 'year']) AS period"
 
+_AMOUNT_LIST = """coalesce(list({'category': category, 'amount': total_amount} ORDER BY category)
+    FILTER (category IS NOT NULL), [])"""
+
 _AMOUNT_OBJECT = """'{' || coalesce(
     string_agg(to_json(category) || ':' || total_amount, ',' ORDER BY category), '') || '}'"""
 
@@ -31,8 +35,7 @@ GROUP BY ALL"""
 
 _SUMMARIES = f"""(
     SELECT user_id, period, coalesce(sum(n_entries), 0)::BIGINT AS total_sms,
-        coalesce(list({{'category': category, 'amount': total_amount}} ORDER BY category)
-            FILTER (category IS NOT NULL), []) AS category_amounts,
+        {_AMOUNT_LIST} AS category_amounts,
         {_AMOUNT_OBJECT} AS amount_object
     FROM (
         SELECT user_id, {_ALL_PERIODS}
@@ -56,6 +59,19 @@ WHERE user_id IN (SELECT user_id FROM summary_requests)
 
 USER_SUMMARY = f"SELECT user_id, period, total_sms, category_amounts FROM {_SUMMARIES}"
 
+STORED_LEDGER_SUMMARY = f"""
+WITH totals AS (
+    SELECT user_id, coalesce(category, 'null') AS category, count(*) AS n_entries,
+        {total()} AS total_amount
+    FROM ({COMPACT_LEDGER})
+    WHERE (ts + INTERVAL 330 MINUTE)::DATE BETWEEN '2024-02-29' AND '2024-03-31'
+    GROUP BY 1, 2)
+SELECT user_id, 'month' AS period, coalesce(sum(n_entries), 0)::BIGINT AS total_sms,
+    {total("total_amount")} AS total_amount, {_AMOUNT_LIST} AS category_amounts
+FROM (SELECT DISTINCT user_id FROM ledger_entries WHERE user_id IS NOT NULL)
+LEFT JOIN totals USING (user_id)
+GROUP BY user_id"""
+
 SUMMARY_TOTAL = f"SELECT user_id, total_sms FROM {_SUMMARIES} WHERE period = 'year'"
 
 CATEGORY_AMOUNT_MAP = f"""

@@ -31,8 +31,9 @@ _KEEP_EMPTY_TEXT = {"nullValue": "\0null"}
 # One task reads a multiline file whole, so written files are kept to a size that suits a task.
 RECORDS_PER_FILE = 1_000_000
 
-# A whole quoted field (group 1), or the carriage return of a record's ending.
-_QUOTED_FIELD_OR_CR = r'(?<![^,\n])("(?:[^"]++|"")*+")|\r(?=\n)'
+_QUOTED_FIELD = r'(?<![^,\n])"(?:[^"]++|"")*+"'
+# Group 1 is a record. It follows a line break, so the header is none, and is not blank.
+_RECORD = rf'\n((?:{_QUOTED_FIELD}|[^"\r\n]++|"|\r(?!\n))++)'
 
 
 def write_csv(rows: DataFrame, path: str, **options) -> None:
@@ -106,10 +107,18 @@ def read_csv_in_order(spark: SparkSession, path: str, schema: str, order: str) -
     return read_csv(spark, path, schema, **_KEEP_EMPTY_TEXT).withColumn(order, position)
 
 
+def parse_message_files(archive: DataFrame) -> DataFrame:
+    """The records of archived ``file_id, body`` rows, like ``read_message_files`` but in place."""
+    record = F.explode(F.regexp_extract_all("body", F.lit(_RECORD), 1)).alias("record")
+    fields = F.from_csv("record", MESSAGE_RECORD, {k: str(v) for k, v in _DIALECT.items()})
+    records = archive.select("file_id", record)
+    return records.select("file_id", F.inline(F.array(fields)))
+
+
 def restore_message_files(archive: DataFrame, path: str) -> None:
     """Write each archived ``file_id, body`` to a file of its own under ``path/file_id=<id>``.
 
     Records are ended with LF, so that line breaks inside quotes are read back as they are.
     """
-    body = F.regexp_replace("body", _QUOTED_FIELD_OR_CR, "$1")
+    body = F.regexp_replace("body", rf"({_QUOTED_FIELD})|\r(?=\n)", "$1")
     archive.select("file_id", body).write.partitionBy("file_id").text(path)

@@ -15,6 +15,8 @@ ENVELOPE = (
     "smsData: array<struct<sender: string, timestamp: variant, content: string>>>"
 )
 
+_WRITE_OPTIONS = {"ignoreNullFields": "false"}
+
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
     """One row per upload id, adding ``user_id``, ``messages``, ``status`` and ``reason``.
@@ -36,7 +38,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
         )
 
     return (
-        uploads.distinct()
+        uploads.dropDuplicates(["upload_id"])
         .withColumn("_envelope", parse_document("body", ENVELOPE))
         .withColumn("reason", reason)
         .withColumns(
@@ -62,11 +64,21 @@ def rejected_uploads(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull())
 
 
+def summarize_uploads(parsed: DataFrame) -> DataFrame:
+    """``upload_id, status, n_messages, n_untimed``; a failed upload has no messages."""
+    untimed = F.filter("messages", lambda message: message["ts"].isNull())
+    counts = (
+        F.when(F.col("reason").isNull(), F.size(listed)).otherwise(0).cast("long").alias(name)
+        for name, listed in {"n_messages": "messages", "n_untimed": untimed}.items()
+    )
+    return parsed.select("upload_id", "status", *counts)
+
+
 def pack_envelopes(messages: DataFrame, cursors: DataFrame) -> DataFrame:
-    """One envelope per read: ``user_id, seen_at, n_messages, first_ms, cursor_ms, body``.
+    """One envelope per read: ``user_id, seen_at, n_messages, first_ms, cursor_ms, envelope``.
 
-    A body holds all of its read's new messages. Where a read may be too large for one request,
-    use ``pack_envelope_parts``.
+    An envelope holds all of its read's new messages. Where a read may be too large for one
+    request, use ``pack_envelope_parts``.
     """
     is_new = F.col("ts_ms") > F.col("cursor_ms")
     # A read has to meet in one row anyway, so join and grouping share a single shuffle.
@@ -77,7 +89,7 @@ def pack_envelopes(messages: DataFrame, cursors: DataFrame) -> DataFrame:
             F.count_if(is_new).alias("n_messages"),
             F.min(F.when(is_new, F.col("ts_ms"))).alias("first_ms"),
             F.max(F.greatest("ts_ms", "cursor_ms")).alias("cursor_ms"),
-            _envelope_body(is_new).alias("body"),
+            _envelope(is_new),
         )
     )
 
@@ -89,12 +101,22 @@ def pack_envelope_parts(messages: DataFrame, cursors: DataFrame, part_size: int)
         F.count("*").alias("n_messages"),
         F.min("ts_ms").alias("first_ms"),
         F.max("ts_ms").alias("last_ms"),
-        _envelope_body(F.lit(True)).alias("body"),
+        _envelope(F.lit(True)),
     )
 
 
-def _envelope_body(included: Column) -> Column:
-    """Aggregate: the JSON envelope of a group's ``included`` messages."""
+def write_envelopes(packed: DataFrame, path: str) -> None:
+    """Write a new folder of JSON files with one envelope per line."""
+    packed.select("envelope.*").write.options(**_WRITE_OPTIONS).json(path)
+
+
+def with_body(packed: DataFrame) -> DataFrame:
+    """Replace ``envelope`` by its JSON text, ``body``."""
+    return packed.withColumn("body", F.to_json("envelope", _WRITE_OPTIONS)).drop("envelope")
+
+
+def _envelope(included: Column) -> Column:
+    """Aggregate: the envelope of a group's ``included`` messages."""
     listed = F.collect_list(F.when(included, F.struct(*OLDEST_FIRST, "sender", "content")))
     elements = F.transform(
         F.sort_array(listed),
@@ -104,9 +126,8 @@ def _envelope_body(included: Column) -> Column:
             message["content"].alias("content"),
         ),
     )
-    envelope = F.struct(
+    return F.struct(
         F.col("user_id").alias("userId"),
         elements.alias("smsData"),
         F.unix_millis("seen_at").alias("lastTimestamp"),
-    )
-    return F.to_json(envelope, {"ignoreNullFields": "false"})
+    ).alias("envelope")

@@ -30,7 +30,7 @@ def parse_jobs(jobs: DataFrame) -> DataFrame:
     )
     status = F.when(running, "STARTED").when(F.col("reason").isNull(), "COMPLETED")
     return (
-        jobs.distinct()
+        jobs.dropDuplicates(["job_id"])
         .withColumn("_elements", parse_document("payload", PAYLOAD))
         .withColumn("records", F.transform("_elements", _record))
         .withColumn("reason", reason)

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from msgledger.operators import partitioning
 from msgledger.queries.inputs import Inputs
 from msgledger.session import SHARED_FOLDER_SETTING
 from tests.odd_tables import write_odd_tables
@@ -44,6 +45,19 @@ def configure(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def nothing_is_small(configure, monkeypatch):
+    """Takes the paths meant for large inputs: no size check passes and partitions stay apart."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    monkeypatch.setattr(partitioning, "SMALL_INPUT_BYTES_PER_CORE", 0)
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", -1)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

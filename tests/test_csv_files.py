@@ -5,9 +5,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from msgledger.plans.scoring import export_transactions
-from msgledger.sources.csv_files import read_csv, read_csv_inferred, read_message_files, write_csv
+from msgledger.queries.formats_sql import SCAN_CSV_MULTILINE
+from msgledger.sources.csv_files import (
+    parse_message_files,
+    read_csv,
+    read_csv_inferred,
+    read_message_files,
+    write_csv,
+)
 from tests.building import inbox, texts
-from tests.comparing import rows_of
+from tests.comparing import assert_matches_sql, rows_of
 
 awkward_text = st.none() | st.text('a ,"\\\r\n\t#\0\ufeff\u2028é😀', max_size=6)
 
@@ -37,6 +44,11 @@ def test_a_stated_line_ending_keeps_crlf_inside_quotes(spark, tmp_path):
     assert rows_of(records, "content") == [("a\r\nb",)]
 
 
+def test_archived_files_parse_in_place_as_they_do_from_a_folder(odd):
+    records = parse_message_files(odd.table("message_files"))
+    assert_matches_sql(records, odd.data_dir, SCAN_CSV_MULTILINE)
+
+
 def test_inference_finds_types_but_leaves_phone_numbers_as_text(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,ts,sender,amount\n1,2024-01-01 00:00:01,+99912,1.5\n")
     rows = read_csv_inferred(spark, str(tmp_path))

@@ -7,18 +7,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from msgledger.operators import partitioning
 from msgledger.operators.cluster_reports import median_amounts
-from msgledger.operators.partitioning import index_rows, lookup, number_within
+from msgledger.operators.partitioning import index_rows, lookup, number_within, salted_lookup
 from msgledger.session import materialize, shared_folder, small_table
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 
 
-@pytest.fixture
-def many_blocks(configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-
-
-def test_a_hot_group_is_numbered_across_blocks(spark, many_blocks):
+def test_a_hot_group_is_numbered_across_blocks(spark, nothing_is_small):
     pick = random.Random(1)
     rows = [(pick.choice(["hot"] * 6 + ["a", "z", None]), pick.randrange(2), i) for i in range(900)]
     table = small_table(spark, rows, "key string, time int, id int")
@@ -32,7 +28,7 @@ def test_a_hot_group_is_numbered_across_blocks(spark, many_blocks):
 
 
 @pytest.mark.parametrize("n", [0, 1, 500])
-def test_all_rows_are_indexed_without_gaps(spark, many_blocks, n):
+def test_all_rows_are_indexed_without_gaps(spark, nothing_is_small, n):
     indexed, size = index_rows(spark.range(n), [F.desc("id")], "index")
     assert size == n
     assert rows_of(indexed) == [(i, n - 1 - i) for i in range(n)]
@@ -44,6 +40,21 @@ def test_lookup_keeps_null_apart_from_empty(spark):
     assert rows_of(lookup(rows, table, ["key"])) == [(None, 1), ("", 2), ("a", None)]
 
 
+@pytest.mark.parametrize(
+    ("n_rows", "n_keys", "shuffled"), [(9_000, 10, False), (10, 9_000, False), (90_000, 900, True)]
+)
+def test_a_salted_lookup_shuffles_only_if_both_sides_are_large(
+    spark, nothing_is_small, monkeypatch, n_rows, n_keys, shuffled
+):
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", 1_000)
+    rows = spark.range(n_rows).withColumn("key", F.col("id") % 20)
+    table = spark.range(n_keys).selectExpr("id AS key", "-id AS value")
+    joined = salted_lookup(rows, table, "key", salt="id")
+    assert ("SortMergeJoin" in plan_of(joined)) == shuffled
+    expected = [(i, i % 20, -(i % 20) if i % 20 < n_keys else None) for i in range(n_rows)]
+    assert rows_of(joined) == expected
+
+
 def test_medians_are_exact_at_every_magnitude(spark):
     pick = random.Random(2)
     cents = {

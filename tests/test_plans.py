@@ -6,21 +6,20 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from msgledger.operators import features, partitioning
-from msgledger.operators.cursors import newest_times, read_new_messages
+from msgledger.operators import features
+from msgledger.operators.clustering import assign_with_distance
+from msgledger.operators.cursors import furthest_cursors, newest_times, read_new_messages
 from msgledger.plans.ledger import import_ledger
 from msgledger.plans.reporting import report_summary
 from msgledger.queries.catalog import all_queries
+from msgledger.session import materialize
 from tests.comparing import plan_of
 
 QUERIES = all_queries()
 
 
 @pytest.fixture
-def large_input_plan(spark, small_dir, configure, monkeypatch):
-    """A query's plan as it would be if no input were small."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(partitioning, "SMALL_INPUT_BYTES_PER_CORE", 0)
+def large_input_plan(spark, small_dir, nothing_is_small):
     return lambda name, mode="simple": plan_of(QUERIES[name](spark, small_dir), mode)
 
 
@@ -48,6 +47,8 @@ def test_features_are_applied_without_a_shuffle(large_input_plan, name):
         ("categorize_messages", "regexp_extract("),
         ("transaction_year_totals", "regexp_extract_all("),
         ("kmeans_assign", "regexp_extract("),
+        ("label_last_wins", "regexp_extract_all("),
+        ("recurring_payments", "regexp_extract("),
         ("model_drift_by_month", "regexp_extract_all("),
         ("cluster_review_examples", "regexp_extract_all("),
         ("term_counts", "regexp_extract_all("),
@@ -88,26 +89,42 @@ def test_a_summary_reads_only_its_months_and_users(spark, odd, tmp_path):
     assert "EqualTo(user_id,ann)" in scan
 
 
-def test_a_long_sender_table_is_not_broadcast(odd, configure, monkeypatch):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+@pytest.mark.parametrize("condition", ["cluster = 3", "distance > 1"])
+def test_a_filter_on_scores_does_not_score_again(odd, condition):
+    filtered = assign_with_distance(odd.messages(), odd.live.model).where(condition)
+    assert plan_of(filtered, "formatted").count("regexp_extract_all(") == 1
+
+
+def test_of_a_long_sender_table_only_the_head_is_broadcast(odd, nothing_is_small, monkeypatch):
     senders = odd.live.model.space.senders
-    assert "Broadcast" in plan_of(senders.apply(odd.messages()))
-    monkeypatch.setattr(features, "MAX_BROADCAST_SENDERS", senders.size - 1)
-    assert "Broadcast" not in plan_of(senders.apply(odd.messages()))
+    assert "SortMergeJoin" not in plan_of(senders.apply(odd.messages()))
+    monkeypatch.setattr(features, "MAX_BROADCAST_SENDERS", 2)
+    plan = plan_of(senders.apply(odd.messages()))
+    assert "< 2)" in plan and "SortMergeJoin" in plan
+
 
+@pytest.fixture
+def new_with_hot_user(spark, nothing_is_small, configure):
+    """The unsynced half of 900,000 messages, of which one user has a third."""
+    configure({"spark.sql.shuffle.partitions": "400"})
+    user = F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 999).cast("string"))
+    messages = spark.range(900_000, numPartitions=8).withColumn("u", user).toDF("ts_ms", "user_id")
+    stored = materialize(newest_times(messages.where("ts_ms < 450000")).repartition(1))
+    return read_new_messages(messages, furthest_cursors(stored))
 
-def test_a_hot_user_is_split_even_between_aggregations_by_user(spark, configure):
+
+def test_salting_deals_a_hot_user_out_to_many_tasks(new_with_hot_user):
+    sizes = dict(new_with_hot_user.groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(sizes) == 450_000 and max(sizes) < 450_000 / 20
+
+
+def test_adaptive_execution_can_split_further_between_aggregations(new_with_hot_user, configure):
     configure(
         {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "40",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
         }
     )
-    user = F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 999).cast("string"))
-    messages = spark.range(90_000, numPartitions=8).withColumn("u", user).toDF("ts_ms", "user_id")
-    cursors = newest_times(messages.where("ts_ms < 45000"))
-    counts = read_new_messages(messages, cursors).groupBy("user_id").count()
-    assert dict(counts.collect())["hot"] == 15_000
+    counts = new_with_hot_user.groupBy("user_id").count()
+    assert dict(counts.collect())["hot"] == 150_000
     assert "skew=true" in plan_of(counts)

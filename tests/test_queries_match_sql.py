@@ -6,6 +6,7 @@ from importlib.util import find_spec
 
 import pytest
 
+from msgledger.operators import features
 from msgledger.queries.catalog import Query, all_queries
 from tests.comparing import assert_matches_sql, plan_of
 
@@ -28,11 +29,6 @@ def test_on_generated_tables(spark, medium_dir, name):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_tables_with_shuffle_joins(spark, configure, odd_dir, name):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+def test_on_odd_tables_as_if_large(spark, nothing_is_small, monkeypatch, odd_dir, name):
+    monkeypatch.setattr(features, "MAX_BROADCAST_SENDERS", 2)
     assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, sql_of(QUERIES[name]))
