@@ -50,7 +50,7 @@ def score_clusters(points: DataFrame, model: Model) -> list[ClusterScore]:
 
 def cluster_silhouette(messages: DataFrame, model: Model) -> DataFrame:
     """``cluster, n_messages, cost, silhouette`` for each non-empty cluster."""
-    scores = score_clusters(weighted_points(model.space.encode(messages)), model)
+    scores = score_clusters(weighted_points(messages, model.space), model)
     return small_table(
         messages.sparkSession,
         [(s.cluster, s.n_messages, s.cost, s.silhouette) for s in scores],

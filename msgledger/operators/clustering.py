@@ -25,6 +25,7 @@ from msgledger.operators.features import (
     FeatureOptions,
     FeatureSpace,
 )
+from msgledger.operators.partitioning import core_count, is_small
 from msgledger.session import cached
 
 # Amounts are heavy-tailed, and each seeding pass tends to reach only the next scale of outliers.
@@ -139,9 +140,11 @@ def mark_representatives(assigned: DataFrame) -> DataFrame:
     return marked.withColumn("representative", F.col("msg_id") == F.col("_chosen")).drop("_chosen")
 
 
-def weighted_points(encoded: DataFrame) -> DataFrame:
+def weighted_points(messages: DataFrame, space: FeatureSpace) -> DataFrame:
     """Distinct feature rows with the ``weight`` of messages behind each, for repeated passes."""
-    return encoded.groupBy(*POINT_COLUMNS).agg(F.count("*").alias("weight"))
+    points = space.encode(messages).groupBy(*POINT_COLUMNS).agg(F.count("*").alias("weight"))
+    # Spark does not merge the small partitions of a result that gets cached.
+    return points.coalesce(core_count(messages)) if is_small(messages) else points
 
 
 @dataclass(frozen=True, eq=False)
@@ -194,7 +197,7 @@ def refine_model(
 
     MLlib's DataFrame k-means cannot start from given centres.
     """
-    with cached(weighted_points(model.space.encode(messages))) as points:
+    with cached(weighted_points(messages, model.space)) as points:
         moments = ClusterMoments.of(nearest_centre(points, model), model)
         iterations, moved = 0, np.inf
         while iterations < options.max_iterations and moved > options.tolerance:

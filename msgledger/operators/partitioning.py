@@ -22,15 +22,22 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether one task per core is plenty for ``rows``."""
+    return estimated_bytes(rows) < core_count(rows) * SMALL_INPUT_BYTES_PER_CORE
+
+
+def core_count(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work.
 
     A scan gets no more busy tasks than its files have row groups. Large inputs have enough of
     them and are returned as they are, without a shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = estimated_bytes(rows) < cores * SMALL_INPUT_BYTES_PER_CORE
-    return rows.repartition(cores, *keys) if is_small else rows
+    return rows.repartition(core_count(rows), *keys) if is_small(rows) else rows
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from msgledger.operators.labels import LabelledModel, categorize
+from msgledger.operators.partitioning import spread
 from msgledger.plans.ledger import upsert
 from msgledger.session import cached
 from msgledger.sources.envelopes import parse_uploads, rejected_uploads, uploaded_messages
@@ -95,10 +96,11 @@ def _parse_unseen(
     log: DataFrame, parse: Callable[[DataFrame], DataFrame], store: Store, receipts: Table
 ) -> DataFrame:
     """The parsed rows without a receipt. The join shares the shuffle that drops repeated ids."""
-    if not store.folders(receipts):
-        return parse(log)
     key = receipts.columns[0]
+    parsed = parse(spread(log, key))
+    if not store.folders(receipts):
+        return parsed
     # Ids mostly rise, so the batch's range lets Parquet skip nearly all of the receipts.
     low, high = log.agg(F.min(key), F.max(key)).first()
     nearby = store.read(receipts).where(F.col(key).between(low, high))
-    return parse(log).join(nearby, key, "left_anti")
+    return parsed.join(nearby, key, "left_anti")

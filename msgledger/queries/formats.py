@@ -34,7 +34,7 @@ def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_sync_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per message of each valid upload. Invalid uploads are quarantined."""
     work = Workspace(spark, data_dir)
-    return ingest_uploads(work.spread_table("sync_uploads"), work.path("uploads"))
+    return ingest_uploads(work.table("sync_uploads"), work.path("uploads"))
 
 
 def upload_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def upload_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_categorized_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record of each completed scoring job. Failed jobs are quarantined whole."""
     work = Workspace(spark, data_dir)
-    return ingest_jobs(work.spread_table("scoring_jobs"), work.path("jobs"))
+    return ingest_jobs(work.table("scoring_jobs"), work.path("jobs"))
 
 
 def scoring_job_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

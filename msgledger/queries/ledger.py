@@ -18,7 +18,7 @@ def fill_null_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after the records of all completed scoring jobs have been added."""
     work = Workspace(spark, data_dir)
-    book_jobs(work.spread_table("scoring_jobs"), work.store_ledger())
+    book_jobs(work.table("scoring_jobs"), work.store_ledger())
     return work.stored_ledger()
 
 

@@ -50,7 +50,7 @@ def pack_sync_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 def uploads_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after all valid uploads have been categorized and booked."""
     work = Workspace(spark, data_dir)
-    book_uploads(work.spread_table("sync_uploads"), work.live, work.store_ledger())
+    book_uploads(work.table("sync_uploads"), work.live, work.store_ledger())
     return work.stored_ledger()
 
 

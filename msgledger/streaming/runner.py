@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from msgledger.session import work_folder
+from msgledger.operators.partitioning import core_count, is_small
+from msgledger.session import setting, work_folder
 from msgledger.sources.locations import Location
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def start_batches(
     stream: DataFrame,
@@ -39,15 +42,23 @@ def replay(
     After each delivery, ``start`` is called with the landing folder and its stream runs until it
     has caught up. Rows with equal ``arrival`` are delivered together.
     """
-    folder = Location(table.sparkSession, work_folder(table.sparkSession))
+    spark = table.sparkSession
+    folder = Location(spark, work_folder(spark))
     staged, landing = folder / "staged", folder / "landing"
-    shares = [i / deliveries for i in range(1, deliveries + 1)]
-    cuts = table.agg(F.percentile_approx(arrival, shares))
-    passed = F.size(F.filter("_cuts", lambda cut: F.col(arrival) > cut))
-    numbered = table.withColumn("_cuts", cuts.scalar()).withColumn("delivery", passed)
-    numbered.drop("_cuts").write.partitionBy("delivery").parquet(staged.path)
+    _numbered(table, arrival, deliveries).write.partitionBy("delivery").parquet(staged.path)
+    # A stream keeps a state store per shuffle partition, and nothing merges those that are small.
+    partitions = core_count(table) if is_small(table) else spark.conf.get(_SHUFFLE_PARTITIONS)
     for number in range(deliveries):
         delivery = staged / f"delivery={number}"
         if delivery.exists():
             delivery.move_to(landing / str(number))
-            start(landing.path).awaitTermination()
+            with setting(spark, _SHUFFLE_PARTITIONS, partitions):
+                query = start(landing.path)
+            query.awaitTermination()
+
+
+def _numbered(table: DataFrame, arrival: str, deliveries: int) -> DataFrame:
+    shares = [i / deliveries for i in range(1, deliveries + 1)]
+    cuts = table.agg(F.percentile_approx(arrival, shares)).scalar()
+    passed = F.size(F.filter("_cuts", lambda cut: F.col(arrival) > cut))
+    return table.withColumn("_cuts", cuts).withColumn("delivery", passed).drop("_cuts")

@@ -1,13 +1,14 @@
 """Fixtures shared by all tests."""
 
 import os
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
 from msgledger.operators import partitioning
 from msgledger.queries.inputs import Inputs
-from msgledger.session import SHARED_FOLDER_SETTING
+from msgledger.session import SHARED_FOLDER_SETTING, setting
 from tests.odd_tables import write_odd_tables
 
 
@@ -23,7 +24,8 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    # Two attempts per task, so that tests can lose the first.
+    session = SparkSession.builder.master("local[*,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
@@ -33,16 +35,13 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Changes session settings until the test ends."""
-    earlier = {}
+    with ExitStack() as changes:
 
-    def change(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            earlier.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
+        def change(settings: dict[str, str]) -> None:
+            for key, value in settings.items():
+                changes.enter_context(setting(spark, key, value))
 
-    yield change
-    for key, value in earlier.items():
-        spark.conf.set(key, value)
+        yield change
 
 
 @pytest.fixture

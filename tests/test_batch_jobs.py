@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from msgledger import schemas
@@ -14,7 +15,7 @@ from msgledger.plans.reporting import report_summary
 from msgledger.plans.sync import Sync, advance_cursors, import_cursors, pack_uploads
 from msgledger.queries.ledger_sql import COMPACT_LEDGER, LEDGER_UPSERT, REBUILD_LEDGER
 from msgledger.queries.shared_sql import AMOUNT, FILE_RECORDS, INBOX, IS_TRANSACTION, total
-from msgledger.queries.sync_sql import UPLOADS_TO_LEDGER
+from msgledger.queries.sync_sql import SYNC_TO_LEDGER, UPLOADS_TO_LEDGER
 from msgledger.queries.training import files_to_summary, train_model
 from msgledger.session import small_table
 from msgledger.sources import stored_tables as stored
@@ -73,6 +74,19 @@ def test_a_failed_ledger_write_leaves_the_cursors_alone(spark, odd, tmp_path):
     assert state(Sync(spark, *locations)) == ([("ann", 1)], [("ann", 10)])
 
 
+def test_a_sync_survives_the_loss_of_every_first_task_attempt(spark, odd, ledger_path, tmp_path):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost for the test")
+
+    messages, cursors = odd.messages(), str(tmp_path / "cursors")
+    import_cursors(odd.table("sync_cursors"), cursors)
+    unreliable = messages.mapInArrow(lose_first_attempt, messages.schema)
+    Sync(spark, ledger_path, cursors).run(unreliable, odd.live)
+    assert_ledger_is(odd, ledger_path, SYNC_TO_LEDGER)
+
+
 def test_advancing_twice_moves_cursors_once(spark, tmp_path):
     messages, path = inbox(spark, ("ann", 5, 1, 0), ("ann", 9, 1, 0)), str(tmp_path)
     assert rows_of(advance_cursors(messages, path)) == [("ann", 0, 9, 2)]
