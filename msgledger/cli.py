@@ -4,13 +4,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgledger.functions.times import UTC
-from msgledger.operators.clustering import KMeansOptions
+from msgledger.operators.clustering import DEFAULT_KMEANS, WORD_KMEANS
 from msgledger.operators.features import DEFAULT_FEATURES, WORD_FEATURES
 from msgledger.operators.summary import summary_json
 from msgledger.plans import first_run, intake, labelling, reporting, scoring, training
@@ -27,7 +28,10 @@ from msgledger.streaming.sync import stream_sync_to_ledger
 
 logger = logging.getLogger("msgledger")
 
-FEATURE_SETS = {"separators": DEFAULT_FEATURES, "words": WORD_FEATURES}
+FEATURE_SETS = {
+    "separators": (DEFAULT_FEATURES, DEFAULT_KMEANS),
+    "words": (WORD_FEATURES, WORD_KMEANS),
+}
 
 OPTIONS = {
     "answers": {"help": "CSV file of cluster,answer in the order typed"},
@@ -53,7 +57,7 @@ OPTIONS = {
     "timeframe": {"help": "week, month or year"},
     "transactions_only": {"help": "skip messages without a keyword", "action": "store_true"},
     "uploads": {"help": "Parquet log of uploads"},
-    "users": {"help": "user ids; everyone by default", "nargs": "+"},
+    "users": {"help": "user ids; by default everyone with entries in the period", "nargs": "+"},
     "year": {"help": "calendar year, in UTC", "type": int},
     "zone": {"help": "time zone, such as +05:30 or Asia/Kolkata"},
 }
@@ -61,8 +65,9 @@ OPTIONS = {
 
 def train(spark, exports, output, features="separators", clusters=10, seed=1):
     """Train a model on CSV exports and write the representatives to label."""
-    kmeans = KMeansOptions(k=clusters, seed=seed)
-    training.train_from_files(spark, exports, output, FEATURE_SETS[features], kmeans)
+    options, kmeans = FEATURE_SETS[features]
+    kmeans = replace(kmeans, k=clusters, seed=seed)
+    training.train_from_files(spark, exports, output, options, kmeans)
 
 
 def label(spark, model, representatives, answers, labels):

@@ -2,6 +2,7 @@
 
 import hashlib
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -26,21 +27,25 @@ from msgledger.operators.features import (
     FeatureSpace,
 )
 from msgledger.operators.partitioning import core_count, is_small
-from msgledger.session import cached
-
-# Amounts are heavy-tailed, and each seeding pass tends to reach only the next scale of outliers.
-SEEDING_PASSES = 5
+from msgledger.session import cached, in_parallel
 
 
 @dataclass(frozen=True)
 class KMeansOptions:
+    """How to fit. Of several ``starts`` from successive seeds, the cheapest fit is kept."""
+
     k: int = 10
     seed: int = 1
     max_iterations: int = 20
     tolerance: float = 1e-4
+    seeding_passes: int = 5
+    starts: int = 1
 
 
+# Unscaled amounts are heavy-tailed, and a seeding pass tends to reach only the next scale of
+# outliers. Scaled words need fewer passes but have many local optima, so a second start pays.
 DEFAULT_KMEANS = KMeansOptions()
+WORD_KMEANS = KMeansOptions(seeding_passes=2, starts=2)
 
 
 @dataclass(frozen=True, eq=False)
@@ -87,14 +92,16 @@ def fit_centres(vectors: DataFrame, options: KMeansOptions) -> np.ndarray:
     """MLlib's Euclidean k-means. Few distinct points give fewer than ``k`` centres."""
     if vectors.isEmpty():
         raise ValueError("there are no messages to cluster")
-    kmeans = KMeans(
-        k=options.k,
-        seed=options.seed,
-        maxIter=options.max_iterations,
-        tol=options.tolerance,
-        initSteps=SEEDING_PASSES,
-    )
-    return np.array(kmeans.fit(vectors).clusterCenters())
+    settings = {
+        "k": options.k,
+        "maxIter": options.max_iterations,
+        "tol": options.tolerance,
+        "initSteps": options.seeding_passes,
+    }
+    seeds = range(options.seed, options.seed + options.starts)
+    fits = (partial(KMeans(seed=seed, **settings).fit, vectors) for seed in seeds)
+    best = min(in_parallel(vectors.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
+    return np.array(best.clusterCenters())
 
 
 def assign_clusters(messages: DataFrame, model: Model) -> DataFrame:

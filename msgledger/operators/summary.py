@@ -43,19 +43,16 @@ def summarize(
 ) -> DataFrame:
     """``user_id, period, total_sms, total_amount, category_amounts`` for each user and period.
 
-    ``users`` defaults to everyone in the ledger. A user without entries in a period gets an
-    empty summary. ``total_sms`` counts ledger rows, not messages.
+    Each of the ``users`` gets a summary, if need be an empty one. Without them, only users with
+    entries in a period do. ``total_sms`` counts ledger rows, not messages.
     """
-    asked = (
-        (entries if users is None else users)
-        .select("user_id")
-        .dropna()
-        .distinct()
-        .withColumn("period", F.explode(F.lit([period.name for period in periods])))
-    )
     keys = ["user_id", "period"]
-    folded = _fold_categories(period_totals(entries, periods), keys)
-    return _fill_empty(asked.join(folded, keys, "left"))
+    summaries = _fold_categories(period_totals(entries, periods), keys)
+    if users is None:
+        return summaries
+    names = F.lit([period.name for period in periods])
+    asked = users.select("user_id").dropna().distinct().withColumn("period", F.explode(names))
+    return _fill_empty(asked.join(summaries, keys, "left"))
 
 
 def category_amount_map() -> Column:

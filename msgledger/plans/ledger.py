@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from msgledger.functions.periods import Period
 from msgledger.operators.cursors import synced_messages
 from msgledger.operators.labels import LabelledModel, categorize
-from msgledger.operators.ledger import as_entries, merge_entries
+from msgledger.operators.ledger import as_entries
 from msgledger.operators.prepare import fill_null_amount, normalize_timestamp
 from msgledger.sources.store import Change, Store
 from msgledger.sources.stored_tables import LEDGER
@@ -20,20 +20,20 @@ def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
 
 def upsert(bookings: DataFrame) -> Change:
     """The change that adds each amount to its key's row, inserting the row if it is missing."""
-    return LEDGER.append(merge_entries(as_entries(bookings)))
+    return LEDGER.append(as_entries(bookings))
 
 
 def import_ledger(entries: DataFrame, ledger_path: str) -> None:
-    """Start a ledger from entries kept elsewhere. Their amounts are made exact cents."""
+    """Start a ledger from entries kept elsewhere: in exact cents, merged by key and by month."""
     store = Store(entries.sparkSession, ledger_path)
     if store.version:
         raise FileExistsError(f"{ledger_path} already holds a ledger")
     store.commit(LEDGER.append(as_entries(fill_null_amount(entries))))
 
 
-def compact_ledger(spark: SparkSession, ledger_path: str, min_folders: int = 1) -> None:
-    """Rewrite, with one row per key, each month that is spread over ``min_folders`` folders."""
-    Store(spark, ledger_path).compact(LEDGER, min_folders)
+def compact_ledger(spark: SparkSession, ledger_path: str) -> None:
+    """Fold all increments into their months, so that reading them needs no merge."""
+    Store(spark, ledger_path).compact(LEDGER)
 
 
 def rebuild_year(
@@ -43,5 +43,5 @@ def rebuild_year(
     in_year = messages.where(Period.calendar_year(year).holds_ms("ts_ms"))
     bookings = categorize(normalize_timestamp(synced_messages(in_year, cursors)), labelled)
     months = [date(year, month, 1).isoformat() for month in range(1, 13)]
-    rebuilt = LEDGER.replace(merge_entries(as_entries(bookings)), months)
+    rebuilt = LEDGER.replace(as_entries(bookings), months)
     Store(messages.sparkSession, ledger_path).commit(rebuilt)

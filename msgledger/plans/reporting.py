@@ -21,8 +21,9 @@ def report_summary(
     zone: str = UTC,
     users: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Summarize the timeframe that ends on ``as_of`` in ``zone``, for ``users`` or for everyone.
+    """Summarize the timeframe that ends on ``as_of`` in ``zone``, reading only its months.
 
+    Reports on ``users``, or on everyone with entries in the period.
     Raises ``ValueError`` for an unknown timeframe.
     """
     period = Period.trailing(timeframe, as_of, zone)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from msgledger.operators import ledger, sketches, trends
-from msgledger.plans import ledger as stored
 from msgledger.plans.intake import book_jobs
+from msgledger.plans.ledger import read_ledger, rebuild_year
 from msgledger.queries.inputs import Inputs, Workspace
 
 REBUILT_YEAR = 2023
@@ -23,17 +23,15 @@ def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger with one row per key, as stored by month."""
-    ledger_path = Workspace(spark, data_dir).store_ledger()
-    stored.compact_ledger(spark, ledger_path)
-    return stored.read_ledger(spark, ledger_path)
+    """The entries merged to one row per key, stored by month and read back."""
+    return read_ledger(spark, Workspace(spark, data_dir).store_ledger())
 
 
 def rebuild_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after one year has been booked afresh under today's model and labels."""
     work = Workspace(spark, data_dir)
     cursors = work.table("sync_cursors")
-    stored.rebuild_year(work.messages(), cursors, work.live, work.store_ledger(), REBUILT_YEAR)
+    rebuild_year(work.messages(), cursors, work.live, work.store_ledger(), REBUILT_YEAR)
     return work.stored_ledger()
 
 

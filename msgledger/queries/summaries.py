@@ -32,7 +32,7 @@ def user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_ledger_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's trailing month in the phones' zone, from the stored and merged ledger."""
+    """Each active user's trailing month in the phones' zone, from the stored and merged ledger."""
     ledger_path = Workspace(spark, data_dir).store_ledger()
     return report_summary(spark, ledger_path, "month", REPORT_DAY, PHONE_ZONE)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from msgledger.operators import cluster_quality
 from msgledger.operators.clustering import (
+    WORD_KMEANS,
     assign_clusters,
     assign_with_distance,
     fit_model,
@@ -40,7 +41,8 @@ def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_word_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the transactions by what they say: words, grouped amounts and scaled features."""
     work = Workspace(spark, data_dir)
-    trained = training.train_from_messages(work.messages(), work.path("training"), WORD_FEATURES)
+    output_path = work.path("training")
+    trained = training.train_from_messages(work.messages(), output_path, WORD_FEATURES, WORD_KMEANS)
     return trained.clustered.select("msg_id", "amount", "cluster", "distance", "representative")
 
 
@@ -79,14 +81,16 @@ def kmeans_refine(spark: SparkSession, data_dir: str) -> DataFrame:
 def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare word models of several sizes, to choose how many clusters a person should label."""
     transactions = Inputs(spark, data_dir).transactions()
-    return cluster_quality.choose_cluster_count(transactions, CLUSTER_COUNTS, WORD_FEATURES)
+    return cluster_quality.choose_cluster_count(
+        transactions, CLUSTER_COUNTS, WORD_FEATURES, WORD_KMEANS
+    )
 
 
 def recluster_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group by their wording the transactions that have no usable category."""
     work = Workspace(spark, data_dir)
-    words = work.model("candidate").space
-    return training.recluster_unlabelled(work.messages(), work.live, words, work.path("regrouped"))
+    words, path = work.model("candidate").space, work.path("regrouped")
+    return training.recluster_unlabelled(work.messages(), work.live, words, path)
 
 
 def files_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:

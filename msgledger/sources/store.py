@@ -7,9 +7,10 @@ table from then on.
 from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from msgledger.session import in_parallel, small_table
@@ -25,8 +26,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class Table:
     """A stored table.
 
-    ``merge`` turns appended rows into one row per key as they are read, and may use their commit's
-    ``version``. A partition is compacted once it is spread over ``max_folders`` folders.
+    ``merge`` turns rows into one per key, and may use their commit's ``version``. It is applied to
+    each change as it is written, and on reading to partitions that several changes added to. A
+    partition is compacted once it is spread over ``max_folders`` folders.
     """
 
     name: str
@@ -76,13 +78,16 @@ class Store:
 
     def read(self, table: Table, partitions: Partitions = None) -> DataFrame:
         """The table, or only the given partition values of it."""
-        root = self._versions.root
-        paths = [(root / name).path for name in self.folders(table, partitions)]
-        if not paths:
+        crowded = self._crowded(table, 2) if table.merge else ()
+        names = self.folders(table, partitions)
+        parts = []
+        if merged := [name for name in names if not _among(name, crowded)]:
+            parts.append(self._scan(table, merged))
+        if unmerged := [name for name in names if _among(name, crowded)]:
+            parts.append(table.merge(self._scan(table, unmerged)))
+        if not parts:
             return small_table(self.spark, [], table.schema)
-        reader = self.spark.read.schema(f"{table.schema}, version bigint")
-        rows = reader.option("basePath", root.path).parquet(*paths)
-        return (table.merge(rows) if table.merge else rows).select(*table.columns)
+        return reduce(DataFrame.union, (part.select(*table.columns) for part in parts))
 
     def commit(self, *changes: Change, **notes) -> None:
         """Apply changes to distinct tables, and record ``notes``, in one atomic step."""
@@ -98,19 +103,30 @@ class Store:
             if change.table.max_folders:
                 self.compact(change.table, change.table.max_folders)
 
-    def compact(self, table: Table, min_folders: int = 1) -> None:
+    def compact(self, table: Table, min_folders: int = 2) -> None:
         """Rewrite, merged, each partition that is spread over at least ``min_folders`` folders."""
-        counts = Counter(map(_partition_value, self.folders(table)))
-        crowded = {value for value, count in counts.items() if count >= min_folders}
-        if crowded:
+        if crowded := self._crowded(table, min_folders):
             self.commit(table.replace(self.read(table, crowded), crowded))
 
+    def _crowded(self, table: Table, min_folders: int) -> set[str | None]:
+        counts = Counter(map(_partition_value, self.folders(table)))
+        return {value for value, count in counts.items() if count >= min_folders}
+
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        root = self._versions.root
+        reader = self.spark.read.schema(f"{table.schema}, version bigint")
+        paths = ((root / name).path for name in folders)
+        return reader.option("basePath", root.path).parquet(*paths)
+
 
 def _write(change: Change, version: Version) -> list[str]:
     table = change.table
     relative = f"version={version.number}/table={table.name}"
     folder = version.folder / f"table={table.name}"
-    rows = change.rows.to(StructType.fromDDL(table.schema))
+    rows = change.rows.select(*table.columns)
+    if table.merge:
+        rows = table.merge(rows.withColumn("version", F.lit(version.number)))
+    rows = rows.to(StructType.fromDDL(table.schema))
     if table.partition is None:
         rows.write.parquet(folder.path)
         return [relative]

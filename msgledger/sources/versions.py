@@ -5,6 +5,7 @@ deleted, so a stop during a write leaves the earlier version in force and runnin
 """
 
 import json
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -33,8 +34,8 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.root = Location(spark, path)
-        names = (name for name in self.root.names() if name.startswith(_PREFIX))
-        numbers = sorted((int(name.removeprefix(_PREFIX)) for name in names), reverse=True)
+        matches = (re.fullmatch(rf"{_PREFIX}(\d+)", name) for name in self.root.names())
+        numbers = sorted((int(match[1]) for match in matches if match), reverse=True)
         self._last_number = numbers[0] if numbers else 0
         self.current = next(filter(None, map(self._published, numbers)), None)
 

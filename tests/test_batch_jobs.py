@@ -13,7 +13,7 @@ from msgledger.plans import intake
 from msgledger.plans.ledger import compact_ledger, import_ledger, read_ledger, rebuild_year
 from msgledger.plans.reporting import report_summary
 from msgledger.plans.sync import Sync, advance_cursors, import_cursors, pack_uploads
-from msgledger.queries.ledger_sql import COMPACT_LEDGER, LEDGER_UPSERT, REBUILD_LEDGER
+from msgledger.queries.ledger_sql import LEDGER_UPSERT, REBUILD_LEDGER
 from msgledger.queries.shared_sql import AMOUNT, FILE_RECORDS, INBOX, IS_TRANSACTION, total
 from msgledger.queries.sync_sql import SYNC_TO_LEDGER, UPLOADS_TO_LEDGER
 from msgledger.queries.training import files_to_summary, train_model
@@ -21,7 +21,7 @@ from msgledger.session import small_table
 from msgledger.sources import stored_tables as stored
 from msgledger.sources.store import Store
 from tests.building import inbox, paths, utc
-from tests.comparing import assert_matches_sql, rows_of
+from tests.comparing import assert_matches_sql, plan_of, rows_of
 
 
 @pytest.fixture
@@ -143,12 +143,12 @@ def test_a_ledger_is_imported_only_once(odd, ledger_path):
         import_ledger(odd.table("ledger_entries"), ledger_path)
 
 
-def test_compacted_files_hold_each_key_once_however_often_it_runs(spark, odd, ledger_path):
+def test_a_compacted_ledger_is_the_same_and_is_read_without_merging(spark, odd, ledger_path):
+    intake.book_jobs(odd.table("scoring_jobs"), ledger_path)
     for _ in range(2):
         compact_ledger(spark, ledger_path)
-    entries = read_ledger(spark, ledger_path)
-    assert_matches_sql(entries, odd.data_dir, COMPACT_LEDGER)
-    assert spark.read.parquet(*entries.inputFiles()).count() == entries.count()
+    assert_ledger_is(odd, ledger_path, LEDGER_UPSERT)
+    assert "Exchange" not in plan_of(read_ledger(spark, ledger_path))
 
 
 def test_rebuilding_twice_equals_once_and_keeps_the_files_of_other_months(spark, odd, ledger_path):
@@ -173,7 +173,8 @@ def test_a_report_follows_zone_and_users_and_counts_merged_rows_once(spark, tmp_
         report = report_summary(spark, str(tmp_path), "weekly", date(2024, 3, 8), **options)
         return rows_of(report, "user_id", "total_sms", "category_amounts")
 
-    assert week() == [("ann", 0, []), ("bob", 0, [])]
+    assert week() == []
+    assert week(zone="+05:30") == [("ann", 1, [("null", 15)]), ("bob", 1, [("food", 1)])]
     assert week(zone="+05:30", users=["ann", "eve"]) == [("ann", 1, [("null", 15)]), ("eve", 0, [])]
 
 

@@ -32,6 +32,11 @@ from tests.building import texts
 from tests.comparing import rows_of
 
 
+@pytest.fixture(params=["odd_dir", "small_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 def by_id(rows) -> list:
     return sorted(rows.collect(), key=lambda row: row.msg_id)
 
@@ -93,9 +98,9 @@ def test_skipping_the_text_never_changes_the_cluster(spark, odd, seed):
     ("query", "options", "allowed"),
     [(training.kmeans_fit, DEFAULT_FEATURES, 3), (training.train_word_model, WORD_FEATURES, 1.15)],
 )
-def test_fits_are_as_good_as_ordinary_ones(spark, small_dir, query, options, allowed):
-    transactions = Inputs(spark, small_dir).transactions()
-    messages, fitted = by_id(transactions), by_id(query(spark, small_dir))
+def test_fits_are_as_good_as_ordinary_ones(spark, data_dir, query, options, allowed):
+    transactions = Inputs(spark, data_dir).transactions()
+    messages, fitted = by_id(transactions), by_id(query(spark, data_dir))
     points = brute_force.feature_matrix(messages, FeatureSpace.fit(transactions, options))
     amounts = [(row.msg_id, brute_force.amount(row.content, options.grammar)) for row in messages]
     assert [(row.msg_id, row.amount) for row in fitted] == amounts
@@ -119,14 +124,13 @@ def test_a_word_model_sorts_held_out_messages_by_what_they_say(spark):
     assert len(pairs) == len({cluster for _, cluster in pairs}) == 3
 
 
-@pytest.mark.parametrize("folder", ["odd_dir", "small_dir"])
-def test_refining_equals_plain_lloyd(spark, request, folder):
-    inputs = Inputs(spark, request.getfixturevalue(folder))
+def test_refining_equals_plain_lloyd(spark, data_dir):
+    inputs = Inputs(spark, data_dir)
     live = inputs.live.model
     points = brute_force.feature_matrix(inputs.transactions().collect(), live.space)
     centres, iterations = brute_force.lloyd(points, live.centres)
     squared = brute_force.squared_distances(points, centres)
-    rows = training.kmeans_refine(spark, inputs.data_dir).collect()
+    rows = training.kmeans_refine(spark, data_dir).collect()
     assert [row.cluster for row in rows] == list(range(10))
     for row in rows:
         members = squared.argmin(axis=1) == row.cluster
@@ -136,9 +140,8 @@ def test_refining_equals_plain_lloyd(spark, request, folder):
         assert row.shift == pytest.approx(np.linalg.norm((centres - live.centres)[row.cluster]))
 
 
-@pytest.mark.parametrize("folder", ["odd_dir", "small_dir"])
-def test_silhouettes_equal_those_from_all_pairs(spark, request, folder):
-    inputs = Inputs(spark, request.getfixturevalue(folder))
+def test_silhouettes_equal_those_from_all_pairs(spark, data_dir):
+    inputs = Inputs(spark, data_dir)
     expected = []
     for name in ("candidate", "live"):
         model = inputs.model(name)
@@ -150,7 +153,7 @@ def test_silhouettes_equal_those_from_all_pairs(spark, request, folder):
             members = nearest == cluster
             measures = (members.sum(), squared[members, cluster].sum(), scores[members].mean())
             expected.append(pytest.approx((name, cluster, *measures)))
-    assert rows_of(clusters.cluster_silhouette(spark, inputs.data_dir)) == expected
+    assert rows_of(clusters.cluster_silhouette(spark, data_dir)) == expected
 
 
 def test_a_lone_member_scores_zero_and_a_lone_cluster_has_no_silhouette(spark, odd):
@@ -161,11 +164,11 @@ def test_a_lone_member_scores_zero_and_a_lone_cluster_has_no_silhouette(spark, o
     assert rows_of(cluster_silhouette(messages, single), "n_messages", "silhouette") == [(3, None)]
 
 
-def test_the_cluster_count_with_the_best_silhouette_is_chosen(spark, small_dir):
-    transactions = Inputs(spark, small_dir).transactions()
+def test_the_cluster_count_with_the_best_silhouette_is_chosen(spark, data_dir):
+    transactions = Inputs(spark, data_dir).transactions()
     space = FeatureSpace.fit(transactions, WORD_FEATURES)
     points = brute_force.feature_matrix(transactions.collect(), space)
-    rows = training.choose_cluster_count(spark, small_dir).collect()
+    rows = training.choose_cluster_count(spark, data_dir).collect()
     assert [row.k for row in rows] == [5, 10, 15, 20]
     assert [row for row in rows if row.chosen] == [max(rows, key=lambda row: row.silhouette)]
     for row in rows:
@@ -174,10 +177,10 @@ def test_the_cluster_count_with_the_best_silhouette_is_chosen(spark, small_dir):
         assert row.cost <= min(row.base_cost, 1.2 * brute_force.typical_cost(points, row.k))
 
 
-def test_exactly_the_unlabelled_transactions_are_regrouped(spark, small_dir):
-    inputs = Inputs(spark, small_dir)
+def test_exactly_the_unlabelled_transactions_are_regrouped(spark, data_dir):
+    inputs = Inputs(spark, data_dir)
     unlabelled = by_id(categorize(inputs.transactions(), inputs.live).where(is_unlabelled()))
-    rows = by_id(training.recluster_unlabelled(spark, small_dir))
+    rows = by_id(training.recluster_unlabelled(spark, data_dir))
     assert [(r.msg_id, r.live_cluster) for r in rows] == [(r.msg_id, r.cluster) for r in unlabelled]
     assigned = [row.new_cluster for row in rows]
     firsts = sorted(assigned.index(cluster) for cluster in set(assigned))

@@ -111,10 +111,12 @@ def test_a_running_stream_books_late_messages_to_their_own_day(spark, odd, deliv
         query.stop()
 
 
-def test_a_model_swap_books_each_accepted_message_once(spark, medium_dir):
-    booked = streams.stream_model_swap(spark, medium_dir)
+@pytest.mark.parametrize("folder", ["odd_dir", "medium_dir"])
+def test_a_model_swap_books_each_accepted_message_once(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    booked = streams.stream_model_swap(spark, data_dir)
     accepted = f"SELECT msg_id, user_id, ts, {AMOUNT} AS amount FROM {ACCEPTED_MESSAGES}"
-    assert_matches_sql(booked.select("msg_id", "user_id", "ts", "amount"), medium_dir, accepted)
+    assert_matches_sql(booked.select("msg_id", "user_id", "ts", "amount"), data_dir, accepted)
     names = set(rows_of(booked, "release", "cluster", "category"))
     assert len(names) == len({name[:2] for name in names})
     first, second = ({name[2] for name in names if name[0] == release} for release in (1, 2))
