@@ -21,8 +21,6 @@ from msgledger.queries.catalog import all_queries
 from msgledger.session import build_session
 from msgledger.sources.csv_files import read_csv_in_order
 from msgledger.sources.models import load_labelled_model, load_model, read_label_lines
-from msgledger.sources.store import Store
-from msgledger.sources.stored_tables import CURSORS
 from msgledger.sources.tables import read_parquet
 from msgledger.streaming.sync import stream_sync_to_ledger
 
@@ -129,7 +127,7 @@ def rebuild(spark, messages, model, labels, ledger, cursors, year):
     """Book one year's synced messages afresh."""
     inbox = read_parquet(spark, messages, "inbox_messages")
     labelled = load_labelled_model(spark, model, labels)
-    ledger_jobs.rebuild_year(inbox, Store(spark, cursors).read(CURSORS), labelled, ledger, year)
+    ledger_jobs.rebuild_year(inbox, sync_jobs.read_cursors(spark, cursors), labelled, ledger, year)
 
 
 def compact(spark, ledger):

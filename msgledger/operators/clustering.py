@@ -133,10 +133,9 @@ def nearest_centre(encoded: DataFrame, model: Model) -> DataFrame:
     )
 
 
-def cluster_representatives(assigned: DataFrame, order: tuple[str, ...] = ("msg_id",)) -> DataFrame:
-    """Each cluster's first member in ``order``, with that row's sender, content and amount."""
-    columns = dict.fromkeys([*order, "sender", "content", "amount"])
-    first = F.min(F.struct(*columns)).alias("member")
+def cluster_representatives(assigned: DataFrame, order: str = "msg_id") -> DataFrame:
+    """Each cluster's first member by ``order``, with that row's sender, content and amount."""
+    first = F.min(F.struct(order, "sender", "content", "amount")).alias("member")
     return assigned.groupBy("cluster").agg(first).select("cluster", "member.*")
 
 

@@ -15,7 +15,7 @@ from msgledger.sources.stored_tables import LEDGER
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
     """The stored ledger, with one row per user, millisecond and category."""
-    return Store(spark, ledger_path).read(LEDGER)
+    return Store.existing(spark, ledger_path).read(LEDGER)
 
 
 def upsert(bookings: DataFrame) -> Change:
@@ -33,7 +33,7 @@ def import_ledger(entries: DataFrame, ledger_path: str) -> None:
 
 def compact_ledger(spark: SparkSession, ledger_path: str) -> None:
     """Fold all increments into their months, so that reading them needs no merge."""
-    Store(spark, ledger_path).compact(LEDGER)
+    Store.existing(spark, ledger_path).compact(LEDGER)
 
 
 def rebuild_year(
@@ -44,4 +44,4 @@ def rebuild_year(
     bookings = categorize(normalize_timestamp(synced_messages(in_year, cursors)), labelled)
     months = [date(year, month, 1).isoformat() for month in range(1, 13)]
     rebuilt = LEDGER.replace(as_entries(bookings), months)
-    Store(messages.sparkSession, ledger_path).commit(rebuilt)
+    Store.existing(messages.sparkSession, ledger_path).commit(rebuilt)

@@ -64,13 +64,17 @@ class Sync:
             BOOKED_CURSORS.replace(newest_times(read)),
             *also,
             sync_id=uuid.uuid4().hex,
+            previous_sync_id=self.cursors.notes.get("sync_id"),
         )
 
     def write_cursors(self) -> None:
         """Bring the cursors up to the ledger's latest sync, if they are behind it."""
-        sync_id = self.ledger.notes.get("sync_id")
-        if sync_id and sync_id != self.cursors.notes.get("sync_id"):
-            self.cursors.commit(CURSORS.append(self.ledger.read(BOOKED_CURSORS)), sync_id=sync_id)
+        booked, stored = self.ledger.notes.get("sync_id"), self.cursors.notes.get("sync_id")
+        if booked in (None, stored):
+            return
+        if stored != self.ledger.notes["previous_sync_id"]:
+            raise ValueError("these are not the cursors that this ledger was synced with")
+        self.cursors.commit(CURSORS.append(self.ledger.read(BOOKED_CURSORS)), sync_id=booked)
 
 
 def sync_to_ledger(
@@ -87,6 +91,11 @@ def sync_to_ledger(
     Sync(spark, ledger_path, cursors_path).run(messages, labelled)
 
 
+def read_cursors(spark: SparkSession, cursors_path: str) -> DataFrame:
+    """The stored cursors, one row per user."""
+    return Store.existing(spark, cursors_path).read(CURSORS)
+
+
 def import_cursors(cursors: DataFrame, cursors_path: str) -> None:
     """Take over cursors kept elsewhere. One that is already stored never moves back."""
     Store(cursors.sparkSession, cursors_path).commit(CURSORS.append(cursors))

@@ -11,7 +11,6 @@ from msgledger.operators.clustering import (
     DEFAULT_KMEANS,
     KMeansOptions,
     Model,
-    assign_clusters,
     assign_with_distance,
     cluster_representatives,
     fit_in_space,
@@ -58,9 +57,10 @@ def train_from_files(
         lambda: _report_nulls(records, with_amounts, f"{output_path}/null_profile"),
         lambda: write_csv(transactions, f"{output_path}/transactions"),
     )
-    clustered = materialize(assign_clusters(transactions, model))
-    # Exported records have no id, so each cluster's first text stands for it.
-    representatives = cluster_representatives(clustered, order=("content",))
+    measured = materialize(assign_with_distance(transactions, model))
+    clustered = measured.drop("distance")
+    # Exported records have no id, so the member nearest to the centre stands for a cluster.
+    representatives = cluster_representatives(measured, order="distance").drop("distance")
     in_parallel(
         spark,
         lambda: write_csv(clustered, f"{output_path}/clustered"),

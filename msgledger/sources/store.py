@@ -63,6 +63,14 @@ class Store:
         self.spark = spark
         self._versions = VersionedFolder(spark, path)
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> "Store":
+        """Open a store that must be there, so that a mistyped path does not read as empty."""
+        store = cls(spark, path)
+        if not store.version:
+            raise FileNotFoundError(f"nothing is stored in {path}")
+        return store
+
     @property
     def version(self) -> int:
         return self._versions.current.number if self._versions.current else 0

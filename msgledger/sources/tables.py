@@ -1,12 +1,17 @@
 """The Parquet input tables, read with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from msgledger import schemas
 
 
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read ``path`` with the schema of the named input table."""
+    """Read ``path`` as the named input table. Spark alone would read a missing column as nulls."""
+    missing = set(StructType.fromDDL(schemas.TABLES[table]).names)
+    missing -= set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} is no {table} table: it lacks {', '.join(sorted(missing))}")
     return spark.read.schema(schemas.TABLES[table]).parquet(path)
 
 
@@ -22,4 +27,4 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet``."""
-    return read_parquet(spark, table_path(data_dir, table), table)
+    return spark.read.schema(schemas.TABLES[table]).parquet(table_path(data_dir, table))

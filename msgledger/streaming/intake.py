@@ -22,8 +22,11 @@ MESSAGE_ARCHIVE = Table(
     "message_archive",
     "user_id string, ts timestamp, sender string, content string, month date",
     partition="month",
+    max_folders=64,
 )
 
+MAX_BROADCAST_TIMES = 1_000_000
+
 
 def stream_categorize(
     spark: SparkSession,
@@ -51,15 +54,11 @@ def stream_distinct_messages(
     """Archive each uploaded message once, however much later its copies come.
 
     The archive itself is the memory of what was seen, so there is no stream state to outgrow an
-    executor. A batch is compared only with the months that it has messages for.
+    executor.
     """
 
     def append_unseen(messages: DataFrame) -> list[Change]:
-        dated = messages.select(*MESSAGE_KEY, month_of("ts").alias("month"))
-        months = dated.select(F.col("month").cast("string")).distinct().collect()
-        archived = Store(spark, archive_path).read(MESSAGE_ARCHIVE, {row.month for row in months})
-        unseen = lookup(dated.distinct(), archived, MESSAGE_KEY, "left_anti")
-        return [MESSAGE_ARCHIVE.append(unseen)]
+        return [MESSAGE_ARCHIVE.append(_not_archived(messages, Store(spark, archive_path)))]
 
     return _stream_uploads(spark, source_path, archive_path, progress_path, append_unseen, interval)
 
@@ -76,6 +75,19 @@ def stream_ledger(
     return start_batches(jobs, progress_path, lambda batch: book_jobs(batch, ledger_path), interval)
 
 
+def _not_archived(messages: DataFrame, archive: Store) -> DataFrame:
+    """The distinct messages that are new to the archive.
+
+    Only their months are read, and of those a batch of modest size shuffles only its own times.
+    """
+    dated = messages.select(*MESSAGE_KEY, month_of("ts").alias("month"))
+    per_month = dict(dated.groupBy(F.col("month").cast("string")).count().collect())
+    archived = archive.read(MESSAGE_ARCHIVE, per_month.keys())
+    if sum(per_month.values()) <= MAX_BROADCAST_TIMES:
+        archived = lookup(archived, F.broadcast(dated.select("ts")), ["ts"], "left_semi")
+    return lookup(dated.distinct(), archived, MESSAGE_KEY, "left_anti")
+
+
 def _stream_uploads(
     spark: SparkSession,
     source_path: str,

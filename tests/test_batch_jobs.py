@@ -74,6 +74,14 @@ def test_a_failed_ledger_write_leaves_the_cursors_alone(spark, odd, tmp_path):
     assert state(Sync(spark, *locations)) == ([("ann", 1)], [("ann", 10)])
 
 
+def test_a_sync_refuses_cursors_that_are_not_the_ledgers_own(spark, odd, tmp_path):
+    ledger, cursors, mistyped = paths(tmp_path, "ledger", "cursors", "cursor")
+    for user in ("ann", "bob"):
+        Sync(spark, ledger, cursors).run(inbox(spark, (user, 10, 1, 0)), odd.live)
+    with pytest.raises(ValueError, match="not the cursors"):
+        Sync(spark, ledger, mistyped).run(inbox(spark, ("ann", 10, 1, 0)), odd.live)
+
+
 def test_a_sync_survives_the_loss_of_every_first_task_attempt(spark, odd, ledger_path, tmp_path):
     def lose_first_attempt(batches):
         yield from batches

@@ -83,7 +83,14 @@ def test_the_ledger_commands_work_together(spark, odd_dir, scorer, tmp_path):
     reply = json.loads(dict(rows_of(spark.read.parquet(report)))["busy"])
     assert reply["totalSMS"] == reply["aggregate"]["totalSMS"] > 0
     assert reply["aggregate"]["period"] == "year"
-    assert run("summary", ledger=ledger, timeframe="day", as_of="2024-03-31") == 1
+    mistyped = tmp_path / "mistyped"
+    mistakes = [
+        run("summary", ledger=ledger, timeframe="day", as_of="2024-03-31"),
+        run("summary", ledger=mistyped, timeframe="year", as_of="2024-03-31"),
+        run("rebuild", messages=messages, year=2023, **synced | {"cursors": mistyped}),
+        run("sync", messages=table_path(odd_dir, "ledger_entries"), **synced),
+    ]
+    assert set(mistakes) == {1}
 
 
 def test_one_command_sets_everything_up(spark, odd_dir, exports, tmp_path, capsys):
