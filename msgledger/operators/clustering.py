@@ -169,7 +169,7 @@ class ClusterMoments:
         """One aggregation whose result has at most a row per cluster and feature."""
         weight = F.col("weight")
         cells = (
-            assigned_points.select("cluster", "weight", "distance", F.inline(model.space.entries()))
+            model.space.slot_rows(assigned_points, "cluster", "weight", "distance")
             .groupBy("cluster", "slot")
             .agg(
                 F.sum(weight * F.col("value")).alias("total"),

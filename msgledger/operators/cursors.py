@@ -6,7 +6,7 @@ A *read* is the messages that one look at an inbox found: those equal in user an
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from msgledger.functions.times import DAY_MS, HOUR_MS
+from msgledger.functions.times import HOUR_MS
 from msgledger.operators.partitioning import lookup, salted_lookup
 
 READ_KEY = ("user_id", "seen_at")
@@ -88,9 +88,10 @@ def cursor_before_reads(
 def with_read_cursor(messages: DataFrame, cursors: DataFrame | None = None) -> DataFrame:
     """Add ``cursor_ms`` as it stood before the message's read.
 
-    A first read holds a user's whole history, so reads are joined in pieces by message date.
+    A first read holds a user's whole history, so reads are joined in up to 1,024 pieces. Runs of
+    ids share a piece, which keeps an ordinary read in one.
     """
-    pieces = messages.withColumn("_piece", F.floor(F.col("ts_ms") / (7 * DAY_MS)))
+    pieces = messages.withColumn("_piece", F.hash(F.shiftright("msg_id", 12)).bitwiseAND(1023))
     before = cursor_before_reads(pieces, cursors, "_piece")
     return lookup(pieces, before, [*READ_KEY, "_piece"]).drop("_piece")
 

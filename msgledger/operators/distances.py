@@ -47,14 +47,12 @@ def with_termless_distances(rows: DataFrame, space: FeatureSpace, points: np.nda
 def with_term_corrections(encoded: DataFrame, space: FeatureSpace, points: np.ndarray) -> DataFrame:
     """Finish started scores with the terms of each message."""
     by_term = constant(_corrections(space, points).T.tolist(), "array<array<double>>")
-    counts = F.unwrap_udt("term_counts")
-    terms = F.arrays_zip(counts["indices"].alias("index"), counts["values"].alias("n"))
 
     def correct(scores: Column, term: Column) -> Column:
         corrections = by_term[term["index"]]
         return F.zip_with(scores, corrections, lambda score, each: score + term["n"] * each)
 
-    return encoded.withColumn(SCORES, F.aggregate(terms, SCORES, correct))
+    return encoded.withColumn(SCORES, F.aggregate(_counted_terms(), SCORES, correct))
 
 
 def terms_can_matter(space: FeatureSpace, points: np.ndarray) -> Column:
@@ -77,9 +75,18 @@ def nearest_point() -> Column:
 
 def squared_term_norm(space: FeatureSpace) -> Column:
     """What turns any score of an encoded message into a squared distance."""
-    return F.aggregate(
-        space.term_entries(), F.lit(0.0), lambda norm, term: norm + term["value"] * term["value"]
-    )
+    factors = constant((space.multipliers[1:-1] ** 2).tolist(), "array<double>")
+
+    def add(norm: Column, term: Column) -> Column:
+        return norm + term["n"] * term["n"] * factors[term["index"]]
+
+    return F.aggregate(_counted_terms(), F.lit(0.0), add)
+
+
+def _counted_terms() -> Column:
+    """An ``(index, n)`` struct for each vocabulary term in an encoded message."""
+    counts = F.unwrap_udt("term_counts")
+    return F.arrays_zip(counts["indices"].alias("index"), counts["values"].alias("n"))
 
 
 def _corrections(space: FeatureSpace, points: np.ndarray) -> np.ndarray:

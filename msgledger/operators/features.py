@@ -202,25 +202,23 @@ class FeatureSpace:
     def amount_value(self) -> Column:
         return F.col("amount").cast("double") * float(self.scales[-1])
 
-    def term_entries(self) -> Column:
-        """A ``(slot, value)`` struct for each vocabulary term in an encoded message."""
-        factors = constant(self.multipliers[1:-1].tolist(), "array<double>")
+    def slot_rows(self, encoded: DataFrame, *kept: str) -> DataFrame:
+        """``slot, value`` rows of encoded messages: sender, each term that occurs, and amount."""
         counts = F.unwrap_udt("term_counts")
-        return F.zip_with(
-            counts["indices"], counts["values"], lambda i, n: _entry(i + 1, n * factors[i])
-        )
-
-    def entries(self) -> Column:
-        """All ``(slot, value)`` structs of an encoded message, in slot order."""
-        sender = _entry(F.lit(0), self.sender_value())
-        amount = _entry(F.lit(self.size - 1), self.amount_value())
-        return F.concat(F.array(sender), self.term_entries(), F.array(amount))
+        # In the terms' numbering, the sender comes at -1 and the amount after the last term.
+        indices = F.concat(F.lit([-1]), counts["indices"], F.lit([len(self.terms)]))
+        sender, amount = (F.array(F.col(c).cast("double")) for c in ("sender_index", "amount"))
+        raw = F.concat(sender, counts["values"], amount)
+        rows = encoded.select(*kept, F.inline(F.arrays_zip(indices, raw)).alias("index", "raw"))
+        slot = F.col("index") + 1
+        value = F.col("raw") * constant(self.multipliers.tolist(), "array<double>")[slot]
+        return rows.select(*kept, slot.alias("slot"), value.alias("value"))
 
     def feature_rows(self, messages: DataFrame, key: str) -> DataFrame:
         """Features in long form, for inspection: ``key, feature, slot, value``."""
         names = ["sender", *(f"term:{term}" for term in self.terms), "amount"]
         feature = constant(names, "array<string>")[F.col("slot")]
-        rows = self.encode(messages).select(key, F.inline(self.entries()))
+        rows = self.slot_rows(self.encode(messages), key)
         return rows.select(key, feature.alias("feature"), "slot", "value")
 
     @cached_property
@@ -235,7 +233,3 @@ class FeatureSpace:
             for name in ("sender_index", "amount")
         )
         return self.encode_sender_and_amount(messages).agg(*deviations).first()
-
-
-def _entry(slot: Column, value: Column) -> Column:
-    return F.struct(slot.alias("slot"), value.alias("value"))
