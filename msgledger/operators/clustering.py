@@ -6,7 +6,7 @@ from functools import partial
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgledger.functions.columns import settled
@@ -67,6 +67,10 @@ class Model:
         numbers = space.multipliers.tobytes() + self.centres.tobytes()
         return hashlib.sha256(described + numbers).hexdigest()[:16]
 
+    def has_cluster(self) -> Column:
+        """Whether a row's ``cluster`` is one of this model's."""
+        return F.col("cluster").between(0, self.n_clusters - 1)
+
     def clusters(self, spark: SparkSession) -> DataFrame:
         """A row per cluster, for reports that list empty clusters too."""
         numbers = spark.range(self.n_clusters, numPartitions=1)

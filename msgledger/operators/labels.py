@@ -34,8 +34,8 @@ def label_lookup(assigned: DataFrame, labelled: LabelledModel, name: str = "cate
 
     The broadcast holds at most one row for each of the model's clusters.
     """
-    in_model = F.col("cluster").between(0, labelled.model.n_clusters - 1)
-    labels = labelled.labels.where(in_model).select("cluster", F.struct("label").alias("_found"))
+    own_labels = labelled.labels.where(labelled.model.has_cluster())
+    labels = own_labels.select("cluster", F.struct("label").alias("_found"))
     category = F.when(F.col("_found").isNull(), UNKNOWN).otherwise(F.col("_found.label"))
     joined = assigned.join(F.broadcast(labels), "cluster", "left")
     return joined.select(*assigned.columns, category.alias(name))

@@ -3,9 +3,11 @@
 The table arrives in three deliveries, and the job stops and resumes between them.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from msgledger.functions.periods import PERIODS, Period
 from msgledger.queries.inputs import REPORT_DAY, Workspace
@@ -53,6 +55,13 @@ def stream_distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return Store(spark, work.path("archive")).read(intake.MESSAGE_ARCHIVE).drop("month")
 
 
+def stream_uploads_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger after the upload stream has been categorized and booked."""
+    work = Workspace(spark, data_dir)
+    _run(work, "sync_uploads", intake.stream_uploads_to_ledger, work.live, work.store_ledger())
+    return work.stored_ledger()
+
+
 def stream_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after the stream of scoring jobs has been folded in."""
     work = Workspace(spark, data_dir)
@@ -89,7 +98,7 @@ def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     return Store(spark, ledger).read(model_swap.BOOKED_MESSAGES).drop("sender", "content")
 
 
-def _run(work: Workspace, table: str, job, *arguments) -> None:
+def _run(work: Workspace, table: str, job: Callable[..., StreamingQuery], *arguments) -> None:
     """Replay a table through ``job(spark, source, *arguments, progress)``."""
     replay(
         work.spread_table(table),

@@ -10,6 +10,7 @@ from msgledger.queries.shared_sql import (
     total,
 )
 from msgledger.queries.summaries_sql import PERIOD_TOTALS
+from msgledger.queries.sync_sql import UPLOADS_TO_LEDGER
 
 ACCEPTED_MESSAGES = f"(SELECT * FROM {INBOX_WITH_READ_CURSOR} WHERE ts_ms > cursor_ms)"
 
@@ -23,6 +24,8 @@ SELECT upload_id, pos, user_id, ts, amount, cluster, category FROM {categorized(
 
 STREAM_DISTINCT_MESSAGES = f"SELECT DISTINCT user_id, ts, sender, content FROM {UPLOADED}"
 
+STREAM_UPLOADS_TO_LEDGER = UPLOADS_TO_LEDGER
+
 STREAM_LEDGER = LEDGER_UPSERT
 
 STREAM_USER_SUMMARY = PERIOD_TOTALS

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from msgledger.operators.clustering import Model
 from msgledger.operators.features import FeatureOptions, FeatureSpace, SenderIndex
 from msgledger.operators.labels import LabelledModel, label_last_wins
+from msgledger.session import small_table
 from msgledger.sources.csv_files import publish_csv, read_csv_in_order
 from msgledger.sources.locations import Location
 from msgledger.sources.versions import VersionedFolder
@@ -17,6 +18,7 @@ from msgledger.sources.versions import VersionedFolder
 _PARAMETERS = "parameters.json"
 _SENDERS = "senders"
 _SENDERS_SCHEMA = "sender string, sender_index bigint"
+_LABELS_SCHEMA = "cluster int, label string"
 
 
 def save_model(model: Model, path: str) -> None:
@@ -82,16 +84,19 @@ def save_labels(labelled: LabelledModel, path: str) -> None:
 def load_labels(spark: SparkSession, path: str, model: Model) -> LabelledModel:
     """Read saved labels, or a hand-kept label file in which a cluster's last line wins.
 
-    Labels that were saved for a different model are refused.
+    Labels that were saved for a different model are refused. They are read at once, one per
+    cluster at most, so that editing the file cannot disturb a running stream.
     """
     published = VersionedFolder(spark, path).current
     if published and published.notes.get("model") != model.fingerprint:
         raise ValueError(f"the labels in {path} name the clusters of another model")
-    return LabelledModel(model, label_last_wins(read_label_lines(spark, path)))
+    lines = read_label_lines(spark, path).where(model.has_cluster())
+    labels = label_last_wins(lines).collect()
+    return LabelledModel(model, small_table(spark, labels, _LABELS_SCHEMA))
 
 
 def read_label_lines(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv_in_order(spark, path, "cluster int, label string", "line_no")
+    return read_csv_in_order(spark, path, _LABELS_SCHEMA, "line_no")
 
 
 def load_labelled_model(spark: SparkSession, model_path: str, labels_path: str) -> LabelledModel:

@@ -28,12 +28,14 @@ class Table:
 
     ``merge`` turns rows into one per key, and may use their commit's ``version``. It is applied to
     each change as it is written, and on reading to partitions that several changes added to. A
-    partition is compacted once it is spread over ``max_folders`` folders.
+    partition is compacted once it is spread over ``max_folders`` folders. Its files are sorted by
+    ``order``, so that Parquet can skip pages for filters on those columns.
     """
 
     name: str
     schema: str
     partition: str | None = None
+    order: tuple[str, ...] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
     max_folders: int | None = None
 
@@ -139,7 +141,9 @@ def _write(change: Change, version: Version) -> list[str]:
         rows.write.parquet(folder.path)
         return [relative]
     # Rebalancing gives small partitions one file and splits large ones over many tasks.
-    rows.hint("rebalance", table.partition).write.partitionBy(table.partition).parquet(folder.path)
+    rows = rows.hint("rebalance", table.partition)
+    rows = rows.sortWithinPartitions(table.partition, *table.order)
+    rows.write.partitionBy(table.partition).parquet(folder.path)
     return [f"{relative}/{name}" for name in folder.names() if name.startswith(table.partition)]
 
 

@@ -12,6 +12,7 @@ LEDGER = Table(
     "user_id string, ts timestamp, category string, amount decimal(38,2), n_merged bigint, "
     "month date",
     partition="month",
+    order=("user_id", "ts"),
     merge=merge_entries,
     max_folders=64,
 )

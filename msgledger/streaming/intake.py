@@ -1,5 +1,7 @@
 """Streams of uploads and scoring output. Nothing is dropped for being late."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,7 +10,7 @@ from msgledger.functions.times import month_of
 from msgledger.operators.audits import MESSAGE_KEY
 from msgledger.operators.labels import LabelledModel, categorize
 from msgledger.operators.partitioning import lookup
-from msgledger.plans.intake import Handler, book_jobs, take_uploads
+from msgledger.plans.intake import Handler, book_jobs, book_uploads, take_uploads
 from msgledger.sources.store import Change, Store, Table
 from msgledger.sources.tables import stream_parquet
 from msgledger.streaming.runner import start_batches
@@ -63,6 +65,20 @@ def stream_distinct_messages(
     return _stream_uploads(spark, source_path, archive_path, progress_path, append_unseen, interval)
 
 
+def stream_uploads_to_ledger(
+    spark: SparkSession,
+    source_path: str,
+    labelled: LabelledModel,
+    ledger_path: str,
+    progress_path: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Categorize the messages of arriving uploads and add them to the stored ledger."""
+    uploads = stream_parquet(spark, source_path, "sync_uploads")
+    book = partial(book_uploads, labelled=labelled, ledger_path=ledger_path)
+    return start_batches(uploads, progress_path, book, interval)
+
+
 def stream_ledger(
     spark: SparkSession,
     source_path: str,
@@ -72,7 +88,7 @@ def stream_ledger(
 ) -> StreamingQuery:
     """Add the records of arriving scoring jobs to the stored ledger."""
     jobs = stream_parquet(spark, source_path, "scoring_jobs")
-    return start_batches(jobs, progress_path, lambda batch: book_jobs(batch, ledger_path), interval)
+    return start_batches(jobs, progress_path, partial(book_jobs, ledger_path=ledger_path), interval)
 
 
 def _not_archived(messages: DataFrame, archive: Store) -> DataFrame:

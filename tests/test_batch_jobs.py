@@ -15,6 +15,7 @@ from msgledger.plans.reporting import report_summary
 from msgledger.plans.sync import Sync, advance_cursors, import_cursors, pack_uploads
 from msgledger.queries.ledger_sql import LEDGER_UPSERT, REBUILD_LEDGER
 from msgledger.queries.shared_sql import AMOUNT, FILE_RECORDS, INBOX, IS_TRANSACTION, total
+from msgledger.queries.streams_sql import ACCEPTED_MESSAGES
 from msgledger.queries.sync_sql import SYNC_TO_LEDGER, UPLOADS_TO_LEDGER
 from msgledger.queries.training import files_to_summary, train_model
 from msgledger.session import small_table
@@ -114,6 +115,17 @@ def test_cursors_move_only_after_the_envelopes_are_written(spark, tmp_path):
     assert rows_of(Store(spark, cursors).read(stored.CURSORS)) == [("ann", 5)]
 
 
+@pytest.mark.parametrize("part_size", [None, 2])
+def test_packed_envelopes_unpack_to_the_accepted_messages(odd, tmp_path, part_size):
+    cursors, envelopes, received = paths(tmp_path, "cursors", "envelopes", "received")
+    import_cursors(odd.table("sync_cursors"), cursors)
+    packed = pack_uploads(odd.messages(), cursors, envelopes, part_size)
+    log = packed.select(F.monotonically_increasing_id(), "seen_at", "body")
+    unpacked = intake.ingest_uploads(log.toDF("upload_id", "received_at", "body"), received)
+    accepted = f"SELECT user_id, ts, sender, content FROM {ACCEPTED_MESSAGES}"
+    assert_matches_sql(unpacked.drop("upload_id", "pos"), odd.data_dir, accepted)
+
+
 def test_uploads_are_booked_once_and_every_reject_has_a_reason(spark, odd, ledger_path):
     uploads = odd.table("sync_uploads")
     for run in (uploads.where("upload_id > 40"), uploads, uploads.limit(0), uploads):
