@@ -60,6 +60,7 @@ def is_stop_word(token: ColumnOrName) -> Column:
 
 
 def remove_stop_words(tokens: ColumnOrName) -> Column:
+    """Lower-case tokens without the stop words, in order and with repeats."""
     return F.filter(tokens, lambda token: ~is_stop_word(token))
 
 

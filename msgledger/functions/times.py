@@ -24,6 +24,7 @@ def from_epoch_ms(ms: Column) -> Column:
 
 
 def cut_to_ms(ts: ColumnOrName) -> Column:
+    """An instant without its microseconds."""
     return F.timestamp_millis(F.unix_millis(ts))
 
 

@@ -10,6 +10,20 @@ from msgledger.operators.cursors import with_cursor, with_read_cursor
 MESSAGE_KEY = ("user_id", "ts", "sender", "content")
 
 
+def sync_status(entries: DataFrame, cursors: DataFrame) -> DataFrame:
+    """``user_id, cursor_ms, n_entries, total_amount`` for every user with an entry or a cursor."""
+    return (
+        entries.unionByName(cursors, allowMissingColumns=True)
+        .where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(
+            F.coalesce(F.max("cursor_ms"), F.lit(0)).alias("cursor_ms"),
+            F.count("amount").alias("n_entries"),
+            total().alias("total_amount"),
+        )
+    )
+
+
 def reconcile_ledger(messages: DataFrame, cursors: DataFrame, entries: DataFrame) -> DataFrame:
     """Per user: synced messages without an entry, and entries without a message or past the cursor.
 

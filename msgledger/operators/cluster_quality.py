@@ -20,12 +20,14 @@ from msgledger.operators.clustering import (
     weighted_points,
 )
 from msgledger.operators.distances import SCORES, squared_term_norm, with_scores
-from msgledger.operators.features import POINT_COLUMNS, FeatureOptions, FeatureSpace
+from msgledger.operators.features import FeatureOptions, FeatureSpace
 from msgledger.session import cached, in_parallel, small_table
 
 
 @dataclass(frozen=True)
 class ClusterScore:
+    """``cost`` sums squared distances to the centre. A lone cluster has no silhouette."""
+
     cluster: int
     n_messages: int
     cost: float
@@ -70,15 +72,13 @@ def choose_cluster_count(
     """
     spark = messages.sparkSession
     space = FeatureSpace.fit(messages, features)
-    with cached(space.vectors(space.encode(messages)).select(*POINT_COLUMNS, "features")) as rows:
-        points = rows.select(*POINT_COLUMNS, F.lit(1).alias("weight"))
-
-        def trial(k: int) -> list[ClusterScore]:
-            centres = fit_centres(rows.select("features"), replace(kmeans, k=k))
-            return score_clusters(points, Model(space, centres))
-
-        trials = dict(zip(counts, in_parallel(spark, *(partial(trial, k) for k in counts))))
-        n, variance = rows.agg(F.count("*"), Summarizer.variance(F.col("features"))).first()
+    with cached(space.vectors(messages)) as vectors:
+        fits = (partial(fit_centres, vectors, replace(kmeans, k=k)) for k in counts)
+        models = [Model(space, centres) for centres in in_parallel(spark, *fits)]
+        n, variance = vectors.agg(F.count("*"), Summarizer.variance(F.col("features"))).first()
+    with cached(weighted_points(messages, space)) as points:
+        scorings = (partial(score_clusters, points, model) for model in models)
+        trials = dict(zip(counts, in_parallel(spark, *scorings)))
 
     base = float(variance.toArray().sum() * (n - 1))
     costs = {k: sum(s.cost for s in scores) for k, scores in trials.items()}

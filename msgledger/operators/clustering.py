@@ -88,7 +88,7 @@ def fit_model(
 
 def fit_in_space(messages: DataFrame, space: FeatureSpace, kmeans: KMeansOptions) -> Model:
     """Learn centres over features that are already known."""
-    with cached(space.vectors(space.encode(messages)).select("features")) as vectors:
+    with cached(space.vectors(messages)) as vectors:
         return Model(space, fit_centres(vectors, kmeans))
 
 
@@ -195,6 +195,8 @@ class ClusterMoments:
 
 @dataclass(frozen=True, eq=False)
 class Refinement:
+    """A refined model, the moments of its final clusters, and the iterations that it took."""
+
     model: Model
     moments: ClusterMoments
     iterations: int

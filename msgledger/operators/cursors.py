@@ -12,8 +12,8 @@ from msgledger.operators.partitioning import lookup, salted_lookup
 READ_KEY = ("user_id", "seen_at")
 
 
-def with_cursor(rows: DataFrame, cursors: DataFrame, salt: str = "ts_ms") -> DataFrame:
-    """Add the user's stored ``cursor_ms``."""
+def with_cursor(rows: DataFrame, cursors: DataFrame, salt: str | None = "ts_ms") -> DataFrame:
+    """Add the user's stored ``cursor_ms``. Rows that are already few per user need no salt."""
     joined = salted_lookup(rows, cursors.select("user_id", "cursor_ms"), "user_id", salt)
     return joined.withColumn("cursor_ms", F.coalesce("cursor_ms", F.lit(0)))
 
@@ -28,9 +28,11 @@ def synced_messages(messages: DataFrame, cursors: DataFrame) -> DataFrame:
     return with_cursor(messages, cursors).where("ts_ms <= cursor_ms").drop("cursor_ms")
 
 
-def newest_times(messages: DataFrame) -> DataFrame:
-    """The cursors that ``messages`` alone would leave behind."""
-    return messages.groupBy("user_id").agg(F.greatest(F.max("ts_ms"), F.lit(0)).alias("cursor_ms"))
+def cursors_after(messages: DataFrame, cursors: DataFrame) -> DataFrame:
+    """The cursors of the users in ``messages``, once all of those have been read."""
+    newest = messages.groupBy("user_id").agg(F.max("ts_ms").alias("ts_ms"))
+    moved = F.greatest("ts_ms", "cursor_ms").alias("cursor_ms")
+    return with_cursor(newest, cursors, salt=None).select("user_id", moved)
 
 
 def furthest_cursors(cursors: DataFrame) -> DataFrame:
@@ -72,7 +74,7 @@ def cursor_before_reads(
     if cursors is None:
         hours = hours.withColumn("cursor_ms", F.lit(0))
     else:
-        hours = with_cursor(hours, cursors, salt="hour")
+        hours = with_cursor(hours, cursors, salt=None)
     # Each hour opens with a row that has no seen_at and carries the cursor into that hour.
     carried = F.greatest("cursor_ms", earlier("user_id", order=F.col("hour")))
     openings = hours.select("user_id", "hour", carried.alias("newest"))

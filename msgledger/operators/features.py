@@ -147,6 +147,7 @@ class FeatureSpace:
 
     @classmethod
     def fit(cls, messages: DataFrame, options: FeatureOptions = DEFAULT_FEATURES) -> "FeatureSpace":
+        """Learn from all of ``messages``. Only the vocabulary, which is bounded, is collected."""
         vocabulary, senders = in_parallel(
             messages.sparkSession,
             lambda: fit_vocabulary(messages, options).collect(),
@@ -187,14 +188,14 @@ class FeatureSpace:
         tokens = tokenize(text, self.options.tokens)
         return self._term_counter.transform(messages.withColumn("tokens", tokens))
 
-    def vectors(self, encoded: DataFrame) -> DataFrame:
-        """Add ``features``, an MLlib vector, to encoded messages."""
+    def vectors(self, messages: DataFrame) -> DataFrame:
+        """Each message's ``features`` as an MLlib vector."""
         columns = [name for name in POINT_COLUMNS if self.terms or name != "term_counts"]
         raw = VectorAssembler(inputCols=columns, outputCol="_raw")
         weighted = ElementwiseProduct(
             scalingVec=Vectors.dense(self.multipliers), inputCol="_raw", outputCol="features"
         )
-        return weighted.transform(raw.transform(encoded)).drop("_raw")
+        return weighted.transform(raw.transform(self.encode(messages))).select("features")
 
     def sender_value(self) -> Column:
         return F.col("sender_index") * float(self.scales[0])

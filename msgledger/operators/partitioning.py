@@ -34,10 +34,13 @@ def core_count(rows: DataFrame) -> int:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work.
 
-    A scan gets no more busy tasks than its files have row groups. Large inputs have enough of
-    them and are returned as they are, without a shuffle.
+    A scan gets no more busy tasks than its files have row groups. An input that is large, or has
+    a file for each core, has enough of them and is returned as it is, without a shuffle.
     """
-    return rows.repartition(core_count(rows), *keys) if is_small(rows) else rows
+    cores = core_count(rows)
+    if is_small(rows) and len(rows.inputFiles()) < cores:
+        return rows.repartition(cores, *keys)
+    return rows
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -55,14 +58,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, key: str, salt: str, how: str = "left"
+    rows: DataFrame, table: DataFrame, key: str, salt: str | None, how: str = "left"
 ) -> DataFrame:
     """A lookup in a narrow table by a key that is known to be hot, such as the user.
 
     If either side is small, it is broadcast and the other is never shuffled. Otherwise the table
     is repeated, as often as keeps it well below the size of the rows, and each key's rows are
-    dealt out to its copies by their ``salt`` column. What is still too large after that is split
-    as in ``lookup``.
+    dealt out to its copies by their ``salt`` column, if one is given. What is still too large
+    after that is split as in ``lookup``.
     """
     table_bytes = estimated_bytes(table)
     if table_bytes <= MAX_BROADCAST_BYTES:
@@ -71,6 +74,8 @@ def salted_lookup(
     if rows_bytes <= MAX_BROADCAST_BYTES:
         wanted = F.broadcast(rows.select(key).distinct())
         return lookup(rows, F.broadcast(lookup(table, wanted, [key], "left_semi")), [key], how)
+    if salt is None:
+        return lookup(rows, table, [key], how)
     salts = min(MAX_SALTS, 1 + rows_bytes // (4 * table_bytes + 1))
     salted = rows.withColumn("_salt", F.pmod(F.hash(salt), F.lit(salts)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

@@ -16,6 +16,7 @@ OLDEST_FIRST = ("ts_ms", "msg_id")
 
 
 def fill_null_content(messages: DataFrame) -> DataFrame:
+    """Make missing texts empty."""
     return messages.withColumn("content", F.coalesce("content", F.lit("")))
 
 
@@ -29,6 +30,7 @@ def filter_transactions(
     keywords: tuple[str, ...] = TRANSACTION_KEYWORDS,
     ignore_case: bool = False,
 ) -> DataFrame:
+    """The messages whose text contains a keyword."""
     return messages.where(is_transaction("content", keywords, ignore_case))
 
 

@@ -19,6 +19,7 @@ _QUESTION = ("user_id", "period", "last_day")
 
 
 def name_null_category(entries: DataFrame) -> DataFrame:
+    """Give a missing category its display name, which merges it with any category so named."""
     return entries.withColumn("category", F.coalesce("category", F.lit(NULL_CATEGORY)))
 
 

@@ -5,8 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from msgledger.functions.times import UTC
 from msgledger.operators.labels import categorize, project_results
 from msgledger.operators.prepare import filter_transactions, normalize_timestamp
-from msgledger.session import materialize
-from msgledger.sources.csv_files import publish_csv, read_csv, read_message_files, write_csv
+from msgledger.sources.csv_files import (
+    KEEP_EMPTY_TEXT,
+    publish_csv,
+    read_csv,
+    read_message_files,
+    write_csv,
+)
 from msgledger.sources.models import load_labelled_model
 
 
@@ -25,10 +30,10 @@ def categorize_files(
     records = read_message_files(spark, messages_path).hint("rebalance")
     timed = normalize_timestamp(records, "time_text", zone)
     results = project_results(categorize(timed, labelled, transactions_only), "file_id")
-    if output_path:
-        results = materialize(results)
-        write_csv(results, output_path)
-    return results
+    if output_path is None:
+        return results
+    write_csv(results, output_path)
+    return read_csv(spark, output_path, results.schema, **KEEP_EMPTY_TEXT)
 
 
 def export_transactions(messages: DataFrame, path: str, overwrite: bool = False) -> DataFrame:

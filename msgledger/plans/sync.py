@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from msgledger.operators.cursors import cursor_moves, newest_times, read_new_messages
+from msgledger.operators.cursors import cursor_moves, cursors_after, read_new_messages
 from msgledger.operators.labels import LabelledModel, categorize
 from msgledger.operators.partitioning import spread
 from msgledger.operators.prepare import normalize_timestamp
@@ -43,6 +43,7 @@ class Sync:
         labelled: LabelledModel,
         select_new: SelectNew = read_new_messages,
     ) -> None:
+        """Book the messages that ``select_new`` finds past the cursors, then advance those."""
         self.write_ledger(messages, self.categorize_new(messages, labelled, select_new))
         self.write_cursors()
 
@@ -58,10 +59,10 @@ class Sync:
         return categorize(normalize_timestamp(new), labelled)
 
     def write_ledger(self, read: DataFrame, categorized: DataFrame, *also: Change) -> None:
-        """Book ``categorized`` and record the newest times ``read``, in one commit."""
+        """Book ``categorized`` and record how far the messages ``read`` go, in one commit."""
         self.ledger.commit(
             upsert(categorized),
-            BOOKED_CURSORS.replace(newest_times(read)),
+            BOOKED_CURSORS.replace(cursors_after(read, self.cursors.read(CURSORS))),
             *also,
             sync_id=uuid.uuid4().hex,
             previous_sync_id=self.cursors.notes.get("sync_id"),
@@ -124,5 +125,5 @@ def pack_uploads(
         else pack_envelopes(messages, cursors)
     )
     write_envelopes(envelopes, output_path)
-    store.commit(CURSORS.append(newest_times(messages)))
+    store.commit(CURSORS.append(cursors_after(messages, cursors)))
     return with_body(envelopes)

@@ -30,6 +30,8 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True, eq=False)
 class Training:
+    """A fitted model, and the transactions it was fitted to with their amount and cluster."""
+
     model: Model
     clustered: DataFrame
 

@@ -24,6 +24,8 @@ PHONE_ZONE = "+05:30"
 
 @dataclass
 class Inputs:
+    """Read-only access to the tables and models of a data folder."""
+
     spark: SparkSession
     data_dir: str
 

@@ -89,6 +89,7 @@ def assigned(rows: str, model: str) -> str:
 
 
 def categorized(rows: str) -> str:
+    """``rows`` with amount, cluster and category under the live model."""
     return f"""(
     SELECT a.*, CASE WHEN l.cluster IS NULL THEN 'Unknown' ELSE l.label END AS category
     FROM {assigned(rows, "live")} a LEFT JOIN {LIVE_LABELS} l ON a.cluster = l.cluster)"""

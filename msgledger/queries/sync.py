@@ -5,13 +5,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgledger.functions.money import total
 from msgledger.operators import audits, cursors
 from msgledger.plans import sync
 from msgledger.plans.intake import book_uploads
 from msgledger.queries.inputs import Inputs, Workspace
 from msgledger.session import in_parallel
-from msgledger.sources.stored_tables import CURSORS, LEDGER
 from msgledger.sources.tables import table_path
 
 MESSAGES_PER_ENVELOPE = 100
@@ -78,17 +76,7 @@ def sync_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     sync.Sync(spark, *stored).run(second, work.live)
     sync.Sync(spark, *stored).run(inbox, work.live)
 
-    final = sync.Sync(spark, *stored)
-    both = final.ledger.read(LEDGER).unionByName(final.cursors.read(CURSORS), True)
-    return (
-        both.where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(
-            F.coalesce(F.max("cursor_ms"), F.lit(0)).alias("cursor_ms"),
-            F.count("amount").alias("n_entries"),
-            total().alias("total_amount"),
-        )
-    )
+    return audits.sync_status(work.stored_ledger(), sync.read_cursors(spark, work.path("cursors")))
 
 
 def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:

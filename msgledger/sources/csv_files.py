@@ -6,13 +6,15 @@ and white space is kept. An empty string reads back as null unless the reader as
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, LongType, StringType, StructType
+from pyspark.sql.types import IntegralType, LongType, StringType, StructField, StructType
 
 from msgledger.functions.money import AMOUNT_TYPE
 from msgledger.functions.times import UTC
+from msgledger.sources.locations import Location
 from msgledger.sources.versions import VersionedFolder
 
-MESSAGE_RECORD = "time_text string, sender string, content string"
+EXPORT_HEADER = ("timestamp", "sender", "content")
+RECORD_COLUMNS = ("time_text", "sender", "content")
 
 _DIALECT = {
     "header": True,
@@ -26,7 +28,7 @@ _DIALECT = {
 }
 
 # With a null marker that never occurs, a quoted empty field stays apart from a missing one.
-_KEEP_EMPTY_TEXT = {"nullValue": "\0null"}
+KEEP_EMPTY_TEXT = {"nullValue": "\0null"}
 
 # One task reads a multiline file whole, so written files are kept to a size that suits a task.
 RECORDS_PER_FILE = 1_000_000
@@ -84,19 +86,25 @@ def read_message_files(
 ) -> DataFrame:
     """Exported messages as ``file_id, time_text, sender, content``.
 
-    ``file_id`` comes from a ``file_id=<id>`` subfolder and is null without one. Missing fields are
-    null and extra ones are dropped. Each file's record ending is detected; when that finds CRLF,
-    Spark also reads a CRLF inside quotes as LF. Giving ``line_ending`` prevents that.
+    All files must have the same header, with ``timestamp``, ``sender`` and ``content`` in it.
+    Missing fields are null and extra ones are dropped. ``file_id`` comes from a ``file_id=<id>``
+    subfolder and is null without one.
+
+    Each file's record ending is detected; when that finds CRLF, Spark also reads a CRLF inside
+    quotes as LF. Giving ``line_ending`` prevents that.
     """
     options = {"sep": sep} | ({"lineSep": line_ending} if line_ending else {})
-    records = read_csv(spark, path, MESSAGE_RECORD, **options)
+    first_file = Location(spark, path).first_data_file()
+    header = read_csv(spark, first_file.path, None, **options).columns if first_file else None
+    schema = StructType([StructField(name, StringType()) for name in header or EXPORT_HEADER])
+    records = read_csv(spark, path, schema, enforceSchema=False, **options)
     file_id = F.col("file_id") if "file_id" in records.columns else F.lit(None)
-    return records.select(file_id.cast("long").alias("file_id"), "time_text", "sender", "content")
+    return records.select(file_id.cast("long"), *EXPORT_HEADER).toDF("file_id", *RECORD_COLUMNS)
 
 
 def read_representatives(spark: SparkSession, path: str) -> DataFrame:
     """Written cluster representatives. Those of exported records have no ``msg_id``."""
-    rows = read_csv(spark, path, None, **_KEEP_EMPTY_TEXT)
+    rows = read_csv(spark, path, None, **KEEP_EMPTY_TEXT)
     types = {"cluster": "int", "msg_id": "bigint", "amount": AMOUNT_TYPE}
     return rows.select(*(F.col(name).cast(types.get(name, "string")) for name in rows.columns))
 
@@ -104,13 +112,14 @@ def read_representatives(spark: SparkSession, path: str) -> DataFrame:
 def read_csv_in_order(spark: SparkSession, path: str, schema: str, order: str) -> DataFrame:
     """A hand-kept CSV file, with a column named ``order`` that rises from line to line."""
     position = F.struct("_metadata.file_path", F.monotonically_increasing_id())
-    return read_csv(spark, path, schema, **_KEEP_EMPTY_TEXT).withColumn(order, position)
+    return read_csv(spark, path, schema, **KEEP_EMPTY_TEXT).withColumn(order, position)
 
 
 def parse_message_files(archive: DataFrame) -> DataFrame:
     """The records of archived ``file_id, body`` rows, like ``read_message_files`` but in place."""
     record = F.explode(F.regexp_extract_all("body", F.lit(_RECORD), 1)).alias("record")
-    fields = F.from_csv("record", MESSAGE_RECORD, {k: str(v) for k, v in _DIALECT.items()})
+    schema = ", ".join(f"{name} string" for name in RECORD_COLUMNS)
+    fields = F.from_csv("record", schema, {k: str(v) for k, v in _DIALECT.items()})
     records = archive.select("file_id", record)
     return records.select("file_id", F.inline(F.array(fields)))
 

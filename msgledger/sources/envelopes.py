@@ -61,6 +61,7 @@ def uploaded_messages(parsed: DataFrame) -> DataFrame:
 
 
 def rejected_uploads(parsed: DataFrame) -> DataFrame:
+    """The parsed uploads that are invalid."""
     return parsed.where(F.col("reason").isNotNull())
 
 

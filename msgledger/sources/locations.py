@@ -36,6 +36,14 @@ class Location:
         parent = f"{file_system.makeQualified(path).toString()}/"
         return sorted(name[:-1] for name in listing.split(parent)[1:])
 
+    def first_data_file(self) -> "Location | None":
+        """The first non-empty file at or below this path, among those that Spark would read."""
+        file_system, path = self._resolve()
+        if file_system.isFile(path):
+            return self if file_system.getFileStatus(path).getLen() else None
+        visible = (self / name for name in self.names() if not name.startswith(("_", ".")))
+        return next(filter(None, (child.first_data_file() for child in visible)), None)
+
     def read_text(self) -> str:
         file_system, path = self._resolve()
         stream = file_system.open(path)

@@ -40,6 +40,7 @@ def save_model(model: Model, path: str) -> None:
 
 
 def load_model(spark: SparkSession, path: str) -> Model:
+    """Load what ``save_model`` wrote. The sender table stays in storage."""
     folder = Location(spark, path)
     if not (folder / _PARAMETERS).exists():
         raise FileNotFoundError(f"{path} holds no saved model")
@@ -96,10 +97,12 @@ def load_labels(spark: SparkSession, path: str, model: Model) -> LabelledModel:
 
 
 def read_label_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of a label file, as ``cluster, label, line_no``."""
     return read_csv_in_order(spark, path, _LABELS_SCHEMA, "line_no")
 
 
 def load_labelled_model(spark: SparkSession, model_path: str, labels_path: str) -> LabelledModel:
+    """Load a saved model with its labels, ready for scoring."""
     return load_labels(spark, labels_path, load_model(spark, model_path))
 
 

@@ -47,6 +47,7 @@ def job_records(parsed: DataFrame) -> DataFrame:
 
 
 def rejected_jobs(parsed: DataFrame) -> DataFrame:
+    """The parsed jobs that failed."""
     return parsed.where(F.col("status") == "FAILED")
 
 

@@ -53,6 +53,8 @@ class Table:
 
 @dataclass(frozen=True, eq=False)
 class Change:
+    """Rows for a table, and the partitions whose earlier rows they replace."""
+
     table: Table
     rows: DataFrame
     replaced: Partitions

@@ -24,6 +24,8 @@ class ConcurrentUpdateError(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
+    """One version's folder, and the notes kept in its marker file."""
+
     number: int
     folder: Location
     notes: dict

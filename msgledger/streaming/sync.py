@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from msgledger import schemas
-from msgledger.operators.cursors import accept_by_read, newest_times
+from msgledger.operators.cursors import accept_by_read, cursors_after
 from msgledger.plans.sync import Sync
 from msgledger.sources.models import load_labelled_model
 from msgledger.sources.store import Store, Table
@@ -33,8 +33,11 @@ def stream_new_messages(
 
     def accept(batch: DataFrame) -> None:
         store = Store(spark, output_path)
-        new = accept_by_read(batch, store.read(CURSORS))
-        store.commit(NEW_MESSAGES.append(new), CURSORS.append(newest_times(batch)))
+        cursors = store.read(CURSORS)
+        store.commit(
+            NEW_MESSAGES.append(accept_by_read(batch, cursors)),
+            CURSORS.append(cursors_after(batch, cursors)),
+        )
 
     messages = stream_parquet(spark, source_path, "inbox_messages")
     return start_batches(messages, progress_path, accept, interval)

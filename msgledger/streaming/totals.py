@@ -22,6 +22,8 @@ from msgledger.streaming.runner import start_batches
 
 
 def newest_per(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """A merge that keeps each key's row from the latest commit."""
+
     def merge(rows: DataFrame) -> DataFrame:
         values = rows.drop(*keys).columns
         return rows.groupBy(*keys).agg(*(F.max_by(name, "version").alias(name) for name in values))

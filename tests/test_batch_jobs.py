@@ -45,13 +45,15 @@ def state(sync: Sync) -> tuple[list, list]:
 
 def test_a_sync_takes_what_is_past_the_cursor_and_a_second_changes_nothing(spark, odd, tmp_path):
     ledger, cursors = paths(tmp_path, "ledger", "cursors")
-    import_cursors(small_table(spark, [("ann", 100), ("idle", 7)], schemas.SYNC_CURSORS), cursors)
+    starting = [("ann", 100), ("early", -9), ("idle", 7)]
+    import_cursors(small_table(spark, starting, schemas.SYNC_CURSORS), cursors)
     times = [("ann", 99, 1, 0), ("ann", 100, 2, 0), ("ann", 101, 4, 0), ("ann", 101, 4, 0)]
-    messages = inbox(spark, *times, ("new", 0, 16, 0))
+    messages = inbox(spark, *times, ("early", -3, 32, 0), ("new", 0, 16, 0))
     for _ in range(2):
         Sync(spark, ledger, cursors).run(messages, odd.live)
-        expected = [("ann", 8)], [("ann", 101), ("idle", 7), ("new", 0)]
-        assert state(Sync(spark, ledger, cursors)) == expected
+        booked, moved = state(Sync(spark, ledger, cursors))
+        assert booked == [("ann", 8), ("early", 32)]
+        assert moved == [("ann", 101), ("early", -3), ("idle", 7), ("new", 0)]
 
 
 def test_a_stop_before_the_cursor_write_doubles_nothing_as_the_inbox_grows(spark, odd, tmp_path):

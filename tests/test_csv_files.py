@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from msgledger.plans.scoring import export_transactions
+from msgledger.queries.formats import scan_csv_multiline
 from msgledger.queries.formats_sql import SCAN_CSV_MULTILINE
 from msgledger.sources.csv_files import (
     parse_message_files,
@@ -38,12 +39,28 @@ def test_files_of_either_line_ending_share_a_folder(spark, tmp_path):
     assert found[::2] == found[1::2] == expected
 
 
+def test_columns_are_found_by_name_and_differing_headers_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes("\ufeffcontent,id,timestamp,sender\nc,1,t,s\n".encode())
+    (tmp_path / "b.csv").write_bytes(b"content,id,timestamp,sender\r\nd,2,t,s\r\n")
+    found = rows_of(read_message_files(spark, str(tmp_path)))
+    assert found == [(None, "t", "s", "c"), (None, "t", "s", "d")]
+    (tmp_path / "c.csv").write_text("timestamp,sender,content\nt,s,c\n")
+    with pytest.raises(Exception, match="header"):
+        read_message_files(spark, str(tmp_path)).collect()
+
+
 def test_a_stated_line_ending_keeps_crlf_inside_quotes(spark, tmp_path):
     (tmp_path / "export.csv").write_bytes(b'timestamp;sender;content\r\nt;s;"a\r\nb"\r\n')
     records = read_message_files(spark, str(tmp_path), sep=";", line_ending="\r\n")
     assert rows_of(records, "content") == [("a\r\nb",)]
 
 
+@pytest.mark.parametrize("columns", ["file_id", "content", "content, time_text", "count(*) AS n"])
+def test_reading_fewer_columns_finds_the_same_records(spark, odd_dir, columns):
+    records = scan_csv_multiline(spark, odd_dir).selectExpr(columns.split(", "))
+    assert_matches_sql(records, odd_dir, f"SELECT {columns} FROM ({SCAN_CSV_MULTILINE})")
+
+
 def test_archived_files_parse_in_place_as_they_do_from_a_folder(odd):
     records = parse_message_files(odd.table("message_files"))
     assert_matches_sql(records, odd.data_dir, SCAN_CSV_MULTILINE)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from msgledger.operators import features
 from msgledger.operators.clustering import assign_with_distance
-from msgledger.operators.cursors import furthest_cursors, newest_times, read_new_messages
+from msgledger.operators.cursors import furthest_cursors, read_new_messages
 from msgledger.plans.ledger import import_ledger
 from msgledger.plans.reporting import report_summary
 from msgledger.queries.catalog import all_queries
@@ -109,7 +109,8 @@ def new_with_hot_user(spark, nothing_is_small, configure):
     configure({"spark.sql.shuffle.partitions": "400"})
     user = F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 999).cast("string"))
     messages = spark.range(900_000, numPartitions=8).withColumn("u", user).toDF("ts_ms", "user_id")
-    stored = materialize(newest_times(messages.where("ts_ms < 450000")).repartition(1))
+    synced = messages.where("ts_ms < 450000").withColumnRenamed("ts_ms", "cursor_ms")
+    stored = materialize(furthest_cursors(synced).repartition(1))
     return read_new_messages(messages, furthest_cursors(stored))
 
 
