@@ -130,6 +130,13 @@ def rebuild(spark, messages, model, labels, ledger, cursors, year):
     ledger_jobs.rebuild_year(inbox, sync_jobs.read_cursors(spark, cursors), labelled, ledger, year)
 
 
+def repair(spark, messages, model, labels, ledger, cursors):
+    """Book the synced messages that the ledger lacks."""
+    inbox = read_parquet(spark, messages, "inbox_messages")
+    labelled = load_labelled_model(spark, model, labels)
+    ledger_jobs.book_missing(inbox, sync_jobs.read_cursors(spark, cursors), labelled, ledger)
+
+
 def compact(spark, ledger):
     """Rewrite the stored ledger with one row per key."""
     ledger_jobs.compact_ledger(spark, ledger)
@@ -159,6 +166,7 @@ COMMANDS = (
     book_uploads,
     book_jobs,
     rebuild,
+    repair,
     compact,
     summary,
     query,

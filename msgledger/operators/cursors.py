@@ -28,11 +28,15 @@ def synced_messages(messages: DataFrame, cursors: DataFrame) -> DataFrame:
     return with_cursor(messages, cursors).where("ts_ms <= cursor_ms").drop("cursor_ms")
 
 
-def cursors_after(messages: DataFrame, cursors: DataFrame) -> DataFrame:
-    """The cursors of the users in ``messages``, once all of those have been read."""
-    newest = messages.groupBy("user_id").agg(F.max("ts_ms").alias("ts_ms"))
-    moved = F.greatest("ts_ms", "cursor_ms").alias("cursor_ms")
-    return with_cursor(newest, cursors, salt=None).select("user_id", moved)
+def moved_cursors(messages: DataFrame, cursors: DataFrame) -> DataFrame:
+    """The cursors that are new, or further on, once all of ``messages`` have been read."""
+    newest = messages.groupBy("user_id").agg(F.max("ts_ms").alias("newest"))
+    moved = F.greatest("newest", F.coalesce("cursor_ms", F.lit(0)))
+    return (
+        salted_lookup(newest, cursors, "user_id", salt=None)
+        .where("cursor_ms IS NULL OR newest > cursor_ms")
+        .select("user_id", moved.alias("cursor_ms"))
+    )
 
 
 def furthest_cursors(cursors: DataFrame) -> DataFrame:

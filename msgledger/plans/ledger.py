@@ -8,6 +8,7 @@ from msgledger.functions.periods import Period
 from msgledger.operators.cursors import synced_messages
 from msgledger.operators.labels import LabelledModel, categorize
 from msgledger.operators.ledger import as_entries
+from msgledger.operators.partitioning import lookup
 from msgledger.operators.prepare import fill_null_amount, normalize_timestamp
 from msgledger.sources.store import Change, Store
 from msgledger.sources.stored_tables import LEDGER
@@ -36,6 +37,21 @@ def compact_ledger(spark: SparkSession, ledger_path: str) -> None:
     Store.existing(spark, ledger_path).compact(LEDGER)
 
 
+def book_missing(
+    messages: DataFrame, cursors: DataFrame, labelled: LabelledModel, ledger_path: str
+) -> None:
+    """Book the synced messages at whose instant the ledger has nothing.
+
+    These are the lost uploads and late arrivals that no sync will take any more. Once booked they
+    are no longer missing, so a rerun adds nothing.
+    """
+    store = Store.existing(messages.sparkSession, ledger_path)
+    synced = normalize_timestamp(synced_messages(messages.where("ts_ms > 0"), cursors))
+    instant = ["user_id", "ts"]
+    missing = lookup(synced, store.read(LEDGER).select(instant), instant, "left_anti")
+    store.commit(upsert(categorize(missing, labelled)))
+
+
 def rebuild_year(
     messages: DataFrame, cursors: DataFrame, labelled: LabelledModel, ledger_path: str, year: int
 ) -> None:

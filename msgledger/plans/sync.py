@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from msgledger.operators.cursors import cursor_moves, cursors_after, read_new_messages
+from msgledger.operators.cursors import cursor_moves, moved_cursors, read_new_messages
 from msgledger.operators.labels import LabelledModel, categorize
 from msgledger.operators.partitioning import spread
 from msgledger.operators.prepare import normalize_timestamp
@@ -62,7 +62,7 @@ class Sync:
         """Book ``categorized`` and record how far the messages ``read`` go, in one commit."""
         self.ledger.commit(
             upsert(categorized),
-            BOOKED_CURSORS.replace(cursors_after(read, self.cursors.read(CURSORS))),
+            BOOKED_CURSORS.replace(moved_cursors(read, self.cursors.read(CURSORS))),
             *also,
             sync_id=uuid.uuid4().hex,
             previous_sync_id=self.cursors.notes.get("sync_id"),
@@ -125,5 +125,5 @@ def pack_uploads(
         else pack_envelopes(messages, cursors)
     )
     write_envelopes(envelopes, output_path)
-    store.commit(CURSORS.append(cursors_after(messages, cursors)))
+    store.commit(CURSORS.append(moved_cursors(messages, cursors)))
     return with_body(envelopes)

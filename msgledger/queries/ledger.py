@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from msgledger.operators import ledger, sketches, trends
 from msgledger.plans.intake import book_jobs
-from msgledger.plans.ledger import read_ledger, rebuild_year
+from msgledger.plans.ledger import book_missing, read_ledger, rebuild_year
 from msgledger.queries.inputs import Inputs, Workspace
 
 REBUILT_YEAR = 2023
@@ -35,6 +35,13 @@ def rebuild_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return work.stored_ledger()
 
 
+def repair_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger after the synced messages that it lacks have been booked."""
+    work = Workspace(spark, data_dir)
+    book_missing(work.messages(), work.table("sync_cursors"), work.live, work.store_ledger())
+    return work.stored_ledger()
+
+
 def category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total amount and entry count per user and category over the whole ledger."""
     return ledger.category_totals(Inputs(spark, data_dir).entries())

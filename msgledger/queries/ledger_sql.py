@@ -26,6 +26,13 @@ _REBOOKED = f"(SELECT * FROM {INBOX_WITH_CURSOR} WHERE year(ts) = 2023 AND ts_ms
 
 REBUILD_LEDGER = ledger_with(categorized(_REBOOKED), kept="year(ts) IS DISTINCT FROM 2023")
 
+_MISSING = f"""(
+    SELECT * FROM {INBOX_WITH_CURSOR} m
+    WHERE ts_ms > 0 AND ts_ms <= cursor_ms AND NOT EXISTS (
+        FROM {ENTRIES} e WHERE e.user_id = m.user_id AND date_trunc('millisecond', e.ts) = m.ts))"""
+
+REPAIR_LEDGER = ledger_with(categorized(_MISSING))
+
 CATEGORY_TOTALS = f"""
 SELECT user_id, category, {total()} AS total_amount, count(*) AS n_entries
 FROM {ENTRIES}

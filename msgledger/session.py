@@ -1,6 +1,7 @@
 """Session settings, the shared working folder, and reuse of intermediate results."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -28,6 +29,9 @@ SESSION_SETTINGS = {
     ),
 }
 
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING_LOCK = threading.Lock()
+
 
 def build_session(app_name: str) -> SparkSession:
     """A session with the library's settings; master and resources come from spark-submit."""
@@ -64,6 +68,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for several actions. Lineage is kept, so lost blocks are recomputed."""
     rows.persist()
     try:
+        # Filled first, or actions that run side by side would each compute the rows.
+        rows.count()
         yield rows
     finally:
         rows.unpersist()
@@ -80,6 +86,14 @@ def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
         spark.conf.set(key, earlier)
 
 
+@contextmanager
+def listing_in_bulk(spark: SparkSession) -> Iterator[None]:
+    """List folders with one task per core. Spark's one per folder is mostly overhead."""
+    cores = spark.sparkContext.defaultParallelism
+    with _LISTING_LOCK, setting(spark, _LISTING_TASKS_SETTING, cores):
+        yield
+
+
 def in_parallel(spark: SparkSession, *steps: Callable) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     inherit = inheritable_thread_target(spark)

@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegralType, LongType, StringType, StructField, S
 
 from msgledger.functions.money import AMOUNT_TYPE
 from msgledger.functions.times import UTC
+from msgledger.session import listing_in_bulk
 from msgledger.sources.locations import Location
 from msgledger.sources.versions import VersionedFolder
 
@@ -63,7 +64,8 @@ def read_csv(
     """Read a CSV file, a folder of them, or the current version of a published folder."""
     published = VersionedFolder(spark, path).current
     reader = spark.read.options(**_DIALECT, multiLine=True, **options)
-    return reader.csv(published.folder.path if published else path, schema)
+    with listing_in_bulk(spark):
+        return reader.csv(published.folder.path if published else path, schema)
 
 
 def read_csv_inferred(

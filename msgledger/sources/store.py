@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from msgledger.session import in_parallel, small_table
+from msgledger.session import in_parallel, listing_in_bulk, small_table
 from msgledger.sources.versions import Version, VersionedFolder
 
 # Values of a table's partition column, as text. None stands for the whole table.
@@ -128,7 +128,8 @@ class Store:
         root = self._versions.root
         reader = self.spark.read.schema(f"{table.schema}, version bigint")
         paths = ((root / name).path for name in folders)
-        return reader.option("basePath", root.path).parquet(*paths)
+        with listing_in_bulk(self.spark):
+            return reader.option("basePath", root.path).parquet(*paths)
 
 
 def _write(change: Change, version: Version) -> list[str]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from msgledger import schemas
-from msgledger.operators.cursors import accept_by_read, cursors_after
+from msgledger.operators.cursors import accept_by_read, moved_cursors
 from msgledger.plans.sync import Sync
 from msgledger.sources.models import load_labelled_model
 from msgledger.sources.store import Store, Table
@@ -36,7 +36,7 @@ def stream_new_messages(
         cursors = store.read(CURSORS)
         store.commit(
             NEW_MESSAGES.append(accept_by_read(batch, cursors)),
-            CURSORS.append(cursors_after(batch, cursors)),
+            CURSORS.append(moved_cursors(batch, cursors)),
         )
 
     messages = stream_parquet(spark, source_path, "inbox_messages")

@@ -9,11 +9,18 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from msgledger import schemas
+from msgledger.operators.audits import reconcile_ledger
 from msgledger.plans import intake
-from msgledger.plans.ledger import compact_ledger, import_ledger, read_ledger, rebuild_year
+from msgledger.plans.ledger import (
+    book_missing,
+    compact_ledger,
+    import_ledger,
+    read_ledger,
+    rebuild_year,
+)
 from msgledger.plans.reporting import report_summary
 from msgledger.plans.sync import Sync, advance_cursors, import_cursors, pack_uploads
-from msgledger.queries.ledger_sql import LEDGER_UPSERT, REBUILD_LEDGER
+from msgledger.queries.ledger_sql import LEDGER_UPSERT, REBUILD_LEDGER, REPAIR_LEDGER
 from msgledger.queries.shared_sql import AMOUNT, FILE_RECORDS, INBOX, IS_TRANSACTION, total
 from msgledger.queries.streams_sql import ACCEPTED_MESSAGES
 from msgledger.queries.sync_sql import SYNC_TO_LEDGER, UPLOADS_TO_LEDGER
@@ -185,6 +192,15 @@ def test_rebuilding_twice_equals_once_and_keeps_the_files_of_other_months(spark,
     assert other_months() == before
 
 
+def test_a_repaired_ledger_lacks_nothing_and_repairing_again_adds_nothing(spark, odd, ledger_path):
+    messages, cursors = odd.messages(), odd.table("sync_cursors")
+    for _ in range(2):
+        book_missing(messages, cursors, odd.live, ledger_path)
+    assert_ledger_is(odd, ledger_path, REPAIR_LEDGER)
+    audit = reconcile_ledger(messages, cursors, read_ledger(spark, ledger_path))
+    assert set(rows_of(audit, "n_missing")) == {(0,)}
+
+
 def test_a_report_follows_zone_and_users_and_counts_merged_rows_once(spark, tmp_path):
     evening = utc(2024, 2, 29, 20)
     entries = [(1, "ann", evening, None, 10.0), (2, "ann", evening, None, 5.0)]

@@ -76,6 +76,7 @@ def test_the_ledger_commands_work_together(spark, odd_dir, scorer, tmp_path):
         run("book-uploads", uploads=table_path(odd_dir, "sync_uploads"), ledger=ledger, **scorer),
         run("book-jobs", jobs=table_path(odd_dir, "scoring_jobs"), ledger=ledger),
         run("rebuild", messages=messages, year=2023, **synced),
+        run("repair", messages=messages, **synced),
         run("compact", ledger=ledger),
         run("summary", ledger=ledger, timeframe="yearly", as_of="2024-03-31", output=report),
     ]
