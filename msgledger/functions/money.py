@@ -12,10 +12,11 @@ AMOUNT_TYPE = "decimal(18,2)"
 TOTAL_TYPE = "decimal(38,2)"
 
 # Patterns for a rupee amount; group 1 is the number. "basic" allows one separator and has no word
-# boundary. "grouped" reads grouped digits whole and ignores currency letters inside words.
+# boundary. "grouped" reads grouped digits whole and ignores currency letters inside words; its
+# groups repeat possessively, as thousands of them would otherwise overflow the JVM's stack.
 AMOUNT_GRAMMARS = {
     "basic": r"(?i)(?:rs\.?|inr)\s*(\d+(?:[.,]\d+)?)",
-    "grouped": r"(?i)\b(?:inr|rs)\.?\s*([0-9]+(?:,[0-9]+)*(?:\.[0-9]+)?)",
+    "grouped": r"(?i)\b(?:inr|rs)\.?\s*([0-9]+(?:,[0-9]+)*+(?:\.[0-9]+)?)",
 }
 _UNICODE_CLASSES = "(?U)"
 

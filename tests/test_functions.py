@@ -53,6 +53,12 @@ def test_amounts_match_plain_python(spark, grammar, contents):
     assert evaluate(spark, money.extract_amount("value", grammar), contents) == expected
 
 
+@pytest.mark.parametrize("grammar", money.AMOUNT_GRAMMARS)
+def test_very_long_texts_and_numbers_are_read_whole(spark, grammar):
+    contents = ["x " * 500_000 + "Rs 7", "Rs 0" + ",0" * 50_000, "Rs 2." + "9" * 5_000]
+    assert evaluate(spark, money.extract_amount("value", grammar), contents) == [7, 0, 3]
+
+
 def test_stored_amounts_become_cents(spark):
     values = [1.005, -0.005, 130.75999450683594, None, float("nan"), float("-inf"), 1e16]
     expected = ["1.01", "-0.01", "130.76", "0", "0", "0", "0"]

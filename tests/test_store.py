@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from msgledger.session import small_table
 from msgledger.sources.store import Store, Table
 from msgledger.sources.versions import ConcurrentUpdateError, VersionedFolder
+from msgledger.streaming.totals import newest_per
 from tests.comparing import rows_of
 
 NOTES = Table("notes", "part string, n bigint")
@@ -93,3 +94,12 @@ def test_only_crowded_partitions_are_compacted(open_store, rows):
     assert len(store.folders(table, ["busy"])) == 1
     assert store.folders(table, ["quiet"]) == quiet
     assert rows_of(store.read(table)) == [("busy", 3), ("quiet", 1)]
+
+
+def test_the_newest_row_of_a_key_wins_before_and_after_compaction(open_store, rows):
+    store, table = open_store(), replace(NOTES, merge=newest_per("part"), max_folders=3)
+    store.commit(table.append(rows(("kept", 1), (None, 100))))
+    for n in (50, 60, 40, 30):
+        store.commit(table.append(rows((None, n))))
+        assert rows_of(store.read(table)) == [(None, n), ("kept", 1)]
+    assert len(store.folders(table)) == 1
