@@ -57,6 +57,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop(*table_keys.values())
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored ``table`` for broadcast if its files are small. Otherwise joins shuffle it."""
+    return F.broadcast(table) if estimated_bytes(table) <= MAX_BROADCAST_BYTES else table
+
+
 def salted_lookup(
     rows: DataFrame, table: DataFrame, key: str, salt: str | None, how: str = "left"
 ) -> DataFrame:

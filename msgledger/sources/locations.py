@@ -1,6 +1,8 @@
 """Folder listings and small metadata files on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -16,6 +18,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def qualified(self) -> str:
+        """The path with its file system's scheme."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
@@ -53,12 +60,15 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
         """Create this file so that it appears whole or not at all. It must not exist yet."""
         draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
         file_system, path = draft._resolve()
         stream = file_system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
@@ -79,6 +89,17 @@ class Location:
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator["Location"]:
+        """Make this folder, which must be new, and remove it when the block ends."""
+        self.make_temporary_folder()
+        try:
+            yield self
+        finally:
+            file_system, path = self._resolve()
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
