@@ -1,9 +1,13 @@
 """Column expressions for documents and their words."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+_OTHER_SPACE = r"[\x09-\x0D]"
 
 # Identifies a document even where ids are null or repeated. Rows equal in both are repeats.
 DOCUMENT_KEY = ("doc_id", "text_hash")
@@ -28,8 +32,14 @@ def whole_row() -> Column:
 
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
-    # Splitting at one plain character bypasses the regular expression engine.
-    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+    return _split_at_spaces(F.regexp_replace(text, _OTHER_SPACE, " "))
+
+
+def line_words(line: Column) -> Column:
+    """Like ``words``, but cheaper for the usual line whose only white space is spaces."""
+    is_unusual = reduce(or_, map(line.contains, "\t\v\f\r"))
+    spaced = F.when(is_unusual, F.regexp_replace(line, _OTHER_SPACE, " ")).otherwise(line)
+    return _split_at_spaces(spaced)
 
 
 def with_text(rows: DataFrame, text: Column) -> DataFrame:
@@ -39,3 +49,8 @@ def with_text(rows: DataFrame, text: Column) -> DataFrame:
     if "n_chars" in fields.names:
         doc = doc.withField("n_chars", F.length(text).cast(fields["n_chars"].dataType))
     return rows.select(doc.alias("doc")).select("doc.*")
+
+
+def _split_at_spaces(text: Column) -> Column:
+    # Splitting at one plain character bypasses the regular expression engine.
+    return F.array_remove(F.split(text, " "), "")

@@ -17,17 +17,18 @@ from msgledger.llm.documents import (
     DOCUMENT_KEY,
     WORD,
     doc_id,
+    line_words,
     text_hash,
     whole_row,
     whole_text,
     with_text,
-    words,
 )
 from msgledger.llm.runtime import Store, attach, keep, scratch
-from msgledger.llm.set_join import SIGNATURE, SetJoin, rarity_table
+from msgledger.llm.set_join import IDENTITY, Rarity, SetJoin
 from msgledger.operators.partitioning import estimated_bytes, spread
 
-_INPUT_BYTES_PER_RARITY_SLOT = 512
+_INPUT_BYTES_PER_DISTINCT_WORD = 512
+_LINE_KEY = (*DOCUMENT_KEY, "line_no")
 
 
 def deduplicate_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -41,7 +42,7 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``docs`` without their repeated lines, and without the documents that lose all their words."""
+    """``docs`` without their repeated lines, and without documents that lose all their words."""
     cleaned = _cleaned(docs, threshold)
     left = cleaned.where(F.col("removed").isNull() | F.col("cleaned").rlike(WORD))
     return with_text(left, F.col("cleaned"))
@@ -52,19 +53,23 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     join = SetJoin.at(threshold)
     texts = docs.select(doc_id(), text_hash(), whole_text())
     with scratch(docs.sparkSession) as store:
-        slots = estimated_bytes(docs) // _INPUT_BYTES_PER_RARITY_SLOT
-        lines = store(_signed_lines(spread(texts), join, slots))
-        sets = store(_distinct_sets(lines))
-        later = join.later_matches(sets, lambda ids: _tokens_of(ids, sets, texts, store), store)
-        near = attach(sets, later, ["id"], "left_semi").select("place")
+        occurrences = _numbered_lines(spread(texts)).select(_each_token())
+        rarity = Rarity.count(occurrences, estimated_bytes(docs) // _INPUT_BYTES_PER_DISTINCT_WORD)
+        signed = join.signatures(_numbered_lines(spread(texts)), rarity)
+        lines = store(signed.withColumn("id", F.monotonically_increasing_id()))
 
-        copied = sets.where(F.col("copies") > 1).withColumnRenamed("place", "first_place")
-        identity = ["set_hash", "low_bits", "high_bits"]
-        exact = attach(lines, store(copied.select(*identity, "first_place")), identity, "inner")
-        exact = exact.where(F.col("place") != F.col("first_place")).select("place")
+        first = F.min(F.struct(_place().alias("place"), "id")).alias("first")
+        copied = lines.groupBy(*IDENTITY).agg(first, F.count("*").alias("copies"))
+        lines = attach(lines, store(copied.where(F.col("copies") > 1)), IDENTITY)
+        exact = lines.where(_place() != F.col("first.place")).select(*_LINE_KEY)
 
-        removed = near.unionByName(exact).select("place.*").groupBy(*DOCUMENT_KEY)
-        return keep(removed.agg(F.sort_array(F.collect_set("line_no")).alias("removed")))
+        sets = lines.where(F.col("first").isNull() | (F.col("id") == F.col("first.id")))
+        sets = sets.withColumn("era", F.coalesce("doc_id", F.lit(2**63 - 1)))
+        near = join.later_matches(sets, lambda ids: _tokens_of(ids, sets, texts, store), store)
+
+        removed = exact.unionByName(near.select("place.*").select(*_LINE_KEY))
+        numbers = F.sort_array(F.collect_set("line_no")).alias("removed")
+        return keep(removed.groupBy(*DOCUMENT_KEY).agg(numbers))
 
 
 def _cleaned(docs: DataFrame, threshold: float) -> DataFrame:
@@ -82,39 +87,32 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def _signed_lines(texts: DataFrame, join: SetJoin, rarity_slots: int) -> DataFrame:
-    rarity = rarity_table(texts.select(F.explode(words(F.col("text"))).alias("token")), rarity_slots)
-    lines = texts.select(*DOCUMENT_KEY, F.posexplode(_lines()).alias("line_no", "line"))
-    place = F.struct(F.col("doc_id").isNull().alias("lacks_id"), *DOCUMENT_KEY, "line_no")
-    rows = lines.where(F.col("line").rlike(WORD)).select(
-        place.alias("place"), words(F.col("line")).alias("tokens")
-    )
-    return join.signatures(rows, rarity)
+def _each_token() -> Column:
+    # Before a plain explode, Spark would split each line once more to see if it has a word.
+    return F.explode_outer("tokens").alias("token")
 
 
-def _distinct_sets(lines: DataFrame) -> DataFrame:
-    """One row per set of tokens, at its first ``place``, with an ``id`` that rises with the place."""
-    return (
-        lines.groupBy(*SIGNATURE)
-        .agg(F.min("place").alias("place"), F.count("*").alias("copies"))
-        .repartitionByRange("place")
-        .sortWithinPartitions("place")
-        .withColumn("id", F.monotonically_increasing_id())
-    )
+def _place() -> Column:
+    return F.struct(F.col("doc_id").isNull().alias("lacks_id"), *_LINE_KEY)
+
+
+def _numbered_lines(texts: DataFrame) -> DataFrame:
+    lines = texts.select(*DOCUMENT_KEY, F.posexplode(_lines()).alias("line_no", "line"))
+    return lines.select(*_LINE_KEY, line_words(F.col("line")).alias("tokens"))
 
 
 def _tokens_of(ids: DataFrame, sets: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
-    """``id, tokens`` for some sets, read again from the documents."""
-    places = attach(sets, ids, ["id"], "left_semi").select("id", "place.*")
-    wanted = places.groupBy(*DOCUMENT_KEY).agg(
-        F.collect_list(F.struct("id", "line_no")).alias("wanted")
+    """``id, place, tokens`` for some sets, read again from the documents."""
+    wanted = (
+        attach(sets, ids, ["id"], "left_semi")
+        .groupBy(*DOCUMENT_KEY)
+        .agg(F.collect_list(F.struct("id", "line_no")).alias("wanted"))
     )
 
     def pick(lines: Column) -> Column:
-        return F.transform(
-            "wanted", lambda one: F.struct(one.id.alias("id"), lines[one.line_no].alias("line"))
-        )
+        return F.transform("wanted", lambda one: one.withField("line", lines[one.line_no]))
 
     picked = attach(texts, store(wanted), DOCUMENT_KEY, "inner")
-    picked = picked.select(F.inline(let(_lines(), pick)))
-    return picked.select("id", F.array_distinct(words(F.col("line"))).alias("tokens"))
+    picked = store(picked.select(*DOCUMENT_KEY, F.inline(let(_lines(), pick))).distinct())
+    tokens = F.array_distinct(line_words(F.col("line")))
+    return picked.select("id", _place().alias("place"), tokens.alias("tokens"))

@@ -5,8 +5,8 @@ positional and bitmap filters run inside that join, a count filter follows it, a
 verified on the tokens themselves (Xiao et al., 2008; Wang et al., 2012; Sandes et al., 2020). Each
 filter bounds the overlap from above, so none loses a match.
 
-A family of near copies would pair up quadratically. Sets are therefore first compared with the
-leaders of their crowded prefix tokens, and a set that has found an earlier match looks no further.
+A family of near copies would pair up quadratically. Sets are therefore first compared with a few
+leaders of such families, and a set that has found an earlier match looks no further.
 """
 
 from collections.abc import Callable
@@ -16,36 +16,67 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from msgledger.functions.columns import let, settled
+from msgledger.functions.columns import constant, let, settled
 from msgledger.llm.runtime import Store, attach
 from msgledger.operators.partitioning import broadcast_if_small, lookup
 
-SIGNATURE = ("set_hash", "size", "low_bits", "high_bits", "prefix")
+# Together these 128 bits identify a set.
+IDENTITY = ("set_hash", "parity")
 
-MIN_RARITY_SLOTS = 1 << 12
-MAX_RARITY_SLOTS = 1 << 22
-CROWDED_PREFIXES = 64
+RARITY_BITS = range(12, 23)
+MIN_FAMILY = 16
 
-# A token's sort key is its frequency level above 55 bits of its hash. Prefixes keep the top 40 bits.
+# A token's sort key is its frequency level above 55 bits of its hash. Prefixes keep 32 of those.
 _LEVELS_PER_DOUBLING = 2
 _HASH_BITS = 55
 _DROPPED_BITS = 23
-# Bitmaps say little about large sets, so those get longer prefixes and must share more of them.
+# A bitmap says little about a large set, which gets a second one and must share more of its prefix.
+_SECOND_BITMAP_FROM = 64
 _TOKENS_PER_EXTRA_MATCH = 64
 
 
-def rarity_table(tokens: DataFrame, slots: int) -> Column:
-    """The frequency levels of all occurrences in the ``token`` column, as one array indexed by hash.
+@dataclass(frozen=True, eq=False)
+class Rarity:
+    """The frequency level of every token, as one array of ``2 ** bits`` bytes indexed by hash.
 
-    It takes at most ``MAX_RARITY_SLOTS`` bytes, however many tokens there are, and reaches tasks as
-    a scalar subquery. Tokens that share a slot look more common than they are. That can add
-    candidates but never changes the result, as any fixed order of tokens is valid.
+    The array is a scalar subquery, whose size is bounded however many tokens there are. Tokens that
+    share a slot look more common than they are. That can add candidates but never changes the
+    result, as any fixed order of tokens is valid.
     """
-    slots = min(max(slots, MIN_RARITY_SLOTS), MAX_RARITY_SLOTS)
-    used = tokens.select(F.pmod(F.xxhash64("token"), F.lit(slots)).alias("id"))
-    counts = used.unionByName(tokens.sparkSession.range(slots)).groupBy("id").count()
-    entries = F.sort_array(F.collect_list(F.col("id") * 128 + _level(F.col("count"))))
-    return counts.agg(F.transform(entries, lambda entry: (entry % 128).cast("byte"))).scalar()
+
+    levels: Column
+    bits: int
+
+    @classmethod
+    def count(cls, occurrences: DataFrame, expected_tokens: int) -> "Rarity":
+        """From all rows of the column ``token``."""
+        bits = min(max(expected_tokens.bit_length(), RARITY_BITS[0]), RARITY_BITS[-1])
+        used = occurrences.select(F.xxhash64("token").bitwiseAND((1 << bits) - 1).alias("id"))
+        counts = used.unionByName(occurrences.sparkSession.range(1 << bits)).groupBy("id").count()
+        level = F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
+        entries = F.sort_array(F.collect_list(F.col("id") * 128 + level))
+        levels = F.transform(entries, lambda entry: (entry % 128).cast("byte"))
+        return cls(counts.agg(levels).scalar(), bits)
+
+    def with_keys(self, rows: DataFrame) -> DataFrame:
+        """Replace ``tokens`` by ``keys``, which stand for the distinct ones, rarest first."""
+
+        def keys(levels: Column) -> Column:
+            def key(token: Column) -> Column:
+                level = levels[token.bitwiseAND((1 << self.bits) - 1)].cast("long")
+                rest = F.shiftrightunsigned(token, 64 - _HASH_BITS)
+                # Never null; saying so lets Spark sort unboxed numbers.
+                return F.coalesce(F.shiftleft(level, _HASH_BITS).bitwiseOR(rest), F.lit(0))
+
+            return F.transform("keys", key)
+
+        hashes = F.transform("tokens", lambda token: F.xxhash64(token))
+        hashed = rows.withColumn("keys", settled(hashes)).drop("tokens")
+        distinct = hashed.withColumn("keys", settled(F.array_distinct("keys")))
+        # Spark folds the array of levels into its only use, so it is not copied into every row.
+        keyed = distinct.withColumn("levels", self.levels)
+        keyed = keyed.withColumn("keys", let(F.col("levels"), keys)).drop("levels")
+        return keyed.withColumn("keys", settled(F.sort_array("keys")))
 
 
 @dataclass(frozen=True)
@@ -60,102 +91,84 @@ class SetJoin:
             raise ValueError("the threshold must lie between 0.1 and 1")
         return cls(Fraction(threshold).limit_denominator(1_000_000))
 
-    def signatures(self, rows: DataFrame, rarity: Column) -> DataFrame:
-        """Replace the non-empty array ``tokens`` by the ``SIGNATURE`` columns of its set."""
-
-        def sort_keys(levels: Column) -> Column:
-            def key(token: Column) -> Column:
-                level = F.coalesce(F.get(levels, F.pmod(token, F.size(levels))), F.lit(0))
-                rest = F.shiftrightunsigned(token, 64 - _HASH_BITS)
-                return F.shiftleft(level.cast("long"), _HASH_BITS).bitwiseOR(rest)
-
-            return F.transform("hashes", key)
-
-        others = [name for name in rows.columns if name != "tokens"]
-        hashes = F.array_distinct(F.transform("tokens", lambda token: F.xxhash64(token)))
-        hashed = rows.select(*others, settled(hashes).alias("hashes")).withColumn("levels", rarity)
-        # Spark folds the table into its only use, so it is not copied into every row.
-        keyed = hashed.select(*others, let(F.col("levels"), sort_keys).alias("keys"))
-        ordered = keyed.withColumn("keys", settled(F.sort_array("keys")))
-
+    def signatures(self, rows: DataFrame, rarity: Rarity) -> DataFrame:
+        """Replace the array ``tokens`` by its set's identity, size, bitmaps and prefix."""
         size = F.size("keys").cast("long")
         numerator, denominator = self.threshold.as_integer_ratio()
         may_differ = _div(size * (denominator - numerator), denominator)
         prefix = F.slice("keys", 1, (may_differ + _matches_needed(size)).cast("int"))
-        return ordered.select(
-            *others,
-            F.xxhash64("keys").alias("set_hash"),
-            size.alias("size"),
-            _bitmap(0).alias("low_bits"),
-            _bitmap(1).alias("high_bits"),
-            F.transform(prefix, lambda key: F.shiftright(key, _DROPPED_BITS)).alias("prefix"),
-        )
+        signature = {
+            "set_hash": F.xxhash64("keys"),
+            "size": size,
+            "parity": _bitmap(range(128)),
+            "upper_parity": F.when(size >= _SECOND_BITMAP_FROM, _bitmap(range(64, 128))),
+            "prefix": F.transform(prefix, lambda key: F.shiftright(key, _DROPPED_BITS)),
+        }
+        return rarity.with_keys(rows).where(size > 0).withColumns(signature).drop("keys")
 
     def later_matches(
         self, sets: DataFrame, tokens_of: Callable[[DataFrame], DataFrame], store: Store
     ) -> DataFrame:
-        """The ``id`` of every set that is similar to one with a smaller id.
+        """``id, place`` of every set that is similar to one in an earlier place.
 
-        ``sets`` is a stored table of distinct signatures, with ``id`` and their number of
-        ``copies``. ``tokens_of`` turns a stored table of ids into ``id, tokens``.
+        ``sets`` has distinct signatures with an ``id``, their number of ``copies``, and an ``era``
+        that never falls as places rise. ``tokens_of`` turns stored ids into ``id, place, tokens``.
         """
 
-        def verified(pairs: DataFrame) -> DataFrame:
+        def later_of_similar(pairs: DataFrame) -> DataFrame:
             pairs = store(pairs)
-            ids = pairs.select(F.explode(F.array("id", "earlier_id")).alias("id")).distinct()
-            tokens = store(tokens_of(store(ids)))
+            ids = pairs.select(F.explode(F.array("id", "other_id")).alias("id")).distinct()
+            tokens = tokens_of(store(ids))
             both = lookup(pairs, tokens, ["id"], "inner")
-            both = lookup(both, _as_earlier(tokens), ["earlier_id"], "inner")
-            overlap = F.size(F.array_intersect("tokens", "earlier_tokens")).cast("long")
-            sizes = F.size("tokens").cast("long") + F.size("earlier_tokens")
-            return both.where(self._reaches(overlap, sizes)).select("id").distinct()
-
-        settled = store(verified(self._pairs_with_leaders(sets, store)))
-        searching = _postings(attach(sets, settled, ["id"], "left_anti"))
-        resting = _postings(attach(sets, settled, ["id"], "left_semi"))
-        # Two joins, not one with the union: this way the large side is shuffled once for all uses.
-        matches = self._matches(searching, searching).unionByName(self._matches(searching, resting))
-        candidates = (
-            matches.groupBy("id", "earlier_id", "needed")
-            .count()
-            .where(F.col("count") >= F.col("needed"))
-            .select("id", "earlier_id")
-        )
-        return store(settled.unionByName(verified(candidates)))
-
-    def _pairs_with_leaders(self, sets: DataFrame, store: Store) -> DataFrame:
-        """Pair sets with the earliest and the most copied set under each crowded prefix token."""
-        lowest_crowded = F.shiftleft(_level(F.lit(CROWDED_PREFIXES)), _HASH_BITS - _DROPPED_BITS)
-        postings = _postings(sets, "copies").where(F.col("token") >= lowest_crowded)
-        leader_ids = F.array_distinct(F.array(F.min("id"), F.max_by("id", "copies")))
-        crowded = (
-            postings.groupBy("token")
-            .agg(leader_ids.alias("ids"), F.count("*").alias("count"))
-            .where(F.col("count") >= CROWDED_PREFIXES)
-            .select("token", F.explode("ids").alias("id"))
-        )
-        leaders = store(attach(postings, store(crowded), ["token", "id"], "left_semi"))
-        return self._matches(postings, broadcast_if_small(leaders)).drop("needed").distinct()
-
-    def _matches(self, postings: DataFrame, earlier: DataFrame) -> DataFrame:
-        """``id, earlier_id, needed`` for each shared prefix token that leaves a pair possible."""
-        size, other_size = F.col("size"), F.col("earlier_size")
+            both = lookup(both, _as_other(tokens), ["other_id"], "inner")
+            overlap = F.size(F.array_intersect("tokens", "other_tokens")).cast("long")
+            sizes = F.size("tokens").cast("long") + F.size("other_tokens")
+            other = F.struct(F.col("other_place").alias("place"), F.col("other_id").alias("id"))
+            later = F.greatest(F.struct("place", "id"), other).alias("later")
+            return both.where(self._reaches(overlap, sizes)).select(later).select("later.*")
+
+        leaders = store(_postings(attach(sets, store(_leaders(sets)), ["id"], "left_semi")))
+        matched = store(later_of_similar(self._pairs_back_to(sets, leaders)).distinct())
+
+        searching = attach(sets, matched, ["id"], "left_anti")
+        resting = store(_postings(attach(sets, matched, ["id"], "left_semi")))
+        pairs = self._pairs_among(searching).unionByName(self._pairs_back_to(searching, resting))
+        return matched.unionByName(later_of_similar(pairs).distinct())
+
+    def _pairs_among(self, sets: DataFrame) -> DataFrame:
+        """Each set looks for smaller ones, which therefore need only a shorter prefix."""
+        postings, size = _postings(sets), F.col("size")
+        rest = _matches_needed(size) - 1 + size - F.col("position")
+        larger = F.expr("size > other_size OR (size = other_size AND id > other_id)")
+        return self._candidates(postings, postings.where(self._reaches(rest, 2 * size)), larger)
+
+    def _pairs_back_to(self, sets: DataFrame, stored_postings: DataFrame) -> DataFrame:
+        not_earlier = F.expr("era >= other_era AND id <> other_id")
+        return self._candidates(_postings(sets), broadcast_if_small(stored_postings), not_earlier)
+
+    def _candidates(self, postings: DataFrame, others: DataFrame, wanted: Column) -> DataFrame:
+        """The distinct ``id, other_id`` pairs that are ``wanted`` and pass all filters."""
+        size, other_size = F.col("size"), F.col("other_size")
         sizes, smaller = size + other_size, F.least(size, other_size)
         needed = _matches_needed(smaller)
-        differing = sum(
-            F.bit_count(F.col(bits).bitwiseXOR(F.col(f"earlier_{bits}")))
-            for bits in ("low_bits", "high_bits")
-        )
-        from_here = F.least(size - F.col("position"), other_size - F.col("earlier_position"))
+        changed = F.col("parity").bitwiseXOR(F.col("other_parity"))
+        upper = F.coalesce(F.col("upper_parity").bitwiseXOR(F.col("other_upper_parity")), F.lit(0))
+        differing = F.bit_count(upper) + F.bit_count(changed.bitwiseXOR(upper))
+        from_here = F.least(size - F.col("position"), other_size - F.col("other_position"))
         possible = [
-            F.col("token") == F.col("earlier_token"),
-            F.col("id") > F.col("earlier_id"),
+            F.col("token") == F.col("other_token"),
             self._reaches(sizes - differing, 2 * sizes),
             self._reaches(smaller, sizes),
             self._reaches(needed - 1 + from_here, sizes),
+            wanted,
         ]
-        pairs = postings.join(_as_earlier(earlier), possible)
-        return pairs.select("id", "earlier_id", needed.alias("needed"))
+        return (
+            postings.join(_as_other(others), possible)
+            .groupBy("id", "other_id", needed.alias("needed"))
+            .count()
+            .where(F.col("count") >= F.col("needed"))
+            .select("id", "other_id")
+        )
 
     def _reaches(self, overlap: Column, sizes: Column) -> Column:
         """Whether two sets with this overlap, and this sum of sizes, are similar enough."""
@@ -163,32 +176,36 @@ class SetJoin:
         return overlap * (numerator + denominator) >= sizes * numerator
 
 
-def _postings(sets: DataFrame, *more: str) -> DataFrame:
-    entries = F.posexplode("prefix").alias("position", "token")
-    return sets.select("id", "size", "low_bits", "high_bits", *more, entries)
+def _leaders(sets: DataFrame) -> DataFrame:
+    """The earliest and the most copied of any many sets whose prefixes end alike."""
+    ending = F.xxhash64(*(F.try_element_at("prefix", F.lit(-back)) for back in (1, 2)))
+    most_copied = F.when(F.max("copies") > 1, F.max_by("id", "copies"))
+    ids = F.array_compact(F.array(F.min_by("id", "era"), most_copied))
+    families = sets.groupBy(ending).agg(F.when(F.count("*") >= MIN_FAMILY, ids).alias("ids"))
+    return families.select(F.explode("ids").alias("id"))
 
 
-def _as_earlier(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*(f"earlier_{name}" for name in rows.columns))
+def _postings(sets: DataFrame) -> DataFrame:
+    entries = F.posexplode("prefix").alias("position", "token")
+    return sets.select("id", "era", "size", "parity", "upper_parity", entries)
 
 
-def _bitmap(half: int) -> Column:
-    """One half of 128 parity bits. Two sets differ in at least as many tokens as bits."""
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(f"other_{name}" for name in rows.columns))
 
-    def flip(bits: Column, key: Column) -> Column:
-        in_half = F.shiftright(key if half else F.bitwise_not(key), 6).bitwiseAND(1)
-        return bits.bitwiseXOR(F.call_function("shiftleft", in_half, key.bitwiseAND(63).cast("int")))
 
-    return F.aggregate("keys", F.lit(0).cast("long"), flip)
+def _bitmap(classes: range) -> Column:
+    """64 parity bits of the tokens in some of 128 hash classes. A differing token flips one."""
+    signed_bits = [1 << bit for bit in range(63)] + [-1 << 63]
+    flips = constant([signed_bits[n % 64] * (n in classes) for n in range(128)], "array<long>")
+    return F.aggregate(
+        "keys", F.lit(0).cast("long"), lambda bits, key: bits.bitwiseXOR(flips[key.bitwiseAND(127)])
+    )
 
 
 def _matches_needed(size: Column) -> Column:
     return 1 + _div(size, _TOKENS_PER_EXTRA_MATCH)
 
 
-def _level(count: Column) -> Column:
-    return F.floor(F.log2(count) * _LEVELS_PER_DOUBLING)
-
-
 def _div(value: Column, divisor: int) -> Column:
     return F.call_function("div", value, F.lit(divisor))
