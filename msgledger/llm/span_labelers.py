@@ -15,9 +15,9 @@ GIVEN_NAMES = (
     "Olga Paul Peter Pierre Priya Rahul Robert Sarah Sofia Sophie Stefan Susan Thomas Wei William"
 )
 FAMILY_NAMES = (
-    "Bernard Brown Chen Davis Dubois Fernandez Fischer Garcia Gonzalez Johnson Jones Khan Kim Kumar "
-    "Lee Lopez Martin Martinez Miller Moreau Müller Nguyen Patel Rodriguez Schmidt Schneider Sharma "
-    "Singh Smith Taylor Wang Weber Williams Wilson"
+    "Bernard Brown Chen Davis Dubois Fernandez Fischer Garcia Gonzalez Johnson Jones Khan Kim "
+    "Kumar Lee Lopez Martin Martinez Miller Moreau Müller Nguyen Patel Rodriguez Schmidt Schneider "
+    "Sharma Singh Smith Taylor Wang Weber Williams Wilson"
 )
 THINGS = "Airport Avenue Bank College Company Foundation Hospital License Road Street University"
 
