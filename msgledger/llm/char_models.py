@@ -53,7 +53,7 @@ class CharModel:
 
     @classmethod
     def of(cls, grams: np.ndarray, shares: np.ndarray) -> "CharModel":
-        """From the discounted shares of n-grams of all lengths. What is left of a context backs off."""
+        """From the discounted shares of n-grams of all lengths. The rest of a context backs off."""
         contexts, context_of = np.unique(grams >> np.uint64(SYMBOL_BITS), return_inverse=True)
         left = np.maximum(1 - np.bincount(context_of, shares), np.finfo(float).eps)
         return cls(HashTable.of(grams, shares), HashTable.of(contexts, left))
@@ -69,7 +69,7 @@ class CharModel:
 
 
 def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct n-grams, the number of the one that ends at each character, and the texts' bounds."""
+    """The distinct n-grams, which of them ends at each character, and the texts' bounds."""
     padded = [f"{' ' * (ORDER - 1)}{text} " for text in texts.to_pylist()]
     starts = bounds_of(list(map(len, padded)))
     symbols = _symbol_table().take(np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32))

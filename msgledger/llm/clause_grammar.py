@@ -139,7 +139,7 @@ class ClauseMatcher:
 
     def terms(self, text: str) -> set[str]:
         """The lexicon entries that occur in ``text``."""
-        tokens = {token for line in self._lines_with_triggers(text) for token in _TOKEN.findall(line)}
+        tokens = set(_TOKEN.findall(" ".join(self._lines_with_triggers(text))))
         return {term for token in tokens for term in self._entries(token)}
 
     def _lines_with_triggers(self, text: str) -> Iterator[str]:
@@ -155,5 +155,5 @@ class ClauseMatcher:
         return (INSULT, max(weights)) if weights else (WORD, 1.0)
 
     def _entries(self, token: str) -> list[str]:
-        stems = (token[:length] + STEM_MARK for length in self._stem_lengths if length <= len(token))
+        stems = (token[:n] + STEM_MARK for n in self._stem_lengths if n <= len(token))
         return [term for term in (token, *stems) if term in self._insults]

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from msgledger.llm.runtime import Store, attach
 
 
-def connected_components(links: DataFrame, store: Store, known: DataFrame | None = None) -> DataFrame:
+def connected_components(
+    links: DataFrame, store: Store, known: DataFrame | None = None
+) -> DataFrame:
     """``node, root`` for every node but the smallest of its component, which is its root.
 
     ``links`` has ``node`` and ``other``. ``known`` is an earlier result that they extend. Each pass

@@ -80,7 +80,8 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     repeated rows get the same answer.
     """
     ship_library(docs.sparkSession)
-    rows = spread(docs.select(doc_id(), whole_text())).withColumn("readable", F.col("text").rlike(_LETTER))
+    rows = spread(docs.select(doc_id(), whole_text()))
+    rows = rows.withColumn("readable", F.col("text").rlike(_LETTER))
     known = F.col("readable") & (F.size("bits") > 0)
     lowest = F.array_min("bits")
     best = F.array_position("bits", lowest).cast("int") - 1
@@ -104,16 +105,15 @@ def _ngram_counts(rows: DataFrame) -> DataFrame:
         for batch in batches:
             kinds = pa.table(batch).group_by(["lang", "calibrates"]).aggregate([])
             for lang, calibrates in zip(kinds["lang"], kinds["calibrates"]):
-                same = pc.and_(pc.equal(batch["lang"], lang), pc.equal(batch["calibrates"], calibrates))
-                found = [ngrams(part["text"])[:2] for part in text_slices([batch.filter(same)])]
-                grams, places = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
-                counts = np.bincount(places, np.concatenate([np.bincount(f[1]) for f in found]))
+                same = pc.equal(batch["lang"], lang)
+                same = pc.and_(same, pc.equal(batch["calibrates"], calibrates))
+                grams, counts = _tally(batch.filter(same))
                 yield pa.record_batch(
                     {
                         "lang": pa.repeat(lang, len(grams)),
                         "calibrates": pa.repeat(calibrates, len(grams)),
                         "gram": grams.view(np.int64),
-                        "count": counts.astype(np.int64),
+                        "count": counts,
                     }
                 )
 
@@ -126,6 +126,16 @@ def _ngram_counts(rows: DataFrame) -> DataFrame:
     )
 
 
+def _tally(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    grams, counts = [], []
+    for part in text_slices([batch]):
+        distinct, codes, _ = ngrams(part["text"])
+        grams.append(distinct)
+        counts.append(np.bincount(codes))
+    distinct, codes = np.unique(np.concatenate(grams), return_inverse=True)
+    return distinct, np.bincount(codes, np.concatenate(counts)).astype(np.int64)
+
+
 def _all_lengths(counts: DataFrame) -> DataFrame:
     """Add the shorter n-grams, each counted by the different characters that precede it."""
 
@@ -159,7 +169,8 @@ def _smoothed(counts: DataFrame, max_ngrams: int, store: Store) -> pa.Table:
     n_languages = levels.agg(F.size(F.collect_set("lang"))).first()[0]
     if n_languages > MAX_LANGUAGES:
         raise ValueError(f"cannot tell more than {MAX_LANGUAGES} languages apart")
-    once, twice = (F.sum(n).over(Window.partitionBy(*model, "length")) + 1 for n in ("once", "twice"))
+    of_length = Window.partitionBy(*model, "length")
+    once, twice = (F.sum(name).over(of_length) + 1 for name in ("once", "twice"))
     so_far = F.sum("grams").over(Window.partitionBy(*model).orderBy(F.desc("level"), "length"))
     kept = (
         levels.withColumns({"so_far": so_far, "discount": once / (once + 2 * twice)})
@@ -182,7 +193,8 @@ def _models(shares: pa.Table) -> dict[str, CharModel]:
     models = {}
     for language in shares["lang"].unique().to_pylist():
         own = shares.filter(pc.field("lang") == language)
-        models[language] = CharModel.of(own["gram"].to_numpy().view(np.uint64), own["share"].to_numpy())
+        grams = own["gram"].to_numpy().view(np.uint64)
+        models[language] = CharModel.of(grams, own["share"].to_numpy())
     return models
 
 
@@ -220,7 +232,8 @@ def _with_cross_entropies(rows: DataFrame, identifier: LanguageIdentifier) -> Da
                 costs = -np.log2(model.probabilities(grams))
                 totals = np.add.reduceat(costs.take(codes), bounds[:-1][filled])
                 bits[filled, column] = totals / sizes[filled]
-            lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * bits.shape[1], bits.ravel())
+            rows_of_bits = np.arange(len(batch) + 1) * bits.shape[1]
+            lists = pa.ListArray.from_arrays(rows_of_bits, bits.ravel())
             others = batch.drop_columns(["text"])
             yield others.append_column("n_symbols", pa.array(sizes)).append_column("bits", lists)
 
@@ -237,7 +250,9 @@ def _surprise(own_bits: Column, sharpness: float) -> Column:
     scale = sharpness * F.sqrt("n_symbols")
 
     def relative_to(lowest: Column) -> Column:
-        odds = F.aggregate("bits", F.lit(0.0), lambda total, bits: total + F.exp(scale * (lowest - bits)))
+        odds = F.aggregate(
+            "bits", F.lit(0.0), lambda total, bits: total + F.exp(scale * (lowest - bits))
+        )
         return scale * (own_bits - lowest) + F.log(odds)
 
     return let(F.array_min("bits"), relative_to)

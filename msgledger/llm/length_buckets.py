@@ -29,10 +29,10 @@ def plan_batches(
 ) -> DataFrame:
     """Give every token of every document a place in a batch.
 
-    A document's ids, with an end id, are cut into sequences of at most ``max_length``, so long texts
-    lose nothing and a null or empty text is one sequence of one id. A sequence is padded to its
-    bucket's length. Each bucket is shuffled by ``seed`` and cut into batches of as many sequences
-    as fit ``token_budget`` with their padding; only a bucket's last batch may have fewer.
+    A document's ids, with an end id, are cut into sequences of at most ``max_length``, so long
+    texts lose nothing and a null or empty text is one sequence of one id. A sequence is padded to
+    its bucket's length. Each bucket is shuffled by ``seed`` and cut into batches of as many
+    sequences as fit ``token_budget`` with their padding; only a bucket's last batch may have fewer.
 
     Returns one row per sequence: ``doc_id, text_hash, start, n_tokens, bucket, padded_length,
     batch_id, batch_row``. Null ids are kept, and each repeat of a row gets places of its own.
@@ -77,7 +77,8 @@ def fill_batches(
     plan: DataFrame, docs: DataFrame, tokenizer_path: str | None = None, pad_id: int = END_ID
 ) -> DataFrame:
     """The batches of a ``plan`` for ``docs``: ``batch_id``, true ``lengths`` and padded ``ids``."""
-    encoded = _encoded(docs.select(doc_id(), whole_text()).distinct(), tokenizer_path, with_ids=True)
+    texts = docs.select(doc_id(), whole_text()).distinct()
+    encoded = _encoded(texts, tokenizer_path, with_ids=True)
     padding = F.array_repeat(F.lit(pad_id), F.expr("int(padded_length - n_tokens)"))
     ids = F.concat(F.slice("ids", F.col("start") + 1, F.col("n_tokens")), padding)
     sequence = F.struct("batch_row", "n_tokens", ids.alias("ids"))

@@ -33,7 +33,7 @@ Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
 
 @dataclass(frozen=True)
 class MixSettings:
-    """``share`` is the mix's size relative to the corpus. No word is used over ``max_epochs`` times.
+    """``share`` is the mix's size relative to the corpus; ``max_epochs`` limits a word's uses.
 
     A source is laid out in ``cells`` independent stretches; raise it if one would overload a task.
     """
@@ -187,7 +187,7 @@ def permute(indices: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndar
 
 
 def draw_shard(random: np.random.Generator, owed: np.ndarray, n_slots: int) -> np.ndarray:
-    """Multinomial source counts in proportion to the blocks still ``owed``; any excess is redrawn."""
+    """Multinomial source counts in proportion to the blocks still ``owed``; excess is redrawn."""
     counts = np.zeros_like(owed)
     while missing := n_slots - counts.sum():
         left = owed - counts
@@ -241,7 +241,7 @@ def _slots(
 
 
 def _pieces(placed: DataFrame, length: int) -> DataFrame:
-    """Cut texts at block bounds. ``position`` is the number of words before a piece in its block."""
+    """Cut texts at block bounds. ``position`` counts the words before a piece in its block."""
     cut = F.arrow_udf(lambda texts, offsets: _cut(texts, offsets, length), "array<string>")
     kept = [name for name in placed.columns if name not in ("text", "draw")]
     pieces = placed.select(*kept, F.posexplode_outer(cut("text", "offset")).alias("piece", "text"))

@@ -1,8 +1,8 @@
 """Groups near-duplicate documents by weighted MinHash over TF-IDF shingles.
 
-Exact copies are collapsed first. A shingle then weighs ``(1 + ln tf) * ln(e + ln(N / df))`` among the
-``N`` distinct texts. The outer logarithm damps the usual IDF: a very large family of near copies
-makes its own shingles common, and would otherwise be told apart by its few edits.
+Exact copies are collapsed first. A shingle then weighs ``(1 + ln tf) * ln(e + ln(N / df))`` among
+the ``N`` distinct texts. The outer logarithm damps the usual IDF: a very large family of near
+copies makes its own shingles common, and would otherwise be told apart by its few edits.
 
 Consistent weighted samples are cut into bands, texts that share a band are verified by their exact
 weighted Jaccard similarity, and classes are the connected components of the verified links. Each
@@ -94,7 +94,7 @@ def _fingerprint() -> Column:
 
 
 def _classes(docs: DataFrame, settings: NearDedupSettings) -> DataFrame:
-    """``fingerprint, class_id, class_size, is_first`` for the texts in classes of two or more rows."""
+    """``fingerprint, class_id, class_size, is_first`` for the texts in classes of several rows."""
     ship_library(docs.sparkSession)
     with scratch(docs.sparkSession) as store:
         texts = store(
@@ -124,7 +124,8 @@ def _classes(docs: DataFrame, settings: NearDedupSettings) -> DataFrame:
 def _profiles(texts: DataFrame, settings: NearDedupSettings, store: Store) -> DataFrame:
     n_texts, n_bytes = texts.agg(F.count("*"), F.coalesce(F.sum("n_bytes"), F.lit(0))).first()
     block_texts = max(1, BLOCK_BYTES * n_texts // max(n_bytes, 1))
-    blocks = texts.select(F.expr(f"node div {block_texts}").alias("block"), "node", "fingerprint", "text")
+    block_no = F.expr(f"node div {block_texts}").alias("block")
+    blocks = texts.select(block_no, "node", "fingerprint", "text")
     n_slices = 1 + n_bytes // TEXT_BYTES_PER_SLICE
     shared = store(shared_shingles(blocks, settings.shingle_words, n_slices))
 
@@ -158,7 +159,7 @@ def _profile_block(
         is_shared, text = entry < len(known), owners(bounds)
         total = np.bincount(text, weights, len(batch))
         shared = np.bincount(text, weights * is_shared, len(batch))
-        for row in np.flatnonzero((shared > 0) & (shared >= (settings.threshold - _TOLERANCE) * total)):
+        for row in np.flatnonzero(shared > (settings.threshold - _TOLERANCE) * total):
             own = bounds[row] + np.flatnonzero(is_shared[bounds[row] : bounds[row + 1]])
             elements, masses = shingles[own], weights[own]
             if len(own) < bounds[row + 1] - bounds[row]:
@@ -191,12 +192,13 @@ def _link(profiles: DataFrame, threshold: float, store: Store) -> DataFrame:
     links = _verified(_possible_pairs(with_centre, "centre", threshold), profiles, threshold)
     roots = connected_components(store(links), store)
 
-    # A pair from two classes has an end outside its band's largest class, so only those ends search.
+    # A pair from two classes has an end outside its band's largest class, so only those search.
     others = to_roots(with_centre.withColumn("root", F.col("node")), "root", roots).drop("centre")
     class_sizes = others.groupBy("band", "root").count()
     largest = class_sizes.groupBy("band").agg(F.max_by("root", "count").alias("largest"))
     outsiders = attach(others, store(largest), ["band"]).where(F.col("root") != F.col("largest"))
-    partners = others.select("band", F.struct("node", "weight", "shared_weight", "root").alias("partner"))
+    partner = F.struct("node", "weight", "shared_weight", "root")
+    partners = others.select("band", partner.alias("partner"))
     once = (F.col("partner.root") == F.col("largest")) | (F.col("partner.root") < F.col("root"))
     across = lookup(outsiders, partners, ["band"], "inner").where(once)
     links = _verified(_possible_pairs(across, "partner", threshold), profiles, threshold)
@@ -208,7 +210,7 @@ def _possible_pairs(rows: DataFrame, partner: str, threshold: float) -> DataFram
     overlap = F.least("shared_weight", f"{partner}.shared_weight")
     possible = _reaches(overlap, F.col("weight") + F.col(f"{partner}.weight"), threshold)
     ends = ("node", f"{partner}.node")
-    pairs = rows.where(possible).select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
+    pairs = rows.where(possible).select(F.greatest(*ends), F.least(*ends)).toDF("node", "other")
     return pairs.distinct()
 
 
@@ -216,7 +218,7 @@ def _verified(pairs: DataFrame, profiles: DataFrame, threshold: float) -> DataFr
     vectors = profiles.select("node", "weight", "shingles", "weights")
     others = vectors.toDF("other", "other_weight", "other_shingles", "other_weights")
     both = lookup(lookup(pairs, vectors, ["node"], "inner"), others, ["other"], "inner")
-    overlap = F.arrow_udf(_overlaps, "double")("shingles", "weights", "other_shingles", "other_weights")
+    overlap = F.arrow_udf(_overlaps, "double")(*vectors.columns[2:], *others.columns[2:])
     similar = _reaches(overlap, F.col("weight") + F.col("other_weight"), threshold)
     return both.where(similar).select("node", "other")
 
@@ -230,8 +232,8 @@ def _overlaps(
     shingles: pa.Array, weights: pa.Array, other_shingles: pa.Array, other_weights: pa.Array
 ) -> pa.Array:
     def overlap(row: int) -> float:
-        hashes = (np.frombuffer(side[row].as_py(), np.uint64) for side in (shingles, other_shingles))
-        own, other = (np.frombuffer(side[row].as_py(), np.float32) for side in (weights, other_weights))
+        hashes = (np.frombuffer(it[row].as_py(), np.uint64) for it in (shingles, other_shingles))
+        own, other = (np.frombuffer(it[row].as_py(), np.float32) for it in (weights, other_weights))
         _, here, there = np.intersect1d(*hashes, assume_unique=True, return_indices=True)
         return np.minimum(own[here], other[there]).sum(dtype=np.float64)
 

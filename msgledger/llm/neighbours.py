@@ -66,7 +66,7 @@ def nearest_neighbours(
 
 @dataclass(frozen=True)
 class Block:
-    """Vectors with their codes: ``vectors = scales * codes`` up to a residual of norm ``errors``."""
+    """Vectors, which equal ``scales * codes`` up to residuals whose norms are ``errors``."""
 
     ids: np.ndarray
     vectors: np.ndarray

@@ -1,8 +1,8 @@
 """Finds personal data by weak supervision, without any hand-labelled span.
 
 Patterns propose spans, and regex, gazetteer and context labelers vote on each (``span_labelers``).
-Expectation-maximisation estimates from the labelers' agreement how reliable each is. That gives every
-span a probability, on which a logistic span classifier is trained.
+Expectation-maximisation estimates from the labelers' agreement how reliable each is. That gives
+every span a probability, on which a logistic span classifier is trained.
 
 Texts are read once, by built-in functions only. Training sees all spans of the corpus, as counts of
 their distinct patterns of votes and traits, of which there are under 40,000 for any corpus.
@@ -10,6 +10,7 @@ their distinct patterns of votes and traits, of which there are under 40,000 for
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from operator import add
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -50,11 +51,12 @@ class SpanClassifier:
 def find_personal_data(docs: DataFrame, accept_from: float = ACCEPT_FROM) -> DataFrame:
     """``doc_id, spans`` for every row, with a classifier trained on ``docs`` themselves.
 
-    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and a ``probability``.
-    Well-formed email addresses, IP addresses, card numbers and international phone numbers are
-    ``certain`` and always reported. Any other span needs a probability of ``accept_from``, and must
-    not lie inside an earlier one. Spans are ordered by start, then by the order of ``KINDS``. Null
-    and empty texts have none. Null ids are kept, and repeated rows get the same spans.
+    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and a
+    ``probability``. Well-formed email addresses, IP addresses, card numbers and international phone
+    numbers are ``certain`` and always reported. Any other span needs a probability of
+    ``accept_from``, and must not lie inside an earlier one. Spans are ordered by start, then by the
+    order of ``KINDS``. Null and empty texts have none. Null ids are kept, and repeated rows get the
+    same spans.
     """
     proposed = keep(_with_candidates(spread(docs.select(doc_id(), whole_text()))).drop("text"))
     return proposed.select("doc_id", _accepted(_fit(proposed), accept_from).alias("spans"))
@@ -97,7 +99,8 @@ def estimate_reliabilities(ballots: np.ndarray, counts: np.ndarray) -> np.ndarra
     for _ in range(_EM_STEPS):
         personal = sigmoid(ballots @ _log_odds(reliabilities))[:, None]
         right = counts @ ((ballots > 0) * personal + (ballots < 0) * (1 - personal))
-        estimate = (right + _PRIOR_VOTES * PRIOR_RELIABILITY) / (counts @ abs(ballots) + _PRIOR_VOTES)
+        cast = counts @ abs(ballots)
+        estimate = (right + _PRIOR_VOTES * PRIOR_RELIABILITY) / (cast + _PRIOR_VOTES)
         reliabilities = np.clip(estimate, *_RELIABILITY_RANGE)
     return reliabilities
 
@@ -168,8 +171,8 @@ def _candidates(number: int) -> Column:
 
     def located(values: Column) -> Column:
         def between(gaps: Column) -> Column:
-            steps = F.transform(values, lambda value, place: F.length(gaps[place]) + F.length(value))
-            return let(_running(steps, lambda a, b: a + b), lambda ends: described(values, gaps, ends))
+            steps = F.transform(values, lambda value, n: F.length(gaps[n]) + F.length(value))
+            return let(_running(steps, add), lambda ends: described(values, gaps, ends))
 
         return F.when(F.size(values) > 0, let(F.split("text", kind.pattern), between))
 

@@ -149,7 +149,7 @@ def _measured(rows: DataFrame, n_common: int) -> DataFrame:
             F.length(text).cast("long").alias("n_chars"),
             F.size("words").cast("long").alias("n_words"),
             F.length(F.concat_ws("", "words")).cast("long").alias("word_chars"),
-            let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))).alias("n_dup_lines"),
+            let(lines, lambda it: F.size(it) - F.size(F.array_distinct(it))).alias("n_dup_lines"),
             F.regexp_replace(text, r"[a-z\s\p{Ll}\p{Lo}\p{Lm}\p{M}]+", "").alias("unusual"),
             F.concat_ws("", codes).alias("codes"),
             settled(_windows(F.col("hashes"))).alias("windows"),
@@ -190,7 +190,7 @@ def _windows(hashes: Column) -> Column:
     n_windows = F.greatest(F.size(hashes) - (WINDOW_WORDS - 1), F.lit(0))
     return F.transform(
         F.slice(hashes, 1, n_windows),
-        lambda first, place: F.xxhash64(first, *(hashes[place + n] for n in range(1, WINDOW_WORDS))),
+        lambda first, at: F.xxhash64(first, *(hashes[at + n] for n in range(1, WINDOW_WORDS))),
     )
 
 

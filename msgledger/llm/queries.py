@@ -119,6 +119,6 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_store_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all token ids as wavelet matrices, and describe each document as read back from them."""
+    """Write all token ids as wavelet matrices, and describe each document as read back."""
     store = write_token_store(read(spark, data_dir), f"{work_folder(spark)}/tokens")
-    return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return store.documents().withColumn("ids_crc32", F.crc32("ids")).drop("ids")

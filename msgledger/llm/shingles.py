@@ -42,9 +42,9 @@ def shingle_counts(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray,
 def shared_shingles(texts: DataFrame, width: int, n_slices: int) -> DataFrame:
     """For each ``block`` of ``texts``, its shingles that stand in two or more texts of any block.
 
-    Returns rows of ``block, hashes, counts``, the last two as packed 64-bit arrays. Each block counts
-    its own shingles and sends them, packed, to the one of ``n_slices`` hash ranges that adds them
-    up. A shingle that most texts hold thus costs one entry per block.
+    Returns rows of ``block, hashes, counts``, the last two as packed 64-bit arrays. Each block
+    counts its own shingles and sends them, packed, to the one of ``n_slices`` hash ranges that adds
+    them up. A shingle that most texts hold thus costs one entry per block.
     """
     slice_width = np.uint64((2**64 - 1) // n_slices)
 
@@ -52,7 +52,8 @@ def shared_shingles(texts: DataFrame, width: int, n_slices: int) -> DataFrame:
         for batch in text_slices(batches, COUNTING_BYTES):
             for block in batch["block"].unique():
                 block_texts = batch["text"].filter(pc.equal(batch["block"], block))
-                hashes, counts = np.unique(shingle_counts(block_texts, width)[0], return_counts=True)
+                found, _, _ = shingle_counts(block_texts, width)
+                hashes, counts = np.unique(found, return_counts=True)
                 slices = (hashes // slice_width).astype(np.int64)
                 starts = np.flatnonzero(np.diff(slices, prepend=-1))
                 bounds = np.append(starts, len(hashes))

@@ -1,9 +1,9 @@
 """A tokenized corpus stored as wavelet matrices, one compressed file per shard.
 
-``<folder>/shards`` holds one Zstandard-compressed Parquet file per shard. Its single row is all that
-is needed to read, count and find tokens: the alphabet, the bit-planes and the documents' ids and
-lengths. Shards are written in *parts*, which are ranges of ``doc_id``. ``<folder>/parts`` is written
-last and says where each part starts in the corpus.
+``<folder>/shards`` holds one Zstandard-compressed Parquet file per shard. Its single row is all
+that is needed to read, count and find tokens: the alphabet, the bit-planes and the documents' ids
+and lengths. Shards are written in *parts*, which are ranges of ``doc_id``. ``<folder>/parts`` is
+written last and says where each part starts in the corpus.
 """
 
 from collections.abc import Callable, Iterator
@@ -110,13 +110,13 @@ class Shard:
 
 @dataclass(frozen=True)
 class TokenStore:
-    """Reads a folder that ``write_token_store`` made. Positions count ids from the corpus's start."""
+    """Reads a folder that ``write_token_store`` made. Positions count the corpus's ids from 0."""
 
     spark: SparkSession
     folder: str
 
     def documents(self) -> DataFrame:
-        """``doc_id, start, n_tokens, ids``, with the ids as little-endian unsigned 32-bit integers."""
+        """``doc_id, start, n_tokens, ids``; the ids are little-endian unsigned 32-bit integers."""
 
         def decode(shard: Shard, start: int) -> dict:
             return {

@@ -47,7 +47,7 @@ _CLAUSES = pa.list_(pa.struct({"text": pa.string(), "weight": pa.float64()}))
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``curve`` weighs a constant and the total, the density and the largest of the clause weights."""
+    """``curve`` weighs a constant, and the clause weights' total, density and maximum."""
 
     insults: Mapping[str, float] = field(
         default_factory=lambda: dict.fromkeys(SEED_INSULTS, SEED_WEIGHT)
@@ -173,7 +173,8 @@ def _fit_curve(sample: DataFrame, model: ToxicityModel) -> tuple[float, ...]:
     if not cases:
         return model.curve
     features, toxic, counts = map(np.array, zip(*sorted(cases)))
-    return tuple(fit_logistic(features, toxic, counts, np.array(model.curve), _CURVE_PENALTY).tolist())
+    curve = fit_logistic(features, toxic, counts, np.array(model.curve), _CURVE_PENALTY)
+    return tuple(curve.tolist())
 
 
 def _with_features(rows: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -14,7 +14,7 @@ _SELECTS_AT_ONCE = 1 << 14
 
 @dataclass(frozen=True)
 class BitPlane:
-    """Bits in little-endian 64-bit words, with one running count per 512 bits for rank and select."""
+    """Bits in little-endian 64-bit words, with a running count per 512 for rank and select."""
 
     content: bytes
 

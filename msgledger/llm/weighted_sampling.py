@@ -19,7 +19,8 @@ class WeightedSampler:
     def __init__(self, n_samples: int, seed: int):
         random = np.random.default_rng(seed)
         size = (1 << _POOL_BITS) + n_samples - 1
-        pools = (random.gamma(2, size=size), np.log(random.gamma(2, size=size)), random.random(size))
+        r, c = random.gamma(2, size=(2, size))
+        pools = (r, np.log(c), random.random(size))
         self._pools = [sliding_window_view(pool.astype(np.float32), n_samples) for pool in pools]
         self._samples = np.arange(n_samples)
 

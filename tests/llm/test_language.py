@@ -38,7 +38,9 @@ def kneser_ney_bits(training, text):
         once, twice = (1 + list(table.values()).count(n) for n in (1, 2))
         discount = once / (once + 2 * twice)
         own = max(table[gram] - discount, 0)
-        return (own + discount * len(followers) * shorter) / sum(followers) if followers else shorter
+        if not followers:
+            return shorter
+        return (own + discount * len(followers) * shorter) / sum(followers)
 
     return np.mean([-math.log2(probability(gram)) for gram in grams(text)])
 
@@ -48,7 +50,8 @@ def test_cross_entropy_equals_the_textbook_formula(spark):
     texts = [speak("ka", 99), speak("sch", 1, 5), "a", "語言語言 語"]
     identifier = fit_language_identifier(documents(spark, training))
     shouted = documents(spark, [f"  {text.upper().replace(' ', ', ')}!" for text in texts])
-    bits = [row.bits_per_char for row in identify_languages(shouted, identifier).sort("doc_id").collect()]
+    rows = identify_languages(shouted, identifier).orderBy("doc_id").collect()
+    bits = [row.bits_per_char for row in rows]
     assert bits == pytest.approx([kneser_ney_bits(training, text) for text in texts], rel=1e-5)
 
 
@@ -64,7 +67,8 @@ def test_a_pruned_model_is_small_and_still_sums_to_one(spark):
 
 def test_an_unknown_language_is_rejected(spark, nothing_is_small):
     spoken = ["ka", "sch", "unseen"] * 30
-    docs = documents(spark, [(n, speak(lang, 1000 + n), "wrong", "a") for n, lang in enumerate(spoken)])
+    mislabelled = [(n, speak(lang, 1000 + n), "wrong", "a") for n, lang in enumerate(spoken)]
+    docs = documents(spark, mislabelled)
     rows = identify_languages(docs, fit_language_identifier(two_languages(spark))).collect()
     known = [row for row in rows if spoken[row.doc_id] != "unseen"]
     assert all(row.language == spoken[row.doc_id] and row.confidence > 0.9 for row in known)

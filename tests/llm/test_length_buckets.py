@@ -12,7 +12,10 @@ from tests.llm.test_token_store import ids_of
 
 
 @settings(deadline=None)
-@given(st.dictionaries(st.integers(1, 60), st.integers(1, 10**12), min_size=1, max_size=9), st.integers(1, 5))
+@given(
+    histogram=st.dictionaries(st.integers(1, 60), st.integers(1, 10**12), min_size=1, max_size=9),
+    n_buckets=st.integers(1, 5),
+)
 def test_no_other_buckets_pad_less(histogram, n_buckets):
     def padded(limits):
         return sum(n * min(top for top in limits if top >= size) for size, n in histogram.items())
@@ -51,7 +54,8 @@ def test_filled_batches_hold_every_token_of_odd_rows(odd_docs):
             sequences[tuple(ids[:length])] += 1
             assert set(ids[length:]) <= {-1}
     texts = [ids_of(row[1]) for row in ODD_ROWS]
-    assert sequences == Counter(tuple(t[n : n + 4096]) for t in texts for n in range(0, len(t), 4096))
+    cut = (tuple(ids[n : n + 4096]) for ids in texts for n in range(0, len(ids), 4096))
+    assert sequences == Counter(cut)
 
 
 def test_an_empty_table_has_no_batches(no_docs):

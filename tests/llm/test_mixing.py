@@ -61,8 +61,10 @@ def test_blocks_meet_the_targets_and_use_words_evenly(spark, nothing_is_small, t
         counts = [uses[word] for row in rows if row[3] == source for word in row[1].split()]
         (target,) = {row.target for row in usage if row.source == source}
         assert set(counts) == epochs and sum(counts) == round(target)
-    assert {r.doc_id: r.taken for r in usage} == {r[0]: sum(uses[w] for w in r[1].split()) for r in rows}
-    assert rows_of(mix_sources(docs.repartition(3), weights, settings).usage()) == rows_of(mix.usage())
+    taken = {doc_id: sum(uses[word] for word in text.split()) for doc_id, text, *_ in rows}
+    assert {row.doc_id: row.taken for row in usage} == taken
+    again = mix_sources(docs.repartition(3), weights, settings)
+    assert rows_of(again.usage()) == rows_of(mix.usage())
 
 
 def test_odd_rows_are_all_accounted_for(odd_docs):

@@ -39,7 +39,8 @@ def brute_force(texts):
     vectors = [{s: (1 + math.log(n)) * idf[s] for s, n in counts[text].items()} for text in texts]
     totals, classes = [sum(vector.values()) for vector in vectors], list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        overlap = sum(min(vectors[a][s], vectors[b][s]) for s in vectors[a].keys() & vectors[b].keys())
+        shared = vectors[a].keys() & vectors[b].keys()
+        overlap = sum(min(vectors[a][shingle], vectors[b][shingle]) for shingle in shared)
         if overlap >= 0.8 * (totals[a] + totals[b] - overlap) - 1e-9:
             low, high = sorted((classes[a], classes[b]))
             classes = [low if name == high else name for name in classes]

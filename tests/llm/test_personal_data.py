@@ -45,7 +45,8 @@ def certain_spans(text):
 
 
 def test_certain_spans_equal_plain_regular_expressions(spark, tmp_path):
-    parts = [*"@..--  +()\n😀é", "a", "b.c", "a@b.io", "1.2", "255.0", "256", "007", "+1 415", "5550123"]
+    parts = [*"@..--  +()\n😀é", "a", "b.c", "a@b.io"]
+    parts += ["1.2", "255.0", "256", "007", "+1 415", "5550123"]
     parts += ["4111 1111 1111 1111", "4111111111111112", "10.0.0.1", "000000000001"]
     chance = random.Random(0)
     texts = ["".join(chance.choices(parts, k=n % 40)) for n in range(600)]
@@ -63,7 +64,8 @@ def test_reliabilities_are_recovered_without_labels():
     chance, truth = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.6, 0.9])
     sides = chance.choice([-1, 1], (40_000, 1))
     ballots = np.where(chance.random((40_000, 5)) < truth, sides, -sides)
-    patterns, counts = np.unique(ballots * (chance.random((40_000, 5)) < 0.6), axis=0, return_counts=True)
+    ballots *= chance.random((40_000, 5)) < 0.6
+    patterns, counts = np.unique(ballots, axis=0, return_counts=True)
     assert estimate_reliabilities(patterns, counts) == pytest.approx(truth, abs=0.02)
 
 
@@ -74,7 +76,7 @@ def test_the_classifier_adds_what_the_labelers_support(spark):
         "call (415) 555-0123 or +1 (415) 555-0199.": "call [LOCAL_PHONE] or [PHONE].",
         "SSN: 123-45-6789": "SSN: [NATIONAL_ID]",
         'token = "0a1b2c3d4e5f6a7b8c9d0e1f"': 'token = "[SECRET]"',
-        "we met Maria Garcia, who lives at 12 Elm Street": "we met [NAME], who lives at [STREET_ADDRESS]",
+        "ask Maria Garcia, who lives at 12 Elm Street": "ask [NAME], who lives at [STREET_ADDRESS]",
         "4111111111111111@example.org!": "[EMAIL][CARD]!",
     }
     untouched = [

@@ -27,7 +27,8 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
         (13, story, "en", "a"),
         (14, story.replace("0 ", "0\n"), "en", "a"),
     ]
-    docs = with_clashes(documents(spark, ODD_ROWS + planted)).withColumn("n_chars", F.length("text"))
+    docs = with_clashes(documents(spark, ODD_ROWS + planted))
+    docs = docs.withColumn("n_chars", F.length("text"))
     folder, results = write_tables(docs, tmp_path), [docs]
     for _, stage in corpus_pipeline.STAGES:
         results.append(keep(stage(spark, results[-1], folder)))
@@ -42,7 +43,7 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert bag(tables[4].where("doc_id = 12"), "text") == {(prose(2, 30),): 3}
 
     before, mixed = (table.select("doc_id", "text").collect() for table in tables[3:])
-    assert sum(len(split_words(r.text)) for r in mixed) == sum(len(split_words(r.text)) for r in before)
+    assert len({sum(len(split_words(row.text)) for row in rows) for rows in (before, mixed)}) == 1
     tokens = Counter()
     for row in mixed:
         tokens[row.doc_id] += len(ids_of(row.text))

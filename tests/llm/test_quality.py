@@ -70,7 +70,8 @@ def test_the_distance_is_jensen_shannon(spark):
 
 @pytest.mark.parametrize("texts", [[], ["too short", None]])
 def test_tables_without_a_sound_document(spark, texts):
-    assert [row.kept for row in assess_quality(documents(spark, texts)).collect()] == [False] * len(texts)
+    verdicts = assess_quality(documents(spark, texts)).collect()
+    assert [row.kept for row in verdicts] == [False] * len(texts)
 
 
 def test_verdicts_agree_with_the_labels(spark, medium_dir):

@@ -68,8 +68,9 @@ def test_the_matrix_answers_like_the_plain_sequence(length, kinds):
 
 def test_lookups_across_many_shards(spark, tmp_path):
     texts = [prose(n, n % 50, 30) for n in range(200)]
-    store = write_token_store(documents(spark, texts).repartition(5), f"{tmp_path}/t", shard_bytes=900)
-    stream = [(n, place, id_) for n, text in enumerate(texts) for place, id_ in enumerate(ids_of(text))]
+    docs = documents(spark, texts).repartition(5)
+    store = write_token_store(docs, f"{tmp_path}/t", shard_bytes=900)
+    stream = [(n, *token) for n, text in enumerate(texts) for token in enumerate(ids_of(text))]
     token = stream[50][2]
     places = [(n, place, at) for at, (n, place, id_) in enumerate(stream) if id_ == token]
     assert rows_of(store.occurrences(token)) == places

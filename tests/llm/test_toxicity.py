@@ -15,7 +15,7 @@ from tests.llm.corpus import ODD_ROWS, assert_columns_handed_on, bag, documents,
 
 
 def labels(spark, rows):
-    return with_clashes(small_table(spark, rows, "doc_id long, label int")).drop("toxic").withColumnRenamed("label", "toxic")
+    return small_table(spark, rows, "doc_id long, toxic int").selectExpr("*", "'other' AS text")
 
 
 def apply(transducer, symbols):
