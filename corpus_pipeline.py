@@ -1,7 +1,7 @@
 """From raw documents to training batches: filter, deduplicate, mix and pack.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. All but the
-last return the columns of ``docs``.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. All but
+the last return the columns of ``docs``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
