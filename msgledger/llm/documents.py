@@ -32,14 +32,15 @@ def whole_row() -> Column:
 
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
-    return _split_at_spaces(F.regexp_replace(text, _OTHER_SPACE, " "))
+    # Splitting at one plain character bypasses the regular expression engine.
+    return F.array_remove(F.split(F.regexp_replace(text, _OTHER_SPACE, " "), " "), "")
 
 
-def line_words(line: Column) -> Column:
-    """Like ``words``, but cheaper for the usual line whose only white space is spaces."""
+def line_pieces(line: Column) -> Column:
+    """A line's words, and empty strings where spaces meet. Cheap if it has only plain spaces."""
     is_unusual = reduce(or_, map(line.contains, "\t\v\f\r"))
     spaced = F.when(is_unusual, F.regexp_replace(line, _OTHER_SPACE, " ")).otherwise(line)
-    return _split_at_spaces(spaced)
+    return F.split(spaced, " ")
 
 
 def with_text(rows: DataFrame, text: Column) -> DataFrame:
@@ -49,8 +50,3 @@ def with_text(rows: DataFrame, text: Column) -> DataFrame:
     if "n_chars" in fields.names:
         doc = doc.withField("n_chars", F.length(text).cast(fields["n_chars"].dataType))
     return rows.select(doc.alias("doc")).select("doc.*")
-
-
-def _split_at_spaces(text: Column) -> Column:
-    # Splitting at one plain character bypasses the regular expression engine.
-    return F.array_remove(F.split(text, " "), "")

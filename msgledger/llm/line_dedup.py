@@ -6,7 +6,8 @@ threshold. Lines are ordered by ``doc_id`` (null last), then by a hash of the do
 by their place in it. Lines without words stay. Rows equal in id and text are one document and get
 the same result, and a null text stays null.
 
-The search is an exact set-similarity join in built-in functions only; see ``set_join``.
+The search is an exact set-similarity join in built-in functions only; see ``set_join``. Words are
+compared by their 64-bit hashes.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,17 +18,18 @@ from msgledger.llm.documents import (
     DOCUMENT_KEY,
     WORD,
     doc_id,
-    line_words,
+    line_pieces,
     text_hash,
     whole_row,
     whole_text,
     with_text,
 )
-from msgledger.llm.runtime import Store, attach, keep, scratch
+from msgledger.llm.runtime import Store, attach, keep, part_count, scratch
 from msgledger.llm.set_join import IDENTITY, Rarity, SetJoin
 from msgledger.operators.partitioning import estimated_bytes, spread
 
 _INPUT_BYTES_PER_DISTINCT_WORD = 512
+_COUNTING_BYTES = 128 << 20
 _LINE_KEY = (*DOCUMENT_KEY, "line_no")
 
 
@@ -53,10 +55,8 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     join = SetJoin.at(threshold)
     texts = docs.select(doc_id(), text_hash(), whole_text())
     with scratch(docs.sparkSession) as store:
-        occurrences = _numbered_lines(spread(texts)).select(_each_token())
-        rarity = Rarity.count(occurrences, estimated_bytes(docs) // _INPUT_BYTES_PER_DISTINCT_WORD)
-        signed = join.signatures(_numbered_lines(spread(texts)), rarity)
-        lines = store(signed.withColumn("id", F.monotonically_increasing_id()))
+        signed = join.signatures(_numbered_lines(spread(texts)), _rarity(docs))
+        lines = store(signed.withColumn("id", F.monotonically_increasing_id())).where("size > 0")
 
         first = F.min(F.struct(_place().alias("place"), "id")).alias("first")
         copied = lines.groupBy(*IDENTITY).agg(first, F.count("*").alias("copies"))
@@ -87,9 +87,17 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def _each_token() -> Column:
-    # Before a plain explode, Spark would split each line once more to see if it has a word.
-    return F.explode_outer("tokens").alias("token")
+def _rarity(docs: DataFrame) -> Rarity:
+    # Each task sends a count for most slots, so few large tasks shuffle much less than many small.
+    texts = spread(docs.select("text")).coalesce(part_count(docs, _COUNTING_BYTES))
+    # Before a plain explode, Spark would split each text once more to see if anything comes of it.
+    lines = texts.select(F.explode_outer(_lines()).alias("line"))
+    occurrences = lines.select(F.explode_outer(line_pieces(F.col("line"))).alias("token"))
+    return Rarity.count(occurrences, estimated_bytes(docs) // _INPUT_BYTES_PER_DISTINCT_WORD)
+
+
+def _words() -> Column:
+    return F.array_remove(line_pieces(F.col("line")), "")
 
 
 def _place() -> Column:
@@ -97,8 +105,10 @@ def _place() -> Column:
 
 
 def _numbered_lines(texts: DataFrame) -> DataFrame:
-    lines = texts.select(*DOCUMENT_KEY, F.posexplode(_lines()).alias("line_no", "line"))
-    return lines.select(*_LINE_KEY, line_words(F.col("line")).alias("tokens"))
+    # Generated code would otherwise hash the whole text again for each of its lines.
+    hashed = texts.withColumn("text_hash", settled(F.col("text_hash")))
+    lines = hashed.select(*DOCUMENT_KEY, F.posexplode(_lines()).alias("line_no", "line"))
+    return lines.select(*_LINE_KEY, _words().alias("tokens"))
 
 
 def _tokens_of(ids: DataFrame, sets: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
@@ -114,5 +124,5 @@ def _tokens_of(ids: DataFrame, sets: DataFrame, texts: DataFrame, store: Store)
 
     picked = attach(texts, store(wanted), DOCUMENT_KEY, "inner")
     picked = store(picked.select(*DOCUMENT_KEY, F.inline(let(_lines(), pick))).distinct())
-    tokens = F.array_distinct(line_words(F.col("line")))
+    tokens = F.array_distinct(F.transform(_words(), lambda word: F.xxhash64(word)))
     return picked.select("id", _place().alias("place"), tokens.alias("tokens"))

@@ -2,7 +2,7 @@
 
 Tokens are ordered by rarity, and two sets meet only where their prefixes share a token. Length,
 positional and bitmap filters run inside that join, a count filter follows it, and what is left is
-verified on the tokens themselves (Xiao et al., 2008; Wang et al., 2012; Sandes et al., 2020). Each
+verified on the whole sets (Xiao et al., 2008; Wang et al., 2012; Sandes et al., 2020). Each
 filter bounds the overlap from above, so none loses a match.
 
 A family of near copies would pair up quadratically. Sets are therefore first compared with a few
@@ -16,14 +16,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from msgledger.functions.columns import constant, let, settled
+from msgledger.functions.columns import constant, let
 from msgledger.llm.runtime import Store, attach
 from msgledger.operators.partitioning import broadcast_if_small, lookup
 
 # Together these 128 bits identify a set.
 IDENTITY = ("set_hash", "parity")
 
-RARITY_BITS = range(12, 23)
+RARITY_BITS = range(12, 22)
 MIN_FAMILY = 16
 
 # A token's sort key is its frequency level above 55 bits of its hash. Prefixes keep 32 of those.
@@ -37,7 +37,7 @@ _TOKENS_PER_EXTRA_MATCH = 64
 
 @dataclass(frozen=True, eq=False)
 class Rarity:
-    """The frequency level of every token, as one array of ``2 ** bits`` bytes indexed by hash.
+    """The frequency level of every token, as one array of ``2 ** bits`` numbers indexed by hash.
 
     The array is a scalar subquery, whose size is bounded however many tokens there are. Tokens that
     share a slot look more common than they are. That can add candidates but never changes the
@@ -51,11 +51,11 @@ class Rarity:
     def count(cls, occurrences: DataFrame, expected_tokens: int) -> "Rarity":
         """From all rows of the column ``token``."""
         bits = min(max(expected_tokens.bit_length(), RARITY_BITS[0]), RARITY_BITS[-1])
-        used = occurrences.select(F.xxhash64("token").bitwiseAND((1 << bits) - 1).alias("id"))
+        used = occurrences.select(_slot(F.col("token"), bits).alias("id"))
         counts = used.unionByName(occurrences.sparkSession.range(1 << bits)).groupBy("id").count()
         level = F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
         entries = F.sort_array(F.collect_list(F.col("id") * 128 + level))
-        levels = F.transform(entries, lambda entry: (entry % 128).cast("byte"))
+        levels = F.transform(entries, lambda entry: F.shiftleft(entry % 128, _HASH_BITS))
         return cls(counts.agg(levels).scalar(), bits)
 
     def with_keys(self, rows: DataFrame) -> DataFrame:
@@ -63,20 +63,16 @@ class Rarity:
 
         def keys(levels: Column) -> Column:
             def key(token: Column) -> Column:
-                level = levels[token.bitwiseAND((1 << self.bits) - 1)].cast("long")
-                rest = F.shiftrightunsigned(token, 64 - _HASH_BITS)
+                rest = F.shiftrightunsigned(F.xxhash64(token), 64 - _HASH_BITS)
                 # Never null; saying so lets Spark sort unboxed numbers.
-                return F.coalesce(F.shiftleft(level, _HASH_BITS).bitwiseOR(rest), F.lit(0))
+                return F.coalesce(levels[_slot(token, self.bits)].bitwiseOR(rest), F.lit(0))
 
-            return F.transform("keys", key)
+            return F.transform("tokens", key)
 
-        hashes = F.transform("tokens", lambda token: F.xxhash64(token))
-        hashed = rows.withColumn("keys", settled(hashes)).drop("tokens")
-        distinct = hashed.withColumn("keys", settled(F.array_distinct("keys")))
         # Spark folds the array of levels into its only use, so it is not copied into every row.
-        keyed = distinct.withColumn("levels", self.levels)
-        keyed = keyed.withColumn("keys", let(F.col("levels"), keys)).drop("levels")
-        return keyed.withColumn("keys", settled(F.sort_array("keys")))
+        ordered = F.sort_array(F.array_distinct(let(F.col("levels"), keys)))
+        keyed = rows.withColumn("levels", self.levels).withColumn("keys", ordered)
+        return keyed.drop("levels", "tokens")
 
 
 @dataclass(frozen=True)
@@ -104,15 +100,16 @@ class SetJoin:
             "upper_parity": F.when(size >= _SECOND_BITMAP_FROM, _bitmap(range(64, 128))),
             "prefix": F.transform(prefix, lambda key: F.shiftright(key, _DROPPED_BITS)),
         }
-        return rarity.with_keys(rows).where(size > 0).withColumns(signature).drop("keys")
+        return rarity.with_keys(rows).withColumns(signature).drop("keys")
 
     def later_matches(
         self, sets: DataFrame, tokens_of: Callable[[DataFrame], DataFrame], store: Store
     ) -> DataFrame:
         """``id, place`` of every set that is similar to one in an earlier place.
 
-        ``sets`` has distinct signatures with an ``id``, their number of ``copies``, and an ``era``
-        that never falls as places rise. ``tokens_of`` turns stored ids into ``id, place, tokens``.
+        ``sets`` has the signatures of distinct, non-empty sets, each with an ``id``, its number of
+        ``copies``, and an ``era`` that never falls as places rise. ``tokens_of`` turns stored ids
+        into ``id, place, tokens``.
         """
 
         def later_of_similar(pairs: DataFrame) -> DataFrame:
@@ -185,6 +182,10 @@ def _leaders(sets: DataFrame) -> DataFrame:
     return families.select(F.explode("ids").alias("id"))
 
 
+def _slot(token: Column, bits: int) -> Column:
+    return F.hash(token).bitwiseAND((1 << bits) - 1)
+
+
 def _postings(sets: DataFrame) -> DataFrame:
     entries = F.posexplode("prefix").alias("position", "token")
     return sets.select("id", "era", "size", "parity", "upper_parity", entries)
