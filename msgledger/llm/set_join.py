@@ -24,7 +24,7 @@ from msgledger.operators.partitioning import broadcast_if_small, lookup
 IDENTITY = ("set_hash", "parity")
 
 RARITY_BITS = range(12, 22)
-MIN_FAMILY = 16
+MIN_FAMILY = 6
 
 # A token's sort key is its frequency level above 55 bits of its hash. Prefixes keep 32 of those.
 _LEVELS_PER_DOUBLING = 2
@@ -34,6 +34,8 @@ _DROPPED_BITS = 23
 _SECOND_BITMAP_FROM = 64
 _TOKENS_PER_EXTRA_MATCH = 64
 
+_NOT_EARLIER = "era >= other_era AND id <> other_id"
+
 
 @dataclass(frozen=True, eq=False)
 class Rarity:
@@ -125,13 +127,19 @@ class SetJoin:
             return both.where(self._reaches(overlap, sizes)).select(later).select("later.*")
 
         leaders = store(_postings(attach(sets, store(_leaders(sets)), ["id"], "left_semi")))
-        matched = store(later_of_similar(self._pairs_back_to(sets, leaders)).distinct())
+        matched = store(later_of_similar(self._pairs_with_leaders(sets, leaders)).distinct())
 
         searching = attach(sets, matched, ["id"], "left_anti")
         resting = store(_postings(attach(sets, matched, ["id"], "left_semi")))
         pairs = self._pairs_among(searching).unionByName(self._pairs_back_to(searching, resting))
         return matched.unionByName(later_of_similar(pairs).distinct())
 
+    def _pairs_with_leaders(self, sets: DataFrame, leaders: DataFrame) -> DataFrame:
+        """A set tries only its last prefix token; the full search follows for those that fail."""
+        tries = sets.withColumn("token", F.element_at("prefix", -1))
+        possible = [*self._whole_set_filters(), F.expr(_NOT_EARLIER)]
+        return tries.join(_as_other(broadcast_if_small(leaders)), possible).select("id", "other_id")
+
     def _pairs_among(self, sets: DataFrame) -> DataFrame:
         """Each set looks for smaller ones, which therefore need only a shorter prefix."""
         postings, size = _postings(sets), F.col("size")
@@ -140,25 +148,28 @@ class SetJoin:
         return self._candidates(postings, postings.where(self._reaches(rest, 2 * size)), larger)
 
     def _pairs_back_to(self, sets: DataFrame, stored_postings: DataFrame) -> DataFrame:
-        not_earlier = F.expr("era >= other_era AND id <> other_id")
-        return self._candidates(_postings(sets), broadcast_if_small(stored_postings), not_earlier)
+        earlier = broadcast_if_small(stored_postings)
+        return self._candidates(_postings(sets), earlier, F.expr(_NOT_EARLIER))
 
-    def _candidates(self, postings: DataFrame, others: DataFrame, wanted: Column) -> DataFrame:
-        """The distinct ``id, other_id`` pairs that are ``wanted`` and pass all filters."""
-        size, other_size = F.col("size"), F.col("other_size")
-        sizes, smaller = size + other_size, F.least(size, other_size)
-        needed = _matches_needed(smaller)
+    def _whole_set_filters(self) -> list[Column]:
+        """A shared token, then the bitmap and length filters."""
+        sizes = F.col("size") + F.col("other_size")
         changed = F.col("parity").bitwiseXOR(F.col("other_parity"))
         upper = F.coalesce(F.col("upper_parity").bitwiseXOR(F.col("other_upper_parity")), F.lit(0))
         differing = F.bit_count(upper) + F.bit_count(changed.bitwiseXOR(upper))
-        from_here = F.least(size - F.col("position"), other_size - F.col("other_position"))
-        possible = [
+        return [
             F.col("token") == F.col("other_token"),
             self._reaches(sizes - differing, 2 * sizes),
-            self._reaches(smaller, sizes),
-            self._reaches(needed - 1 + from_here, sizes),
-            wanted,
+            self._reaches(F.least("size", "other_size"), sizes),
         ]
+
+    def _candidates(self, postings: DataFrame, others: DataFrame, wanted: Column) -> DataFrame:
+        """The distinct ``id, other_id`` pairs that are ``wanted`` and pass all filters."""
+        size, other_size = F.col("size"), F.col("other_size")
+        needed = _matches_needed(F.least(size, other_size))
+        from_here = F.least(size - F.col("position"), other_size - F.col("other_position"))
+        positional = self._reaches(needed - 1 + from_here, size + other_size)
+        possible = [*self._whole_set_filters(), positional, wanted]
         return (
             postings.join(_as_other(others), possible)
             .groupBy("id", "other_id", needed.alias("needed"))
