@@ -33,11 +33,17 @@ TEXT_BYTES_PER_SLICE = 8 << 20
 # Similarities are sums of floats; this keeps a pair exactly at the threshold from falling below it.
 _TOLERANCE = 1e-9
 
+_PARITY_WORDS = 4
+# What a join needs to know about a text to rule a pair out.
+_OUTLINE = ("node", "weight", "shared_weight", "lightest", "parity")
+
 _PROFILE = pa.schema(
     {
         "node": pa.int64(),
         "weight": pa.float64(),
         "shared_weight": pa.float64(),
+        "lightest": pa.float64(),
+        "parity": pa.list_(pa.int64()),
         "shingles": pa.binary(),
         "weights": pa.binary(),
         "bands": pa.list_(pa.int64()),
@@ -171,6 +177,8 @@ def _profile_block(
                     "node": batch["node"][row].as_py(),
                     "weight": total[row],
                     "shared_weight": shared[row],
+                    "lightest": float(weights[own].min()),
+                    "parity": _parity(shingles[own]),
                     "shingles": shingles[own].tobytes(),
                     "weights": weights[own].tobytes(),
                     "bands": sampler.band_keys(elements, masses, settings.n_bands),
@@ -179,17 +187,25 @@ def _profile_block(
     return profiles
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    n_bits = 64 * _PARITY_WORDS
+    counts = np.bincount((shingles % np.uint64(n_bits)).astype(np.intp), minlength=n_bits)
+    return np.packbits(counts % 2).view(np.int64)
+
+
 def _link(profiles: DataFrame, threshold: float, store: Store) -> DataFrame:
     """The components of all verified pairs that share a band."""
-    members = profiles.select("node", "weight", "shared_weight", F.explode("bands").alias("band"))
+    members = profiles.select(*_OUTLINE, "bands", F.posexplode("bands").alias("place", "band"))
+    members = members.withColumn("earlier_bands", F.slice("bands", 1, "place")).drop("bands")
     centrality = F.struct(F.col("shared_weight") / F.col("weight"), -F.col("weight"), "node")
-    centre = F.max_by(F.struct("node", "weight", "shared_weight"), centrality)
+    centre = F.max_by(F.struct(*_OUTLINE), centrality)
     bands = members.groupBy("band").agg(centre.alias("centre"), F.count("*").alias("count"))
     centres = store(bands.where(F.col("count") > 1).select("band", "centre"))
     members = store(attach(members, centres, ["band"], "inner"))
 
     with_centre = members.where(F.col("node") != F.col("centre.node"))
-    links = _verified(_possible_pairs(with_centre, "centre", threshold), profiles, threshold)
+    near_centre = with_centre.where(_is_possible("centre", threshold))
+    links = _verified(_pairs(near_centre, "centre"), profiles, threshold)
     roots = connected_components(store(links), store)
 
     # A pair from two classes has an end outside its band's largest class, so only those search.
@@ -197,21 +213,34 @@ def _link(profiles: DataFrame, threshold: float, store: Store) -> DataFrame:
     class_sizes = others.groupBy("band", "root").count()
     largest = class_sizes.groupBy("band").agg(F.max_by("root", "count").alias("largest"))
     outsiders = attach(others, store(largest), ["band"]).where(F.col("root") != F.col("largest"))
-    partner = F.struct("node", "weight", "shared_weight", "root")
+    partner = F.struct(*_OUTLINE, "root", "earlier_bands")
     partners = others.select("band", partner.alias("partner"))
     once = (F.col("partner.root") == F.col("largest")) | (F.col("partner.root") < F.col("root"))
-    across = lookup(outsiders, partners, ["band"], "inner").where(once)
-    links = _verified(_possible_pairs(across, "partner", threshold), profiles, threshold)
+    at_first_band = ~F.arrays_overlap("earlier_bands", "partner.earlier_bands")
+    across = lookup(outsiders, partners, ["band"], "inner")
+    across = across.where(once & _is_possible("partner", threshold) & at_first_band)
+    links = _verified(_pairs(across, "partner"), profiles, threshold)
     return connected_components(store(links), store, roots)
 
 
-def _possible_pairs(rows: DataFrame, partner: str, threshold: float) -> DataFrame:
-    """Distinct ``node, other`` pairs, without those whose shared weights rule a match out."""
-    overlap = F.least("shared_weight", f"{partner}.shared_weight")
-    possible = _reaches(overlap, F.col("weight") + F.col(f"{partner}.weight"), threshold)
+def _is_possible(partner: str, threshold: float) -> Column:
+    """False if upper bounds on a text's overlap with its ``partner`` rule a match out.
+
+    Each parity bit in which they differ proves a shared shingle that only one of them has.
+    """
+    other = F.col(partner)
+    unmatched = sum(
+        F.bit_count(F.col("parity")[word].bitwiseXOR(other["parity"][word]))
+        for word in range(_PARITY_WORDS)
+    )
+    shared = (F.col("shared_weight"), other["shared_weight"])
+    overlap = F.least(*shared, (sum(shared) - unmatched * F.least("lightest", other.lightest)) / 2)
+    return _reaches(overlap, F.col("weight") + other["weight"], threshold)
+
+
+def _pairs(rows: DataFrame, partner: str) -> DataFrame:
     ends = ("node", f"{partner}.node")
-    pairs = rows.where(possible).select(F.greatest(*ends), F.least(*ends)).toDF("node", "other")
-    return pairs.distinct()
+    return rows.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other")).distinct()
 
 
 def _verified(pairs: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
