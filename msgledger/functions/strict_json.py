@@ -1,6 +1,6 @@
 """Strict JSON parsing for unvalidated request bodies and job output."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from msgledger.functions.columns import ColumnOrName, let
@@ -17,16 +17,32 @@ def parse_document(text: ColumnOrName, data_type: str) -> Column:
 
     On its own, ``from_json`` ignores text after the first value, takes a lone object for an
     array and keeps the readable parts of a mistyped value. Parsing the text inside a frame
-    exposes all three.
+    exposes all three. The frame is an object of exactly two keys, one on either side of the text.
+    Both hold the text's own hash, so the text cannot close the frame or forge another.
     """
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    frame_type = f"values array<{data_type}>, closed boolean, corrupt string"
 
-    def sole_value(frame: Column) -> Column:
-        intact = frame["corrupt"].isNull() & frame["closed"] & (F.size(frame["values"]) == 1)
-        return F.when(intact, frame["values"][0])
+    def sealed(seal: Column) -> Column:
+        first, last = F.concat(seal, F.lit("<")), F.concat(seal, F.lit(">"))
+        opening = F.concat(F.lit('{"frame":{"'), first, F.lit('":'))
+        framed = F.concat(opening, text, F.lit(',"'), last, F.lit('":null}}'))
 
-    return let(F.from_json(framed, frame_type, _OPTIONS), sole_value)
+        def sole_value(parsed: Column) -> Column:
+            frame = parsed["frame"]
+            intact = parsed["corrupt"].isNull() & (F.map_keys(frame) == F.array(first, last))
+            return F.when(intact, F.map_values(frame)[0])
+
+        schema = f"frame map<string, {data_type}>, corrupt string"
+        return let(F.from_json(framed, schema, _OPTIONS), sole_value)
+
+    return let(F.md5(text), sealed)
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of a repeated key win in variants, as it does elsewhere in a document.
+
+    Spark has only a session setting for this, and without it refuses the whole document.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def is_object_array(elements: Column) -> Column:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from msgledger.functions.columns import ColumnOrName, constant
@@ -31,6 +31,11 @@ def core_count(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+def row_in_partition() -> Column:
+    """Numbers each task's rows from 0."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work.
 
@@ -144,5 +149,5 @@ def _sorted_blocks(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     Block bounds come from a sample, so the result is stored to give every reader the same ones.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    row = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
-    return materialize(ordered.withColumns({"_block": F.spark_partition_id(), "_row": row}))
+    places = {"_block": F.spark_partition_id(), "_row": row_in_partition()}
+    return materialize(ordered.withColumns(places))

@@ -97,7 +97,7 @@ def listing_in_bulk(spark: SparkSession) -> Iterator[None]:
 def in_parallel(spark: SparkSession, *steps: Callable) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         futures = [pool.submit(inherit(step)) for step in steps]
         return [future.result() for future in futures]
 

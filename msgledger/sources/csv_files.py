@@ -4,14 +4,17 @@ Quotes inside a field are doubled, a backslash is an ordinary character, fields
 and white space is kept. An empty string reads back as null unless the reader asks to keep it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, LongType, StringType, StructField, StructType
 
 from msgledger.functions.money import AMOUNT_TYPE
 from msgledger.functions.times import UTC
-from msgledger.session import listing_in_bulk
-from msgledger.sources.locations import Location
+from msgledger.operators.partitioning import row_in_partition
+from msgledger.session import in_parallel, listing_in_bulk
 from msgledger.sources.versions import VersionedFolder
 
 EXPORT_HEADER = ("timestamp", "sender", "content")
@@ -34,6 +37,8 @@ KEEP_EMPTY_TEXT = {"nullValue": "\0null"}
 # One task reads a multiline file whole, so written files are kept to a size that suits a task.
 RECORDS_PER_FILE = 1_000_000
 
+_FILE = "xxhash64(_metadata.file_path)"
+
 _QUOTED_FIELD = r'(?<![^,\n])"(?:[^"]++|"")*+"'
 # Group 1 is a record. It follows a line break, so the header is none, and is not blank.
 _RECORD = rf'\n((?:{_QUOTED_FIELD}|[^"\r\n]++|"|\r(?!\n))++)'
@@ -62,10 +67,9 @@ def read_csv(
     spark: SparkSession, path: str, schema: StructType | str | None, **options
 ) -> DataFrame:
     """Read a CSV file, a folder of them, or the current version of a published folder."""
-    published = VersionedFolder(spark, path).current
     reader = spark.read.options(**_DIALECT, multiLine=True, **options)
     with listing_in_bulk(spark):
-        return reader.csv(published.folder.path if published else path, schema)
+        return reader.csv(_current_files(spark, path), schema)
 
 
 def read_csv_inferred(
@@ -83,25 +87,33 @@ def read_csv_inferred(
     return read_csv(spark, path, schema)
 
 
-def read_message_files(
-    spark: SparkSession, path: str, sep: str = ",", line_ending: str | None = None
-) -> DataFrame:
+def read_message_files(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Exported messages as ``file_id, time_text, sender, content``.
 
     All files must have the same header, with ``timestamp``, ``sender`` and ``content`` in it.
-    Missing fields are null and extra ones are dropped. ``file_id`` comes from a ``file_id=<id>``
-    subfolder and is null without one.
+    Missing fields are null and extra ones are dropped. ``file_id`` comes from a column of that
+    name or a ``file_id=<id>`` subfolder, and is null without either.
 
-    Each file's record ending is detected; when that finds CRLF, Spark also reads a CRLF inside
-    quotes as LF. Giving ``line_ending`` prevents that.
+    Left to detect how records end, Spark would turn a quoted CRLF into LF. Files are therefore
+    grouped by how their header ends, and each group is read with that ending.
     """
-    options = {"sep": sep} | ({"lineSep": line_ending} if line_ending else {})
-    first_file = Location(spark, path).first_data_file()
-    header = read_csv(spark, first_file.path, None, **options).columns if first_file else None
-    schema = StructType([StructField(name, StringType()) for name in header or EXPORT_HEADER])
-    records = read_csv(spark, path, schema, enforceSchema=False, **options)
+    files = _headers(spark, path)
+    groups = files.groupBy("ending").agg(F.count("*").alias("n"), F.min("header").alias("header"))
+    found = sorted(groups.collect(), key=lambda group: -group.n)
+    header = next(csv.reader([found[0].header], delimiter=sep)) if found else EXPORT_HEADER
+    schema = StructType([StructField(name, StringType()) for name in header])
+
+    # The largest group is "all other files", so a folder with one ending needs no list of files.
+    usual, *unusual = [group.ending for group in found] or ["\n"]
+    chosen = {ending: _is_among(files.where(F.col("ending") == ending)) for ending in unusual}
+    chosen[usual] = f"NOT ({' OR '.join(chosen.values()) or 'false'})"
+    parts = (
+        read_csv(spark, path, schema, enforceSchema=False, sep=sep, lineSep=ending).where(condition)
+        for ending, condition in chosen.items()
+    )
+    records = reduce(DataFrame.union, parts)
     file_id = F.col("file_id") if "file_id" in records.columns else F.lit(None)
-    return records.select(file_id.cast("long"), *EXPORT_HEADER).toDF("file_id", *RECORD_COLUMNS)
+    return records.select(file_id.try_cast("long"), *EXPORT_HEADER).toDF("file_id", *RECORD_COLUMNS)
 
 
 def read_representatives(spark: SparkSession, path: str) -> DataFrame:
@@ -112,9 +124,17 @@ def read_representatives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv_in_order(spark: SparkSession, path: str, schema: str, order: str) -> DataFrame:
-    """A hand-kept CSV file, with a column named ``order`` that rises from line to line."""
+    """A hand-kept CSV file, with a column named ``order`` that rises from line to line.
+
+    The columns of ``schema`` are found by their names in the header, and all must be there.
+    """
+    lines = read_csv(spark, path, None, enforceSchema=False, **KEEP_EMPTY_TEXT)
+    fields = StructType.fromDDL(schema)
+    if missing := set(fields.names) - set(map(str.lower, lines.columns)):
+        raise ValueError(f"the header of {path} lacks {', '.join(sorted(missing))}")
+    columns = (F.col(field.name).try_cast(field.dataType).alias(field.name) for field in fields)
     position = F.struct("_metadata.file_path", F.monotonically_increasing_id())
-    return read_csv(spark, path, schema, **KEEP_EMPTY_TEXT).withColumn(order, position)
+    return lines.select(*columns, position.alias(order))
 
 
 def parse_message_files(archive: DataFrame) -> DataFrame:
@@ -127,9 +147,46 @@ def parse_message_files(archive: DataFrame) -> DataFrame:
 
 
 def restore_message_files(archive: DataFrame, path: str) -> None:
-    """Write each archived ``file_id, body`` to a file of its own under ``path/file_id=<id>``.
+    """Write archived ``file_id, body`` rows to a new folder, as a CSV file per task and ending.
 
-    Records are ended with LF, so that line breaks inside quotes are read back as they are.
+    Each record gets its ``file_id`` as a first field, and otherwise keeps its bytes and its ending.
     """
-    body = F.regexp_replace("body", rf"({_QUOTED_FIELD})|\r(?=\n)", "$1")
-    archive.select("file_id", body).write.partitionBy("file_id").text(path)
+    tagged = F.regexp_replace("body", F.lit(_RECORD), F.format_string("\n%d,$1", "file_id"))
+    headless = F.regexp_replace(tagged, r"\A[^\n]*\n?", "")
+    text = F.when(F.col("row") == 0, F.concat(F.lit("file_id,"), tagged)).otherwise(headless)
+    has_crlf = F.substring_index("body", "\n", 1).endswith("\r")
+
+    def write(name: str, ending: str, chosen: Column) -> None:
+        bodies = archive.where(chosen).withColumn("row", row_in_partition()).select(text)
+        bodies.write.option("maxRecordsPerFile", 0).text(f"{path}/ending={name}", lineSep=ending)
+
+    in_parallel(
+        archive.sparkSession,
+        lambda: write("lf", "\n", ~has_crlf),
+        lambda: write("crlf", "\r\n", has_crlf),
+    )
+
+
+def _current_files(spark: SparkSession, path: str) -> str:
+    published = VersionedFolder(spark, path).current
+    return published.folder.path if published else path
+
+
+def _headers(spark: SparkSession, path: str) -> DataFrame:
+    """``file, header, ending`` for each file that has a header; ``file`` is a hash of its path."""
+    with listing_in_bulk(spark):
+        lines = spark.read.text(_current_files(spark, path), lineSep="\n")
+    # Only a file's first split is read, and in one task, so ``first`` sees its lines in order.
+    names_a_column = F.col("value").rlike(f"(?i){EXPORT_HEADER[0]}")
+    headers = lines.where((F.col("_metadata.file_block_start") == 0) & names_a_column)
+    line = F.concat(F.first("value"), F.lit("\n"))
+    return headers.groupBy(F.expr(_FILE).alias("file")).agg(
+        F.regexp_extract(line, r"[^\r\n]*", 0).alias("header"),
+        F.regexp_extract(line, r"\r\n|\r|\n", 0).alias("ending"),
+    )
+
+
+def _is_among(files: DataFrame) -> str:
+    """A condition by which Spark skips all other files without opening them."""
+    hashes = files.agg(F.listagg(F.col("file").cast("string"), ",")).first()[0]
+    return f"{_FILE} IN ({hashes})"

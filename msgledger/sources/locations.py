@@ -31,25 +31,23 @@ class Location:
         if self.exists():
             raise FileExistsError(f"{self.path} already exists")
 
-    def names(self) -> list[str]:
-        """Sorted names inside this folder; none if the folder is missing."""
+    def names(self, prefix: str) -> list[str]:
+        """The sorted names inside this folder that start with ``prefix``; none if it is missing."""
         file_system, path = self._resolve()
-        if not file_system.exists(path):
+        if not file_system.isDirectory(path):
             return []
         # Fetched as one text, "{path,path}", as asking for each name is slow for large folders.
         apache = self.spark._jvm.org.apache
-        children = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+        statuses = file_system.listStatus(path, apache.hadoop.fs.GlobFilter(f"{prefix}*"))
+        children = apache.hadoop.fs.FileUtil.stat2Paths(statuses)
         listing = apache.commons.lang3.ArrayUtils.toString(children)
         parent = f"{file_system.makeQualified(path).toString()}/"
         return sorted(name[:-1] for name in listing.split(parent)[1:])
 
-    def first_data_file(self) -> "Location | None":
-        """The first non-empty file at or below this path, among those that Spark would read."""
+    def size(self) -> int:
+        """The bytes in all files at or below this path."""
         file_system, path = self._resolve()
-        if file_system.isFile(path):
-            return self if file_system.getFileStatus(path).getLen() else None
-        visible = (self / name for name in self.names() if not name.startswith(("_", ".")))
-        return next(filter(None, (child.first_data_file() for child in visible)), None)
+        return file_system.getContentSummary(path).getLength()
 
     def read_text(self) -> str:
         file_system, path = self._resolve()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from msgledger.functions.money import AMOUNT_TYPE, to_cents
 from msgledger.functions.strict_json import (
+    allow_repeated_keys,
     integer_value,
     is_object_array,
     number_value,
@@ -21,6 +22,7 @@ def parse_jobs(jobs: DataFrame) -> DataFrame:
     A job is STARTED while it has no exit code. It is COMPLETED if that is 0 and its payload is a
     JSON array of objects that all have a usable time, and FAILED otherwise.
     """
+    allow_repeated_keys(jobs.sparkSession)
     running = F.col("exit_code").isNull()
     reason = (
         F.when(running, None)

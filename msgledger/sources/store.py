@@ -4,7 +4,7 @@ Each commit writes only its new rows, into a new version, and notes which folder
 table from then on.
 """
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from msgledger.operators import partitioning
 from msgledger.session import in_parallel, listing_in_bulk, small_table
 from msgledger.sources.versions import Version, VersionedFolder
 
@@ -20,24 +21,28 @@ from msgledger.sources.versions import Version, VersionedFolder
 Partitions = Collection[str | None] | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A Parquet file without rows is smaller than this.
+_SURELY_FILLED_BYTES = 4096
 
 
 @dataclass(frozen=True)
 class Table:
     """A stored table.
 
-    ``merge`` turns rows into one per key, and may use their commit's ``version``. It is applied to
-    each change as it is written, and on reading to partitions that several changes added to. A
-    partition is compacted once it is spread over ``max_folders`` folders. Its files are sorted by
-    ``order``, so that Parquet can skip pages for filters on those columns.
+    ``merge`` turns rows into one per ``key``, and may use their commit's ``version``. It is applied
+    to each change as it is written, and on reading to partitions that several changes added to. A
+    partition's first folder is its base, and the others are increments. Once it has
+    ``max_folders``, its small increments are merged with each other. Files are sorted by ``order``,
+    so that Parquet can skip pages for filters on those columns.
     """
 
     name: str
     schema: str
     partition: str | None = None
     order: tuple[str, ...] = ()
+    key: tuple[str, ...] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
-    max_folders: int | None = None
+    max_folders: int = 64
 
     @property
     def columns(self) -> list[str]:
@@ -90,39 +95,61 @@ class Store:
 
     def read(self, table: Table, partitions: Partitions = None) -> DataFrame:
         """The table, or only the given partition values of it."""
-        crowded = self._crowded(table, 2) if table.merge else ()
-        names = self.folders(table, partitions)
-        parts = []
-        if merged := [name for name in names if not _among(name, crowded)]:
-            parts.append(self._scan(table, merged))
-        if unmerged := [name for name in names if _among(name, crowded)]:
-            parts.append(table.merge(self._scan(table, unmerged)))
+        plain, bases, increments = [], [], []
+        for base, *added in _by_partition(self.folders(table, partitions)):
+            if table.merge and added:
+                bases.append(base)
+                increments += added
+            else:
+                plain += [base, *added]
+        parts = [self._scan(table, plain)] if plain else []
+        if bases:
+            parts += _merged(table, self._scan(table, bases), self._scan(table, increments))
         if not parts:
             return small_table(self.spark, [], table.schema)
         return reduce(DataFrame.union, (part.select(*table.columns) for part in parts))
 
     def commit(self, *changes: Change, **notes) -> None:
         """Apply changes to distinct tables, and record ``notes``, in one atomic step."""
+        self._publish({c: self.folders(c.table, c.replaced) for c in changes}, notes)
+        for table in (change.table for change in changes):
+            partitions = _by_partition(self.folders(table))
+            crowded = (names[1:] for names in partitions if len(names) >= table.max_folders)
+            self._rewrite(table, [name for names in crowded for name in self._small_tail(names)])
+
+    def compact(self, table: Table) -> None:
+        """Fold every partition's increments into its base."""
+        partitions = _by_partition(self.folders(table))
+        self._rewrite(table, [name for names in partitions if len(names) > 1 for name in names])
+
+    def _small_tail(self, increments: list[str]) -> list[str]:
+        """The newest increments, back to one that is larger than all of those together.
+
+        A row thus moves only into a folder about twice the size of its own, a few times in all.
+        """
+        tail, tail_bytes = [], 0
+        for name in reversed(increments):
+            size = (self._versions.root / name).size()
+            if len(tail) > 1 and size > tail_bytes:
+                break
+            tail.append(name)
+            tail_bytes += size
+        return tail
+
+    def _rewrite(self, table: Table, folders: list[str]) -> None:
+        if folders:
+            self._publish({table.append(self._scan(table, folders)): folders}, {}, rewrites=True)
+
+    def _publish(self, superseded: dict[Change, list[str]], notes: dict, rewrites=False) -> None:
+        """Write each change, and list its folders in place of those that it supersedes."""
         tables = dict(self.notes.get("tables", {}))
         with self._versions.publish() as version:
-            writes = (partial(_write, change, version) for change in changes)
-            for change, written in zip(changes, in_parallel(self.spark, *writes)):
-                earlier = self.folders(change.table)
-                kept = [name for name in earlier if not _among(name, change.replaced)]
+            writes = (partial(_write, change, version, rewrites) for change in superseded)
+            for change, written in zip(superseded, in_parallel(self.spark, *writes)):
+                gone = set(superseded[change])
+                kept = [name for name in self.folders(change.table) if name not in gone]
                 tables[change.table.name] = kept + written
             version.notes.update(self.notes, **notes, tables=tables)
-        for change in changes:
-            if change.table.max_folders:
-                self.compact(change.table, change.table.max_folders)
-
-    def compact(self, table: Table, min_folders: int = 2) -> None:
-        """Rewrite, merged, each partition that is spread over at least ``min_folders`` folders."""
-        if crowded := self._crowded(table, min_folders):
-            self.commit(table.replace(self.read(table, crowded), crowded))
-
-    def _crowded(self, table: Table, min_folders: int) -> set[str | None]:
-        counts = Counter(map(_partition_value, self.folders(table)))
-        return {value for value, count in counts.items() if count >= min_folders}
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         root = self._versions.root
@@ -132,22 +159,46 @@ class Store:
             return reader.option("basePath", root.path).parquet(*paths)
 
 
-def _write(change: Change, version: Version) -> list[str]:
+def _merged(table: Table, bases: DataFrame, increments: DataFrame) -> list[DataFrame]:
+    """Merge increments into bases. If they are few, only the keys that they touch are shuffled."""
+    few = min(partitioning.MAX_BROADCAST_BYTES, partitioning.estimated_bytes(bases) // 8)
+    if not table.key or partitioning.estimated_bytes(increments) > few:
+        return [table.merge(bases.unionByName(increments))]
+    keys = F.broadcast(increments.select(*table.key))
+    touched, untouched = (
+        partitioning.lookup(bases, keys, table.key, how) for how in ("left_semi", "left_anti")
+    )
+    return [untouched, table.merge(touched.unionByName(increments))]
+
+
+def _write(change: Change, version: Version, rewrites: bool) -> list[str]:
+    """Write a change and return its folders; none if it has no rows."""
     table = change.table
     relative = f"version={version.number}/table={table.name}"
     folder = version.folder / f"table={table.name}"
-    rows = change.rows.select(*table.columns)
+    origin = F.col("version") if rewrites else F.lit(version.number).alias("version")
+    rows = change.rows.select(*table.columns, origin)
     if table.merge:
-        rows = table.merge(rows.withColumn("version", F.lit(version.number)))
+        rows = table.merge(rows)
     rows = rows.to(StructType.fromDDL(table.schema))
     if table.partition is None:
         rows.write.parquet(folder.path)
-        return [relative]
+        reader = rows.sparkSession.read.schema(table.schema)
+        is_empty = folder.size() < _SURELY_FILLED_BYTES and reader.parquet(folder.path).isEmpty()
+        return [] if is_empty else [relative]
     # Rebalancing gives small partitions one file and splits large ones over many tasks.
     rows = rows.hint("rebalance", table.partition)
     rows = rows.sortWithinPartitions(table.partition, *table.order)
     rows.write.partitionBy(table.partition).parquet(folder.path)
-    return [f"{relative}/{name}" for name in folder.names() if name.startswith(table.partition)]
+    return [f"{relative}/{name}" for name in folder.names(table.partition)]
+
+
+def _by_partition(folders: list[str]) -> list[list[str]]:
+    """Each partition's folders, oldest first."""
+    groups = defaultdict(list)
+    for folder in folders:
+        groups[_partition_value(folder)].append(folder)
+    return list(groups.values())
 
 
 def _partition_value(folder: str) -> str | None:

@@ -2,7 +2,7 @@
 
 from msgledger import schemas
 from msgledger.operators.cursors import furthest_cursors
-from msgledger.operators.ledger import merge_entries
+from msgledger.operators.ledger import LEDGER_KEY, merge_entries
 from msgledger.sources.store import Table
 
 # An upsert appends its increments and readers add them up, so its cost follows the batch and not
@@ -13,8 +13,8 @@ LEDGER = Table(
     "month date",
     partition="month",
     order=("user_id", "ts"),
+    key=LEDGER_KEY,
     merge=merge_entries,
-    max_folders=64,
 )
 
 CURSORS = Table("cursors", schemas.SYNC_CURSORS, merge=furthest_cursors, max_folders=16)
@@ -23,10 +23,16 @@ CURSORS = Table("cursors", schemas.SYNC_CURSORS, merge=furthest_cursors, max_fol
 BOOKED_CURSORS = Table("booked_cursors", schemas.SYNC_CURSORS)
 
 # Receipts name every upload or scoring job that is dealt with, so that none is applied twice.
-UPLOAD_RECEIPTS = Table(
-    "upload_receipts", "upload_id bigint, status string, reason string", max_folders=256
+UPLOAD_RECEIPTS = Table("upload_receipts", "upload_id bigint, status string, reason string")
+JOB_RECEIPTS = Table("job_receipts", "job_id bigint, status string, reason string")
+
+# What senders are told about their uploads. The ledger holds those of its latest batch, in case the
+# write to their own store never happens.
+SENDER_RECEIPTS = Table(
+    "sender_receipts",
+    "upload_id bigint, user_id string, received_at timestamp, status string, reason string, "
+    "n_booked bigint, booked_amount decimal(38,2), n_unlabelled bigint, n_set_aside bigint",
 )
-JOB_RECEIPTS = Table("job_receipts", "job_id bigint, status string, reason string", max_folders=256)
 
 # Input that was set aside, with the reason.
 REJECTED_UPLOADS = Table(

@@ -5,6 +5,8 @@ from pyspark.sql.types import StructType
 
 from msgledger import schemas
 
+MAX_BATCH_BYTES = 16 << 30
+
 
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read ``path`` as the named input table. Spark alone would read a missing column as nulls."""
@@ -15,9 +17,16 @@ def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[table]).parquet(path)
 
 
-def stream_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Follow the Parquet files that land in or below ``path``."""
+def stream_parquet(
+    spark: SparkSession, path: str, table: str, max_batch_bytes: int | None = None
+) -> DataFrame:
+    """Follow the Parquet files that land in or below ``path``.
+
+    Files beyond ``max_batch_bytes`` wait for a later batch; a batch always takes at least one.
+    """
     reader = spark.readStream.schema(schemas.TABLES[table]).option("recursiveFileLookup", True)
+    if max_batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(path)
 
 

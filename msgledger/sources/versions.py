@@ -36,7 +36,7 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.root = Location(spark, path)
-        matches = (re.fullmatch(rf"{_PREFIX}(\d+)", name) for name in self.root.names())
+        matches = (re.fullmatch(rf"{_PREFIX}(\d+)", name) for name in self.root.names(_PREFIX))
         numbers = sorted((int(match[1]) for match in matches if match), reverse=True)
         self._last_number = numbers[0] if numbers else 0
         self.current = next(filter(None, map(self._published, numbers)), None)

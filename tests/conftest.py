@@ -57,14 +57,20 @@ def nothing_is_small(configure, monkeypatch):
     monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", -1)
 
 
+def generated_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {size}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return generated_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return generated_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,8 +1,12 @@
 """The CSV dialect. The texts are made up and awkward on purpose."""
 
+import csv
+import io
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from msgledger.plans.scoring import export_transactions
 from msgledger.queries.formats import scan_csv_multiline
@@ -12,8 +16,10 @@ from msgledger.sources.csv_files import (
     read_csv,
     read_csv_inferred,
     read_message_files,
+    restore_message_files,
     write_csv,
 )
+from msgledger.sources.models import read_label_lines
 from tests.building import inbox, texts
 from tests.comparing import assert_matches_sql, rows_of
 
@@ -49,10 +55,50 @@ def test_columns_are_found_by_name_and_differing_headers_are_refused(spark, tmp_
         read_message_files(spark, str(tmp_path)).collect()
 
 
-def test_a_stated_line_ending_keeps_crlf_inside_quotes(spark, tmp_path):
+def test_another_separator_keeps_crlf_inside_quotes(spark, tmp_path):
     (tmp_path / "export.csv").write_bytes(b'timestamp;sender;content\r\nt;s;"a\r\nb"\r\n')
-    records = read_message_files(spark, str(tmp_path), sep=";", line_ending="\r\n")
-    assert rows_of(records, "content") == [("a\r\nb",)]
+    assert rows_of(read_message_files(spark, str(tmp_path), sep=";"), "content") == [("a\r\nb",)]
+
+
+@settings(max_examples=8, deadline=None, database=None, derandomize=True)
+@given(records=st.lists(st.tuples(awkward_text, awkward_text, awkward_text), min_size=100))
+def test_neither_ending_nor_quoting_changes_a_field(spark, tmp_path_factory, records):
+    def line(fields: tuple, quoting: int) -> str:
+        written = io.StringIO()
+        csv.writer(written, quoting=quoting).writerow(fields)
+        return written.getvalue().removesuffix("\r\n")
+
+    folder = tmp_path_factory.mktemp("mixed")
+    for ending in ("\n", "\r\n"):
+        for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL):
+            lines = [line(row, quoting) for row in [("timestamp", "sender", "content"), *records]]
+            (folder / f"{len(ending)}{quoting}.csv").write_bytes(ending.join(lines).encode())
+    found = read_message_files(spark, str(folder)).drop("file_id").collect()
+    expected = [tuple(field or None for field in record) for record in records] * 4
+    assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
+
+
+def test_restoring_makes_a_file_per_task_and_keeps_the_records_bytes(spark, tmp_path):
+    body = F.lit('timestamp,sender,content\r\nt,"s","a\r\nb"\r\n').alias("body")
+    archive = spark.range(500, numPartitions=2).select(F.col("id").alias("file_id"), body)
+    restore_message_files(archive, str(tmp_path / "files"))
+    files = list((tmp_path / "files").glob("ending=crlf/part-*"))
+    assert len(files) == 2
+    assert sum(file.read_bytes().count(b',t,"s","a\r\nb"\r\n') for file in files) == 500
+    found = rows_of(read_message_files(spark, str(tmp_path / "files")))
+    assert found == [(n, "t", "s", "a\r\nb") for n in range(500)]
+
+
+@pytest.mark.parametrize("text", ["label,cluster\nfood,3", "cluster,sender,label\r\n3,B,food\r\n"])
+def test_label_columns_are_found_by_name(spark, tmp_path, text):
+    (tmp_path / "labels.csv").write_bytes(text.encode())
+    assert rows_of(read_label_lines(spark, str(tmp_path)), "cluster", "label") == [(3, "food")]
+
+
+def test_a_label_file_without_its_columns_is_refused(spark, tmp_path):
+    (tmp_path / "labels.csv").write_text("cluster,name\n3,food\n")
+    with pytest.raises(ValueError, match="lacks label"):
+        read_label_lines(spark, str(tmp_path))
 
 
 @pytest.mark.parametrize("columns", ["file_id", "content", "content, time_text", "count(*) AS n"])

@@ -9,7 +9,7 @@ from msgledger.session import small_table
 from msgledger.sources.store import Store, Table
 from msgledger.sources.versions import ConcurrentUpdateError, VersionedFolder
 from msgledger.streaming.totals import newest_per
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 
 NOTES = Table("notes", "part string, n bigint")
 SUMS = Table(
@@ -85,15 +85,41 @@ def test_of_two_overlapping_writers_the_later_to_finish_is_refused(spark, tmp_pa
     assert VersionedFolder(spark, str(tmp_path)).current.notes == {"by": "quick"}
 
 
-def test_only_crowded_partitions_are_compacted(open_store, rows):
-    store, table = open_store(), replace(SUMS, max_folders=3)
-    store.commit(table.append(rows(("busy", 1), ("quiet", 1))))
-    quiet = store.folders(table, ["quiet"])
-    for _ in range(2):
-        store.commit(table.append(rows(("busy", 1))))
-    assert len(store.folders(table, ["busy"])) == 1
-    assert store.folders(table, ["quiet"]) == quiet
-    assert rows_of(store.read(table)) == [("busy", 3), ("quiet", 1)]
+def test_many_small_commits_leave_the_base_alone_and_the_marker_short(open_store, rows):
+    store, sums, notes = open_store(), replace(SUMS, max_folders=4), replace(NOTES, max_folders=4)
+    store.commit(sums.append(rows(("busy", 1), ("quiet", 1))), notes.append(rows(("a", 0))))
+    bases = {*store.folders(sums), *store.folders(notes)}
+    for n in range(1, 9):
+        store.commit(sums.append(rows(("busy", 1))), notes.append(rows(("a", n))))
+        assert bases < {*store.folders(sums), *store.folders(notes)}
+        assert max(len(store.folders(sums, ["busy"])), len(store.folders(notes))) < 4
+    assert rows_of(store.read(sums)) == [("busy", 9), ("quiet", 1)]
+    assert rows_of(store.read(notes)) == [("a", n) for n in range(9)]
+
+
+def test_compaction_rewrites_only_partitions_with_increments(open_store, rows):
+    store = open_store()
+    store.commit(SUMS.append(rows(("busy", 1), ("quiet", 1))))
+    quiet = store.folders(SUMS, ["quiet"])
+    store.commit(SUMS.append(rows(("busy", 2))))
+    store.compact(SUMS)
+    assert len(store.folders(SUMS, ["busy"])) == 1 and store.folders(SUMS, ["quiet"]) == quiet
+    assert rows_of(store.read(SUMS)) == [("busy", 3), ("quiet", 1)]
+
+
+def test_an_empty_append_lists_no_folder(open_store, rows):
+    open_store().commit(NOTES.append(rows()), SUMS.append(rows()))
+    assert open_store().folders(NOTES) == open_store().folders(SUMS) == []
+
+
+def test_a_small_increment_regroups_only_its_own_keys(spark, open_store, rows):
+    store, table = open_store(), replace(SUMS, partition=None, key=("part",))
+    base = spark.range(20_000).selectExpr("nullif(string(id), '0') AS part", "1L AS n")
+    store.commit(table.append(base))
+    store.commit(table.append(rows(("7", 5), (None, 2), ("new", 9))))
+    merged = store.read(table)
+    assert "LeftSemi" in plan_of(merged) and merged.count() == 20_001
+    assert rows_of(merged.where("n > 1")) == [(None, 3), ("7", 6), ("new", 9)]
 
 
 def test_the_newest_row_of_a_key_wins_before_and_after_compaction(open_store, rows):
@@ -102,4 +128,6 @@ def test_the_newest_row_of_a_key_wins_before_and_after_compaction(open_store, ro
     for n in (50, 60, 40, 30):
         store.commit(table.append(rows((None, n))))
         assert rows_of(store.read(table)) == [(None, n), ("kept", 1)]
+    store.compact(table)
     assert len(store.folders(table)) == 1
+    assert rows_of(store.read(table)) == [(None, 30), ("kept", 1)]
