@@ -21,7 +21,8 @@ from msgledger.queries.catalog import all_queries
 from msgledger.session import build_session
 from msgledger.sources.csv_files import read_csv_in_order
 from msgledger.sources.models import load_labelled_model, load_model, read_label_lines
-from msgledger.sources.tables import read_parquet
+from msgledger.sources.tables import MAX_BATCH_BYTES, read_parquet
+from msgledger.streaming.intake import stream_ledger, stream_uploads_to_ledger
 from msgledger.streaming.sync import stream_sync_to_ledger
 
 logger = logging.getLogger("msgledger")
@@ -34,6 +35,7 @@ FEATURE_SETS = {
 OPTIONS = {
     "answers": {"help": "CSV file of cluster,answer in the order typed"},
     "as_of": {"help": "last day of the period, as YYYY-MM-DD", "type": date.fromisoformat},
+    "batch_bytes": {"help": "most input bytes in one batch; the rest waits", "type": int},
     "clusters": {"help": "number of clusters", "type": int},
     "cursors": {"help": "folder of the stored cursors"},
     "data": {"help": "folder of <table>.parquet input tables"},
@@ -49,13 +51,14 @@ OPTIONS = {
     "output": {"help": "new folder for the results"},
     "part_size": {"help": "most messages in one envelope", "type": int},
     "progress": {"help": "folder in which the stream keeps its progress"},
+    "receipts": {"help": "folder in which to store what became of each upload"},
     "representatives": {"help": "CSV folder of cluster representatives"},
     "seed": {"help": "seed of the fit", "type": int},
     "table": {"help": "Parquet table to import"},
     "timeframe": {"help": "week, month or year"},
     "transactions_only": {"help": "skip messages without a keyword", "action": "store_true"},
     "uploads": {"help": "Parquet log of uploads"},
-    "users": {"help": "user ids; by default everyone with entries in the period", "nargs": "+"},
+    "users": {"help": "user ids; by default everyone with an entry or a cursor", "nargs": "+"},
     "year": {"help": "calendar year, in UTC", "type": int},
     "zone": {"help": "time zone, such as +05:30 or Asia/Kolkata"},
 }
@@ -90,9 +93,9 @@ def import_ledger(spark, table, ledger):
     ledger_jobs.import_ledger(read_parquet(spark, table, "ledger_entries"), ledger)
 
 
-def import_cursors(spark, table, cursors):
-    """Add a table of cursors to the stored ones."""
-    sync_jobs.import_cursors(read_parquet(spark, table, "sync_cursors"), cursors)
+def import_cursors(spark, table, cursors, ledger=None):
+    """Add a table of cursors to the stored ones, and bind them to their ledger."""
+    sync_jobs.import_cursors(read_parquet(spark, table, "sync_cursors"), cursors, ledger)
 
 
 def sync(spark, messages, model, labels, ledger, cursors):
@@ -112,10 +115,10 @@ def pack(spark, messages, cursors, output, part_size=None):
     sync_jobs.pack_uploads(inbox, cursors, output, part_size)
 
 
-def book_uploads(spark, uploads, model, labels, ledger):
+def book_uploads(spark, uploads, model, labels, ledger, receipts=None):
     """Categorize uploaded envelopes and add their messages to the ledger."""
     labelled = load_labelled_model(spark, model, labels)
-    intake.book_uploads(read_parquet(spark, uploads, "sync_uploads"), labelled, ledger)
+    intake.book_uploads(read_parquet(spark, uploads, "sync_uploads"), labelled, ledger, receipts)
 
 
 def book_jobs(spark, jobs, ledger):
@@ -123,18 +126,43 @@ def book_jobs(spark, jobs, ledger):
     intake.book_jobs(read_parquet(spark, jobs, "scoring_jobs"), ledger)
 
 
+def stream_uploads(
+    spark,
+    uploads,
+    model,
+    labels,
+    ledger,
+    progress,
+    receipts=None,
+    interval=None,
+    batch_bytes=MAX_BATCH_BYTES,
+):
+    """Book uploaded envelopes as their files land in a folder."""
+    labelled = load_labelled_model(spark, model, labels)
+    stream_uploads_to_ledger(
+        spark, uploads, labelled, ledger, progress, interval, batch_bytes, receipts
+    ).awaitTermination()
+
+
+def stream_jobs(spark, jobs, ledger, progress, interval=None, batch_bytes=MAX_BATCH_BYTES):
+    """Book the output of scoring jobs as their files land in a folder."""
+    stream_ledger(spark, jobs, ledger, progress, interval, batch_bytes).awaitTermination()
+
+
 def rebuild(spark, messages, model, labels, ledger, cursors, year):
     """Book one year's synced messages afresh."""
     inbox = read_parquet(spark, messages, "inbox_messages")
     labelled = load_labelled_model(spark, model, labels)
-    ledger_jobs.rebuild_year(inbox, sync_jobs.read_cursors(spark, cursors), labelled, ledger, year)
+    reached = sync_jobs.read_cursors(spark, cursors, ledger)
+    ledger_jobs.rebuild_year(inbox, reached, labelled, ledger, year)
 
 
 def repair(spark, messages, model, labels, ledger, cursors):
     """Book the synced messages that the ledger lacks."""
     inbox = read_parquet(spark, messages, "inbox_messages")
     labelled = load_labelled_model(spark, model, labels)
-    ledger_jobs.book_missing(inbox, sync_jobs.read_cursors(spark, cursors), labelled, ledger)
+    reached = sync_jobs.read_cursors(spark, cursors, ledger)
+    ledger_jobs.book_missing(inbox, reached, labelled, ledger)
 
 
 def compact(spark, ledger):
@@ -142,9 +170,9 @@ def compact(spark, ledger):
     ledger_jobs.compact_ledger(spark, ledger)
 
 
-def summary(spark, ledger, timeframe, as_of, zone=UTC, users=None, output=None):
+def summary(spark, ledger, timeframe, as_of, zone=UTC, users=None, cursors=None, output=None):
     """Report amounts by category for a trailing period, as one JSON reply per user."""
-    summaries = reporting.report_summary(spark, ledger, timeframe, as_of, zone, users)
+    summaries = reporting.report_summary(spark, ledger, timeframe, as_of, zone, users, cursors)
     _deliver(summaries.select("user_id", summary_json(F.now()).alias("reply")), output)
 
 
@@ -165,6 +193,8 @@ COMMANDS = (
     pack,
     book_uploads,
     book_jobs,
+    stream_uploads,
+    stream_jobs,
     rebuild,
     repair,
     compact,

@@ -3,15 +3,49 @@
 A *read* is the messages that one look at an inbox found: those equal in user and ``seen_at``.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from msgledger.functions.times import HOUR_MS
 from msgledger.operators.partitioning import lookup, salted_lookup
+from msgledger.session import materialize
 
 READ_KEY = ("user_id", "seen_at")
 
 
+@dataclass(frozen=True, eq=False)
+class SyncBatch:
+    """The messages that a sync takes, and the cursors that are new or further on afterwards."""
+
+    messages: DataFrame
+    moved: DataFrame
+
+
+def sync_at_once(messages: DataFrame, cursors: DataFrame) -> SyncBatch:
+    """Take every message past its user's stored cursor."""
+    return SyncBatch(read_new_messages(messages, cursors), moved_cursors(messages, cursors))
+
+
+def sync_read_by_read(messages: DataFrame, cursors: DataFrame) -> SyncBatch:
+    """Take the messages that pass when the cursor moves after every read.
+
+    The result does not depend on how successive reads are grouped into batches. A message at or
+    before its stored cursor can neither pass nor move it, and is dropped first. The rest are
+    scanned twice: for their reads' times, and for the messages themselves.
+    """
+    unsynced = (
+        salted_lookup(messages, cursors.select("user_id", "cursor_ms"), "user_id", "ts_ms")
+        .where("cursor_ms IS NULL OR ts_ms > cursor_ms")
+        .fillna(0, "cursor_ms")
+    )
+    reads = materialize(_read_pieces(unsynced))
+    accepted = _with_piece_cursor(unsynced, reads).where("ts_ms > cursor_ms").drop("cursor_ms")
+    reached = reads.withColumn("cursor_ms", F.greatest("cursor_ms", "newest"))
+    return SyncBatch(accepted, furthest_cursors(reached))
+
+
 def with_cursor(rows: DataFrame, cursors: DataFrame, salt: str | None = "ts_ms") -> DataFrame:
     """Add the user's stored ``cursor_ms``. Rows that are already few per user need no salt."""
     joined = salted_lookup(rows, cursors.select("user_id", "cursor_ms"), "user_id", salt)
@@ -58,53 +92,49 @@ def cursor_moves(messages: DataFrame, cursors: DataFrame) -> DataFrame:
     )
 
 
-def cursor_before_reads(
-    messages: DataFrame, cursors: DataFrame | None, *split_by: str
-) -> DataFrame:
-    """``user_id, seen_at, cursor_ms``: the cursor as each read found it, had every read synced.
+def cursor_before_reads(reads: DataFrame) -> DataFrame:
+    """Turn the stored ``cursor_ms`` of reads into the one each found, had every read synced.
 
-    The running maximum is taken within each hour and then across hours, over one row per read
-    (and value of ``split_by``). Both windows are bounded by the clock, however many messages a
-    user has. Without ``cursors``, everyone starts from 0.
+    ``reads`` has one or more rows per read, with the ``newest`` time in each. The running maximum
+    is taken within each hour and then across hours. Both windows are bounded by the clock, however
+    many messages a user has.
     """
 
     def earlier(*keys: str, order: Column) -> Column:
         window = Window.partitionBy(*keys).orderBy(order)
         return F.max("newest").over(window.rangeBetween(Window.unboundedPreceding, -1))
 
-    timed = messages.withColumn("hour", F.floor(F.unix_millis("seen_at") / HOUR_MS))
-    newest = F.max("ts_ms").alias("newest")
-    hours = timed.groupBy("user_id", "hour").agg(newest)
-    if cursors is None:
-        hours = hours.withColumn("cursor_ms", F.lit(0))
-    else:
-        hours = with_cursor(hours, cursors, salt=None)
+    timed = reads.withColumn("hour", F.floor(F.unix_millis("seen_at") / HOUR_MS))
+    hours = timed.groupBy("user_id", "hour", "cursor_ms").agg(F.max("newest").alias("newest"))
     # Each hour opens with a row that has no seen_at and carries the cursor into that hour.
     carried = F.greatest("cursor_ms", earlier("user_id", order=F.col("hour")))
     openings = hours.select("user_id", "hour", carried.alias("newest"))
-    reads = timed.groupBy(*READ_KEY, "hour", *split_by).agg(newest)
-    cursor = earlier("user_id", "hour", order=F.unix_micros("seen_at"))
     return (
-        reads.unionByName(openings, allowMissingColumns=True)
-        .select(*READ_KEY, *split_by, cursor.alias("cursor_ms"))
+        timed.unionByName(openings, allowMissingColumns=True)
+        .withColumn("cursor_ms", earlier("user_id", "hour", order=F.unix_micros("seen_at")))
         .where(F.col("seen_at").isNotNull())
+        .drop("hour", "newest")
     )
 
 
-def with_read_cursor(messages: DataFrame, cursors: DataFrame | None = None) -> DataFrame:
-    """Add ``cursor_ms`` as it stood before the message's read.
+def with_read_cursor(messages: DataFrame) -> DataFrame:
+    """Add ``cursor_ms`` as it stood before the message's read, with everyone starting from 0."""
+    started = messages.withColumn("cursor_ms", F.lit(0))
+    return _with_piece_cursor(started, _read_pieces(started))
+
 
-    A first read holds a user's whole history, so reads are joined in up to 1,024 pieces. Runs of
-    ids share a piece, which keeps an ordinary read in one.
+def _piece() -> Column:
+    """A first read holds a user's whole history, so reads are joined in up to 1,024 pieces.
+
+    Runs of ids share a piece, which keeps an ordinary read in one.
     """
-    pieces = messages.withColumn("_piece", F.hash(F.shiftright("msg_id", 12)).bitwiseAND(1023))
-    before = cursor_before_reads(pieces, cursors, "_piece")
-    return lookup(pieces, before, [*READ_KEY, "_piece"]).drop("_piece")
+    return F.hash(F.shiftright("msg_id", 12)).bitwiseAND(1023).alias("_piece")
 
 
-def accept_by_read(messages: DataFrame, cursors: DataFrame) -> DataFrame:
-    """The messages that pass when the cursor moves after every read.
+def _read_pieces(messages: DataFrame) -> DataFrame:
+    return messages.groupBy(*READ_KEY, "cursor_ms", _piece()).agg(F.max("ts_ms").alias("newest"))
 
-    The result does not depend on how successive reads are grouped into batches.
-    """
-    return with_read_cursor(messages, cursors).where("ts_ms > cursor_ms").drop("cursor_ms")
+
+def _with_piece_cursor(messages: DataFrame, pieces: DataFrame) -> DataFrame:
+    numbered = messages.drop("cursor_ms").select("*", _piece())
+    return lookup(numbered, cursor_before_reads(pieces), [*READ_KEY, "_piece"]).drop("_piece")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from msgledger.functions.money import TOTAL_TYPE, format_amount, total
 from msgledger.functions.periods import Period, first_day, period_bounds, period_name
-from msgledger.functions.times import UTC, day_of, month_number
+from msgledger.functions.times import UTC, day_of, month_number, start_of_day
 from msgledger.operators.ledger import category_totals, filter_period
 from msgledger.operators.partitioning import lookup
 
@@ -89,6 +89,7 @@ def answer_requests(requests: DataFrame, entries: DataFrame, zone: str = UTC) ->
 
     Requests shrink to distinct questions and entries to daily totals before they meet, on user
     and month. The calendar thus bounds both sides of every join key, even for the busiest user.
+    Only the entries of users who ask, between the first and last day asked about, are used.
     """
     asked = requests.withColumns(
         {"period": period_name("timeframe"), "last_day": day_of("requested_at", zone)}
@@ -102,7 +103,8 @@ def answer_requests(requests: DataFrame, entries: DataFrame, zone: str = UTC) ->
         .withColumn("first_day", first_day("period", "last_day"))
         .withColumn("month_no", F.explode(months))
     )
-    days = name_null_category(entries).withColumn("day", day_of("ts", zone))
+    wanted = filter_period(entries, _days_asked(asked.where(valid), zone), requests)
+    days = name_null_category(wanted).withColumn("day", day_of("ts", zone))
     daily = category_totals(days, "day").withColumn("month_no", month_number("day"))
     totals = (
         question_months.join(daily, ["user_id", "month_no"])
@@ -126,6 +128,14 @@ def answer_requests(requests: DataFrame, entries: DataFrame, zone: str = UTC) ->
     )
 
 
+def _days_asked(questions: DataFrame, zone: str) -> Period:
+    """The span of all questions, as literals that a scan can use."""
+    earliest = F.min(first_day("period", "last_day"))
+    days = questions.agg(F.unix_date(earliest), F.unix_date(F.max("last_day")) + 1)
+    bounds = (start_of_day(F.date_from_unix_date(F.lit(day or 0)), zone) for day in days.first())
+    return Period("asked", *bounds)
+
+
 def _fold_categories(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fold category totals into one row per key. The list has one element per category."""
     element = F.struct("category", F.col("total_amount").alias("amount"))

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from msgledger.functions.columns import settled
 from msgledger.functions.money import TOTAL_TYPE, extract_amount, total
 from msgledger.functions.periods import PERIODS, Period, first_day
+from msgledger.functions.text import TRANSACTION_KEYWORDS
 from msgledger.functions.times import day_of, month_number, month_of
 from msgledger.operators.ledger import category_totals, filter_period
-from msgledger.operators.partitioning import top_per_group
+from msgledger.operators.partitioning import lookup, top_per_group
+
+INCOMING_KEYWORDS = ("credited", "received")
 
 # How many days before its last day a period can begin.
 _REACH_IN_DAYS = {"week": (7,), "month": (28, 29, 30, 31), "year": (365, 366)}
@@ -101,6 +104,58 @@ def recurring_payments(transactions: DataFrame, min_months: int = 3) -> DataFram
     )
 
 
+def monthly_cash_flow(transactions: DataFrame) -> DataFrame:
+    """Each user's money in and out by month. A text's first keyword gives its direction."""
+    keyword = F.regexp_extract("content", "|".join(TRANSACTION_KEYWORDS), 0)
+    flows = transactions.withColumns(
+        {"incoming": keyword.isin(*INCOMING_KEYWORDS), "amount": extract_amount()}
+    )
+    incoming, amount = F.col("incoming"), F.col("amount")
+    so_far = Window.partitionBy("user_id").orderBy("month")
+    return (
+        flows.groupBy("user_id", month_of(F.timestamp_millis("ts_ms")).alias("month"))
+        .agg(
+            F.count_if(incoming).alias("n_in"),
+            F.count_if(~incoming).alias("n_out"),
+            total(F.when(incoming, amount)).alias("amount_in"),
+            total(F.when(~incoming, amount)).alias("amount_out"),
+            total(F.when(incoming, amount).otherwise(-amount)).alias("net_amount"),
+        )
+        .withColumn("running_net", F.sum("net_amount").over(so_far))
+    )
+
+
+def unusual_entries(
+    entries: DataFrame, history_days: int = 365, min_history: int = 5, factor: int = 3
+) -> DataFrame:
+    """Entries above ``factor`` times the mean of their user's category on the days before.
+
+    Only positive amounts count, and a mean needs ``min_history`` of them within ``history_days``.
+    """
+    spent = entries.dropna(subset=["user_id", "ts"]).where(F.col("amount") > 0)
+    spent = spent.withColumn("day_no", F.unix_date(day_of("ts")))
+    key = ["user_id", "category", "day_no"]
+    by_day = Window.partitionBy("user_id", "category").orderBy("day_no")
+
+    def history(value: str) -> Column:
+        earlier, too_old = (
+            F.sum(value).over(by_day.rangeBetween(Window.unboundedPreceding, -days_back))
+            for days_back in (1, history_days + 1)
+        )
+        return earlier - F.coalesce(too_old, F.lit(0))
+
+    # Whole cents keep products exact; Spark would round those of wide decimals.
+    cents = (F.col("amount") * 100).cast("decimal(20,0)")
+    daily = spent.groupBy(*key).agg(F.count("*").alias("n"), F.sum(cents).alias("cents"))
+    histories = daily.select(*key, history("n").alias("n_history"), history("cents").alias("cents"))
+    return (
+        lookup(spent, histories.where(F.col("n_history") >= min_history), key, "inner")
+        .where(cents * F.col("n_history") > F.col("cents") * factor)
+        .select(*entries.columns, "n_history", (F.col("cents") / 100).alias("history_amount"))
+        .withColumn("history_amount", F.col("history_amount").cast(TOTAL_TYPE))
+    )
+
+
 def daily_totals(categorized: DataFrame) -> DataFrame:
     """Totals over all users per category and UTC day of the message. Works on a stream too."""
     return categorized.groupBy(day_of("ts").alias("day"), "category").agg(

@@ -27,7 +27,7 @@ def set_up(
     """Train on exports, attach labels, sync every inbox and return each user's yearly summary.
 
     ``output_path`` must be new. It receives ``training``, ``releases``, ``ledger`` and
-    ``cursors``, from which later syncs carry on.
+    ``cursors``, from which later syncs carry on, and all summaries as Parquet in ``report``.
     """
     Location(spark, output_path).require_absent()
     model = train_from_files(spark, exports_path, f"{output_path}/training").model
@@ -36,7 +36,9 @@ def set_up(
     sync = Sync(spark, f"{output_path}/ledger", f"{output_path}/cursors")
     sync.run(messages, labelled)
     year = Period.trailing("year", as_of)
-    return _report(sync.ledger.read(LEDGER), year, users=sync.cursors.read(CURSORS))
+    report = _report(sync.ledger.read(LEDGER), year, users=sync.cursors.read(CURSORS))
+    report.write.parquet(f"{output_path}/report")
+    return spark.read.parquet(f"{output_path}/report")
 
 
 def _report(entries: DataFrame, period: Period, users: DataFrame) -> DataFrame:

@@ -4,16 +4,23 @@ Results, receipts and rejects go into one commit, and input with a receipt is sk
 a replayed micro-batch and a log that repeats a row therefore all add nothing.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from msgledger.operators.labels import LabelledModel, categorize
+from msgledger.functions.money import total
+from msgledger.operators.labels import LabelledModel, categorize, is_unlabelled
 from msgledger.operators.partitioning import spread
 from msgledger.plans.ledger import upsert
 from msgledger.session import cached
-from msgledger.sources.envelopes import parse_uploads, rejected_uploads, uploaded_messages
+from msgledger.sources.envelopes import (
+    parse_uploads,
+    rejected_uploads,
+    summarize_uploads,
+    uploaded_messages,
+)
 from msgledger.sources.scoring_output import job_records, parse_jobs, rejected_jobs
 from msgledger.sources.store import Change, Store, Table
 from msgledger.sources.stored_tables import (
@@ -21,6 +28,7 @@ from msgledger.sources.stored_tables import (
     REJECTED_JOBS,
     REJECTED_MESSAGES,
     REJECTED_UPLOADS,
+    SENDER_RECEIPTS,
     UPLOAD_RECEIPTS,
 )
 
@@ -38,12 +46,8 @@ SCORED_RECORDS = Table(
 
 def take_uploads(uploads: DataFrame, store: Store, handle: Handler) -> None:
     """Commit what ``handle`` makes of the messages in valid uploads that are new to ``store``."""
-    with cached(_parse_unseen(uploads, parse_uploads, store, UPLOAD_RECEIPTS)) as parsed:
-        store.commit(
-            *handle(uploaded_messages(parsed)),
-            UPLOAD_RECEIPTS.append(parsed),
-            REJECTED_UPLOADS.append(rejected_uploads(parsed)),
-        )
+    with cached(_new_uploads(uploads, store)) as parsed:
+        store.commit(*handle(uploaded_messages(parsed)), *_upload_records(parsed))
 
 
 def take_jobs(jobs: DataFrame, store: Store, handle: Handler) -> None:
@@ -52,7 +56,8 @@ def take_jobs(jobs: DataFrame, store: Store, handle: Handler) -> None:
     A running job gets no receipt, so it is taken once it has ended.
     """
     ended = jobs.where(F.col("exit_code").isNotNull())
-    with cached(_parse_unseen(ended, parse_jobs, store, JOB_RECEIPTS)) as parsed:
+    unseen = _parse_unseen(ended, parse_jobs, store, JOB_RECEIPTS)
+    with cached(_only_for_rejects(unseen, "payload")) as parsed:
         store.commit(
             *handle(job_records(parsed)),
             JOB_RECEIPTS.append(parsed),
@@ -74,17 +79,34 @@ def ingest_jobs(jobs: DataFrame, path: str) -> DataFrame:
     return store.read(SCORED_RECORDS)
 
 
-def book_uploads(uploads: DataFrame, labelled: LabelledModel, ledger_path: str) -> None:
-    """Categorize uploaded messages and add them to the ledger; set aside those without a time."""
-
-    def book(messages: DataFrame) -> list[Change]:
-        timed = F.col("ts").isNotNull()
-        return [
-            upsert(categorize(messages.where(timed), labelled)),
-            REJECTED_MESSAGES.append(messages.where(~timed).withColumn("reason", F.lit("no_time"))),
-        ]
+def book_uploads(
+    uploads: DataFrame, labelled: LabelledModel, ledger_path: str, receipts_path: str | None = None
+) -> None:
+    """Categorize uploaded messages and add them to the ledger; set aside those without a time.
 
-    take_uploads(uploads, Store(uploads.sparkSession, ledger_path), book)
+    At ``receipts_path`` it stores, after the ledger write, what became of each upload. Receipts
+    that a stop kept from being stored are made up for by the next run.
+    """
+    ledger = Store(uploads.sparkSession, ledger_path)
+    with cached(_new_uploads(uploads, ledger)) as parsed:
+        messages, timed = uploaded_messages(parsed), F.col("ts").isNotNull()
+        booked = categorize(messages.where(timed), labelled).drop("sender", "content")
+        set_aside = messages.where(~timed).withColumn("reason", F.lit("no_time"))
+        records = [REJECTED_MESSAGES.append(set_aside), *_upload_records(parsed)]
+        if receipts_path is None:
+            ledger.commit(upsert(booked), *records)
+            return
+        receipts = Store(ledger.spark, receipts_path)
+        _store_receipts(ledger, receipts)
+        with cached(booked):
+            ledger.commit(
+                upsert(booked),
+                *records,
+                SENDER_RECEIPTS.replace(_sender_receipts(parsed, booked)),
+                intake_id=uuid.uuid4().hex,
+                previous_intake_id=receipts.notes.get("intake_id"),
+            )
+        _store_receipts(ledger, receipts)
 
 
 def book_jobs(jobs: DataFrame, ledger_path: str) -> None:
@@ -92,6 +114,44 @@ def book_jobs(jobs: DataFrame, ledger_path: str) -> None:
     take_jobs(jobs, Store(jobs.sparkSession, ledger_path), lambda records: [upsert(records)])
 
 
+def _sender_receipts(parsed: DataFrame, booked: DataFrame) -> DataFrame:
+    """A sender is told only which part to mend: the ``body``, or the ``sms_data`` in it."""
+    counts = booked.groupBy("upload_id").agg(
+        F.count("*").alias("n_booked"),
+        total().alias("booked_amount"),
+        F.count_if(is_unlabelled()).alias("n_unlabelled"),
+    )
+    reason = F.col("reason")
+    part = F.when(reason == "no_message_list", "sms_data").when(reason.isNotNull(), "body")
+    return (
+        summarize_uploads(parsed)
+        .join(counts, "upload_id", "left")
+        .fillna(0, counts.columns[1:])
+        .withColumns({"reason": part, "n_set_aside": F.col("n_untimed")})
+    )
+
+
+def _store_receipts(ledger: Store, receipts: Store) -> None:
+    booked, stored = ledger.notes.get("intake_id"), receipts.notes.get("intake_id")
+    if booked == stored:
+        return
+    if stored != ledger.notes.get("previous_intake_id"):
+        raise ValueError("these are not the receipts of this ledger")
+    receipts.commit(SENDER_RECEIPTS.append(ledger.read(SENDER_RECEIPTS)), intake_id=booked)
+
+
+def _new_uploads(uploads: DataFrame, store: Store) -> DataFrame:
+    return _only_for_rejects(_parse_unseen(uploads, parse_uploads, store, UPLOAD_RECEIPTS), "body")
+
+
+def _upload_records(parsed: DataFrame) -> list[Change]:
+    return [UPLOAD_RECEIPTS.append(parsed), REJECTED_UPLOADS.append(rejected_uploads(parsed))]
+
+
+def _only_for_rejects(parsed: DataFrame, raw_text: str) -> DataFrame:
+    return parsed.withColumn(raw_text, F.when(F.col("reason").isNotNull(), F.col(raw_text)))
+
+
 def _parse_unseen(
     log: DataFrame, parse: Callable[[DataFrame], DataFrame], store: Store, receipts: Table
 ) -> DataFrame:

@@ -5,13 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from msgledger.functions.periods import Period
-from msgledger.operators.cursors import synced_messages
+from msgledger.operators.cursors import furthest_cursors, synced_messages
 from msgledger.operators.labels import LabelledModel, categorize
 from msgledger.operators.ledger import as_entries
 from msgledger.operators.partitioning import lookup
 from msgledger.operators.prepare import fill_null_amount, normalize_timestamp
 from msgledger.sources.store import Change, Store
-from msgledger.sources.stored_tables import LEDGER
+from msgledger.sources.stored_tables import BOOKED_CURSORS, LEDGER
 
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
@@ -46,7 +46,7 @@ def book_missing(
     are no longer missing, so a rerun adds nothing.
     """
     store = Store.existing(messages.sparkSession, ledger_path)
-    synced = normalize_timestamp(synced_messages(messages.where("ts_ms > 0"), cursors))
+    synced = _synced(messages.where("ts_ms > 0"), cursors, store)
     instant = ["user_id", "ts"]
     missing = lookup(synced, store.read(LEDGER).select(instant), instant, "left_anti")
     store.commit(upsert(categorize(missing, labelled)))
@@ -56,8 +56,14 @@ def rebuild_year(
     messages: DataFrame, cursors: DataFrame, labelled: LabelledModel, ledger_path: str, year: int
 ) -> None:
     """Book a UTC year's synced messages afresh. Other months' files are not even read."""
+    store = Store.existing(messages.sparkSession, ledger_path)
     in_year = messages.where(Period.calendar_year(year).holds_ms("ts_ms"))
-    bookings = categorize(normalize_timestamp(synced_messages(in_year, cursors)), labelled)
+    bookings = categorize(_synced(in_year, cursors, store), labelled)
     months = [date(year, month, 1).isoformat() for month in range(1, 13)]
-    rebuilt = LEDGER.replace(as_entries(bookings), months)
-    Store.existing(messages.sparkSession, ledger_path).commit(rebuilt)
+    store.commit(LEDGER.replace(as_entries(bookings), months))
+
+
+def _synced(messages: DataFrame, cursors: DataFrame, ledger: Store) -> DataFrame:
+    """The messages that no sync will take, also if the last one stopped before its cursor write."""
+    reached = cursors.select("user_id", "cursor_ms").union(ledger.read(BOOKED_CURSORS))
+    return normalize_timestamp(synced_messages(messages, furthest_cursors(reached)))

@@ -10,9 +10,33 @@ from msgledger.functions.periods import Period
 from msgledger.functions.times import UTC
 from msgledger.operators.summary import summarize
 from msgledger.plans.ledger import read_ledger
+from msgledger.plans.sync import read_cursors
 from msgledger.session import small_table
 
 
+def report(
+    entries: DataFrame,
+    timeframes: Sequence[str],
+    as_of: date,
+    zone: str = UTC,
+    users: Sequence[str] | None = None,
+    cursors: DataFrame | None = None,
+) -> DataFrame:
+    """Summarize the timeframes that end on ``as_of`` in ``zone``.
+
+    Reports on ``users``, or on everyone who has any entry or a cursor. A user without entries in a
+    period gets an empty summary. Raises ``ValueError`` for an unknown timeframe.
+    """
+    periods = [Period.trailing(timeframe, as_of, zone) for timeframe in timeframes]
+    if users is not None:
+        asked = small_table(entries.sparkSession, [(user,) for user in users], "user_id string")
+        return summarize(entries.where(F.col("user_id").isin(*users)), periods, asked)
+    known = entries.select("user_id")
+    if cursors is not None:
+        known = known.union(cursors.select("user_id"))
+    return summarize(entries, periods, known)
+
+
 def report_summary(
     spark: SparkSession,
     ledger_path: str,
@@ -20,15 +44,8 @@ def report_summary(
     as_of: date,
     zone: str = UTC,
     users: Sequence[str] | None = None,
+    cursors_path: str | None = None,
 ) -> DataFrame:
-    """Summarize the timeframe that ends on ``as_of`` in ``zone``, reading only its months.
-
-    Reports on ``users``, or on everyone with entries in the period.
-    Raises ``ValueError`` for an unknown timeframe.
-    """
-    period = Period.trailing(timeframe, as_of, zone)
-    entries = read_ledger(spark, ledger_path)
-    if users is None:
-        return summarize(entries, [period])
-    asked = small_table(spark, [(user,) for user in users], "user_id string")
-    return summarize(entries.where(F.col("user_id").isin(*users)), [period], asked)
+    """``report`` on the stored ledger. Of months outside the period, at most user ids are read."""
+    cursors = read_cursors(spark, cursors_path, ledger_path) if cursors_path else None
+    return report(read_ledger(spark, ledger_path), [timeframe], as_of, zone, users, cursors)

@@ -2,15 +2,17 @@
 
 Cursors are stored only after the ledger, so a stop never loses messages. The ledger commit also
 records how far it read, and the next run starts by bringing the cursors up to that, so a stop
-between the two writes never doubles any either.
+between the two writes never doubles any either. A ledger and its cursors carry the same id, so that
+neither can be used with another, or with a mistyped location.
 """
 
 import uuid
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from msgledger.operators.cursors import cursor_moves, moved_cursors, read_new_messages
+from msgledger.operators.cursors import SyncBatch, cursor_moves, moved_cursors, sync_at_once
 from msgledger.operators.labels import LabelledModel, categorize
 from msgledger.operators.partitioning import spread
 from msgledger.operators.prepare import normalize_timestamp
@@ -27,7 +29,7 @@ from msgledger.sources.store import Change, Store
 from msgledger.sources.stored_tables import BOOKED_CURSORS, CURSORS
 from msgledger.sources.tables import read_parquet
 
-SelectNew = Callable[[DataFrame, DataFrame], DataFrame]
+SelectNew = Callable[[DataFrame, DataFrame], SyncBatch]
 
 
 class Sync:
@@ -36,46 +38,57 @@ class Sync:
     def __init__(self, spark: SparkSession, ledger_path: str, cursors_path: str):
         self.ledger = Store(spark, ledger_path)
         self.cursors = Store(spark, cursors_path)
+        if not self._belong_together():
+            raise ValueError(f"{cursors_path} is not the cursors of the ledger in {ledger_path}")
+
+    def pair(self) -> None:
+        """Bind the two stores to each other for good. A stop at any step leaves them usable."""
+        if "pair_id" not in self.cursors.notes:
+            self.cursors.commit(pair_id=uuid.uuid4().hex)
+        if "pair_id" not in self.ledger.notes:
+            self.ledger.commit(pair_id=self.cursors.notes["pair_id"])
+        if "is_paired" not in self.cursors.notes:
+            self.cursors.commit(is_paired=True)
 
     def run(
-        self,
-        messages: DataFrame,
-        labelled: LabelledModel,
-        select_new: SelectNew = read_new_messages,
+        self, messages: DataFrame, labelled: LabelledModel, select_new: SelectNew = sync_at_once
     ) -> None:
         """Book the messages that ``select_new`` finds past the cursors, then advance those."""
-        self.write_ledger(messages, self.categorize_new(messages, labelled, select_new))
+        self.write_ledger(self.categorize_new(messages, labelled, select_new))
         self.write_cursors()
 
     def categorize_new(
-        self,
-        messages: DataFrame,
-        labelled: LabelledModel,
-        select_new: SelectNew = read_new_messages,
-    ) -> DataFrame:
+        self, messages: DataFrame, labelled: LabelledModel, select_new: SelectNew = sync_at_once
+    ) -> SyncBatch:
         """The messages still to be booked, after finishing any interrupted run."""
         self.write_cursors()
-        new = select_new(messages, self.cursors.read(CURSORS))
-        return categorize(normalize_timestamp(new), labelled)
+        batch = select_new(messages, self.cursors.read(CURSORS))
+        return replace(batch, messages=categorize(normalize_timestamp(batch.messages), labelled))
 
-    def write_ledger(self, read: DataFrame, categorized: DataFrame, *also: Change) -> None:
-        """Book ``categorized`` and record how far the messages ``read`` go, in one commit."""
+    def write_ledger(self, batch: SyncBatch, *also: Change, **notes) -> None:
+        """Book a categorized batch and record how far it read, in one commit."""
+        self.pair()
         self.ledger.commit(
-            upsert(categorized),
-            BOOKED_CURSORS.replace(moved_cursors(read, self.cursors.read(CURSORS))),
+            upsert(batch.messages),
+            BOOKED_CURSORS.replace(batch.moved),
             *also,
             sync_id=uuid.uuid4().hex,
             previous_sync_id=self.cursors.notes.get("sync_id"),
+            **notes,
         )
 
     def write_cursors(self) -> None:
         """Bring the cursors up to the ledger's latest sync, if they are behind it."""
-        booked, stored = self.ledger.notes.get("sync_id"), self.cursors.notes.get("sync_id")
-        if booked in (None, stored):
-            return
-        if stored != self.ledger.notes["previous_sync_id"]:
-            raise ValueError("these are not the cursors that this ledger was synced with")
-        self.cursors.commit(CURSORS.append(self.ledger.read(BOOKED_CURSORS)), sync_id=booked)
+        booked = self.ledger.notes.get("sync_id")
+        if booked != self.cursors.notes.get("sync_id"):
+            self.cursors.commit(CURSORS.append(self.ledger.read(BOOKED_CURSORS)), sync_id=booked)
+
+    def _belong_together(self) -> bool:
+        ledger, cursors = self.ledger.notes, self.cursors.notes
+        is_bound = "pair_id" in ledger or "is_paired" in cursors
+        if is_bound and ledger.get("pair_id") != cursors.get("pair_id"):
+            return False
+        return cursors.get("sync_id") in (ledger.get("sync_id"), ledger.get("previous_sync_id"))
 
 
 def sync_to_ledger(
@@ -92,13 +105,20 @@ def sync_to_ledger(
     Sync(spark, ledger_path, cursors_path).run(messages, labelled)
 
 
-def read_cursors(spark: SparkSession, cursors_path: str) -> DataFrame:
-    """The stored cursors, one row per user."""
-    return Store.existing(spark, cursors_path).read(CURSORS)
+def read_cursors(spark: SparkSession, cursors_path: str, ledger_path: str) -> DataFrame:
+    """The stored cursors, one row per user. They must be those of the given ledger."""
+    Store.existing(spark, cursors_path)
+    return Sync(spark, ledger_path, cursors_path).cursors.read(CURSORS)
+
 
+def import_cursors(cursors: DataFrame, cursors_path: str, ledger_path: str | None = None) -> None:
+    """Take over cursors kept elsewhere. One that is already stored never moves back.
 
-def import_cursors(cursors: DataFrame, cursors_path: str) -> None:
-    """Take over cursors kept elsewhere. One that is already stored never moves back."""
+    They are bound to the ledger at ``ledger_path``, or else to the first one that they sync with.
+    """
+    if ledger_path:
+        Store.existing(cursors.sparkSession, ledger_path)
+        Sync(cursors.sparkSession, ledger_path, cursors_path).pair()
     Store(cursors.sparkSession, cursors_path).commit(CURSORS.append(cursors))
 
 

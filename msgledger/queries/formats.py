@@ -38,7 +38,7 @@ def ingest_sync_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upload_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which uploads were accepted, and how many of their messages have no time to book them at."""
+    """Who sent each upload and when, why it failed, and how many of its messages lack a time."""
     uploads = Inputs(spark, data_dir).spread_table("sync_uploads")
     return summarize_uploads(parse_uploads(uploads))
 

@@ -9,6 +9,7 @@ from msgledger.queries.shared_sql import (
     PARSED_UPLOADS,
     TRANSACTIONS,
     UPLOADED,
+    utc,
 )
 
 SCAN_CSV_MULTILINE = f"SELECT * FROM {FILE_RECORDS}"
@@ -25,10 +26,16 @@ FROM ({CATEGORIZE_MESSAGES})"""
 INGEST_SYNC_JSON = f"SELECT upload_id, pos, user_id, ts, sender, content FROM {UPLOADED}"
 
 UPLOAD_OUTCOMES = f"""
-SELECT upload_id, if(elements IS NULL, 'FAILED', 'COMPLETED') AS status, count(pos) AS n_messages,
-    count(pos) - count(ts) AS n_untimed
-FROM {PARSED_UPLOADS} LEFT JOIN {UPLOADED} USING (upload_id)
-GROUP BY ALL"""
+SELECT upload_id, envelope ->> 'userId' AS user_id, {utc("p.received_at")} AS received_at,
+    if(elements IS NULL, 'FAILED', 'COMPLETED') AS status,
+    CASE WHEN upload_id IN (SELECT upload_id FROM sync_uploads WHERE body IS NULL)
+            THEN 'missing_body'
+        WHEN json_type(envelope) IS DISTINCT FROM 'OBJECT' THEN 'malformed_body'
+        WHEN elements IS NULL THEN 'no_message_list' END AS reason,
+    coalesce(n_messages, 0) AS n_messages, coalesce(n_untimed, 0) AS n_untimed
+FROM {PARSED_UPLOADS} p LEFT JOIN (
+    SELECT upload_id, count(*) AS n_messages, count(*) - count(ts) AS n_untimed
+    FROM {UPLOADED} GROUP BY upload_id) USING (upload_id)"""
 
 SCAN_CATEGORIZED_JSON = f"SELECT * FROM {JOB_RECORDS}"
 

@@ -57,6 +57,11 @@ def trailing_totals_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.trailing_totals_history(Inputs(spark, data_dir).entries())
 
 
+def unusual_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries over three times their user's mean in that category over the year before."""
+    return trends.unusual_entries(Inputs(spark, data_dir).entries())
+
+
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals and estimated distinct users by month and category, with subtotals."""
     return sketches.active_users(Inputs(spark, data_dir).entries())

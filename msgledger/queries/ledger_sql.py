@@ -67,3 +67,13 @@ JOIN {_DATED} e
     AND e.category IS NOT DISTINCT FROM d.category
     AND day BETWEEN as_of - INTERVAL 1 YEAR AND as_of
 GROUP BY d.user_id, d.category, as_of"""
+
+UNUSUAL_ENTRIES = f"""
+SELECT entry_id, user_id, ts, category, amount, count(*) OVER history AS n_history,
+    sum(amount) OVER history AS history_amount
+FROM {ENTRIES}
+WHERE user_id IS NOT NULL AND ts IS NOT NULL AND amount > 0
+WINDOW history AS (
+    PARTITION BY user_id, category ORDER BY ts::DATE - DATE '1970-01-01'
+    RANGE BETWEEN 365 PRECEDING AND 1 PRECEDING)
+QUALIFY n_history >= 5 AND amount::DECIMAL(38,2) * n_history > 3 * history_amount"""

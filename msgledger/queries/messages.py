@@ -91,6 +91,11 @@ def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.recurring_payments(Inputs(spark, data_dir).transactions())
 
 
+def monthly_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's money coming in and going out by month, and the running balance."""
+    return trends.monthly_cash_flow(Inputs(spark, data_dir).transactions())
+
+
 def approx_frequent_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The senders behind 1% or more of each month's messages."""
     return sketches.frequent_senders(Inputs(spark, data_dir).table("inbox_messages"))

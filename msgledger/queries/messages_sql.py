@@ -99,3 +99,16 @@ SELECT user_id, sender, amount, min(month) AS first_month, max(month) AS last_mo
 FROM runs
 GROUP BY user_id, sender, amount, run
 HAVING count(*) >= 3"""
+
+MONTHLY_CASH_FLOW = f"""
+WITH flows AS (
+    SELECT user_id, {month("epoch_ms(ts_ms)")} AS month, {AMOUNT} AS amount,
+        regexp_extract(content, '{KEYWORD_PATTERN}') IN ('credited', 'received') AS incoming
+    FROM {TRANSACTIONS}),
+months AS (
+    SELECT user_id, month, count(*) FILTER (incoming) AS n_in,
+        count(*) FILTER (NOT incoming) AS n_out, {total("amount", "incoming")} AS amount_in,
+        {total("amount", "NOT incoming")} AS amount_out, amount_in - amount_out AS net_amount
+    FROM flows
+    GROUP BY user_id, month)
+SELECT *, sum(net_amount) OVER (PARTITION BY user_id ORDER BY month) AS running_net FROM months"""

@@ -12,8 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from msgledger.functions.periods import PERIODS, Period
 from msgledger.queries.inputs import REPORT_DAY, Workspace
 from msgledger.session import in_parallel
-from msgledger.sources.models import publish_release
+from msgledger.sources.models import load_labelled_model, publish_release
 from msgledger.sources.store import Store
+from msgledger.sources.stored_tables import SENDER_RECEIPTS
 from msgledger.streaming import intake, model_swap, sync, totals
 from msgledger.streaming.runner import replay
 
@@ -62,6 +63,15 @@ def stream_uploads_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return work.stored_ledger()
 
 
+def stream_upload_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A receipt for each upload of the stream: who sent it, and what was booked or why not."""
+    work = Workspace(spark, data_dir)
+    labelled = load_labelled_model(spark, *in_parallel(spark, work.store_model, work.store_labels))
+    job = partial(intake.stream_uploads_to_ledger, receipts_path=work.path("receipts"))
+    _run(work, "sync_uploads", job, labelled, work.store_ledger())
+    return Store(spark, work.path("receipts")).read(SENDER_RECEIPTS)
+
+
 def stream_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after the stream of scoring jobs has been folded in."""
     work = Workspace(spark, data_dir)

@@ -1,5 +1,6 @@
 """What the streaming queries have stored once their input is used up, in DuckDB SQL."""
 
+from msgledger.queries.formats_sql import UPLOAD_OUTCOMES
 from msgledger.queries.ledger_sql import LEDGER_UPSERT
 from msgledger.queries.shared_sql import (
     INBOX_WITH_READ_CURSOR,
@@ -35,3 +36,13 @@ SELECT epoch_ms(ts_ms)::DATE AS day, category, count(*) AS n_messages, {total()}
     max(amount) AS max_amount
 FROM {categorized(TRANSACTIONS)}
 GROUP BY ALL"""
+
+STREAM_UPLOAD_RECEIPTS = f"""
+SELECT upload_id, o.user_id, o.received_at, status,
+    CASE WHEN reason = 'no_message_list' THEN 'sms_data' WHEN reason NOTNULL THEN 'body' END
+        AS reason,
+    count(ts) AS n_booked, {total("amount", "ts NOTNULL")} AS booked_amount,
+    count(ts) FILTER (coalesce(category, 'Unknown') = 'Unknown') AS n_unlabelled,
+    count(pos) - count(ts) AS n_set_aside
+FROM ({UPLOAD_OUTCOMES}) o LEFT JOIN {categorized(UPLOADED)} USING (upload_id)
+GROUP BY ALL"""

@@ -8,7 +8,7 @@ from msgledger.functions.periods import PERIODS, Period
 from msgledger.functions.times import start_of_day
 from msgledger.operators import summary, trends
 from msgledger.operators.ledger import filter_period
-from msgledger.plans.reporting import report_summary
+from msgledger.plans.reporting import report, report_summary
 from msgledger.queries.inputs import PHONE_ZONE, REPORT_DAY, Inputs, Workspace
 
 
@@ -32,7 +32,7 @@ def user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_ledger_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each active user's trailing month in the phones' zone, from the stored and merged ledger."""
+    """Each user's trailing month in the phones' zone, from the stored and merged ledger."""
     ledger_path = Workspace(spark, data_dir).store_ledger()
     return report_summary(spark, ledger_path, "month", REPORT_DAY, PHONE_ZONE)
 
@@ -82,7 +82,4 @@ def largest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def _summaries(spark: SparkSession, data_dir: str, *timeframes: str) -> DataFrame:
     """Summaries for everyone who has a ledger entry or a cursor."""
     inputs = Inputs(spark, data_dir)
-    entries = inputs.entries()
-    users = entries.select("user_id").union(inputs.table("sync_cursors").select("user_id"))
-    periods = [Period.trailing(timeframe, REPORT_DAY) for timeframe in timeframes]
-    return summary.summarize(entries, periods, users)
+    return report(inputs.entries(), timeframes, REPORT_DAY, cursors=inputs.table("sync_cursors"))

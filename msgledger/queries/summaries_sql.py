@@ -66,9 +66,9 @@ WITH totals AS (
     FROM ({COMPACT_LEDGER})
     WHERE (ts + INTERVAL 330 MINUTE)::DATE BETWEEN '2024-02-29' AND '2024-03-31'
     GROUP BY 1, 2)
-SELECT user_id, 'month' AS period, sum(n_entries)::BIGINT AS total_sms,
+SELECT user_id, 'month' AS period, coalesce(sum(n_entries), 0)::BIGINT AS total_sms,
     {total("total_amount")} AS total_amount, {_AMOUNT_LIST} AS category_amounts
-FROM totals
+FROM (SELECT DISTINCT user_id FROM ledger_entries) LEFT JOIN totals USING (user_id)
 WHERE user_id IS NOT NULL
 GROUP BY user_id"""
 

@@ -72,11 +72,12 @@ def sync_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
     sync.Sync(spark, *stored).run(first, work.live)
     cut_short = sync.Sync(spark, *stored)
-    cut_short.write_ledger(second, cut_short.categorize_new(second, work.live))
+    cut_short.write_ledger(cut_short.categorize_new(second, work.live))
     sync.Sync(spark, *stored).run(second, work.live)
     sync.Sync(spark, *stored).run(inbox, work.live)
 
-    return audits.sync_status(work.stored_ledger(), sync.read_cursors(spark, work.path("cursors")))
+    final_cursors = sync.read_cursors(spark, work.path("cursors"), work.path("ledger"))
+    return audits.sync_status(work.stored_ledger(), final_cursors)
 
 
 def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from msgledger.functions.strict_json import integer_value, is_object_array, parse_document
+from msgledger.functions.strict_json import (
+    allow_repeated_keys,
+    integer_value,
+    is_object_array,
+    parse_document,
+)
 from msgledger.functions.times import from_epoch_ms
-from msgledger.operators.cursors import READ_KEY, accept_by_read, cursor_before_reads
+from msgledger.operators.cursors import (
+    READ_KEY,
+    cursor_before_reads,
+    read_new_messages,
+    sync_read_by_read,
+    with_cursor,
+)
 from msgledger.operators.partitioning import number_within
 from msgledger.operators.prepare import OLDEST_FIRST
 
@@ -21,13 +32,18 @@ _WRITE_OPTIONS = {"ignoreNullFields": "false"}
 def parse_uploads(uploads: DataFrame) -> DataFrame:
     """One row per upload id, adding ``user_id``, ``messages``, ``status`` and ``reason``.
 
-    An upload is valid if its body is a JSON object whose ``smsData`` is an array of objects.
+    An upload is valid if its body is a JSON object whose ``smsData`` is an array of objects. Any
+    other has null ``messages``, and a user only if its body is a JSON object.
     """
-    elements = F.col("_envelope.smsData")
+    allow_repeated_keys(uploads.sparkSession)
+    envelope, elements = F.col("_envelope"), F.col("_envelope.smsData")
+    # Only a body that is no envelope is parsed again, to find out who sent it.
+    sender_only = parse_document("body", "struct<userId: string>")
+    head = F.when(envelope.isNull(), sender_only).otherwise(envelope.dropFields("smsData"))
     reason = (
         F.when(F.col("body").isNull(), "missing_body")
-        .when(F.col("_envelope").isNull(), "malformed_body")
-        .when(~is_object_array(elements), "no_message_list")
+        .when(F.col("_head").isNull(), "malformed_body")
+        .when(F.col("messages").isNull(), "no_message_list")
     )
 
     def message(element: Column) -> Column:
@@ -37,25 +53,21 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
             element["content"].alias("content"),
         )
 
+    messages = F.when(is_object_array(elements), F.transform(elements, message))
     return (
         uploads.dropDuplicates(["upload_id"])
         .withColumn("_envelope", parse_document("body", ENVELOPE))
-        .withColumn("reason", reason)
-        .withColumns(
-            {
-                "user_id": F.col("_envelope.userId"),
-                "messages": F.transform(elements, message),
-                "status": F.when(F.col("reason").isNull(), "COMPLETED").otherwise("FAILED"),
-            }
-        )
-        .drop("_envelope")
+        .withColumns({"_head": head, "messages": messages})
+        .withColumns({"user_id": F.col("_head.userId"), "reason": reason})
+        .withColumn("status", F.when(F.col("reason").isNull(), "COMPLETED").otherwise("FAILED"))
+        .drop("_envelope", "_head")
     )
 
 
 def uploaded_messages(parsed: DataFrame) -> DataFrame:
     """``upload_id, received_at, user_id, pos, ts, sender, content`` from the valid uploads."""
-    # A condition here parses each body once; as a filter it would be pushed down and parse again.
-    elements = F.posexplode(F.when(F.col("reason").isNull(), F.col("messages")))
+    # For the bare column, Spark would infer a filter and parse each body again to apply it.
+    elements = F.posexplode(F.coalesce("messages", F.array()))
     keys = ("upload_id", "received_at", "user_id")
     return parsed.select(*keys, elements).select(*keys, "pos", "col.*")
 
@@ -66,13 +78,13 @@ def rejected_uploads(parsed: DataFrame) -> DataFrame:
 
 
 def summarize_uploads(parsed: DataFrame) -> DataFrame:
-    """``upload_id, status, n_messages, n_untimed``; a failed upload has no messages."""
+    """Each upload's user, time, status and reason, with ``n_messages`` and ``n_untimed``."""
     untimed = F.filter("messages", lambda message: message["ts"].isNull())
     counts = (
         F.when(F.col("reason").isNull(), F.size(listed)).otherwise(0).cast("long").alias(name)
         for name, listed in {"n_messages": "messages", "n_untimed": untimed}.items()
     )
-    return parsed.select("upload_id", "status", *counts)
+    return parsed.select("upload_id", "user_id", "received_at", "status", "reason", *counts)
 
 
 def pack_envelopes(messages: DataFrame, cursors: DataFrame) -> DataFrame:
@@ -82,9 +94,12 @@ def pack_envelopes(messages: DataFrame, cursors: DataFrame) -> DataFrame:
     request, use ``pack_envelope_parts``.
     """
     is_new = F.col("ts_ms") > F.col("cursor_ms")
+    reads = messages.groupBy(*READ_KEY).agg(F.max("ts_ms").alias("newest"))
+    before = cursor_before_reads(with_cursor(reads, cursors, salt="seen_at"))
     # A read has to meet in one row anyway, so join and grouping share a single shuffle.
     return (
-        messages.join(cursor_before_reads(messages, cursors), list(READ_KEY), "left")
+        read_new_messages(messages, cursors)
+        .join(before, list(READ_KEY), "right")
         .groupBy(*READ_KEY)
         .agg(
             F.count_if(is_new).alias("n_messages"),
@@ -97,7 +112,8 @@ def pack_envelopes(messages: DataFrame, cursors: DataFrame) -> DataFrame:
 
 def pack_envelope_parts(messages: DataFrame, cursors: DataFrame, part_size: int) -> DataFrame:
     """Each read's new messages, oldest first, split over envelopes of at most ``part_size``."""
-    numbered = number_within(accept_by_read(messages, cursors), READ_KEY, OLDEST_FIRST, "seq")
+    new = sync_read_by_read(messages, cursors).messages
+    numbered = number_within(new, READ_KEY, OLDEST_FIRST, "seq")
     return numbered.groupBy(*READ_KEY, F.ceil(F.col("seq") / part_size).alias("part")).agg(
         F.count("*").alias("n_messages"),
         F.min("ts_ms").alias("first_ms"),

@@ -1,6 +1,7 @@
 """Streams of uploads and scoring output. Nothing is dropped for being late."""
 
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,9 @@ from msgledger.functions.times import month_of
 from msgledger.operators.audits import MESSAGE_KEY
 from msgledger.operators.labels import LabelledModel, categorize
 from msgledger.operators.partitioning import lookup
-from msgledger.plans.intake import Handler, book_jobs, book_uploads, take_uploads
+from msgledger.plans.intake import book_jobs, book_uploads, take_uploads
 from msgledger.sources.store import Change, Store, Table
-from msgledger.sources.tables import stream_parquet
+from msgledger.sources.tables import MAX_BATCH_BYTES, stream_parquet
 from msgledger.streaming.runner import start_batches
 
 CATEGORIZED_MESSAGES = Table(
@@ -24,10 +25,11 @@ MESSAGE_ARCHIVE = Table(
     "message_archive",
     "user_id string, ts timestamp, sender string, content string, month date",
     partition="month",
-    max_folders=64,
+    order=("ts",),
 )
 
 MAX_BROADCAST_TIMES = 1_000_000
+MAX_PUSHED_RANGES = 100
 
 
 def stream_categorize(
@@ -37,13 +39,18 @@ def stream_categorize(
     output_path: str,
     progress_path: str,
     interval: str | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> StreamingQuery:
     """Append the categorized messages of arriving uploads to a stored table."""
 
     def append(messages: DataFrame) -> list[Change]:
         return [CATEGORIZED_MESSAGES.append(categorize(messages, labelled))]
 
-    return _stream_uploads(spark, source_path, output_path, progress_path, append, interval)
+    def take(batch: DataFrame) -> None:
+        take_uploads(batch, Store(spark, output_path), append)
+
+    uploads = stream_parquet(spark, source_path, "sync_uploads", max_batch_bytes)
+    return start_batches(uploads, progress_path, take, interval)
 
 
 def stream_distinct_messages(
@@ -52,6 +59,7 @@ def stream_distinct_messages(
     archive_path: str,
     progress_path: str,
     interval: str | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> StreamingQuery:
     """Archive each uploaded message once, however much later its copies come.
 
@@ -60,9 +68,13 @@ def stream_distinct_messages(
     """
 
     def append_unseen(messages: DataFrame) -> list[Change]:
-        return [MESSAGE_ARCHIVE.append(_not_archived(messages, Store(spark, archive_path)))]
+        return [MESSAGE_ARCHIVE.append(not_archived(messages, Store(spark, archive_path)))]
 
-    return _stream_uploads(spark, source_path, archive_path, progress_path, append_unseen, interval)
+    def take(batch: DataFrame) -> None:
+        take_uploads(batch, Store(spark, archive_path), append_unseen)
+
+    uploads = stream_parquet(spark, source_path, "sync_uploads", max_batch_bytes)
+    return start_batches(uploads, progress_path, take, interval)
 
 
 def stream_uploads_to_ledger(
@@ -72,10 +84,15 @@ def stream_uploads_to_ledger(
     ledger_path: str,
     progress_path: str,
     interval: str | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+    receipts_path: str | None = None,
 ) -> StreamingQuery:
-    """Categorize the messages of arriving uploads and add them to the stored ledger."""
-    uploads = stream_parquet(spark, source_path, "sync_uploads")
-    book = partial(book_uploads, labelled=labelled, ledger_path=ledger_path)
+    """Book the messages of arriving uploads, and keep a receipt for each upload if asked."""
+    uploads = stream_parquet(spark, source_path, "sync_uploads", max_batch_bytes)
+
+    def book(batch: DataFrame) -> None:
+        book_uploads(batch, labelled, ledger_path, receipts_path)
+
     return start_batches(uploads, progress_path, book, interval)
 
 
@@ -85,35 +102,34 @@ def stream_ledger(
     ledger_path: str,
     progress_path: str,
     interval: str | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> StreamingQuery:
     """Add the records of arriving scoring jobs to the stored ledger."""
-    jobs = stream_parquet(spark, source_path, "scoring_jobs")
+    jobs = stream_parquet(spark, source_path, "scoring_jobs", max_batch_bytes)
     return start_batches(jobs, progress_path, partial(book_jobs, ledger_path=ledger_path), interval)
 
 
-def _not_archived(messages: DataFrame, archive: Store) -> DataFrame:
+def not_archived(messages: DataFrame, archive: Store) -> DataFrame:
     """The distinct messages that are new to the archive.
 
-    Only their months are read, and of those a batch of modest size shuffles only its own times.
+    Of each of their months only their range of times is read, and of that a batch of modest size
+    shuffles only its own times.
     """
     dated = messages.select(*MESSAGE_KEY, month_of("ts").alias("month"))
-    per_month = dict(dated.groupBy(F.col("month").cast("string")).count().collect())
-    archived = archive.read(MESSAGE_ARCHIVE, per_month.keys())
-    if sum(per_month.values()) <= MAX_BROADCAST_TIMES:
+    ts, ms = F.col("ts"), F.unix_millis("ts")
+    months = (
+        dated.groupBy(F.col("month").cast("string").alias("name"))
+        .agg(F.count("*").alias("n"), F.min(ms).alias("first"), F.max(ms).alias("last"))
+        .collect()
+    )
+    archived = archive.read(MESSAGE_ARCHIVE, {month.name for month in months})
+    if len(months) <= MAX_PUSHED_RANGES:
+        ranges = (
+            ts.between(*(F.timestamp_millis(F.lit(end)) for end in (month.first, month.last)))
+            for month in months
+            if month.name
+        )
+        archived = archived.where(reduce(or_, ranges, ts.isNull()))
+    if sum(month.n for month in months) <= MAX_BROADCAST_TIMES:
         archived = lookup(archived, F.broadcast(dated.select("ts")), ["ts"], "left_semi")
     return lookup(dated.distinct(), archived, MESSAGE_KEY, "left_anti")
-
-
-def _stream_uploads(
-    spark: SparkSession,
-    source_path: str,
-    output_path: str,
-    progress_path: str,
-    handle: Handler,
-    interval: str | None,
-) -> StreamingQuery:
-    def take(batch: DataFrame) -> None:
-        take_uploads(batch, Store(spark, output_path), handle)
-
-    uploads = stream_parquet(spark, source_path, "sync_uploads")
-    return start_batches(uploads, progress_path, take, interval)

@@ -2,26 +2,23 @@
 
 Every batch is scored under exactly one release, a model and its labels published together, and
 releases change only between batches. Which messages are booked depends on the cursors alone, so
-a swap cannot lose or double one.
+a swap cannot lose or double one. A successor is released only if it keeps the current categories
+well enough, and every attempt is recorded.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from msgledger.operators.clustering import DEFAULT_KMEANS, KMeansOptions, fit_model
-from msgledger.operators.cursors import accept_by_read
-from msgledger.operators.labels import LabelledModel, carry_labels_forward
-from msgledger.operators.prepare import filter_transactions
+from msgledger.operators.cursors import sync_read_by_read
+from msgledger.operators.retraining import RetrainingPolicy, propose_successor
 from msgledger.plans.sync import Sync
-from msgledger.session import cached
+from msgledger.session import cached, small_table
 from msgledger.sources.models import load_release, publish_release
 from msgledger.sources.store import Store, Table
 from msgledger.sources.tables import stream_parquet
 from msgledger.streaming.runner import start_batches
-
-# A quiet spell does not trade a working model for one fitted to a handful of messages.
-MIN_TRANSACTIONS_PER_CLUSTER = 5
+from msgledger.streaming.totals import newest_per
 
 # Kept beside the ledger: every booked message, with the release that scored it.
 BOOKED_MESSAGES = Table(
@@ -31,6 +28,15 @@ BOOKED_MESSAGES = Table(
     partition="release",
 )
 
+# Every attempt to replace a release after it had served so many batches. One without a reason
+# succeeded.
+RETRAININGS = Table(
+    "retrainings",
+    "release int, served int, reason string, n_transactions bigint, steps array<double>, "
+    "agreement double, lost_labels array<string>",
+    merge=newest_per("release", "served"),
+)
+
 
 def stream_sync_with_retraining(
     spark: SparkSession,
@@ -40,43 +46,45 @@ def stream_sync_with_retraining(
     cursors_path: str,
     progress_path: str,
     batches_per_release: int,
-    kmeans: KMeansOptions = DEFAULT_KMEANS,
+    policy: RetrainingPolicy = RetrainingPolicy(),
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Sync each micro-batch under the current release, retraining first when one is due.
+    """Sync each micro-batch under the current release, retraining first when that is due.
 
-    A release that someone else publishes is picked up at the next batch too.
+    It is due each time a release has served another ``batches_per_release``. That count is stored
+    with the ledger, so a restart neither skips nor repeats a swap. A release that someone else
+    publishes is picked up at the next batch too.
     """
 
-    def book(batch: DataFrame) -> None:
+    def book(messages: DataFrame) -> None:
         sync = Sync(spark, ledger_path, cursors_path)
-        release, labelled = _release_for_next_batch(
-            sync.ledger, releases_path, batches_per_release, kmeans
-        )
-        with cached(sync.categorize_new(batch, labelled, accept_by_read)) as booked:
+        release, labelled = load_release(spark, releases_path)
+        served = _batches_served(sync.ledger, release)
+        if served and served % batches_per_release == 0:
+            retrain(sync.ledger, releases_path, policy)
+            release, labelled = load_release(spark, releases_path)
+        progress = {"release": release, "served": _batches_served(sync.ledger, release) + 1}
+        batch = sync.categorize_new(messages, labelled, sync_read_by_read)
+        with cached(batch.messages) as booked:
             journal = BOOKED_MESSAGES.append(booked.withColumn("release", F.lit(release)))
-            sync.write_ledger(batch, booked, journal)
+            sync.write_ledger(batch, journal, **progress)
         sync.write_cursors()
 
-    messages = stream_parquet(spark, source_path, "inbox_messages")
-    return start_batches(messages, progress_path, book, interval)
+    arrivals = stream_parquet(spark, source_path, "inbox_messages")
+    return start_batches(arrivals, progress_path, book, interval)
 
 
-def _release_for_next_batch(
-    ledger: Store, releases_path: str, batches_per_release: int, kmeans: KMeansOptions
-) -> tuple[int, LabelledModel]:
-    """Replace a release that has served its batches by one fitted to the transactions it booked.
+def retrain(ledger: Store, releases_path: str, policy: RetrainingPolicy) -> None:
+    """Refine the current release on all transactions booked so far, and publish it if it passes."""
+    release, current = load_release(ledger.spark, releases_path)
+    booked = ledger.read(BOOKED_MESSAGES).select("sender", "content")
+    proposal = propose_successor(booked, current, policy)
+    facts = vars(proposal) | {"release": release, "served": _batches_served(ledger, release)}
+    record = tuple(facts[name] for name in RETRAININGS.columns)
+    ledger.commit(RETRAININGS.append(small_table(ledger.spark, [record], RETRAININGS.schema)))
+    if proposal.successor:
+        publish_release(proposal.successor, releases_path)
 
-    The decision rests on stored state alone, so a restart neither skips nor repeats a retraining.
-    """
-    release, labelled = load_release(ledger.spark, releases_path)
-    served = [str(release)]
-    if len(ledger.folders(BOOKED_MESSAGES, served)) < batches_per_release:
-        return release, labelled
-    recent = filter_transactions(ledger.read(BOOKED_MESSAGES, served)).select("sender", "content")
-    if recent.count() < kmeans.k * MIN_TRANSACTIONS_PER_CLUSTER:
-        return release, labelled
-    successor = fit_model(recent, labelled.model.space.options, kmeans)
-    labels = carry_labels_forward(recent, labelled, successor).where("n_votes > 0")
-    publish_release(LabelledModel(successor, labels), releases_path)
-    return load_release(ledger.spark, releases_path)
+
+def _batches_served(ledger: Store, release: int) -> int:
+    return ledger.notes["served"] if ledger.notes.get("release") == release else 0

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from msgledger import schemas
-from msgledger.operators.cursors import accept_by_read, moved_cursors
+from msgledger.operators.cursors import sync_read_by_read
 from msgledger.plans.sync import Sync
 from msgledger.sources.models import load_labelled_model
 from msgledger.sources.store import Store, Table
@@ -33,11 +33,8 @@ def stream_new_messages(
 
     def accept(batch: DataFrame) -> None:
         store = Store(spark, output_path)
-        cursors = store.read(CURSORS)
-        store.commit(
-            NEW_MESSAGES.append(accept_by_read(batch, cursors)),
-            CURSORS.append(moved_cursors(batch, cursors)),
-        )
+        new = sync_read_by_read(batch, store.read(CURSORS))
+        store.commit(NEW_MESSAGES.append(new.messages), CURSORS.append(new.moved))
 
     messages = stream_parquet(spark, source_path, "inbox_messages")
     return start_batches(messages, progress_path, accept, interval)
@@ -57,7 +54,7 @@ def stream_sync_to_ledger(
     labelled = load_labelled_model(spark, model_path, labels_path)
 
     def book(batch: DataFrame) -> None:
-        Sync(spark, ledger_path, cursors_path).run(batch, labelled, accept_by_read)
+        Sync(spark, ledger_path, cursors_path).run(batch, labelled, sync_read_by_read)
 
     messages = stream_parquet(spark, source_path, "inbox_messages")
     return start_batches(messages, progress_path, book, interval)

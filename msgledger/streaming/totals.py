@@ -17,7 +17,7 @@ from msgledger.operators.prepare import fill_null_amount, normalize_timestamp
 from msgledger.operators.summary import period_totals
 from msgledger.operators.trends import daily_totals
 from msgledger.sources.store import Store, Table
-from msgledger.sources.tables import stream_parquet
+from msgledger.sources.tables import MAX_BATCH_BYTES, stream_parquet
 from msgledger.streaming.runner import start_batches
 
 
@@ -53,10 +53,11 @@ def stream_user_summary(
     output_path: str,
     progress_path: str,
     interval: str | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> StreamingQuery:
     """Keep each user's category totals for ``periods`` current as ledger entries arrive."""
-    entries = fill_null_amount(stream_parquet(spark, source_path, "ledger_entries"))
-    totals = period_totals(entries, periods)
+    entries = stream_parquet(spark, source_path, "ledger_entries", max_batch_bytes)
+    totals = period_totals(fill_null_amount(entries), periods)
     return _mirror(totals, USER_TOTALS, output_path, progress_path, interval)
 
 
@@ -67,11 +68,12 @@ def stream_daily_totals(
     output_path: str,
     progress_path: str,
     interval: str | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> StreamingQuery:
     """Keep daily category totals of all users' transactions current as messages arrive."""
-    messages = normalize_timestamp(stream_parquet(spark, source_path, "inbox_messages"))
-    totals = daily_totals(categorize(messages, labelled, transactions_only=True))
-    return _mirror(totals, DAILY_TOTALS, output_path, progress_path, interval)
+    messages = stream_parquet(spark, source_path, "inbox_messages", max_batch_bytes)
+    transactions = categorize(normalize_timestamp(messages), labelled, transactions_only=True)
+    return _mirror(daily_totals(transactions), DAILY_TOTALS, output_path, progress_path, interval)
 
 
 def _mirror(

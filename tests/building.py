@@ -6,7 +6,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from msgledger import schemas
+from msgledger.operators.labels import LabelledModel
 from msgledger.session import small_table
+from msgledger.sources.models import model_from_table
 
 
 def utc(*parts: int) -> datetime:
@@ -34,5 +36,18 @@ def texts(spark: SparkSession, messages: list[tuple]) -> DataFrame:
     return small_table(spark, rows, "msg_id bigint, sender string, content string")
 
 
+def banded_model_row(name: str, *amounts: float) -> tuple:
+    """A saved model in which the nearest of ``amounts`` decides the cluster."""
+    centres = [[0.0, 0.0, float(amount)] for amount in amounts]
+    return name, "words", ["BANK"], [{"term": "rs", "idf": 0.0}], [0.0, 1.0, 1.0], centres
+
+
+def banded_model(spark: SparkSession, **amount_of_label: float) -> LabelledModel:
+    row = banded_model_row("banded", *amount_of_label.values())
+    model = model_from_table(small_table(spark, [row], schemas.SAVED_MODELS), "banded")
+    labels = small_table(spark, list(enumerate(amount_of_label)), "cluster int, label string")
+    return LabelledModel(model, labels)
+
+
 def paths(folder: Path, *names: str) -> list[str]:
     return [str(folder / name) for name in names]

@@ -19,7 +19,7 @@ from msgledger.plans.ledger import (
     rebuild_year,
 )
 from msgledger.plans.reporting import report_summary
-from msgledger.plans.sync import Sync, advance_cursors, import_cursors, pack_uploads
+from msgledger.plans.sync import Sync, advance_cursors, import_cursors, pack_uploads, read_cursors
 from msgledger.queries.ledger_sql import LEDGER_UPSERT, REBUILD_LEDGER, REPAIR_LEDGER
 from msgledger.queries.shared_sql import AMOUNT, FILE_RECORDS, INBOX, IS_TRANSACTION, total
 from msgledger.queries.streams_sql import ACCEPTED_MESSAGES
@@ -67,7 +67,7 @@ def test_a_stop_before_the_cursor_write_doubles_nothing_as_the_inbox_grows(spark
     locations = paths(tmp_path, "ledger", "cursors")
     earlier = inbox(spark, ("ann", 10, 1, 0))
     stopped = Sync(spark, *locations)
-    stopped.write_ledger(earlier, stopped.categorize_new(earlier, odd.live))
+    stopped.write_ledger(stopped.categorize_new(earlier, odd.live))
     assert state(Sync(spark, *locations)) == ([("ann", 1)], [])
     Sync(spark, *locations).run(inbox(spark, ("ann", 10, 1, 0), ("ann", 20, 2, 1)), odd.live)
     assert state(Sync(spark, *locations)) == ([("ann", 3)], [("ann", 20)])
@@ -84,12 +84,30 @@ def test_a_failed_ledger_write_leaves_the_cursors_alone(spark, odd, tmp_path):
     assert state(Sync(spark, *locations)) == ([("ann", 1)], [("ann", 10)])
 
 
-def test_a_sync_refuses_cursors_that_are_not_the_ledgers_own(spark, odd, tmp_path):
-    ledger, cursors, mistyped = paths(tmp_path, "ledger", "cursors", "cursor")
-    for user in ("ann", "bob"):
-        Sync(spark, ledger, cursors).run(inbox(spark, (user, 10, 1, 0)), odd.live)
-    with pytest.raises(ValueError, match="not the cursors"):
-        Sync(spark, ledger, mistyped).run(inbox(spark, ("ann", 10, 1, 0)), odd.live)
+@pytest.mark.parametrize("n_syncs", [0, 1, 2])
+def test_a_sync_refuses_a_mistyped_location_and_changes_nothing(spark, odd, tmp_path, n_syncs):
+    ledger, cursors, mistyped = paths(tmp_path, "ledger", "cursors", "mistyped")
+    import_ledger(odd.table("ledger_entries").limit(0), ledger)
+    starting = small_table(spark, [("ann", 5)], schemas.SYNC_CURSORS)
+    import_cursors(starting, cursors, None if n_syncs else ledger)
+    for number in range(n_syncs):
+        Sync(spark, ledger, cursors).run(inbox(spark, ("bob", number + 1, 1, 0)), odd.live)
+    files = set(tmp_path.rglob("*"))
+    for locations in ((ledger, mistyped), (mistyped, cursors)):
+        with pytest.raises(ValueError, match="not the cursors"):
+            Sync(spark, *locations).run(inbox(spark, ("ann", 3, 1, 0)), odd.live)
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_a_rebuild_after_an_interrupted_sync_loses_nothing(spark, odd, tmp_path):
+    ledger, cursors = paths(tmp_path, "ledger", "cursors")
+    messages = inbox(spark, ("ann", 10, 1, 0), ("ann", 20, 100, 1))
+    Sync(spark, ledger, cursors).run(messages.where("ts_ms = 10"), odd.live)
+    stopped = Sync(spark, ledger, cursors)
+    stopped.write_ledger(stopped.categorize_new(messages, odd.live))
+    rebuild_year(messages, read_cursors(spark, cursors, ledger), odd.live, ledger, 1970)
+    Sync(spark, ledger, cursors).run(messages, odd.live)
+    assert state(Sync(spark, ledger, cursors)) == ([("ann", 101)], [("ann", 20)])
 
 
 def test_a_sync_survives_the_loss_of_every_first_task_attempt(spark, odd, ledger_path, tmp_path):
@@ -211,7 +229,7 @@ def test_a_report_follows_zone_and_users_and_counts_merged_rows_once(spark, tmp_
         report = report_summary(spark, str(tmp_path), "weekly", date(2024, 3, 8), **options)
         return rows_of(report, "user_id", "total_sms", "category_amounts")
 
-    assert week() == []
+    assert week() == [("ann", 0, []), ("bob", 0, [])]
     assert week(zone="+05:30") == [("ann", 1, [("null", 15)]), ("bob", 1, [("food", 1)])]
     assert week(zone="+05:30", users=["ann", "eve"]) == [("ann", 1, [("null", 15)]), ("eve", 0, [])]
 

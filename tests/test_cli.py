@@ -8,10 +8,15 @@ from pathlib import Path
 import pytest
 
 import msgledger
+from msgledger import schemas
 from msgledger.cli import main
+from msgledger.plans.ledger import read_ledger
+from msgledger.session import small_table
 from msgledger.sources.csv_files import read_csv, read_representatives
+from msgledger.sources.store import Store
+from msgledger.sources.stored_tables import SENDER_RECEIPTS
 from msgledger.sources.tables import table_path
-from tests.building import paths
+from tests.building import paths, utc
 from tests.comparing import rows_of
 
 
@@ -94,12 +99,35 @@ def test_the_ledger_commands_work_together(spark, odd_dir, scorer, tmp_path):
     assert set(mistakes) == {1}
 
 
+def test_the_intake_streams_book_what_lands_and_answer_each_upload(spark, scorer, tmp_path):
+    uploads, jobs, ledger, receipts = paths(tmp_path, "uploads", "jobs", "ledger", "receipts")
+    noon = utc(2024, 1, 1, 12)
+    body = json.dumps({"userId": "ann", "smsData": [{"timestamp": 5, "content": "Rs 7"}, {}]})
+    sent = [(1, noon, body), (2, noon, '{"userId": "bob", "smsData": 3}'), (3, noon, body[:-1])]
+    small_table(spark, sent, schemas.SYNC_UPLOADS).write.parquet(uploads)
+    job = (1, "cy", noon, noon, 0, '[{"timestamp": 9, "amount": 2}]')
+    small_table(spark, [job], schemas.SCORING_JOBS).write.parquet(jobs)
+    locations = {"uploads": uploads, "ledger": ledger, "receipts": receipts, **scorer}
+    assert run("stream-uploads", progress=tmp_path / "first", **locations) == 0
+    assert run("stream-jobs", jobs=jobs, ledger=ledger, progress=tmp_path / "second") == 0
+    assert rows_of(read_ledger(spark, ledger), "user_id", "amount") == [("ann", 7), ("cy", 2)]
+    answers = Store(spark, receipts).read(SENDER_RECEIPTS)
+    assert rows_of(answers, "upload_id", "user_id", "reason", "booked_amount", "n_set_aside") == [
+        (1, "ann", None, 7, 1),
+        (2, "bob", "sms_data", 0, 0),
+        (3, None, "body", 0, 0),
+    ]
+
+
 def test_one_command_sets_everything_up(spark, odd_dir, exports, tmp_path, capsys):
     (tmp_path / "labels.csv").write_text("cluster,label\n0,food\n")
     inputs = {"exports": exports, "messages": table_path(odd_dir, "inbox_messages")}
     labels, output = tmp_path / "labels.csv", tmp_path / "system"
     assert run("set-up", labels=labels, output=output, as_of="2024-03-31", **inputs) == 0
-    assert {path.name for path in output.iterdir()} == {"training", "releases", "ledger", "cursors"}
+    written = {"training", "releases", "ledger", "cursors", "report"}
+    assert {path.name for path in output.iterdir()} == written
+    users = spark.read.parquet(inputs["messages"]).select("user_id").distinct()
+    assert rows_of(spark.read.parquet(str(output / "report")), "user_id") == rows_of(users)
     assert "category_amounts" in capsys.readouterr().out
 
 

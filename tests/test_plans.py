@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 
 from msgledger.operators import features
 from msgledger.operators.clustering import assign_with_distance
-from msgledger.operators.cursors import furthest_cursors, read_new_messages
+from msgledger.operators.cursors import furthest_cursors, read_new_messages, sync_read_by_read
+from msgledger.operators.prepare import normalize_timestamp
 from msgledger.plans.ledger import import_ledger
 from msgledger.plans.reporting import report_summary
 from msgledger.queries.catalog import all_queries
 from msgledger.session import materialize
+from msgledger.sources.envelopes import pack_envelopes
+from msgledger.sources.store import Store
+from msgledger.streaming.intake import MESSAGE_ARCHIVE, not_archived
+from tests.building import inbox
 from tests.comparing import plan_of
 
 QUERIES = all_queries()
@@ -54,7 +59,7 @@ def test_features_are_applied_without_a_shuffle(large_input_plan, name):
         ("term_counts", "regexp_extract_all("),
         ("scale_features", "regexp_extract_all("),
         ("scoring_job_outcomes", "from_json("),
-        ("repeated_upload_audit", "from_json("),
+        ("repeated_upload_audit", "StructField(smsData"),
     ],
 )
 def test_costly_expressions_are_evaluated_once(large_input_plan, name, costly):
@@ -66,6 +71,8 @@ def test_costly_expressions_are_evaluated_once(large_input_plan, name, costly):
     [
         ("transaction_year_totals", "inbox_messages", "GreaterThanOrEqual(ts_ms", "seen_at"),
         ("summary_rows", "ledger_entries", "GreaterThanOrEqual(ts,", "entry_id"),
+        ("answer_summary_requests", "ledger_entries", "GreaterThanOrEqual(ts,", "entry_id"),
+        ("answer_summary_requests", "ledger_entries", "LessThan(ts,", "entry_id"),
         ("approx_frequent_senders", "inbox_messages", "IsNotNull(sender)", "content"),
     ],
 )
@@ -89,6 +96,28 @@ def test_a_summary_reads_only_its_months_and_users(spark, odd, tmp_path):
     assert "EqualTo(user_id,ann)" in scan
 
 
+@pytest.mark.parametrize("job", [pack_envelopes, lambda *both: sync_read_by_read(*both).messages])
+def test_synced_texts_are_dropped_before_any_shuffle(odd, configure, job):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    steps = plan_of(job(odd.table("inbox_messages"), odd.table("sync_cursors"))).splitlines()
+    (scan,) = (n for n, step in enumerate(steps) if "FileScan" in step and "content" in step)
+    shuffle = max(n for n, step in enumerate(steps[:scan]) if "Exchange hash" in step)
+    assert re.search(r"Filter .*ts_ms#\d+L > .*cursor_ms", "\n".join(steps[shuffle:scan]))
+
+
+def test_after_its_reads_are_known_a_batch_is_scanned_once_more(odd):
+    batch = sync_read_by_read(odd.table("inbox_messages"), odd.table("sync_cursors"))
+    assert (plan_of(batch.messages) + plan_of(batch.moved)).count("inbox_messages.parquet") == 1
+
+
+def test_the_archive_is_read_only_for_the_times_of_a_batch(spark, tmp_path):
+    archive = Store(spark, str(tmp_path))
+    batch = normalize_timestamp(inbox(spark, ("ann", 1_000, 1, 0), ("ann", 5_000, 1, 0)))
+    archive.commit(MESSAGE_ARCHIVE.append(not_archived(batch, archive)))
+    scan = scan_of(plan_of(not_archived(batch, archive)), "message_archive")
+    assert "GreaterThanOrEqual(ts," in scan and "LessThanOrEqual(ts," in scan
+
+
 @pytest.mark.parametrize("condition", ["cluster = 3", "distance > 1"])
 def test_a_filter_on_scores_does_not_score_again(odd, condition):
     filtered = assign_with_distance(odd.messages(), odd.live.model).where(condition)

@@ -8,7 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from msgledger import schemas
+from msgledger.operators.labels import categorize, is_unlabelled
+from msgledger.operators.retraining import RetrainingPolicy
+from msgledger.plans.sync import Sync
 from msgledger.queries import streams, streams_sql
+from msgledger.queries.inputs import Inputs
 from msgledger.queries.shared_sql import AMOUNT
 from msgledger.queries.streams_sql import ACCEPTED_MESSAGES
 from msgledger.session import small_table
@@ -16,7 +20,7 @@ from msgledger.sources.models import load_release, publish_release
 from msgledger.sources.store import Store
 from msgledger.sources.stored_tables import LEDGER, REJECTED_UPLOADS
 from msgledger.streaming import intake, model_swap, runner, sync, totals
-from tests.building import inbox, paths, utc
+from tests.building import banded_model, inbox, paths, utc
 from tests.comparing import assert_matches_sql, rows_of
 
 DAY_MS = 86_400_000
@@ -123,11 +127,48 @@ def test_a_model_swap_books_each_accepted_message_once(spark, request, folder):
     assert len(second) > 1 and second <= first | {"Unknown"}
 
 
+def test_a_swap_keeps_every_label_and_most_categories(spark, medium_dir):
+    inputs = Inputs(spark, medium_dir)
+    swapped = streams.stream_model_swap(spark, medium_dir).where("release = 2")
+    named = categorize(inputs.messages(), inputs.live).where(~is_unlabelled())
+    both = named.selectExpr("msg_id", "category AS before").join(swapped, "msg_id")
+    pairs = rows_of(both, "before", "category")
+    assert {before for before, _ in pairs} <= {after for _, after in pairs}
+    assert 0.9 <= sum(before == after for before, after in pairs) / len(pairs) < 1
+
+
+def test_a_bad_successor_is_held_back_and_each_attempt_sees_all_bookings(spark, deliver, tmp_path):
+    releases, ledger, *others = paths(tmp_path, "releases", "ledger", "cursors", "progress")
+    publish_release(banded_model(spark, small=0, large=100), releases)
+    # The large centre would move to 360, and two of its three members would become small.
+    for number, amounts in enumerate([(10, 60, 60, 960), (10,), (10,)]):
+        batch = [("ann", number + 1, rupees, number) for rupees in amounts]
+        source = deliver(inbox(spark, *batch, first_id=10 * number))
+        model_swap.stream_sync_with_retraining(
+            spark, source, releases, ledger, *others, 1, RetrainingPolicy(steps=(1.0,))
+        ).awaitTermination()
+    assert load_release(spark, releases)[0] == 1
+    attempts = Store(spark, ledger).read(model_swap.RETRAININGS)
+    assert rows_of(attempts, "served", "n_transactions", "agreement", "reason") == [
+        (1, 4, 0.5, "low_agreement"),
+        (2, 5, 0.6, "low_agreement"),
+    ]
+
+
+def test_a_batch_limit_defers_files_and_drops_none(spark, odd, deliver, tmp_path):
+    output, progress = paths(tmp_path, "output", "progress")
+    (source,) = {deliver(upload_log(spark, upload_id).coalesce(1)) for upload_id in (1, 2)}
+    query = intake.stream_categorize(spark, source, odd.live, output, progress, max_batch_bytes=1)
+    query.awaitTermination()
+    stored = Store(spark, output)
+    assert stored.version == 2 and stored.read(intake.CATEGORIZED_MESSAGES).count() == 4
+
+
 def test_a_stop_right_after_a_swap_neither_retrains_nor_books_again(
-    spark, odd, deliver, tmp_path, monkeypatch
+    spark, deliver, tmp_path, monkeypatch
 ):
     releases, ledger, *others = paths(tmp_path, "releases", "ledger", "cursors", "progress")
-    publish_release(odd.live, releases)
+    publish_release(banded_model(spark, small=20, large=70), releases)
 
     def run(source: str) -> None:
         model_swap.stream_sync_with_retraining(
@@ -137,7 +178,7 @@ def test_a_stop_right_after_a_swap_neither_retrains_nor_books_again(
     run(deliver(inbox(spark, *(("ann", i, i, 0) for i in range(1, 101)))))
     source = deliver(inbox(spark, ("ann", 200, 1_000, 1), first_id=100))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.delattr(Store, "commit")
+        patch.delattr(Sync, "write_ledger")
         run(source)
     run(source)
     assert load_release(spark, releases)[0] == 2
