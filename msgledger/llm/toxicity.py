@@ -5,7 +5,6 @@ documents, in any language, and a logistic curve turns the weights of a text's c
 probability. Without labels, a small English lexicon and a default curve apply.
 """
 
-import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 
@@ -33,6 +32,7 @@ SEED_INSULTS = (
 SEED_WEIGHT = 0.8
 
 STEM_LENGTHS = range(3, 9)
+MIN_STEM_BRANCHES = 3
 MIN_TOXIC_DOCUMENTS = 3
 MIN_RATE_RATIO = 15
 MIN_EFFECT = 0.02
@@ -40,20 +40,24 @@ MIN_EFFECT = 0.02
 _UNEXPLAINED = 0.01
 _TERM_PENALTY = 0.5
 _TERM_STEPS = 200
-_CURVE_PENALTY = 0.5
+_CURVE_PENALTY = 0.1
 _SHORT_TEXT_WORDS = 40
 _CLAUSES = pa.list_(pa.struct({"text": pa.string(), "weight": pa.float64()}))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``curve`` weighs a constant, and the clause weights' total, density and maximum."""
+    """A lexicon with the weights of its entries, the other word classes, and a logistic curve.
+
+    ``curve`` weighs a constant, whether any clause matches, and the total, the density and the
+    maximum of the clauses' weights.
+    """
 
     insults: Mapping[str, float] = field(
         default_factory=lambda: dict.fromkeys(SEED_INSULTS, SEED_WEIGHT)
     )
     classes: Mapping[str, str] = field(default_factory=ENGLISH_CLASSES.copy)
-    curve: tuple[float, ...] = (-5.0, 1.0, 2.0, 2.0)
+    curve: tuple[float, ...] = (-5.0, 0.0, 1.0, 2.0, 2.0)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -117,19 +121,23 @@ def _word_counts(labelled: DataFrame) -> DataFrame:
 
 
 def _telling_terms(counts: DataFrame, max_terms: int) -> list[str]:
+    """A stem counts only where several words branch off it; else "moron" would teach "mor*"."""
     all_toxic, all_clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     word, toxic, clean = F.col("word"), F.col("toxic"), F.col("clean")
     stems = (
         F.when(F.length(word) >= length, F.concat(word.substr(1, length), F.lit(STEM_MARK)))
         for length in STEM_LENGTHS
     )
+    next_letter_bit = F.expr("shiftleft(1L, ascii(substr(word, length(term), 1)))")
+    branches = F.bit_count(F.bit_or(F.when(toxic > 0, next_letter_bit)))
     ratio = toxic / (clean + 0.5) * ((all_clean or 1) / (all_toxic or 1))
     terms = (
-        counts.select(F.explode(F.array(word, *stems)).alias("term"), toxic, clean)
+        counts.select(F.explode(F.array(word, *stems)).alias("term"), word, toxic, clean)
         .where(F.col("term").isNotNull())
         .groupBy("term")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"), branches.alias("branches"))
         .where((toxic >= MIN_TOXIC_DOCUMENTS) & (ratio >= MIN_RATE_RATIO))
+        .where(~F.col("term").endswith(STEM_MARK) | (F.col("branches") >= MIN_STEM_BRANCHES))
     )
     return [row.term for row in terms.orderBy(-toxic * F.log(ratio), "term").take(max_terms)]
 
@@ -183,9 +191,9 @@ def _with_features(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     weights = F.col("clauses.weight")
 
     def features(total: Column) -> Column:
-        density = total * _SHORT_TEXT_WORDS / (F.col("n_words") + _SHORT_TEXT_WORDS)
+        density = 100 * total / (F.col("n_words") + _SHORT_TEXT_WORDS)
         largest = F.coalesce(F.array_max(weights), F.lit(0.0))
-        return F.array(F.lit(1.0), F.log1p(total), F.log1p(density) / math.log(2), F.log1p(largest))
+        return F.array(F.lit(1.0), F.signum(total), *map(F.log1p, (total, density, largest)))
 
     total = F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
     matched = rows.withColumns({"clauses": clauses, "n_words": n_words})

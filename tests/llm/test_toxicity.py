@@ -70,11 +70,13 @@ def test_without_labels_abuse_goes_and_odd_rows_stay(spark):
 
 
 def test_a_learned_stem_finds_forms_that_were_never_labelled(spark):
-    texts = [prose(n, 40, 200) + (f" zorg{n}a. Zorg{n}b" if n % 5 == 0 else "") for n in range(300)]
+    texts = [prose(n, 40, 200) + (f" zorg{n}. Worm Zorg{n}b" if n % 5 == 0 else "") for n in range(300)]
     docs = documents(spark, texts)
     model = fit_toxicity(docs, labels(spark, [(n, int(n % 5 == 0)) for n in range(200)]))
     flagged = score_toxicity(docs, model).where("score >= 0.3")
     assert set(bag(flagged, "doc_id")) == {(n,) for n in range(0, 300, 5)}
+    matcher = ClauseMatcher(model.insults)
+    assert matcher.clauses("zorgish") and not matcher.clauses("words that work")
 
 
 def test_odd_labels_and_rows_all_get_scores(spark, odd_docs):
