@@ -72,7 +72,7 @@ def redact(
 ) -> DataFrame:
     """``docs`` with each span replaced by its kind, as in ``[EMAIL]``. A null text stays null."""
     rows = _with_candidates(docs.select(whole_row(), whole_text()))
-    rows = rows.select("doc", settled(_accepted(classifier, accept_from)).alias("spans"))
+    rows = rows.select("doc", _accepted(classifier, accept_from).alias("spans"))
     spans, text = F.col("spans"), F.col("doc.text")
 
     def rewritten(covered_to: Column) -> Column:
