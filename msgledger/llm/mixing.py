@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from msgledger.llm import arrays
 from msgledger.llm.documents import WORD, doc_id, text_hash, whole_text, with_text
 from msgledger.llm.offsets import cell_totals, with_offsets
-from msgledger.llm.runtime import attach, keep, ship_library
+from msgledger.llm.runtime import MAX_PARTS, attach, keep, ship_library
 from msgledger.operators.partitioning import lookup
 from msgledger.session import small_table
 
 MAX_SOURCES = 100_000
 SHARDS_PER_RUN = 64
+MIN_CELLS = 4096
+DOCUMENTS_PER_CELL = 16384
 
 _FEISTEL_STEPS = 6
 
@@ -35,18 +37,18 @@ Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
 class MixSettings:
     """``share`` is the mix's size relative to the corpus; ``max_epochs`` limits a word's uses.
 
-    A source is laid out in ``cells`` independent stretches; raise it if one would overload a task.
+    A source is laid out in ``cells`` independent stretches, by default more for more documents.
     """
 
     share: float = 1.0
     max_epochs: int = 3
     block_words: int = 2048
     shard_blocks: int = 1024
-    cells: int = 4096
+    cells: int | None = None
     seed: int = 0
 
     def __post_init__(self):
-        counts = (self.max_epochs, self.block_words, self.shard_blocks, self.cells)
+        counts = (self.max_epochs, self.block_words, self.shard_blocks, self.cells or 1)
         if self.share < 0 or self.seed < 0 or min(counts) < 1:
             raise ValueError("share and seed must not be negative, and all counts must be positive")
 
@@ -117,6 +119,7 @@ def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSe
     """
     spark = docs.sparkSession
     ship_library(spark)
+    cells = settings.cells or min(max(docs.count() // DOCUMENTS_PER_CELL, MIN_CELLS), MAX_PARTS)
     draw = F.xxhash64(F.lit(settings.seed), doc_id(), text_hash())
     rows = docs.select(
         F.struct("*").withField("text", F.lit("")).alias("doc"),
@@ -125,7 +128,7 @@ def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSe
         whole_text(),
         _word_count(whole_text()).alias("size"),
         draw.alias("draw"),
-        F.pmod(draw, F.lit(settings.cells)).alias("cell"),
+        F.pmod(draw, F.lit(cells)).alias("cell"),
     )
     totals = keep(cell_totals(rows, "source"))
     size_of = dict(totals.groupBy("source").agg(F.sum("size")).take(MAX_SOURCES + 1))
