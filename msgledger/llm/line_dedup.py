@@ -25,7 +25,7 @@ from msgledger.llm.documents import (
     with_text,
 )
 from msgledger.llm.runtime import Store, attach, keep, part_count, scratch
-from msgledger.llm.set_join import IDENTITY, Rarity, SetJoin
+from msgledger.llm.set_join import IDENTITY, Rarity, SetJoin, join_by_id
 from msgledger.operators.partitioning import estimated_bytes, spread
 
 _INPUT_BYTES_PER_DISTINCT_WORD = 512
@@ -57,21 +57,37 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     with scratch(docs.sparkSession) as store:
         signed = join.signatures(_numbered_lines(spread(texts)), _rarity(docs))
         lines = store(signed.withColumn("id", F.monotonically_increasing_id())).where("size > 0")
+        twins = store(_twins(lines, store))
 
-        first = F.min(F.struct(_place().alias("place"), "id")).alias("first")
-        copied = lines.groupBy(*IDENTITY).agg(first, F.count("*").alias("copies"))
-        lines = attach(lines, store(copied.where(F.col("copies") > 1)), IDENTITY)
-        exact = lines.where(_place() != F.col("first.place")).select(*_LINE_KEY)
-
-        sets = lines.where(F.col("first").isNull() | (F.col("id") == F.col("first.id")))
-        sets = sets.withColumn("era", F.coalesce("doc_id", F.lit(2**63 - 1)))
-        near = join.later_matches(sets, lambda ids: _tokens_of(ids, sets, texts, store), store)
+        sets = (
+            join_by_id(lines, twins.select("id", "copies", "stands_for_all"), "left")
+            .where("stands_for_all IS NOT FALSE")
+            .withColumn("era", F.coalesce("doc_id", F.lit(2**63 - 1)))
+        )
+        near = join.later_matches(sets, lambda ids: _tokens_of(ids, lines, texts, store), store)
 
+        exact = twins.where("is_later").select(*_LINE_KEY)
         removed = exact.unionByName(near.select("place.*").select(*_LINE_KEY))
         numbers = F.sort_array(F.collect_set("line_no")).alias("removed")
         return keep(removed.groupBy(*DOCUMENT_KEY).agg(numbers))
 
 
+def _twins(lines: DataFrame, store: Store) -> DataFrame:
+    """The lines whose set of words has several ``copies``. The first one ``stands_for_all``.
+
+    The repeats of a row put several lines in the same place, and none of those ``is_later``.
+    """
+    first = F.min(F.struct(_place().alias("place"), "id")).alias("first")
+    copied = lines.groupBy(*IDENTITY).agg(first, F.count("*").alias("copies")).where("copies > 1")
+    return attach(lines, store(copied), IDENTITY, "inner").select(
+        "id",
+        *_LINE_KEY,
+        "copies",
+        (F.col("id") == F.col("first.id")).alias("stands_for_all"),
+        (_place() != F.col("first.place")).alias("is_later"),
+    )
+
+
 def _cleaned(docs: DataFrame, threshold: float) -> DataFrame:
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
@@ -111,10 +127,10 @@ def _numbered_lines(texts: DataFrame) -> DataFrame:
     return lines.select(*_LINE_KEY, _words().alias("tokens"))
 
 
-def _tokens_of(ids: DataFrame, sets: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
-    """``id, place, tokens`` for some sets, read again from the documents."""
+def _tokens_of(ids: DataFrame, lines: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
+    """``id, place, tokens`` for some lines, read again from the documents."""
     wanted = (
-        attach(sets, ids, ["id"], "left_semi")
+        join_by_id(lines, ids, "left_semi")
         .groupBy(*DOCUMENT_KEY)
         .agg(F.collect_list(F.struct("id", "line_no")).alias("wanted"))
     )

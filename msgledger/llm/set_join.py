@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from msgledger.functions.columns import constant, let
-from msgledger.llm.runtime import Store, attach
+from msgledger.llm.runtime import Store
 from msgledger.operators.partitioning import broadcast_if_small, lookup
 
 # Together these 128 bits identify a set.
@@ -26,10 +26,10 @@ IDENTITY = ("set_hash", "parity")
 RARITY_BITS = range(12, 22)
 MIN_FAMILY = 6
 
-# A token's sort key is its frequency level above 55 bits of its hash. Prefixes keep 32 of those.
+# A token's sort key is its frequency level above 55 bits of its hash. Prefixes keep 31 of those.
 _LEVELS_PER_DOUBLING = 2
 _HASH_BITS = 55
-_DROPPED_BITS = 23
+_PREFIX_MASK = (1 << 31) - 1
 # A bitmap says little about a large set, which gets a second one and must share more of its prefix.
 _SECOND_BITMAP_FROM = 64
 _TOKENS_PER_EXTRA_MATCH = 64
@@ -100,7 +100,7 @@ class SetJoin:
             "size": size,
             "parity": _bitmap(range(128)),
             "upper_parity": F.when(size >= _SECOND_BITMAP_FROM, _bitmap(range(64, 128))),
-            "prefix": F.transform(prefix, lambda key: F.shiftright(key, _DROPPED_BITS)),
+            "prefix": F.transform(prefix, lambda key: key.bitwiseAND(_PREFIX_MASK).cast("int")),
         }
         return rarity.with_keys(rows).withColumns(signature).drop("keys")
 
@@ -126,11 +126,11 @@ class SetJoin:
             later = F.greatest(F.struct("place", "id"), other).alias("later")
             return both.where(self._reaches(overlap, sizes)).select(later).select("later.*")
 
-        leaders = store(_postings(attach(sets, store(_leaders(sets)), ["id"], "left_semi")))
+        leaders = store(_postings(join_by_id(sets, store(_leaders(sets)), "left_semi")))
         matched = store(later_of_similar(self._pairs_with_leaders(sets, leaders)).distinct())
 
-        searching = attach(sets, matched, ["id"], "left_anti")
-        resting = store(_postings(attach(sets, matched, ["id"], "left_semi")))
+        searching = join_by_id(sets, matched.select("id"), "left_anti")
+        resting = store(_postings(join_by_id(sets, matched.select("id"), "left_semi")))
         pairs = self._pairs_among(searching).unionByName(self._pairs_back_to(searching, resting))
         return matched.unionByName(later_of_similar(pairs).distinct())
 
@@ -184,6 +184,11 @@ class SetJoin:
         return overlap * (numerator + denominator) >= sizes * numerator
 
 
+def join_by_id(sets: DataFrame, table: DataFrame, how: str) -> DataFrame:
+    """Join a stored ``table``. Ids are unique and never null, so plain equality will do."""
+    return sets.join(broadcast_if_small(table), "id", how)
+
+
 def _leaders(sets: DataFrame) -> DataFrame:
     """The earliest and the most copied of any many sets whose prefixes end alike."""
     ending = F.xxhash64(*(F.try_element_at("prefix", F.lit(-back)) for back in (1, 2)))
