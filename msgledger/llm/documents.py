@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
-_OTHER_SPACE = r"[\x09-\x0D]"
+_RARE_SPACES = "\t\v\f\r"
 
 # Identifies a document even where ids are null or repeated. Rows equal in both are repeats.
 DOCUMENT_KEY = ("doc_id", "text_hash")
@@ -32,15 +32,22 @@ def whole_row() -> Column:
 
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
+    return split_at_spaces(with_plain_spaces(text))
+
+
+def with_plain_spaces(text: Column) -> Column:
+    """``text`` with a space for each character of ASCII white space."""
+    return F.replace(_without_rare_spaces(text), F.lit("\n"), F.lit(" "))
+
+
+def split_at_spaces(text: Column) -> Column:
     # Splitting at one plain character bypasses the regular expression engine.
-    return F.array_remove(F.split(F.regexp_replace(text, _OTHER_SPACE, " "), " "), "")
+    return F.array_remove(F.split(text, " "), "")
 
 
 def line_pieces(line: Column) -> Column:
     """A line's words, and empty strings where spaces meet. Cheap if it has only plain spaces."""
-    is_unusual = reduce(or_, map(line.contains, "\t\v\f\r"))
-    spaced = F.when(is_unusual, F.regexp_replace(line, _OTHER_SPACE, " ")).otherwise(line)
-    return F.split(spaced, " ")
+    return F.split(_without_rare_spaces(line), " ")
 
 
 def with_text(rows: DataFrame, text: Column) -> DataFrame:
@@ -50,3 +57,8 @@ def with_text(rows: DataFrame, text: Column) -> DataFrame:
     if "n_chars" in fields.names:
         doc = doc.withField("n_chars", F.length(text).cast(fields["n_chars"].dataType))
     return rows.select(doc.alias("doc")).select("doc.*")
+
+
+def _without_rare_spaces(text: Column) -> Column:
+    has_any = reduce(or_, map(text.contains, _RARE_SPACES))
+    return F.when(has_any, F.regexp_replace(text, f"[{_RARE_SPACES}]", " ")).otherwise(text)

@@ -8,26 +8,28 @@ built-in functions.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from msgledger.functions.columns import let, settled
-from msgledger.llm.documents import doc_id, whole_text, words
+from msgledger.functions.columns import constant, let, settled
+from msgledger.llm.documents import doc_id, split_at_spaces, whole_text, with_plain_spaces, words
 from msgledger.llm.runtime import attach, keep
 from msgledger.operators.partitioning import spread, top_per_group
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-WINDOW_WORDS = 8
+_WINDOW_DOUBLINGS = 3
+WINDOW_WORDS = 1 << _WINDOW_DOUBLINGS
 SYMBOLS = "#*$%&|<>"
 
 # Classes of characters besides white space, plain letters and all the rest.
 CAPITALS, DIGITS, PUNCTUATION = r"\p{Lu}\p{Lt}", r"\p{N}", r".,;:'\x22()\-’“”、。，"
 _CHAR_BINS = 6
 
-# Common words are coded as one ASCII character each, and 0 stands for any other word.
+# Common words are coded as one ASCII character each, from 1.
 _MAX_COMMON_WORDS = 127
 
 
@@ -124,7 +126,7 @@ def _judged(measured: DataFrame, typical: DataFrame, settings: QualitySettings)
 
 
 def _common_words(rows: DataFrame, n: int) -> DataFrame:
-    """``lang, common``: the ``n`` words that stand in most of the language's documents."""
+    """``lang, common``: the ``n`` words in most of the language's documents, joined by commas."""
     counts = (
         rows.where(F.col("lang").isNotNull())
         .select("lang", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
@@ -132,17 +134,24 @@ def _common_words(rows: DataFrame, n: int) -> DataFrame:
         .count()
     )
     top = top_per_group(counts, ["lang"], [F.desc("count"), "word"], n)
-    ranked = F.sort_array(F.collect_list(F.struct("place", "word")))
-    return top.groupBy("lang").agg(ranked["word"].alias("common"))
+    listed = _without_commas(F.col("word"))
+    ranked = F.sort_array(F.collect_list(F.struct("place", listed.alias("word"))))
+    return top.groupBy("lang").agg(F.array_join(ranked["word"], ",").alias("common"))
+
+
+def _without_commas(text: Column) -> Column:
+    """Commas separate the common words, so a tab, which no word holds, stands in for them."""
+    return F.replace(text, F.lit(","), F.lit("\t"))
 
 
 def _measured(rows: DataFrame, n_common: int) -> DataFrame:
     text, unusual = F.col("text"), F.col("unusual")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-    codes = F.transform("words", lambda word: F.char(F.array_position("common", word)))
+    code_at = constant([None, *map(chr, range(1, n_common + 1))], "array<string>")
+    codes = F.transform("words", lambda word: code_at[F.find_in_set(word, "common")])
+    own_words = split_at_spaces(_without_commas(with_plain_spaces(text)))
     rows = (
-        rows.withColumn("words", settled(words(text)))
-        .withColumn("hashes", settled(F.transform("words", lambda word: F.xxhash64(word))))
+        rows.withColumn("words", settled(own_words))
         .select(
             "doc_id",
             "lang",
@@ -152,7 +161,7 @@ def _measured(rows: DataFrame, n_common: int) -> DataFrame:
             let(lines, lambda it: F.size(it) - F.size(F.array_distinct(it))).alias("n_dup_lines"),
             F.regexp_replace(text, r"[a-z\s\p{Ll}\p{Lo}\p{Lm}\p{M}]+", "").alias("unusual"),
             F.concat_ws("", codes).alias("codes"),
-            settled(_windows(F.col("hashes"))).alias("windows"),
+            settled(_windows(F.col("words"))).alias("windows"),
         )
         .withColumn("n_repeat_words", settled(_repeated_words(F.col("windows"))))
     )
@@ -164,6 +173,7 @@ def _measured(rows: DataFrame, n_common: int) -> DataFrame:
         return F.octet_length("codes") - F.octet_length(F.replace("codes", F.lit(chr(code))))
 
     n_words, classes = F.col("n_words"), (CAPITALS, DIGITS, PUNCTUATION)
+    n_other_words = n_words.cast("int") - F.octet_length("codes")
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n_words
     return rows.select(
         "doc_id",
@@ -181,17 +191,27 @@ def _measured(rows: DataFrame, n_common: int) -> DataFrame:
             *map(n_unusual, classes),
             n_unusual("^" + "".join(classes)),
         ).alias("char_counts"),
-        F.array(*map(n_coded, range(n_common + 1))).alias("word_counts"),
+        F.array(n_other_words, *map(n_coded, range(1, n_common + 1))).alias("word_counts"),
     )
 
 
-def _windows(hashes: Column) -> Column:
-    """A 64-bit hash of every run of ``WINDOW_WORDS`` words."""
-    n_windows = F.greatest(F.size(hashes) - (WINDOW_WORDS - 1), F.lit(0))
-    return F.transform(
-        F.slice(hashes, 1, n_windows),
-        lambda first, at: F.xxhash64(first, *(hashes[at + n] for n in range(1, WINDOW_WORDS))),
-    )
+def _windows(text_words: Column) -> Column:
+    """A 64-bit hash of every run of ``WINDOW_WORDS`` words, from runs of doubling length.
+
+    It is the XOR of the words' hashes, each shifted left by the number of words that follow it.
+    """
+
+    def doubled(length: int) -> Callable[[Column], Column]:
+        return lambda runs: F.zip_with(
+            runs,
+            F.slice(runs, length + 1, F.size(runs)),
+            lambda first, second: F.shiftleft(first, length).bitwiseXOR(second),
+        )
+
+    runs = F.transform(text_words, lambda word: F.xxhash64(word))
+    for step in range(_WINDOW_DOUBLINGS):
+        runs = let(runs, doubled(1 << step))
+    return F.slice(runs, 1, F.greatest(F.size(text_words) - (WINDOW_WORDS - 1), F.lit(0)))
 
 
 def _repeated_words(windows: Column) -> Column:

@@ -59,6 +59,13 @@ def test_documents_are_held_against_their_own_language(spark, nothing_is_small):
     assert set(bag(rejected, "doc_id", "base_failed")) == {(n, False) for n in range(100, 104)}
 
 
+def test_common_words_may_hold_commas(spark):
+    usual, without_commas = ["so,", "a,b", "well,"], ["so", "a", "b", "well"]
+    texts = [sentences(n, 300, usual) for n in range(30)] + [sentences(30, 300, without_commas)]
+    result = assess_quality(documents(spark, texts), QualitySettings(common_words=3))
+    assert set(bag(result.where("word_distance > 0.2"), "doc_id", "kept")) == {(30, False)}
+
+
 def test_the_distance_is_jensen_shannon(spark):
     words = [first + second for first in "abcde" for second in "abcd"]
     texts = [" ".join(words) + " ", " ".join(words).upper() + " "]
