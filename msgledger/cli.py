@@ -1,15 +1,13 @@
 """The command line. Each command is a function here, and its parameters are its options."""
 
-import argparse
-import inspect
-import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from msgledger.commands import build_parser, run_command
 from msgledger.functions.times import UTC
 from msgledger.operators.clustering import DEFAULT_KMEANS, WORD_KMEANS
 from msgledger.operators.features import DEFAULT_FEATURES, WORD_FEATURES
@@ -18,15 +16,12 @@ from msgledger.plans import first_run, intake, labelling, reporting, scoring, tr
 from msgledger.plans import ledger as ledger_jobs
 from msgledger.plans import sync as sync_jobs
 from msgledger.queries.catalog import all_queries
-from msgledger.session import build_session
 from msgledger.sources.csv_files import read_csv_in_order
 from msgledger.sources.models import load_labelled_model, load_model, read_label_lines
 from msgledger.sources.tables import MAX_BATCH_BYTES, read_parquet
 from msgledger.streaming.intake import stream_ledger, stream_uploads_to_ledger
 from msgledger.streaming.sync import stream_sync_to_ledger
 
-logger = logging.getLogger("msgledger")
-
 FEATURE_SETS = {
     "separators": (DEFAULT_FEATURES, DEFAULT_KMEANS),
     "words": (WORD_FEATURES, WORD_KMEANS),
@@ -203,41 +198,9 @@ COMMANDS = (
 )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="msgledger")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in COMMANDS:
-        options = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
-        options.set_defaults(command=command)
-        _, *parameters = inspect.signature(command).parameters.values()
-        for parameter in parameters:
-            required = parameter.default is parameter.empty
-            options.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                required=required,
-                default=None if required else parameter.default,
-                **OPTIONS[parameter.name],
-            )
-    return parser
-
-
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status, which is 1 if it failed."""
-    options = vars(build_parser().parse_args(arguments))
-    command = options.pop("command")
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logger.setLevel(logging.INFO)
-    running = SparkSession.getActiveSession()
-    spark = running or build_session(f"msgledger {command.__name__}")
-    try:
-        command(spark, **options)
-    except Exception:
-        logger.exception("%s failed", command.__name__)
-        return 1
-    finally:
-        if not running:
-            spark.stop()
-    return 0
+    return run_command(build_parser("msgledger", COMMANDS, OPTIONS), arguments)
 
 
 def _show(rows: DataFrame) -> None:

@@ -50,10 +50,13 @@ class Location:
         return file_system.getContentSummary(path).getLength()
 
     def read_text(self) -> str:
+        return self.read().decode()
+
+    def read(self) -> bytes:
         file_system, path = self._resolve()
         stream = file_system.open(path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
