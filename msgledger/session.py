@@ -17,6 +17,15 @@ from msgledger.sources.locations import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+LOW_OVERHEAD_SETTINGS = {
+    # Spark caches generated code per class loader, and isolation gives each stream a new loader.
+    # With one loader and room for all of a job's code, later batches compile none of it again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Noting every expression's Python line takes several calls to the JVM, again in each batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -27,12 +36,7 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Spark caches generated code per class loader, and isolation gives each stream a new loader.
-    # With one loader and room for all of a job's code, later batches compile none of it again.
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    # Noting every expression's Python line takes several calls to the JVM, again in each batch.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **LOW_OVERHEAD_SETTINGS,
 }
 
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"

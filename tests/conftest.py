@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from msgledger.operators import partitioning
 from msgledger.queries.inputs import Inputs
-from msgledger.session import SHARED_FOLDER_SETTING, setting
+from msgledger.session import LOW_OVERHEAD_SETTINGS, SHARED_FOLDER_SETTING, setting
 from tests.odd_tables import write_odd_tables
 
 
@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
         "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+        **LOW_OVERHEAD_SETTINGS,
     }
     # Two attempts per task, so that tests can lose the first.
     session = SparkSession.builder.master("local[*,2]").config(map=settings).getOrCreate()
