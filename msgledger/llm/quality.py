@@ -3,8 +3,8 @@
 A document has two histograms: of character classes, and of its language's commonest words, with one
 more bin for all other words. A language's profile is the mean of those histograms over all its
 documents that pass the base rules, taken a second time without those that lie too far from the
-first. A document too far from it, by Jensen-Shannon distance, is rejected. Everything runs in
-built-in functions.
+first. A document too far from it, by Jensen-Shannon distance, is rejected. Copies of a very common
+text weigh less, or that text would become the profile. Everything runs in built-in functions.
 """
 
 import math
@@ -15,9 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from msgledger.functions.columns import constant, let, settled
-from msgledger.llm.documents import doc_id, split_at_spaces, whole_text, with_plain_spaces, words
+from msgledger.llm.documents import (
+    doc_id,
+    split_at_spaces,
+    text_hash,
+    whole_row,
+    whole_text,
+    with_plain_spaces,
+    words,
+)
 from msgledger.llm.runtime import attach, keep
-from msgledger.operators.partitioning import spread, top_per_group
+from msgledger.operators.partitioning import lookup, spread, top_per_group
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -32,6 +40,12 @@ _CHAR_BINS = 6
 # Common words are coded as one ASCII character each, from 1.
 _MAX_COMMON_WORDS = 127
 
+MAX_TEXT_SHARE = 0.001
+# Weights are whole numbers, so that their sums and ties do not depend on the order of adding.
+_FULL_WEIGHT = 1 << 20
+
+_TEXT_KEY = ("lang", "text_hash")
+
 
 @dataclass(frozen=True)
 class QualitySettings:
@@ -67,14 +81,10 @@ def assess_quality(docs: DataFrame, settings: QualitySettings = QualitySettings(
 
     Null and empty texts count zeros, have null distances and fail. A document whose language is
     null or has no profile is compared with the whole corpus, by its characters only. Null ids are
-    kept, repeated rows each count, and equally common words are taken in code-point order.
+    kept, and equally common words are taken in code-point order. Repeated texts each count, but
+    together for no more than ``MAX_TEXT_SHARE`` of their language, or one document if that is more.
     """
-    rows = spread(docs.select(doc_id(), F.col("lang").cast("string"), whole_text()))
-    common = keep(_common_words(rows, settings.common_words))
-    measured = keep(_measured(attach(rows, common, ["lang"]), settings.common_words))
-
-    first_look = _judged(measured, measured.where(~F.col("base_failed")), settings)
-    return _judged(measured, first_look.where("kept"), settings).select(
+    return _verdicts(docs, settings).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -88,6 +98,39 @@ def assess_quality(docs: DataFrame, settings: QualitySettings = QualitySettings(
     )
 
 
+def drop_low_quality(docs: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
+    """The rows of ``docs`` that ``assess_quality`` keeps."""
+    rejected = keep(_verdicts(docs, settings).where(~F.col("kept")).select(*_TEXT_KEY).distinct())
+    rows = docs.select(whole_row(), _language(), text_hash())
+    return attach(rows, rejected, _TEXT_KEY, "left_anti").select("doc.*")
+
+
+def _language() -> Column:
+    return F.col("lang").cast("string").alias("lang")
+
+
+def _verdicts(docs: DataFrame, settings: QualitySettings) -> DataFrame:
+    rows = _weighted(spread(docs.select(doc_id(), _language(), text_hash(), whole_text())))
+    common = keep(_common_words(rows, settings.common_words))
+    measured = keep(_measured(attach(rows, common, ["lang"]), settings.common_words))
+
+    first_look = _judged(measured, measured.where(~F.col("base_failed")), settings)
+    return _judged(measured, first_look.where("kept"), settings)
+
+
+def _weighted(rows: DataFrame) -> DataFrame:
+    """Add ``weight``. Under ``1 / MAX_TEXT_SHARE`` texts of a language lack the full one."""
+    totals = rows.groupBy("lang").agg(F.count("*").alias("total"))
+    copied = rows.groupBy(*_TEXT_KEY).agg(F.count("*").alias("copies")).where("copies > 1")
+    allowed = F.greatest(F.col("total") * MAX_TEXT_SHARE, F.lit(1.0))
+    reduced = (
+        lookup(copied, totals, ["lang"], "inner")
+        .where(F.col("copies") > allowed)
+        .select(*_TEXT_KEY, F.ceil(_FULL_WEIGHT * allowed / F.col("copies")).alias("weight"))
+    )
+    return attach(rows, keep(reduced), _TEXT_KEY).fillna({"weight": _FULL_WEIGHT})
+
+
 def _judged(measured: DataFrame, typical: DataFrame, settings: QualitySettings) -> DataFrame:
     """Add both distances from the profiles of the ``typical`` documents, and ``kept``."""
     n_chars, n_words = F.col("n_chars"), F.col("n_words")
@@ -95,7 +138,7 @@ def _judged(measured: DataFrame, typical: DataFrame, settings: QualitySettings)
         typical.rollup("lang").agg(
             _mean_shares("char_counts", _CHAR_BINS, n_chars).alias("usual_chars"),
             _mean_shares("word_counts", settings.common_words + 1, n_words).alias("usual_words"),
-            (F.count("*") >= settings.min_profile_documents).alias("is_reliable"),
+            (F.sum("weight") >= settings.min_profile_documents * _FULL_WEIGHT).alias("is_reliable"),
             (F.grouping("lang") == 1).alias("is_corpus"),
         )
     )
@@ -129,11 +172,11 @@ def _common_words(rows: DataFrame, n: int) -> DataFrame:
     """``lang, common``: the ``n`` words in most of the language's documents, joined by commas."""
     counts = (
         rows.where(F.col("lang").isNotNull())
-        .select("lang", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
+        .select("lang", "weight", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
         .groupBy("lang", "word")
-        .count()
+        .agg(F.sum("weight").alias("weight"))
     )
-    top = top_per_group(counts, ["lang"], [F.desc("count"), "word"], n)
+    top = top_per_group(counts, ["lang"], [F.desc("weight"), "word"], n)
     listed = _without_commas(F.col("word"))
     ranked = F.sort_array(F.collect_list(F.struct("place", listed.alias("word"))))
     return top.groupBy("lang").agg(F.array_join(ranked["word"], ",").alias("common"))
@@ -154,7 +197,8 @@ def _measured(rows: DataFrame, n_common: int) -> DataFrame:
         rows.withColumn("words", settled(own_words))
         .select(
             "doc_id",
-            "lang",
+            *_TEXT_KEY,
+            "weight",
             F.length(text).cast("long").alias("n_chars"),
             F.size("words").cast("long").alias("n_words"),
             F.length(F.concat_ws("", "words")).cast("long").alias("word_chars"),
@@ -177,7 +221,8 @@ def _measured(rows: DataFrame, n_common: int) -> DataFrame:
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n_words
     return rows.select(
         "doc_id",
-        "lang",
+        *_TEXT_KEY,
+        "weight",
         "n_chars",
         "n_words",
         "word_chars",
@@ -236,7 +281,8 @@ def _repeated_words(windows: Column) -> Column:
 
 
 def _mean_shares(counts: str, bins: int, total: Column) -> Column:
-    return F.array(*(F.avg(F.col(counts)[place] / total) for place in range(bins)))
+    shares = (F.col(counts)[place] / total for place in range(bins))
+    return F.array(*(F.sum(share * F.col("weight")) / F.sum("weight") for share in shares))
 
 
 def _distance(unit: str, total: Column) -> Column:

@@ -4,9 +4,17 @@ from collections import Counter
 
 import pytest
 
-from msgledger.llm.quality import QualitySettings, assess_quality
+from msgledger.llm.quality import QualitySettings, assess_quality, drop_low_quality
 from msgledger.llm.queries import quality_verdicts, read
-from tests.llm.corpus import ODD_ROWS, bag, documents, prose, split_words, with_clashes
+from tests.llm.corpus import (
+    ODD_ROWS,
+    assert_columns_handed_on,
+    bag,
+    documents,
+    prose,
+    split_words,
+    with_clashes,
+)
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -59,6 +67,24 @@ def test_documents_are_held_against_their_own_language(spark, nothing_is_small):
     assert set(bag(rejected, "doc_id", "base_failed")) == {(n, False) for n in range(100, 104)}
 
 
+def test_copies_of_one_text_do_not_become_the_profile(spark):
+    sound = [sentences(n, 300, ["the", "of", "and", "to"]) for n in range(40)]
+    advert = sentences(99, 300, ["buy", "now", "cheap"]).upper()
+    kept = assess_quality(documents(spark, sound + [advert] * 60)).where("kept")
+    assert set(bag(kept, "doc_id")) == {(n,) for n in range(40)}
+
+
+def test_the_filter_keeps_rows_by_their_own_text_and_language(spark):
+    sound = [(n % 7 or None, sentences(n % 30, 300, ["the", "of"]), "en", "a") for n in range(35)]
+    foreign = sentences(50, 300, ["der", "die"])
+    sound.append((1, foreign, None, None))
+    short = [row for row in ODD_ROWS if measures(row[1])[-1]]
+    docs = with_clashes(documents(spark, [*sound, *short, (1, foreign, "en", "a")]))
+    result = drop_low_quality(docs)
+    assert bag(result, "doc_id", "text", "lang", "source") == Counter(sound)
+    assert_columns_handed_on(result, docs)
+
+
 def test_common_words_may_hold_commas(spark):
     usual, without_commas = ["so,", "a,b", "well,"], ["so", "a", "b", "well"]
     texts = [sentences(n, 300, usual) for n in range(30)] + [sentences(30, 300, without_commas)]
