@@ -56,8 +56,8 @@ def fit_language_identifier(
 
     About ``rejection_rate`` of texts in a known language will be rejected. All n-grams are counted,
     but the models keep at most ``max_ngrams`` between them, which bounds what is broadcast; the
-    probability of rarer ones passes to their shorter endings. Repeated rows each count. Over
-    ``MAX_LANGUAGES`` languages are an error.
+    probability of rarer ones passes to their shorter endings. Copies of a text each add to the
+    counts, but calibrate as one. Over ``MAX_LANGUAGES`` languages are an error.
     """
     ship_library(docs.sparkSession)
     calibrates = F.pmod(text_hash(), F.lit(_CALIBRATION_ONE_IN)) == 0
@@ -202,8 +202,12 @@ def _calibrated(
     trial: LanguageIdentifier, rows: DataFrame, rejection_rate: float, store: Store
 ) -> LanguageIdentifier:
     place = F.array_position(constant(trial.languages, "array<string>"), F.col("lang")).cast("int")
-    scored = _with_cross_entropies(rows, trial).withColumn("own", F.get("bits", place - 1))
-    scored = store(scored.where(F.col("own").isNotNull()))
+    scored = store(
+        _with_cross_entropies(rows.select("*", text_hash()), trial)
+        .withColumn("own", F.get("bits", place - 1))
+        .where(F.col("own").isNotNull())
+        .dropDuplicates(["lang", "text_hash"])
+    )
     usual = dict(scored.groupBy("lang").agg(F.percentile_approx("own", 0.5)).collect())
     if not usual:
         return trial

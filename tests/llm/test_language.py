@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from msgledger.llm.documents import text_hash
 from msgledger.llm.language import fit_language_identifier, identify_languages
 from msgledger.llm.queries import language_predictions, read
 from tests.llm.corpus import ODD_ROWS, bag, documents
@@ -76,6 +77,16 @@ def test_an_unknown_language_is_rejected(spark, nothing_is_small):
     assert all(row.rejected for row in rows if row not in known)
 
 
+def test_copies_of_one_text_do_not_set_the_rejection_limit(spark):
+    foreign = documents(spark, [speak("unseen", n) for n in range(60)])
+    calibrating = foreign.where(text_hash() % 10 == 0).first().text
+    copies = documents(spark, [(None, calibrating, "ka", "a")] * 150)
+    plain = fit_language_identifier(two_languages(spark), rejection_rate=0.2)
+    flooded = fit_language_identifier(two_languages(spark).union(copies), rejection_rate=0.2)
+    assert flooded.usual_bits == pytest.approx(plain.usual_bits, abs=0.05)
+    assert flooded.max_excess == pytest.approx(plain.max_excess, abs=0.05)
+
+
 def test_odd_rows(odd_docs):
     result = identify_languages(odd_docs, fit_language_identifier(odd_docs))
     assert result.where("confidence between 0 and 1").count() == len(ODD_ROWS)
