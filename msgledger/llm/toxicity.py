@@ -19,7 +19,7 @@ from msgledger.llm.arrays import owners, word_counts
 from msgledger.llm.clause_grammar import ENGLISH_CLASSES, STEM_MARK, ClauseMatcher
 from msgledger.llm.documents import doc_id, text_hash, whole_row, whole_text
 from msgledger.llm.logistic import fit_logistic
-from msgledger.llm.runtime import attach, scratch, ship_library
+from msgledger.llm.runtime import Store, attach, scratch, ship_library
 from msgledger.operators.partitioning import spread
 
 TOXIC_FROM = 0.3
@@ -88,27 +88,37 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id, toxic``) marks with 0 or 1.
 
-    Words are counted in all labelled documents, and the ``max_terms`` most telling words and stems
-    are proposed. Their weights and the curve are fitted on a hash sample of about ``sample_rows``
-    distinct texts. Null labels and ids are ignored, and an id with both labels is toxic. Unless
-    both labels occur, the result is ``start``.
+    Words are counted in all labelled texts, and the ``max_terms`` most telling words and stems are
+    proposed. Their weights and the curve are fitted on a hash sample of about ``sample_rows``
+    texts. Copies of a text with the same label are one example. Null labels and ids are ignored,
+    and an id with both labels is toxic. Unless both labels occur, the result is ``start``.
     """
     ship_library(docs.sparkSession)
     usable = labels.select(doc_id(), F.col("toxic").cast("int")).dropna().where("toxic in (0, 1)")
     with scratch(docs.sparkSession) as store:
         verdicts = store(usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
         texts = spread(docs.select(doc_id(), whole_text()))
-        labelled = store(attach(texts, verdicts, ["doc_id"], "inner").select("text", "toxic"))
+        labelled = _distinct_examples(attach(texts, verdicts, ["doc_id"], "inner"), store)
         n_rows, n_toxic = labelled.agg(F.count("*"), F.sum("toxic")).first()
         if not n_toxic or n_toxic == n_rows:
             return start
-        in_sample = F.pmod(text_hash(), F.lit(n_rows)) < sample_rows
-        sample = spread(store(labelled.where(in_sample).distinct()))
+        in_sample = F.pmod("text_hash", F.lit(n_rows)) < sample_rows
+        sample = spread(store(labelled.where(in_sample).select("text", "toxic")))
         proposed = _telling_terms(store(_word_counts(labelled)), max_terms)
         model = replace(start, insults=_weigh_terms(sample, proposed, start.insults))
         return replace(model, curve=_fit_curve(sample, model))
 
 
+def _distinct_examples(labelled: DataFrame, store: Store) -> DataFrame:
+    """One row for each ``text`` and ``toxic`` label. Copies are found by their hashes."""
+    example = ["text_hash", "toxic"]
+    row = F.monotonically_increasing_id().alias("row")
+    rows = store(labelled.select("text", "toxic", text_hash(), row))
+    groups = rows.groupBy(*example).agg(F.min("row").alias("first"), F.count("*").alias("copies"))
+    marked = attach(rows, store(groups.where("copies > 1")), example)
+    return marked.where(F.col("row") == F.coalesce("first", "row")).select("text", *example)
+
+
 def _word_counts(labelled: DataFrame) -> DataFrame:
     """In how many toxic and clean documents each word stands."""
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))

@@ -79,6 +79,13 @@ def test_a_learned_stem_finds_forms_that_were_never_labelled(spark):
     assert matcher.clauses("zorgish") and not matcher.clauses("words that work")
 
 
+def test_copies_of_one_toxic_text_do_not_drown_other_insults(spark):
+    texts = [prose(n, 40, 200) + " zorg" * (n % 5 == 0 or n < 3) for n in range(300)]
+    docs = documents(spark, texts + [f"{prose(999, 40, 200)} idiot"] * 600)
+    marks = labels(spark, [(n, int(n % 5 == 0 or n >= 300)) for n in range(900)])
+    assert "zorg" in fit_toxicity(docs, marks).insults
+
+
 def test_odd_labels_and_rows_all_get_scores(spark, odd_docs):
     marks = [(1, 1), (2, 0), (3, None), (None, 1), (5, 0), (5, 1), (6, 7), (99, 1), (2**62, 0)]
     scores = score_toxicity(odd_docs, fit_toxicity(odd_docs, labels(spark, marks))).collect()
