@@ -1,44 +1,23 @@
 """What the corpus jobs need from a cluster: their code on executors, and durable steps."""
 
-import io
 import uuid
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-import msgledger
 from msgledger.operators.partitioning import broadcast_if_small, core_count, estimated_bytes, lookup
 from msgledger.session import setting, shared_folder, work_folder
+from msgledger.session import ship_library as ship_library
 from msgledger.sources.locations import Location
 
 MAX_PARTS = 1 << 20
 
 Store = Callable[[DataFrame], DataFrame]
 
-_ARCHIVE = f"msgledger-{msgledger.__version__}.zip"
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this package importable in the executors' Python workers, once per application."""
-    if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
-        return
-    package = Path(msgledger.__file__).parent
-    if not package.is_dir():
-        # Imported from an archive given to spark-submit, which the executors have too.
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    target = Location(spark, work_folder(spark)) / _ARCHIVE
-    target.create(content.getvalue())
-    spark.sparkContext.addPyFile(target.qualified())
-
-
 def keep(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, where they stay until the application ends."""
     return _written(rows, f"{work_folder(rows.sparkSession)}/rows")

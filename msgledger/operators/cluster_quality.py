@@ -1,6 +1,7 @@
 """How tight and how well separated clusters are, and how many of them to use."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -9,17 +10,16 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from msgledger.functions.columns import constant
+from msgledger.operators.blocks import Block, CentreSets, pack, sum_over
 from msgledger.operators.clustering import (
     DEFAULT_KMEANS,
     ClusterMoments,
     KMeansOptions,
     Model,
-    fit_centres,
-    nearest_centre,
-    weighted_points,
+    cluster_moments,
+    refine_together,
+    seed_centres,
 )
-from msgledger.operators.distances import SCORES, squared_term_norm, with_scores
 from msgledger.operators.features import FeatureOptions, FeatureSpace
 from msgledger.session import cached, in_parallel, small_table
 
@@ -34,25 +34,27 @@ class ClusterScore:
     silhouette: float | None
 
 
-def score_clusters(points: DataFrame, model: Model) -> list[ClusterScore]:
-    """Size, cost and exact mean silhouette of each non-empty cluster of weighted points.
+def score_clusters(
+    blocks: DataFrame, models: Sequence[Model], moments: Sequence[ClusterMoments]
+) -> list[list[ClusterScore]]:
+    """Per model, the size, cost and exact mean silhouette of each non-empty cluster.
 
     A point's mean squared distance to a cluster's members is its squared distance to their mean
-    plus their variance. Two passes therefore replace the comparison of all pairs.
+    plus their variance. Given the moments, one pass therefore replaces the comparison of all pairs.
     """
-    with cached(nearest_centre(points, model)) as assigned:
-        moments = ClusterMoments.of(assigned, model)
-        occupied = np.flatnonzero(moments.sizes).tolist()
-        silhouettes = _mean_silhouettes(assigned, model, moments) if len(occupied) > 1 else {}
-    return [
-        ClusterScore(i, int(moments.sizes[i]), float(moments.costs[i]), silhouettes.get(i))
-        for i in occupied
-    ]
+    centres = CentreSets([model.centres for model in models])
+    means = CentreSets([each.means for each in moments])
+    sizes = np.concatenate([each.sizes for each in moments])
+    variances = np.concatenate(list(map(_variances, models, moments)))
+    shares = partial(_silhouette_shares, centres, means, sizes, variances)
+    sums = sum_over(blocks, centres.count, shares)
+    return [_occupied_scores(each, sums[span]) for each, span in zip(moments, centres.spans)]
 
 
 def cluster_silhouette(messages: DataFrame, model: Model) -> DataFrame:
     """``cluster, n_messages, cost, silhouette`` for each non-empty cluster."""
-    scores = score_clusters(weighted_points(messages, model.space), model)
+    with cached(pack(model.space.vectors(messages), model.space.size)) as blocks:
+        [scores] = score_clusters(blocks, [model], cluster_moments(blocks, [model]))
     return small_table(
         messages.sparkSession,
         [(s.cluster, s.n_messages, s.cost, s.silhouette) for s in scores],
@@ -68,17 +70,24 @@ def choose_cluster_count(
 ) -> DataFrame:
     """Fit every cluster count over shared features and choose the best silhouette.
 
-    ``base_cost`` is the cost of a single cluster. Ties go to the lowest count.
+    ``base_cost`` is the cost of a single cluster. Ties go to the lowest count. The fits are those
+    of ``fit_centres``, but all counts and starts share one pass over the messages per iteration.
     """
     spark = messages.sparkSession
     space = FeatureSpace.fit(messages, features)
-    with cached(space.vectors(messages)) as vectors:
-        fits = (partial(fit_centres, vectors, replace(kmeans, k=k)) for k in counts)
-        models = [Model(space, centres) for centres in in_parallel(spark, *fits)]
-        n, variance = vectors.agg(F.count("*"), Summarizer.variance(F.col("features"))).first()
-    with cached(weighted_points(messages, space)) as points:
-        scorings = (partial(score_clusters, points, model) for model in models)
-        trials = dict(zip(counts, in_parallel(spark, *scorings)))
+    with ExitStack() as caches:
+        with cached(space.vectors(messages)) as vectors:
+            seeds = (seed for k in counts for seed in seed_centres(vectors, replace(kmeans, k=k)))
+            seeded = [Model(space, centres) for centres in seeds]
+            n, variance = vectors.agg(F.count("*"), Summarizer.variance(F.col("features"))).first()
+            blocks = caches.enter_context(cached(pack(vectors, space.size)))
+        runs = refine_together(blocks, seeded, kmeans)
+        fits = [
+            min(runs[first : first + kmeans.starts], key=lambda run: run.training_cost)
+            for first in range(0, len(runs), kmeans.starts)
+        ]
+        scored = score_clusters(blocks, [fit.model for fit in fits], [fit.moments for fit in fits])
+        trials = dict(zip(counts, scored))
 
     base = float(variance.toArray().sum() * (n - 1))
     costs = {k: sum(s.cost for s in scores) for k, scores in trials.items()}
@@ -96,27 +105,34 @@ def choose_cluster_count(
     )
 
 
-def _mean_silhouettes(
-    assigned: DataFrame, model: Model, moments: ClusterMoments
-) -> dict[int, float]:
-    offsets = ((moments.means - model.centres) ** 2).sum(axis=1)
-    variances = [
-        max(cost / size - offset, 0.0) if size else None
-        for size, cost, offset in zip(moments.sizes, moments.costs, offsets)
+def _occupied_scores(moments: ClusterMoments, silhouette_sums: np.ndarray) -> list[ClusterScore]:
+    lone = np.count_nonzero(moments.sizes) == 1
+    clusters = zip(moments.sizes.tolist(), moments.costs.tolist(), silhouette_sums.tolist())
+    return [
+        ClusterScore(cluster, size, cost, None if lone else total / size)
+        for cluster, (size, cost, total) in enumerate(clusters)
+        if size
     ]
-    cluster, weight, norm = F.col("cluster"), F.col("weight"), F.col("norm")
-    size = constant(moments.sizes.tolist(), "array<bigint>")[cluster]
-    to_members = F.zip_with(SCORES, constant(variances, "array<double>"), lambda a, b: a + b)
-    to_own = F.greatest(F.col("to_members")[cluster] + norm, F.lit(0.0))
-    to_other = F.array_min(F.filter("to_members", lambda _, i: i != cluster)) + norm
-    own, other = F.col("own"), F.col("other")
-    # Null, and so 0, for a point that is alone in its cluster or at no distance from anything.
-    score = F.coalesce(F.try_divide(other - own, F.greatest(own, other)), F.lit(0.0))
-    means = (
-        with_scores(assigned, model.space, moments.means)
-        .withColumns({"to_members": to_members, "norm": squared_term_norm(model.space)})
-        .withColumns({"own": F.try_divide(to_own * size, size - 1), "other": to_other})
-        .groupBy(cluster)
-        .agg(F.sum(score * weight) / F.sum(weight))
-    )
-    return dict(means.collect())
+
+
+def _variances(model: Model, moments: ClusterMoments) -> np.ndarray:
+    """Infinite for an empty cluster, which is thereby nobody's next nearest."""
+    offsets = ((moments.means - model.centres) ** 2).sum(axis=1)
+    variances = np.maximum(moments.costs / np.maximum(moments.sizes, 1) - offsets, 0.0)
+    return np.where(moments.sizes > 0, variances, np.inf)
+
+
+def _silhouette_shares(
+    centres: CentreSets, means: CentreSets, sizes: np.ndarray, variances: np.ndarray, block: Block
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    clusters = centres.nearest(centres.scores(block))
+    norms, size = block.squared_term_norms(), sizes[clusters]
+    messages = np.arange(len(norms))
+    to_members = means.scores(block) + variances
+    own = np.maximum(to_members[messages, clusters] + norms, 0.0) * size / np.maximum(size - 1, 1)
+    to_members[messages, clusters] = np.inf
+    other = to_members[messages, means.nearest(to_members)] + norms
+    farther = np.maximum(own, other)
+    # A point scores 0 if it is alone in its cluster or at no distance from anything.
+    defined = (size > 1) & (farther > 0) & np.isfinite(other)
+    yield clusters, np.divide(other - own, farther, out=np.zeros_like(own), where=defined)

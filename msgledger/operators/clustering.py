@@ -1,6 +1,7 @@
 """K-means over message features: fitting, assigning and refining."""
 
 import hashlib
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgledger.functions.columns import settled
+from msgledger.operators.blocks import Block, CentreSets, sum_over
 from msgledger.operators.distances import (
     SCORES,
     nearest_point,
@@ -94,6 +96,20 @@ def fit_in_space(messages: DataFrame, space: FeatureSpace, kmeans: KMeansOptions
 
 def fit_centres(vectors: DataFrame, options: KMeansOptions) -> np.ndarray:
     """MLlib's Euclidean k-means. Few distinct points give fewer than ``k`` centres."""
+    fits = (partial(start.fit, vectors) for start in _starts(vectors, options))
+    best = min(in_parallel(vectors.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
+    return np.array(best.clusterCenters())
+
+
+def seed_centres(vectors: DataFrame, options: KMeansOptions) -> list[np.ndarray]:
+    """For each start, the centres from which ``fit_centres`` would begin its iterations."""
+    # The block solver draws the same centres, but from a decoded copy of the vectors and so
+    # faster. The starts take turns, so that there is only one such copy at a time.
+    seeders = (start.setMaxIter(0).setSolver("block") for start in _starts(vectors, options))
+    return [np.array(seeder.fit(vectors).clusterCenters()) for seeder in seeders]
+
+
+def _starts(vectors: DataFrame, options: KMeansOptions) -> list[KMeans]:
     if vectors.isEmpty():
         raise ValueError("there are no messages to cluster")
     settings = {
@@ -103,9 +119,7 @@ def fit_centres(vectors: DataFrame, options: KMeansOptions) -> np.ndarray:
         "initSteps": options.seeding_passes,
     }
     seeds = range(options.seed, options.seed + options.starts)
-    fits = (partial(KMeans(seed=seed, **settings).fit, vectors) for seed in seeds)
-    best = min(in_parallel(vectors.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
-    return np.array(best.clusterCenters())
+    return [KMeans(seed=seed, **settings) for seed in seeds]
 
 
 def assign_clusters(messages: DataFrame, model: Model) -> DataFrame:
@@ -193,13 +207,72 @@ class ClusterMoments:
         return cls(sizes, costs, means)
 
 
+def cluster_moments(blocks: DataFrame, models: Sequence[Model]) -> list[ClusterMoments]:
+    """The moments of each model's clusters, from one pass over packed messages."""
+    if not models:
+        return []
+    centres = CentreSets([model.centres for model in models])
+    width = centres.n_slots + 2
+    sums = sum_over(blocks, centres.count * width, partial(_moment_shares, centres))
+    moments = []
+    for model, span in zip(models, centres.spans):
+        rows = sums.reshape(-1, width)[span]
+        totals, sizes, costs = rows[:, :-2], rows[:, -2].astype(np.int64), rows[:, -1]
+        divisors = sizes[:, None]
+        means = np.divide(totals, divisors, out=model.centres.copy(), where=divisors > 0)
+        moments.append(ClusterMoments(sizes, costs, means))
+    return moments
+
+
+def _moment_shares(centres: CentreSets, block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each centre has a total per feature, then its size, then its cost."""
+    scores = centres.scores(block)
+    nearest = centres.nearest(scores)
+    squared = scores[np.arange(len(scores)), nearest] + block.squared_term_norms()
+    starts = nearest * (centres.n_slots + 2)
+    slots, weights = block.slots.take(block.terms), block.weights.take(block.terms)
+    for of_one_set in starts:
+        yield of_one_set + slots, weights
+    yield starts, np.tile(block.senders, len(starts))
+    yield starts + centres.n_slots - 1, np.tile(block.amounts, len(starts))
+    yield starts + centres.n_slots, np.ones(starts.shape)
+    yield starts + centres.n_slots + 1, np.maximum(squared, 0.0)
+
+
 @dataclass(frozen=True, eq=False)
 class Refinement:
-    """A refined model, the moments of its final clusters, and the iterations that it took."""
+    """A refined model, the moments of its final clusters, and the iterations that it took.
+
+    ``training_cost`` is the cost before the last move, as in MLlib.
+    """
 
     model: Model
     moments: ClusterMoments
-    iterations: int
+    iterations: int = 0
+    training_cost: float = 0.0
+
+
+def refine_together(
+    blocks: DataFrame, models: Sequence[Model], options: KMeansOptions
+) -> list[Refinement]:
+    """Lloyd's iterations for models of one space. They share each pass, and stop one by one."""
+    runs = list(map(Refinement, models, cluster_moments(blocks, models)))
+    moving = dict(enumerate(runs))
+    for iteration in range(1, options.max_iterations + 1):
+        moved = {i: replace(run.model, centres=run.moments.means) for i, run in moving.items()}
+        shifts = {
+            i: np.linalg.norm(run.moments.means - run.model.centres, axis=1).max()
+            for i, run in moving.items()
+        }
+        changed = [i for i in moving if shifts[i] > 0]
+        moments = dict(zip(changed, cluster_moments(blocks, [moved[i] for i in changed])))
+        for i, run in moving.items():
+            cost = float(run.moments.costs.sum())
+            runs[i] = Refinement(moved[i], moments.get(i, run.moments), iteration, cost)
+        moving = {i: runs[i] for i in moving if shifts[i] > options.tolerance}
+        if not moving:
+            break
+    return runs
 
 
 def refine_model(

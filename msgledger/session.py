@@ -1,11 +1,14 @@
 """Session settings, the shared working folder, and reuse of intermediate results."""
 
+import io
 import tempfile
 import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -13,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+import msgledger
 from msgledger.sources.locations import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -41,6 +45,8 @@ SESSION_SETTINGS = {
 
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LISTING_LOCK = threading.Lock()
+_ARCHIVE = f"msgledger-{msgledger.__version__}.zip"
+_SHIPPING_LOCK = threading.Lock()
 
 
 def build_session(app_name: str) -> SparkSession:
@@ -66,6 +72,24 @@ def work_folder(spark: SparkSession) -> str:
     return folder.path
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, once per application."""
+    with _SHIPPING_LOCK:
+        if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
+            return
+        package = Path(msgledger.__file__).parent
+        if not package.is_dir():
+            # Imported from an archive given to spark-submit, which the executors have too.
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        target = Location(spark, work_folder(spark)) / _ARCHIVE
+        target.create(content.getvalue())
+        spark.sparkContext.addPyFile(target.qualified())
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     path = f"{work_folder(rows.sparkSession)}/rows"
