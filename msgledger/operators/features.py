@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from msgledger.functions.columns import ColumnOrName, constant
 from msgledger.functions.money import extract_amount
 from msgledger.functions.text import count_terms, is_stop_word, tokenize
-from msgledger.operators.partitioning import index_rows, lookup
+from msgledger.operators.partitioning import index_rows, lookup, split_large_tasks
 from msgledger.session import in_parallel
 
 MAX_TERMS = 262_144
@@ -29,6 +29,9 @@ MAX_BROADCAST_SENDERS = 1_000_000
 ENCODED_COLUMNS = ("sender_index", "tokens", "term_counts")
 POINT_COLUMNS = ("sender_index", "term_counts", "amount")
 
+# About what a vector takes apart from its terms, whose number follows the length of the text.
+_VECTOR_BYTES = 100
+
 
 @dataclass(frozen=True)
 class FeatureOptions:
@@ -189,7 +192,9 @@ class FeatureSpace:
         return self._term_counter.transform(messages.withColumn("tokens", tokens))
 
     def vectors(self, messages: DataFrame) -> DataFrame:
-        """Each message's ``features`` as an MLlib vector."""
+        """Each message's ``features`` as an MLlib vector, in tasks of bounded size."""
+        size = F.coalesce(F.octet_length("content"), F.lit(0)) + _VECTOR_BYTES
+        messages = split_large_tasks(messages.select("sender", "content"), size)
         columns = [name for name in POINT_COLUMNS if self.terms or name != "term_counts"]
         raw = VectorAssembler(inputCols=columns, outputCol="_raw")
         weighted = ElementwiseProduct(

@@ -1,5 +1,6 @@
 """Building blocks that keep work evenly spread when one key holds much of the data."""
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -12,6 +13,7 @@ from msgledger.session import materialize
 SMALL_INPUT_BYTES_PER_CORE = 32 << 20
 MAX_BROADCAST_BYTES = 16 << 20
 MAX_SALTS = 32
+MAX_TASK_BYTES = 32 << 20
 
 # monotonically_increasing_id holds the partition above this many bits and the row below.
 _ROW_BITS = 33
@@ -48,6 +50,22 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows
 
 
+def split_large_tasks(rows: DataFrame, row_bytes: Column) -> DataFrame:
+    """Deal ``rows`` out afresh if any task holds more than ``MAX_TASK_BYTES`` of ``row_bytes``.
+
+    Spark cuts a scan by compressed size, which says little about what a task then holds in
+    memory. Measuring that takes one pass. The new tasks are sorted, so that seeded draws from
+    them do not depend on the order in which their rows arrive.
+    """
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.sum(row_bytes).alias("bytes"))
+    largest, total = tasks.agg(F.max("bytes"), F.sum("bytes")).first()
+    if (largest or 0) <= MAX_TASK_BYTES:
+        return rows
+    cores = core_count(rows)
+    dealt = rows.repartition(cores * math.ceil(total / (cores * MAX_TASK_BYTES)))
+    return dealt.sortWithinPartitions(F.xxhash64(*rows.columns))
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key. Null matches null.
 

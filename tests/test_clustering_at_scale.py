@@ -6,13 +6,18 @@ from collections.abc import Callable
 from dataclasses import replace
 
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from msgledger.operators import partitioning
 from msgledger.operators.cluster_quality import choose_cluster_count
 from msgledger.operators.clustering import WORD_KMEANS, fit_in_space
 from msgledger.operators.features import WORD_FEATURES, FeatureSpace
+from msgledger.queries import training
+from msgledger.sources.tables import table_path
 from tests import brute_force
-from tests.building import texts
+from tests.building import inbox, texts
 
 
 def payments(spark: SparkSession, n: int) -> DataFrame:
@@ -56,3 +61,43 @@ def test_fits_that_share_passes_equal_those_made_alone(spark):
         squared = brute_force.squared_distances(points, alone.centres)
         silhouette = brute_force.silhouettes(points, squared.argmin(axis=1)).mean()
         assert (row.cost, row.silhouette) == pytest.approx((squared.min(axis=1).sum(), silhouette))
+
+
+@pytest.fixture
+def one_split_dir(spark, tmp_path, nothing_is_small, monkeypatch) -> str:
+    """An inbox of 2,000 transactions that is scanned by one task, which should hold about 500."""
+    monkeypatch.setattr(partitioning, "MAX_TASK_BYTES", 60_000)
+    messages = inbox(spark, *(("u", i, 10**6 * (i % 10), 0) for i in range(2_000)))
+    messages.coalesce(1).write.parquet(table_path(str(tmp_path), "inbox_messages"))
+    return str(tmp_path)
+
+
+@pytest.fixture
+def fitted_tasks(monkeypatch) -> list[list[int]]:
+    """Receives, for each MLlib fit, how many vectors each of its tasks holds."""
+    seen, fit = [], KMeans.fit
+
+    def counting_fit(estimator: KMeans, vectors: DataFrame):
+        seen.append([n for _, n in vectors.groupBy(F.spark_partition_id()).count().collect()])
+        return fit(estimator, vectors)
+
+    monkeypatch.setattr(KMeans, "fit", counting_fit)
+    return seen
+
+
+def test_a_word_model_is_fitted_to_all_rows_in_bounded_tasks(spark, one_split_dir, fitted_tasks):
+    assert training.train_word_model(spark, one_split_dir).count() == 2_000
+    assert [sum(tasks) for tasks in fitted_tasks] == [2_000, 2_000]
+    assert max(map(max, fitted_tasks)) <= 520
+
+
+def test_dealing_out_long_texts_keeps_every_vector(spark, monkeypatch):
+    messages = payments(spark, 200).union(texts(spark, [(None, None)] * 2)).coalesce(1)
+    space = FeatureSpace.fit(messages, WORD_FEATURES)
+    whole = space.vectors(messages)
+    monkeypatch.setattr(partitioning, "MAX_TASK_BYTES", 25_000)
+    dealt = space.vectors(messages)
+    assert whole.rdd.getNumPartitions() == 1 < dealt.rdd.getNumPartitions()
+    assert sorted(row.features.toArray().tolist() for row in dealt.collect()) == sorted(
+        row.features.toArray().tolist() for row in whole.collect()
+    )
