@@ -18,6 +18,7 @@ from msgledger.queries import training
 from msgledger.sources.tables import table_path
 from tests import brute_force
 from tests.building import inbox, texts
+from tests.comparing import rows_of
 
 
 def payments(spark: SparkSession, n: int) -> DataFrame:
@@ -101,3 +102,10 @@ def test_dealing_out_long_texts_keeps_every_vector(spark, monkeypatch):
     assert sorted(row.features.toArray().tolist() for row in dealt.collect()) == sorted(
         row.features.toArray().tolist() for row in whole.collect()
     )
+
+
+def test_a_default_model_is_fitted_to_all_rows_in_bounded_tasks(spark, one_split_dir, fitted_tasks):
+    sizes = training.kmeans_fit(spark, one_split_dir).groupBy("cluster").count()
+    assert rows_of(sizes) == [(cluster, 200) for cluster in range(10)]
+    [tasks] = fitted_tasks
+    assert sum(tasks) == 2_000 and max(tasks) <= 520
