@@ -109,3 +109,9 @@ def test_a_default_model_is_fitted_to_all_rows_in_bounded_tasks(spark, one_split
     assert rows_of(sizes) == [(cluster, 200) for cluster in range(10)]
     [tasks] = fitted_tasks
     assert sum(tasks) == 2_000 and max(tasks) <= 520
+
+
+def test_a_model_fitted_in_bounded_tasks_loads_unchanged(spark, one_split_dir, fitted_tasks):
+    assert rows_of(training.model_save_load(spark, one_split_dir), "same") == [(True,)] * 2_000
+    [tasks] = fitted_tasks
+    assert sum(tasks) == 2_000 and max(tasks) <= 520
