@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgledger.functions.columns import settled
-from msgledger.operators.blocks import Block, CentreSets, sum_over
+from msgledger.operators.blocks import Block, CentreSets, pack, sum_over
 from msgledger.operators.distances import (
     SCORES,
     nearest_point,
@@ -282,13 +282,5 @@ def refine_model(
 
     MLlib's DataFrame k-means cannot start from given centres.
     """
-    with cached(weighted_points(messages, model.space)) as points:
-        moments = ClusterMoments.of(nearest_centre(points, model), model)
-        iterations, moved = 0, np.inf
-        while iterations < options.max_iterations and moved > options.tolerance:
-            moved = np.linalg.norm(moments.means - model.centres, axis=1).max()
-            model = replace(model, centres=moments.means)
-            if moved > 0:
-                moments = ClusterMoments.of(nearest_centre(points, model), model)
-            iterations += 1
-    return Refinement(model, moments, iterations)
+    with cached(pack(model.space.vectors(messages), model.space.size)) as blocks:
+        return refine_together(blocks, [model], options)[0]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from msgledger.operators import partitioning
 from msgledger.operators.cluster_quality import choose_cluster_count
-from msgledger.operators.clustering import WORD_KMEANS, fit_in_space
+from msgledger.operators.clustering import WORD_KMEANS, Model, fit_in_space, refine_model
 from msgledger.operators.features import WORD_FEATURES, FeatureSpace
 from msgledger.queries import training
 from msgledger.sources.tables import table_path
@@ -115,3 +115,23 @@ def test_a_model_fitted_in_bounded_tasks_loads_unchanged(spark, one_split_dir, f
     assert rows_of(training.model_save_load(spark, one_split_dir), "same") == [(True,)] * 2_000
     [tasks] = fitted_tasks
     assert sum(tasks) == 2_000 and max(tasks) <= 520
+
+
+def test_refining_passes_over_blocks_and_not_over_single_messages(spark, monkeypatch):
+    messages = payments(spark, 3_000).coalesce(2)
+    space = FeatureSpace.fit(messages, WORD_FEATURES)
+    points = brute_force.feature_matrix(messages.collect(), space)
+    # Two of the centres tie at first, and the last never gets a member.
+    start = points[[0, 1, 1, 2]] + [[0], [0], [0], [1e6]]
+    cached_rows, unpersist = [], type(messages).unpersist
+
+    def counting_unpersist(rows: DataFrame):
+        cached_rows.append(rows.count())
+        return unpersist(rows)
+
+    monkeypatch.setattr(type(messages), "unpersist", counting_unpersist)
+    refined = refine_model(messages, Model(space, start))
+    centres, iterations = brute_force.lloyd(points, start)
+    assert refined.model.centres == pytest.approx(centres)
+    assert (refined.iterations, refined.moments.sizes.sum()) == (iterations, 3_000)
+    assert max(cached_rows) < 100
