@@ -35,7 +35,8 @@ _DIALECT = {
 KEEP_EMPTY_TEXT = {"nullValue": "\0null"}
 
 # One task reads a multiline file whole, so written files are kept to a size that suits a task.
-RECORDS_PER_FILE = 1_000_000
+# To infer types, a task takes files until it is past its split size, and so up to one file more.
+RECORDS_PER_FILE = 100_000
 
 _FILE = "xxhash64(_metadata.file_path)"
 

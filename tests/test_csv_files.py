@@ -127,3 +127,12 @@ def test_an_export_is_replaced_only_on_request(spark, tmp_path):
         export_transactions(later, path)
     export_transactions(later, path, overwrite=True)
     assert rows_of(read_csv(spark, path, first.schema), "user_id") == [("bob",)]
+
+
+def test_one_large_task_writes_small_files_whose_values_all_decide_the_types(spark, tmp_path):
+    value = F.when(F.col("id") == 249_999, "0.5").otherwise("1").alias("value")
+    write_csv(spark.range(250_000, numPartitions=1).select("id", value), str(tmp_path / "out"))
+    rows = read_csv_inferred(spark, str(tmp_path / "out"))
+    assert rows.dtypes == [("id", "bigint"), ("value", "double")]
+    per_file = [n for _, n in rows.groupBy("_metadata.file_path").count().collect()]
+    assert sum(per_file) == 250_000 and max(per_file) <= 100_000
