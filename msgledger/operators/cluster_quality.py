@@ -21,6 +21,7 @@ from msgledger.operators.clustering import (
     seed_centres,
 )
 from msgledger.operators.features import FeatureOptions, FeatureSpace
+from msgledger.operators.partitioning import merge_if_small
 from msgledger.session import cached, in_parallel, small_table
 
 
@@ -53,7 +54,8 @@ def score_clusters(
 
 def cluster_silhouette(messages: DataFrame, model: Model) -> DataFrame:
     """``cluster, n_messages, cost, silhouette`` for each non-empty cluster."""
-    with cached(pack(model.space.vectors(messages), model.space.size)) as blocks:
+    vectors = merge_if_small(model.space.vectors(messages), messages)
+    with cached(pack(vectors, model.space.size)) as blocks:
         [scores] = score_clusters(blocks, [model], cluster_moments(blocks, [model]))
     return small_table(
         messages.sparkSession,
@@ -80,7 +82,8 @@ def choose_cluster_count(
             seeds = (seed for k in counts for seed in seed_centres(vectors, replace(kmeans, k=k)))
             seeded = [Model(space, centres) for centres in seeds]
             n, variance = vectors.agg(F.count("*"), Summarizer.variance(F.col("features"))).first()
-            blocks = caches.enter_context(cached(pack(vectors, space.size)))
+            packed = pack(merge_if_small(vectors, messages), space.size)
+            blocks = caches.enter_context(cached(packed))
         runs = refine_together(blocks, seeded, kmeans)
         fits = [
             min(runs[first : first + kmeans.starts], key=lambda run: run.training_cost)

@@ -28,7 +28,7 @@ from msgledger.operators.features import (
     FeatureOptions,
     FeatureSpace,
 )
-from msgledger.operators.partitioning import core_count, is_small
+from msgledger.operators.partitioning import merge_if_small
 from msgledger.session import cached, in_parallel
 
 
@@ -168,7 +168,7 @@ def weighted_points(messages: DataFrame, space: FeatureSpace) -> DataFrame:
     """Distinct feature rows with the ``weight`` of messages behind each, for repeated passes."""
     points = space.encode(messages).groupBy(*POINT_COLUMNS).agg(F.count("*").alias("weight"))
     # Spark does not merge the small partitions of a result that gets cached.
-    return points.coalesce(core_count(messages)) if is_small(messages) else points
+    return merge_if_small(points, messages)
 
 
 @dataclass(frozen=True, eq=False)
@@ -282,5 +282,6 @@ def refine_model(
 
     MLlib's DataFrame k-means cannot start from given centres.
     """
-    with cached(pack(model.space.vectors(messages), model.space.size)) as blocks:
+    vectors = merge_if_small(model.space.vectors(messages), messages)
+    with cached(pack(vectors, model.space.size)) as blocks:
         return refine_together(blocks, [model], options)[0]

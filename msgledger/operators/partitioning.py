@@ -50,6 +50,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows
 
 
+def merge_if_small(rows: DataFrame, source: DataFrame) -> DataFrame:
+    """Leave ``rows`` one task per core if their ``source`` is small, ahead of repeated passes."""
+    return rows.coalesce(core_count(source)) if is_small(source) else rows
+
+
 def split_large_tasks(rows: DataFrame, row_bytes: Column) -> DataFrame:
     """Deal ``rows`` out afresh if any task holds more than ``MAX_TASK_BYTES`` of ``row_bytes``.
 
