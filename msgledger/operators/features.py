@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from msgledger.functions.columns import ColumnOrName, constant
 from msgledger.functions.money import extract_amount
 from msgledger.functions.text import count_terms, is_stop_word, tokenize
-from msgledger.operators.partitioning import index_rows, lookup, split_large_tasks
+from msgledger.operators.partitioning import deal_out, index_rows, lookup, split_large_tasks
 from msgledger.session import in_parallel
 
 MAX_TERMS = 262_144
@@ -72,6 +72,11 @@ class SenderIndex:
         ranked, size = index_rows(counts, [F.desc("count"), "sender"], "sender_index")
         return cls(ranked.drop("count"), size)
 
+    @property
+    def needs_shuffle(self) -> bool:
+        """Whether there are too many senders to broadcast them all."""
+        return self.size > MAX_BROADCAST_SENDERS
+
     def apply(self, messages: DataFrame) -> DataFrame:
         """Add ``sender_index``. Null and unlisted senders share the next free number.
 
@@ -81,7 +86,7 @@ class SenderIndex:
         index = F.col("sender_index")
         frequent = self.table.where(index < MAX_BROADCAST_SENDERS)
         indexed = lookup(messages, F.broadcast(frequent), ["sender"])
-        if self.size > MAX_BROADCAST_SENDERS:
+        if self.needs_shuffle:
             resolved = index.isNotNull() | F.col("sender").isNull()
             rare = lookup(indexed.where(~resolved).drop("sender_index"), self.table, ["sender"])
             indexed = indexed.where(resolved).unionByName(rare)
@@ -193,14 +198,13 @@ class FeatureSpace:
 
     def vectors(self, messages: DataFrame) -> DataFrame:
         """Each message's ``features`` as an MLlib vector, in tasks of bounded size."""
-        size = F.coalesce(F.octet_length("content"), F.lit(0)) + _VECTOR_BYTES
-        messages = split_large_tasks(messages.select("sender", "content"), size)
+        encoded = self._encode_in_bounded_tasks(messages.select("sender", "content"))
         columns = [name for name in POINT_COLUMNS if self.terms or name != "term_counts"]
         raw = VectorAssembler(inputCols=columns, outputCol="_raw")
         weighted = ElementwiseProduct(
             scalingVec=Vectors.dense(self.multipliers), inputCol="_raw", outputCol="features"
         )
-        return weighted.transform(raw.transform(self.encode(messages))).select("features")
+        return weighted.transform(raw.transform(encoded)).select("features")
 
     def sender_value(self) -> Column:
         return F.col("sender_index") * float(self.scales[0])
@@ -232,6 +236,15 @@ class FeatureSpace:
         # MLlib refuses an empty vocabulary; no token is ever the empty string.
         return CountVectorizerModel.from_vocabulary(self.terms or [""], "tokens", "term_counts")
 
+    def _encode_in_bounded_tasks(self, messages: DataFrame) -> DataFrame:
+        size = F.coalesce(F.octet_length("content"), F.lit(0)) + _VECTOR_BYTES
+        if not self.senders.needs_shuffle:
+            return self.encode(split_large_tasks(messages, size))
+        # The join for rare senders regroups their messages, so tasks are only sized after it.
+        [total] = messages.agg(F.sum(size)).first()
+        joined = self.encode_sender_and_amount(messages).drop("sender")
+        return self.encode_terms(deal_out(joined, total or 0))
+
     def _sender_and_amount_deviations(self, messages: DataFrame) -> Row:
         """Null for a value that never varies, where rounding could leave a tiny deviation."""
         deviations = (

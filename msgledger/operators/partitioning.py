@@ -59,15 +59,23 @@ def split_large_tasks(rows: DataFrame, row_bytes: Column) -> DataFrame:
     """Deal ``rows`` out afresh if any task holds more than ``MAX_TASK_BYTES`` of ``row_bytes``.
 
     Spark cuts a scan by compressed size, which says little about what a task then holds in
-    memory. Measuring that takes one pass. The new tasks are sorted, so that seeded draws from
-    them do not depend on the order in which their rows arrive.
+    memory. Measuring that takes one pass.
     """
     tasks = rows.groupBy(F.spark_partition_id()).agg(F.sum(row_bytes).alias("bytes"))
     largest, total = tasks.agg(F.max("bytes"), F.sum("bytes")).first()
     if (largest or 0) <= MAX_TASK_BYTES:
         return rows
+    return deal_out(rows, total)
+
+
+def deal_out(rows: DataFrame, total_bytes: int) -> DataFrame:
+    """Shuffle ``rows`` of ``total_bytes`` evenly into tasks of about ``MAX_TASK_BYTES`` at most.
+
+    The tasks are sorted, so that seeded draws from them do not depend on the order in which their
+    rows arrive.
+    """
     cores = core_count(rows)
-    dealt = rows.repartition(cores * math.ceil(total / (cores * MAX_TASK_BYTES)))
+    dealt = rows.repartition(cores * max(math.ceil(total_bytes / (cores * MAX_TASK_BYTES)), 1))
     return dealt.sortWithinPartitions(F.xxhash64(*rows.columns))
 
 

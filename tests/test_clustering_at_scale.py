@@ -10,7 +10,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgledger.operators import partitioning
+from msgledger.operators import features, partitioning
 from msgledger.operators.cluster_quality import choose_cluster_count
 from msgledger.operators.clustering import WORD_KMEANS, Model, fit_in_space, refine_model
 from msgledger.operators.features import WORD_FEATURES, FeatureSpace
@@ -117,6 +117,36 @@ def test_a_model_fitted_in_bounded_tasks_loads_unchanged(spark, one_split_dir, f
     assert sum(tasks) == 2_000 and max(tasks) <= 520
 
 
+@pytest.fixture
+def many_senders_dir(spark, tmp_path, nothing_is_small, configure, monkeypatch) -> str:
+    """2,000 transactions whose made-up senders are joined in two tasks, which should hold 500."""
+    configure({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(features, "MAX_BROADCAST_SENDERS", 10)
+    monkeypatch.setattr(partitioning, "MAX_TASK_BYTES", 60_000)
+    messages = inbox(spark, *(("u", i, 10**6 * (i % 10), 0) for i in range(2_000)))
+    messages = messages.withColumn("sender", F.format_string("SHOP-%d", "msg_id"))
+    messages.coalesce(1).write.parquet(table_path(str(tmp_path), "inbox_messages"))
+    return str(tmp_path)
+
+
+def test_rare_senders_are_fitted_in_bounded_tasks(spark, many_senders_dir, fitted_tasks):
+    sizes = training.kmeans_fit(spark, many_senders_dir).groupBy("cluster").count()
+    assert rows_of(sizes) == [(cluster, 200) for cluster in range(10)]
+    [tasks] = fitted_tasks
+    assert sum(tasks) == 2_000 and max(tasks) <= 520
+
+
+def test_joining_rare_senders_keeps_every_vector(spark, monkeypatch):
+    known = payments(spark, 200)
+    space = FeatureSpace.fit(known, WORD_FEATURES)
+    messages = known.union(texts(spark, [(None, None), ("UNSEEN", "Rs5 shop1")] * 2))
+    expected = sorted(row.features.toArray().tolist() for row in space.vectors(messages).collect())
+    monkeypatch.setattr(features, "MAX_BROADCAST_SENDERS", 1)
+    joined = space.vectors(messages).collect()
+    assert sorted(row.features.toArray().tolist() for row in joined) == expected
+    assert space.vectors(messages.limit(0)).isEmpty()
+
+
 def test_refining_passes_over_blocks_and_not_over_single_messages(spark, monkeypatch):
     messages = payments(spark, 3_000).coalesce(2)
     space = FeatureSpace.fit(messages, WORD_FEATURES)
