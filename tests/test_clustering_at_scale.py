@@ -136,6 +136,14 @@ def test_rare_senders_are_fitted_in_bounded_tasks(spark, many_senders_dir, fitte
     assert sum(tasks) == 2_000 and max(tasks) <= 520
 
 
+def test_a_model_with_rare_senders_loads_unchanged(spark, many_senders_dir, fitted_tasks):
+    scored = training.model_save_load(spark, many_senders_dir)
+    sizes = scored.groupBy("cluster_before", "cluster_after", "same").count()
+    assert rows_of(sizes) == [(cluster, cluster, True, 200) for cluster in range(10)]
+    [tasks] = fitted_tasks
+    assert sum(tasks) == 2_000 and max(tasks) <= 520
+
+
 def test_joining_rare_senders_keeps_every_vector(spark, monkeypatch):
     known = payments(spark, 200)
     space = FeatureSpace.fit(known, WORD_FEATURES)
