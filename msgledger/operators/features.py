@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 from msgledger.functions.columns import ColumnOrName, constant
 from msgledger.functions.money import extract_amount
 from msgledger.functions.text import count_terms, is_stop_word, tokenize
-from msgledger.operators.partitioning import deal_out, index_rows, lookup, split_large_tasks
+from msgledger.operators.partitioning import (
+    deal_out,
+    hot_keys,
+    index_rows,
+    lookup,
+    split_large_tasks,
+    task_count,
+)
 from msgledger.session import in_parallel
 
 MAX_TERMS = 262_144
@@ -80,17 +87,36 @@ class SenderIndex:
     def apply(self, messages: DataFrame) -> DataFrame:
         """Add ``sender_index``. Null and unlisted senders share the next free number.
 
-        The most frequent senders, which include every hot one, are broadcast. If there are more,
-        only the messages that these leave unresolved are shuffled to meet the rest.
+        The most frequent senders are broadcast. If there are more, the messages that these leave
+        unresolved are measured at once, and meet the rest in tasks of bounded size.
         """
-        index = F.col("sender_index")
-        frequent = self.table.where(index < MAX_BROADCAST_SENDERS)
-        indexed = lookup(messages, F.broadcast(frequent), ["sender"])
+        frequent = self.table.where(F.col("sender_index") < MAX_BROADCAST_SENDERS)
         if self.needs_shuffle:
-            resolved = index.isNotNull() | F.col("sender").isNull()
-            rare = lookup(indexed.where(~resolved).drop("sender_index"), self.table, ["sender"])
-            indexed = indexed.where(resolved).unionByName(rare)
-        return indexed.withColumn("sender_index", F.coalesce(index, F.lit(self.size)))
+            return self._number_unlisted(self._look_up_all(messages, frequent))
+        return self._number_unlisted(lookup(messages, F.broadcast(frequent), ["sender"]))
+
+    def _look_up_all(self, messages: DataFrame, frequent: DataFrame) -> DataFrame:
+        resolved, rare = _resolve_senders(messages, frequent)
+        if messages.isStreaming:
+            # A stream cannot be measured ahead of its batches.
+            return resolved.unionByName(lookup(rare, self.table, ["sender"]))
+        # A sender that was rare or absent in training, such as an advertiser, can be hot here.
+        hot, rare_bytes = hot_keys(rare, "sender")
+        listed = lookup(self.table, F.broadcast(hot), ["sender"], "left_semi")
+        numbered = self._number_unlisted(lookup(hot, F.broadcast(listed), ["sender"]))
+        resolved, rare = _resolve_senders(messages, frequent.unionByName(numbered))
+        dealt = rare.repartition(task_count(rare, rare_bytes), "sender")
+        return resolved.unionByName(dealt.join(self.table, "sender", "left"))
+
+    def _number_unlisted(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("sender_index", F.coalesce("sender_index", F.lit(self.size)))
+
+
+def _resolve_senders(messages: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The messages whose ``sender_index`` a broadcast of ``known`` settles, and the others."""
+    indexed = lookup(messages, F.broadcast(known), ["sender"])
+    resolved = F.col("sender_index").isNotNull() | F.col("sender").isNull()
+    return indexed.where(resolved), indexed.where(~resolved).drop("sender_index")
 
 
 def fit_vocabulary(messages: DataFrame, options: FeatureOptions) -> DataFrame:

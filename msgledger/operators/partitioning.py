@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from msgledger.functions.columns import ColumnOrName, constant
-from msgledger.session import materialize
+from msgledger.session import materialize, small_table
 
 SMALL_INPUT_BYTES_PER_CORE = 32 << 20
 MAX_BROADCAST_BYTES = 16 << 20
@@ -17,6 +17,10 @@ MAX_TASK_BYTES = 32 << 20
 
 # monotonically_increasing_id holds the partition above this many bits and the row below.
 _ROW_BITS = 33
+# About what a shuffled field takes apart from its text.
+_FIELD_BYTES = 16
+# A key is hot if its rows fill more than this share of a task.
+_HOT_SHARE = 0.25
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -33,6 +37,12 @@ def core_count(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+def task_count(rows: DataFrame, total_bytes: int) -> int:
+    """Enough tasks to hold ``total_bytes`` at ``MAX_TASK_BYTES`` each, equally many per core."""
+    cores = core_count(rows)
+    return cores * max(math.ceil(total_bytes / (cores * MAX_TASK_BYTES)), 1)
+
+
 def row_in_partition() -> Column:
     """Numbers each task's rows from 0."""
     return F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
@@ -74,11 +84,26 @@ def deal_out(rows: DataFrame, total_bytes: int) -> DataFrame:
     The tasks are sorted, so that seeded draws from them do not depend on the order in which their
     rows arrive.
     """
-    cores = core_count(rows)
-    dealt = rows.repartition(cores * max(math.ceil(total_bytes / (cores * MAX_TASK_BYTES)), 1))
+    dealt = rows.repartition(task_count(rows, total_bytes))
     return dealt.sortWithinPartitions(F.xxhash64(*rows.columns))
 
 
+def hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """The values of ``key`` that would crowd a task if shuffled, and the bytes of the other rows.
+
+    Measuring that takes one pass. A task's worth of rows has only a few hot keys, so they can be
+    broadcast.
+    """
+    lengths = [F.octet_length(name) for name, data_type in rows.dtypes if data_type == "string"]
+    row_bytes = sum(map(F.zeroifnull, lengths), F.lit(_FIELD_BYTES * len(rows.columns)))
+    sizes = rows.groupBy(key).agg(F.sum(row_bytes).alias("_bytes"))
+    is_hot = F.col("_bytes") > MAX_TASK_BYTES * _HOT_SHARE
+    hot, other_bytes = sizes.agg(
+        F.collect_list(F.when(is_hot, F.struct(key))), F.sum(F.when(~is_hot, F.col("_bytes")))
+    ).first()
+    return small_table(rows.sparkSession, hot, rows.select(key).schema.toDDL()), other_bytes or 0
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key. Null matches null.
 

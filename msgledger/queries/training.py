@@ -16,7 +16,7 @@ from msgledger.operators.features import WORD_FEATURES
 from msgledger.plans import training
 from msgledger.plans.first_run import set_up
 from msgledger.queries.inputs import REPORT_DAY, Inputs, Workspace
-from msgledger.session import small_table
+from msgledger.session import materialize, small_table
 from msgledger.sources.models import load_model, save_model
 
 CLUSTER_COUNTS = (5, 10, 15, 20)
@@ -52,6 +52,9 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = fit_model(work.transactions())
     save_model(fitted, work.path("model"))
     before = assign_clusters(work.messages(), fitted).withColumnRenamed("cluster", "cluster_before")
+    if fitted.space.senders.needs_shuffle:
+        # Looking up rare senders reads its input three times, and each would score it again.
+        before = materialize(before.select("msg_id", "sender", "content", "cluster_before"))
     return assign_clusters(before, load_model(spark, work.path("model"))).select(
         "msg_id",
         "amount",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from msgledger.operators import features, partitioning
 from msgledger.operators.cluster_quality import choose_cluster_count
 from msgledger.operators.clustering import WORD_KMEANS, Model, fit_in_space, refine_model
-from msgledger.operators.features import WORD_FEATURES, FeatureSpace
+from msgledger.operators.features import WORD_FEATURES, FeatureSpace, SenderIndex
 from msgledger.queries import training
 from msgledger.sources.tables import table_path
 from tests import brute_force
@@ -155,6 +155,32 @@ def test_joining_rare_senders_keeps_every_vector(spark, monkeypatch):
     assert space.vectors(messages.limit(0)).isEmpty()
 
 
+def largest_task(rows: DataFrame) -> int:
+    return max(n for _, n in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_an_unlisted_advertiser_is_scored_in_bounded_tasks(spark, many_senders_dir, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    adverts = inbox(spark, *(("u", i, 0, 0) for i in range(2_000)), first_id=2_000)
+    adverts = adverts.withColumns({"sender": F.lit("ADVERT"), "content": F.lit("Sale today")})
+    adverts.repartition(8).write.parquet(table_path(many_senders_dir, "inbox_messages"), "append")
+    scored = training.model_save_load(spark, many_senders_dir)
+    assert sorted(scored.select("msg_id", "same").collect()) == [(i, True) for i in range(4_000)]
+    assert largest_task(scored) <= 750
+
+
+@pytest.mark.parametrize("busy", [[], ["SHOP-1999"], ["UNSEEN"], ["SHOP-0000", "SHOP-0500", None]])
+def test_senders_keep_their_numbers_in_bounded_tasks(spark, many_senders_dir, busy):
+    listed = [f"SHOP-{i:04}" for i in range(2_000)]
+    index = SenderIndex.fit(texts(spark, [(sender, "") for sender in listed]))
+    senders = [*listed, "STRANGER", None, *busy * 1_000]
+    indexed = index.apply(texts(spark, [(sender, "x" * 60) for sender in senders]).repartition(16))
+    numbers = {sender: number for number, sender in enumerate(listed)}
+    expected = [(msg_id, numbers.get(sender, 2_000)) for msg_id, sender in enumerate(senders)]
+    assert sorted(indexed.select("msg_id", "sender_index").collect()) == expected
+    assert largest_task(indexed) <= 600
+
+
 def test_refining_passes_over_blocks_and_not_over_single_messages(spark, monkeypatch):
     messages = payments(spark, 3_000).coalesce(2)
     space = FeatureSpace.fit(messages, WORD_FEATURES)
